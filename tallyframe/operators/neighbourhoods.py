@@ -26,12 +26,14 @@ def _within(dx: str, dy: str, radius: int) -> str:
 
 def _patches(places: DataFrame, measures: Sequence[str], radius: int) -> DataFrame:
     side = max(radius // PATCHES_PER_RADIUS, 1)
+    corner = [F.min(axis).alias(axis) for axis in ("x_m", "y_m")]
+    totals = [F.sum(name).alias(name) for name in measures]
     return places.groupBy(*_CELL, F.floor(F.col("x_m") / side), F.floor(F.col("y_m") / side)).agg(
         F.expr("min(x_m) AS west"),
         F.expr("max(x_m) AS east"),
         F.expr("min(y_m) AS south"),
         F.expr("max(y_m) AS north"),
-        F.struct(*(F.sum(name).alias(name) for name in measures)).alias("totals"),
+        F.array(F.struct(*corner, *totals)).alias("as_one_place"),
         F.collect_list(F.struct("x_m", "y_m", *measures)).alias("places"),
     )
 
@@ -67,17 +69,12 @@ def with_totals_within(
     covered = _within(
         "greatest(x_m - west, east - x_m)", "greatest(y_m - south, north - y_m)", radius
     )
-    in_reach = f"filter(places, p -> {_within('p.x_m - x_m', 'p.y_m - y_m', radius)})"
-    sums = [
-        f"""sum(if(cut IS NULL, totals.{name}, aggregate(cut, 0L, (total, p) -> total + p.{name})))
-            AS {name}_nearby"""
-        for name in measures
-    ]
     totals = (
         salted_join(probes, _patches(places, measures, radius), _CELL, ["x_m", "y_m"], max_probes)
         .where(touched)
-        .withColumn("cut", F.expr(f"if({covered}, NULL, {in_reach})"))
+        .select("x_m", "y_m", F.expr(f"explode(if({covered}, as_one_place, places)) AS other"))
+        .where(_within("other.x_m - x_m", "other.y_m - y_m", radius))
         .groupBy("x_m", "y_m")
-        .agg(*map(F.expr, sums))
+        .agg(*(F.sum(f"other.{name}").alias(f"{name}_nearby") for name in measures))
     )
     return points.join(broadcast_if_small(totals), ["x_m", "y_m"])

@@ -1,9 +1,9 @@
 """Copying the delimited files out of the landing archives into the raw folder."""
 
 import logging
-import zipfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
@@ -57,17 +57,12 @@ def expand_archives(
 
     with file_writer(inventory.sparkSession, raw_folder) as writer:
 
-        def copy_members(row: dict, archive: zipfile.ZipFile) -> Iterator[dict]:
-            for number in row["member_nos"]:
-                member = archive.infolist()[number]
-                with archive.open(member) as stream:
-                    writer.write(member.filename, stream)
-                origin = {"file_name": member.filename, "object_key": row["object_key"]}
-                yield {**origin, **writer.describe(member.filename)}
+        def copy(name: str, stream: BinaryIO) -> Iterator[dict]:
+            writer.write(name, stream)
+            yield {"file_name": name, **writer.describe(name)}
 
         schema = "file_name STRING, object_key STRING, size_bytes BIGINT, sha256 STRING"
-        chosen = landing.restricted_to(broadcast_if_small(winners))
-        files = materialize(chosen.unpack(copy_members, schema))
+        files = materialize(landing.unpack(broadcast_if_small(winners), copy, schema))
 
     damaged = damaged_archives(inventory)
     warn_of_damage(damaged)

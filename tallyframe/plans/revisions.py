@@ -13,12 +13,12 @@ from tallyframe.schema import (
     BULLETIN_LINE,
     COUNTERS,
     FACT_COLUMNS,
+    FACT_SOURCE_COLUMNS,
     PRESIDENT,
     SECTION,
 )
 from tallyframe.sinks.commits import CommitLog, SlicedTable
 from tallyframe.sources.delimited import parse_files
-from tallyframe.sources.files import spread_files
 from tallyframe.workspace import materialize
 
 # Files and recounts come by state and round, so a revision touches few slices.
@@ -129,8 +129,7 @@ class DeliveredFacts:
         `files` has file_name, modified_at and content. The change is one commit, so a stopped
         load loses nothing and a repeated one changes nothing.
         """
-        parsed = parse_files(spread_files(files), (*FACT_COLUMNS, "cd_cargo_pergunta"))
-        delivered = materialize(self._facts(parsed))
+        delivered = materialize(self._facts(parse_files(files, FACT_SOURCE_COLUMNS)))
         sources = delivered.select(*BULLETIN, "modified_at", "file_name").distinct()
         newest = latest_per_group(sources, BULLETIN, ["modified_at", "file_name"])
         newest = broadcast_if_small(newest.drop("modified_at"))

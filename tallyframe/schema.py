@@ -72,3 +72,4 @@ FACT_COLUMNS = (
     "qt_votos",
     "qt_eleitores_biometria_nh",
 )
+FACT_SOURCE_COLUMNS = (*FACT_COLUMNS, "cd_cargo_pergunta")

@@ -5,15 +5,17 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.paths import join_path
-from tallyframe.sources.delimited import blocks_of
+from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect, blocks_of, text_schema
 from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
 
 LANDING_FOLDER = "landing"
@@ -71,9 +73,9 @@ def _checked_members(archive: zipfile.ZipFile) -> Iterator[dict]:
 def _inspect(row: dict, store: Folder | None) -> dict:
     try:
         with _opened(row, store) as archive:
-            return {"object_key": row["object_key"], "members": list(_checked_members(archive))}
+            return {"members": list(_checked_members(archive))}
     except _MALFORMED if store else (*_MALFORMED, OSError) as error:
-        return {"object_key": row["object_key"], "damage": f"{type(error).__name__}: {error}"}
+        return {"damage": f"{type(error).__name__}: {error}"}
 
 
 @dataclass(frozen=True)
@@ -119,21 +121,22 @@ class Landing:
         store = self.store
         return map_files(self._dealt(), lambda row: [_inspect(row, store)], INVENTORY_SCHEMA)
 
-    def restricted_to(self, chosen: DataFrame) -> "Landing":
-        """Keep the archives whose key is in `chosen`, adding its other columns to their rows."""
-        return replace(self, objects=self.objects.join(chosen, "object_key"))
-
     def unpack(
-        self, visit: Callable[[dict, zipfile.ZipFile], Iterable[dict]], schema: str
+        self, winners: DataFrame, visit: Callable[[str, BinaryIO], Iterable], schema: str
     ) -> DataFrame:
-        """Call `visit` with the row and the open archive of each, all known to be undamaged."""
+        """Call `visit` with the name and stream of each of the `winning_members`.
+
+        What it yields is gathered as in `map_files`, so `schema` may also name `object_key`.
+        """
         store = self.store
 
-        def open_and_visit(row: dict) -> Iterator[dict]:
+        def visit_members(row: dict) -> Iterator:
             with _opened(row, store) as archive:
-                yield from visit(row, archive)
+                for member in map(archive.infolist().__getitem__, sorted(row["member_nos"])):
+                    with archive.open(member) as stream:
+                        yield from visit(member.filename, stream)
 
-        return map_files(self._dealt(), open_and_visit, schema)
+        return map_files(self._dealt().join(winners, "object_key"), visit_members, schema)
 
     def _dealt(self) -> DataFrame:
         return self.objects if self.store else spread_files(self.objects)
@@ -164,16 +167,20 @@ def winning_members(members: DataFrame) -> DataFrame:
     )
 
 
-def member_blocks(landing: Landing, winners: DataFrame) -> DataFrame:
-    """The chosen members as blocks for `parse_files`, with their object_key and member_name."""
+def read_members(
+    landing: Landing,
+    winners: DataFrame,
+    columns: Sequence[str],
+    dialect: Dialect = BULLETIN_DIALECT,
+) -> DataFrame:
+    """The data lines of the `winning_members`, straight from their archives, block by block.
+
+    Rows have object_key, member_name and the given columns, all as text.
+    """
 
-    def cut(row: dict, archive: zipfile.ZipFile) -> Iterator[dict]:
-        for number in row["member_nos"]:
-            member = archive.infolist()[number]
-            origin = {"object_key": row["object_key"], "member_name": member.filename}
-            with archive.open(member) as stream:
-                for block in blocks_of(stream):
-                    yield {**origin, "content": block}
+    def parse(name: str, stream: BinaryIO) -> Iterator[pa.Table]:
+        for block in blocks_of(stream):
+            lines = dialect.parse(block, columns)
+            yield lines.append_column("member_name", pa.repeat(name, len(lines)))
 
-    schema = "object_key STRING, member_name STRING, content BINARY"
-    return landing.restricted_to(winners).unpack(cut, schema)
+    return landing.unpack(winners, parse, text_schema(["object_key", "member_name", *columns]))

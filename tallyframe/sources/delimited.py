@@ -1,21 +1,24 @@
 """Delimited bulletin files, each read by the names in its own header.
 
 Spark's CSV source applies one header to a whole folder, by position, so a file with reordered or
-missing columns would put its values in the wrong place. Here every file, or block of a large
-file, carries its header along, and built-in expressions split the lines. No line is shuffled.
+missing columns would put its values in the wrong place. Here Spark deals out files, or blocks of
+large files, and each is parsed under its own header by Arrow's reader. No line is shuffled.
 """
 
 import codecs
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import quoted
 from tallyframe.schema import RAW_COLUMNS
-from tallyframe.sources.files import Folder, map_files, tasks_for
+from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
 
 BLOCK_BYTES = 8 * 2**20
 
@@ -31,14 +34,21 @@ class Dialect:
     encoding: str = "latin1"
 
     def __post_init__(self) -> None:
-        if len(self.separator) != 1 or self.separator in '"\r\n':
+        if len(self.separator.encode()) != 1 or self.separator in '"\r\n':
             raise ValueError(f"unusable separator {self.separator!r}")
         if codecs.lookup(self.encoding).name not in _CHARSETS:
             raise ValueError(f"encoding must be one of {', '.join(_CHARSETS.values())}")
 
     @property
     def _separator_pattern(self) -> str:
-        return rf"\x{{{ord(self.separator):x}}}"
+        return rf"\x{ord(self.separator):02x}"
+
+    @property
+    def _field_pattern(self) -> str:
+        """A field and the separator after it; the group leaves out the enclosing quotes."""
+        separator = self._separator_pattern
+        in_quotes, bare = '(?<=")[^"]*(?:""[^"]*)*+', f"[^{separator}]*"
+        return f'"?({in_quotes}|{bare})"?{separator}'
 
     def lines(self, content: str) -> Column:
         """The decoded lines of a binary column, without their LF or CRLF endings."""
@@ -46,50 +56,88 @@ class Dialect:
         return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
     def fields(self, line: Column) -> Column:
-        """The fields of a line without their enclosing quotes; inner quotes are still doubled."""
-        separator = self._separator_pattern
-        in_quotes, bare = '(?<=")[^"]*(?:""[^"]*)*+', f"[^{separator}]*"
-        field = f'"?({in_quotes}|{bare})"?{separator}'
-        return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
-
-    def header(self, line: Column) -> Column:
-        """The column names in a header line."""
-        return F.transform(self.fields(line), lambda name: F.replace(name, F.lit('""'), F.lit('"')))
+        """The unquoted fields of a line."""
+        closed = F.concat(line, F.lit(self.separator))
+        fields = F.regexp_extract_all(closed, F.lit(self._field_pattern), 1)
+        return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
 
     def field_count(self, line: Column) -> Column:
         """One more than the number of separators outside quotes."""
         all_but_separators = f'"[^"]*"?|[^"{self._separator_pattern}]+'
         return F.length(F.regexp_replace(line, all_but_separators, "")) + 1
 
+    def parse(self, content: bytes, columns: Sequence[str]) -> pa.Table:
+        """One row of text per non-empty data line of a file; runs inside a task.
+
+        A column is looked up under its upper-case name in the header. Empty and absent fields are
+        null, and surplus fields are ignored.
+        """
+        first_line, _, body = content.decode(self.encoding).replace("\r\n", "\n").partition("\n")
+        header = self._split(first_line)
+        schema = pa.schema(dict.fromkeys(map(str.upper, columns), pa.string()))
+        regular, irregular = self._read_regular_lines(body, header, schema)
+        records = [
+            {name: field for name, field in zip(header, self._split(line)) if field}
+            for line in irregular
+            if line
+        ]
+        if records:
+            regular = pa.concat_tables([regular, pa.Table.from_pylist(records, schema)])
+        return regular.rename_columns(list(columns))
+
+    def _split(self, line: str) -> list[str]:
+        fields = re.findall(self._field_pattern, line + self.separator)
+        return [field.replace('""', '"') for field in fields]
+
+    def _read_regular_lines(
+        self, body: str, header: list[str], schema: pa.Schema
+    ) -> tuple[pa.Table, list[str]]:
+        """The lines that Arrow can read, and the text of the others.
+
+        Arrow needs as many fields as the header has, and takes a lone CR for a line ending.
+        """
+        if "\r" in body or not body.strip("\n"):
+            return schema.empty_table(), body.split("\n")
+        ragged = []
+
+        def set_aside(row: arrow_csv.InvalidRow) -> str:
+            ragged.append(row.text)
+            return "skip"
+
+        data = body.encode()
+        table = arrow_csv.read_csv(
+            pa.BufferReader(data),
+            arrow_csv.ReadOptions(column_names=header, block_size=len(data) + 1, use_threads=False),
+            arrow_csv.ParseOptions(delimiter=self.separator, invalid_row_handler=set_aside),
+            arrow_csv.ConvertOptions(
+                column_types=schema,
+                include_columns=schema.names,
+                include_missing_columns=True,
+                null_values=[""],
+                strings_can_be_null=True,
+                check_utf8=False,
+            ),
+        )
+        return table, ragged
+
 
 BULLETIN_DIALECT = Dialect()
 
 
+def text_schema(columns: Sequence[str]) -> str:
+    """The DDL of the given columns, all as text."""
+    return ", ".join(f"{quoted(name)} STRING" for name in columns)
+
+
 def parse_files(
     files: DataFrame, columns: Sequence[str] = RAW_COLUMNS, dialect: Dialect = BULLETIN_DIALECT
 ) -> DataFrame:
-    """Turn the `content` of each row into one row of text columns per non-empty data line.
-
-    A column is looked up under its upper-case name in the content's header. Empty and absent
-    fields are null, surplus fields are ignored, and the other columns of `files` are carried over.
-    """
-    carried = [quoted(name) for name in files.columns if name != "content"]
-    wanted = F.lit([name.upper() for name in columns])
-    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    lines = (
-        files.withColumn("lines", dialect.lines("content"))
-        .withColumn("header", dialect.header(F.col("lines")[0]))
-        .withColumn("positions", positions)
-        .selectExpr(*carried, "positions", "posexplode(lines) AS (line_index, line)")
-        .where("line_index > 0 AND line != ''")
+    """Replace the `content` of a table of files by its data lines, as the given text columns."""
+    carried = [f"{quoted(name)} {kind}" for name, kind in files.dtypes if name != "content"]
+    schema = ", ".join([*carried, text_schema(columns)])
+    return map_files(
+        spread_files(files), lambda file: [dialect.parse(file["content"], columns)], schema
     )
-    # Filters are not pushed through a generator, so each line is split once whatever follows.
-    records = lines.withColumn("fields", F.explode(F.array(dialect.fields(F.col("line")))))
-    values = [
-        f"""nullif(replace(get(fields, positions[{index}]), '""', '"'), '') AS {quoted(name)}"""
-        for index, name in enumerate(columns)
-    ]
-    return records.selectExpr(*carried, *values)
 
 
 def _whole_lines(stream: BinaryIO, size: int) -> bytes:
@@ -121,15 +169,14 @@ def read_delimited_folder(
     starts = f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS start"
     blocks = spark.createDataFrame(listing).where("size_bytes > 0").selectExpr("file_name", starts)
 
-    def read_block(block: dict) -> Iterator[dict]:
+    def read_block(block: dict) -> Iterator[pa.Table]:
         with folder.open(block["file_name"]) as stream:
             header = stream.readline()
             if block["start"] > len(header):
                 stream.seek(block["start"] - 1)
                 stream.readline()
             body = _whole_lines(stream, block["start"] + block_bytes - stream.tell())
-        yield {"file_name": block["file_name"], "content": header + body}
+        yield dialect.parse(header + body, columns)
 
     dealt = blocks.repartition(tasks_for(spark, listing))
-    files = map_files(dealt, read_block, "file_name STRING, content BINARY")
-    return parse_files(files, columns, dialect)
+    return map_files(dealt, read_block, text_schema(["file_name", *columns]))

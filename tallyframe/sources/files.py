@@ -21,6 +21,7 @@ from tallyframe.paths import join_path, qualify
 
 BYTES_PER_TASK = 128 * 2**20
 OPEN_COST_BYTES = 2**18
+BATCH_BYTES = 4 * 2**20
 
 _LISTING = pa.schema(
     {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
@@ -76,18 +77,39 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
 
-def map_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """Call `visit` on the executors for each row, a file, and gather the rows that it yields.
+def _in_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for table in tables:
+        pending.append(table)
+        size += table.get_total_buffer_size() + 2**12
+        if size >= BATCH_BYTES:
+            yield from pa.concat_tables(pending).combine_chunks().to_batches()
+            pending, size = [], 0
+    if pending:
+        yield from pa.concat_tables(pending).combine_chunks().to_batches()
 
-    Each yielded row is handed on at once, so a task holds one block of a large file at a time.
+
+def map_files(files: DataFrame, visit: Callable[[dict], Iterable], schema: str) -> DataFrame:
+    """Call `visit` on the executors for each row, a file, and gather what it yields.
+
+    It may yield single rows as dicts, or many as Arrow tables. Columns of `schema` that they lack
+    are filled from the file's own row. Output is handed on in batches of a few megabytes, so a
+    task never holds all that a large file gives.
     """
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_schema(result_type)
 
+    def complete(file: dict, rows: dict | pa.Table) -> pa.Table:
+        if isinstance(rows, dict):
+            return pa.Table.from_pylist([file | rows], arrow_type)
+        given = dict(zip(rows.column_names, rows.columns))
+        for field in arrow_type:
+            if field.name not in given:
+                given[field.name] = pa.repeat(pa.scalar(file[field.name], field.type), len(rows))
+        return pa.table(given, arrow_type)
+
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                for row in visit(file):
-                    yield pa.RecordBatch.from_pylist([row], arrow_type)
+        in_task = (file for batch in batches for file in batch.to_pylist())
+        return _in_batches(complete(file, rows) for file in in_task for rows in visit(file))
 
     return files.mapInArrow(visit_all, result_type)

@@ -7,17 +7,16 @@ from tallyframe.operators.ballots import select_ballots, to_facts
 from tallyframe.operators.comparison import RoundComparison, round_totals
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.plans.landing import warn_of_damage
-from tallyframe.schema import COUNTERS, FACT_COLUMNS, PRESIDENT
+from tallyframe.schema import COUNTERS, FACT_COLUMNS, FACT_SOURCE_COLUMNS, PRESIDENT
 from tallyframe.sources.archives import (
     INVENTORY_SCHEMA,
     LANDING_FOLDER,
     Landing,
     damaged_archives,
     data_members,
-    member_blocks,
+    read_members,
     winning_members,
 )
-from tallyframe.sources.delimited import parse_files
 from tallyframe.streaming.job import StreamJob
 
 _ORIGIN = ("member_name", "object_key")
@@ -50,7 +49,7 @@ class ArchiveIngest(StreamJob):
         inventory = self._inventory.commit(landing.inventory(), batch_id)
         warn_of_damage(damaged_archives(inventory))
         winners = broadcast_if_small(winning_members(_top_level_members(inventory)))
-        rows = parse_files(member_blocks(landing, winners), (*FACT_COLUMNS, "cd_cargo_pergunta"))
+        rows = read_members(landing, winners, FACT_SOURCE_COLUMNS)
         self._facts.commit(to_facts(rows, carry=_ORIGIN), batch_id)
 
     def facts(self) -> DataFrame:
