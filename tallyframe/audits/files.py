@@ -50,7 +50,7 @@ def header_audit(
     """Per file: how its header departs from the expected columns, and how many lines follow."""
     expected = F.lit([name.upper() for name in columns])
     no_header = F.array().cast("array<string>")
-    header = F.when(F.length("content") > 0, dialect.header(F.col("lines")[0])).otherwise(no_header)
+    header = F.when(F.length("content") > 0, dialect.fields(F.col("lines")[0])).otherwise(no_header)
     reordered = F.array_intersect("header", expected) != F.array_intersect(expected, "header")
     return (
         files.withColumn("lines", dialect.lines("content"))
