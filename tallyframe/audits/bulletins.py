@@ -62,8 +62,12 @@ def feed_disagreements(rows: DataFrame, feed: DataFrame, sections: DataFrame) ->
     The two sides are stacked and summed, which compares them in one shuffle.
     """
     line = (*FEED_BULLETIN, "nr_votavel")
-    registered_feed = current_messages(feed).join(sections, "section_id", "left_semi")
-    from_feed = counted_entries(registered_feed).selectExpr(*line, "qt_votos AS feed_votes")
+    from_feed = (
+        current_messages(feed)
+        .join(sections, "section_id", "left_semi")
+        .select(*FEED_BULLETIN, F.inline(counted_entries("entries")))
+        .withColumnRenamed("qt_votos", "feed_votes")
+    )
     from_files = (
         select_ballots(
             rows, offices=[PRESIDENT], present=["nr_turno", "nr_votavel"], non_negative=["qt_votos"]

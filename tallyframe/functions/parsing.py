@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*\z"
 TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 
+# The smallest number that fills a text of 0, 1, 2, ... bytes with its digits.
+_SMALLEST_BY_WIDTH = "array(0, 0, 10, 100, 1000, 10000)"
+
 
 def quoted(name: str) -> str:
     """Quote a column name, so that dots, spaces and signs in it are taken literally."""
@@ -16,17 +19,20 @@ def as_int(name: str) -> Column:
     """Read a text column as an optional sign and ASCII digits within 32 bits.
 
     Outer white space is ignored. Spark's cast also ignores outer control characters, which the
-    pattern rules out. Two cheap tests spare nearly all values the pattern, which would otherwise
-    triple the cost of a scan.
+    pattern rules out. A number that fills its text has no room for any, and so nearly all values
+    are spared the pattern, which would more than double the cost of a scan.
     """
     text = quoted(name)
     number = f"try_cast({text} AS INT)"
-    plainly_written = f"octet_length({text}) = 1 OR string({number}) = {text}"
-    return F.expr(f"if({plainly_written} OR {text} RLIKE r'{INTEGER_PATTERN}', {number}, NULL)")
+    fills_text = f"{number} >= get({_SMALLEST_BY_WIDTH}, octet_length({text}))"
+    return F.expr(f"if({fills_text} OR {text} RLIKE r'{INTEGER_PATTERN}', {number}, NULL)")
 
 
 def as_utc_time(name: str) -> Column:
-    """Read a text column as a valid `dd/MM/yyyy HH:mm:ss` in UTC."""
+    """Read a text column as a valid `dd/MM/yyyy HH:mm:ss` in UTC.
+
+    This is slow, and a bulletin repeats its time on every row: where possible, group first.
+    """
     text = quoted(name)
     well_formed = f"octet_length({text}) = {len(TIME_FORMAT)} AND NOT contains({text}, '/0000')"
     return F.expr(f"if({well_formed}, try_to_timestamp({text} || 'Z', '{TIME_FORMAT}X'), NULL)")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyframe.models.features import section_votes
 from tallyframe.models.transfers import fit_transfer_rates, ratio, vote_matrix
 from tallyframe.operators.ballots import select_ballots
+from tallyframe.operators.sendings import latest_bulletins
 from tallyframe.operators.skew import with_shards
-from tallyframe.plans.revisions import latest_bulletins
 from tallyframe.schema import BOTH_ROUNDS, PRESIDENT, SECTION
 from tallyframe.workspace import materialize
 

@@ -14,16 +14,6 @@ def current_messages(feed: DataFrame) -> DataFrame:
     return latest_per_group(feed, FEED_BULLETIN, MESSAGE_ORDER)
 
 
-def counted_entries(messages: DataFrame) -> DataFrame:
-    """Replace `entries` by a row for each that has a ballot number and a non-negative count."""
-    entries = messages.select("*", F.inline("entries")).drop("entries")
-    return entries.where("nr_votavel IS NOT NULL AND qt_votos >= 0")
-
-
-def votes_by_number(entries: str) -> Column:
-    """The same entries of one message as a map from ballot number to votes; repeats add up."""
-    counted = f"filter({entries}, e -> e.nr_votavel IS NOT NULL AND e.qt_votos >= 0)"
-    own_votes = "if(e.nr_votavel = n AND e.qt_votos > 0, e.qt_votos, 0)"
-    total = f"aggregate({entries}, 0L, (total, e) -> total + {own_votes})"
-    numbers = f"array_distinct({counted}.nr_votavel)"
-    return F.expr(f"map_from_entries(transform({numbers}, n -> struct(n, {total})))")
+def counted_entries(entries: str) -> Column:
+    """Those of a message's entries that have a ballot number and a non-negative count."""
+    return F.filter(entries, lambda entry: entry.nr_votavel.isNotNull() & (entry.qt_votos >= 0))

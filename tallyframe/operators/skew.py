@@ -6,39 +6,54 @@ cheap to read again. Group keys must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from tallyframe.functions.parsing import quoted
 from tallyframe.workspace import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def _field_bytes(field: StructField) -> str:
+    """SQL for about what a value takes in a Spark row: one word, and its content if that varies."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({quoted(field.name)}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8L"
+    return f"8L + coalesce(octet_length(to_json({quoted(field.name)})), 0)"
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    row_bytes = " + ".join(map(_field_bytes, rows.schema))
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute one side of a join, and mark it for broadcast only if it was measured to be small.
 
     Knowing the size in advance spares the other side its shuffle. A larger side is joined by
     shuffle; being stored, it leaves adaptive execution free to split the partitions of hot keys.
     """
     stored = materialize(rows)
-    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if _size_in_bytes(stored) <= BROADCAST_BYTES else stored
 
 
 def _hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> DataFrame | None:
     """The groups of more than `max_rows` rows with the `shards` each needs, or None if none."""
-    sizes = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {max_rows}) AS shards"))
-    hot = sizes.where("shards > 1")
-    return None if hot.isEmpty() else broadcast_if_small(hot)
+    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / max_rows).alias("shards"))
+    hot = broadcast_if_small(sizes.where("shards > 1"))
+    return None if hot.isEmpty() else hot
 
 
-def _sharded(rows: DataFrame, hot: DataFrame, group: Sequence[str], shard: str) -> DataFrame:
+def _sharded(rows: DataFrame, hot: DataFrame, group: Sequence[str], shard: Column) -> DataFrame:
     sized = rows.join(hot, list(group), "left").fillna({"shards": 1})
-    return sized.withColumn("shard", F.expr(shard)).drop("shards")
+    return sized.withColumn("shard", shard).drop("shards")
 
 
-def _shard_of(unit: Sequence[str]) -> str:
-    return f"pmod(xxhash64({', '.join(unit)}), shards)"
+def _shard_of(unit: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*unit), "shards")
 
 
 def split_hot_groups(
@@ -72,9 +87,9 @@ def with_shards(
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], unit: Sequence[str], max_rows: int
 ) -> DataFrame:
-    """Inner join that deals a hot key of `many` to shards, each with a copy of the rows of `few`."""
+    """Inner join that deals a hot key of `many` to shards, each with its own copy of `few`."""
     hot = _hot_groups(many, on, max_rows)
     if hot is None:
         return many.join(few, list(on))
-    copies = _sharded(few, hot, on, "explode(sequence(0L, shards - 1))")
+    copies = _sharded(few, hot, on, F.expr("explode(sequence(0L, shards - 1))"))
     return _sharded(many, hot, on, _shard_of(unit)).join(copies, [*on, "shard"]).drop("shard")

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def modified_millis(spark: SparkSession, path: str) -> int | None:
     """When a file was last written, or None if there is none."""
     file_system, location = _locate(spark, path)
@@ -45,14 +51,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder, creating the target's parent if needed."""
-    file_system, location = _locate(spark, target)
-    file_system.mkdirs(location.getParent())
-    if not file_system.rename(_locate(spark, source)[1], location):
-        raise OSError(f"could not move {source} to {target}")
-
-
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Make a uniquely named folder under `parent`, and remove that folder afterwards."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.ballots import to_facts
 from tallyframe.operators.comparison import RoundComparison
+from tallyframe.operators.sendings import latest_bulletins
 from tallyframe.paths import join_path, temporary_folder
 from tallyframe.plans import labels, landing, publish, results, revisions
 from tallyframe.sinks.files import write_files
@@ -98,7 +99,7 @@ def export_labelled_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bulletin_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last sending of each bulletin, as stored."""
-    latest = revisions.latest_bulletins(read_table(spark, data_dir, "ballot_rows"))
+    latest = latest_bulletins(read_table(spark, data_dir, "ballot_rows"))
     return store_table(latest, new_folder(spark, "latest-bulletins"))
 
 

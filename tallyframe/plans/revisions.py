@@ -1,11 +1,12 @@
-"""Keeping stored votes right when bulletins are resent, recounted or delivered again."""
+"""Keeping stored votes right when bulletins are recounted or delivered again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.parsing import as_utc_time
 from tallyframe.operators.ballots import select_ballots
+from tallyframe.operators.corrections import deciding_corrections
 from tallyframe.operators.ranking import latest_per_group
+from tallyframe.operators.sendings import countable_lines
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.schema import (
     BOTH_ROUNDS,
@@ -16,41 +17,12 @@ from tallyframe.schema import (
     FACT_SOURCE_COLUMNS,
     PRESIDENT,
     SECTION,
+    table_schema,
 )
-from tallyframe.sinks.commits import CommitLog, SlicedTable
+from tallyframe.sinks.commits import CommitLog, KeyedTable
 from tallyframe.sources.delimited import parse_files
 from tallyframe.workspace import materialize
 
-# Files and recounts come by state and round, so a revision touches few slices.
-_SLICE_BY = ("sg_uf", "nr_turno")
-
-
-def _countable_lines(rows: DataFrame) -> DataFrame:
-    return select_ballots(
-        rows,
-        present=[*SECTION, "nr_votavel"],
-        non_negative=["cd_cargo_pergunta", "nr_turno", "qt_votos"],
-    )
-
-
-def latest_bulletins(rows: DataFrame) -> DataFrame:
-    """Facts without double counting: each line of the last sending of each bulletin, once.
-
-    Undated rows survive only where the whole bulletin is undated, and a repeated line gives its
-    greatest count. Repeats collapse before the shuffle, so the window that finds the last sending
-    sees one row per choice however often a bulletin came.
-    """
-    last_of_line = F.max(F.struct("received_at", "qt_votos")).alias("last")
-    return (
-        _countable_lines(rows)
-        .withColumn("received_at", as_utc_time("dt_bu_recebido"))
-        .groupBy(*BULLETIN_LINE)
-        .agg(last_of_line)
-        .withColumn("last_sent", F.max("last.received_at").over(Window.partitionBy(*BULLETIN)))
-        .where("last.received_at <=> last_sent")
-        .select(*BULLETIN_LINE, "last.qt_votos", "last.received_at")
-    )
-
 
 class CorrectedVotes:
     """A stored table of votes per bulletin line that recount corrections are merged into.
@@ -65,29 +37,25 @@ class CorrectedVotes:
         correction STRUCT<issued_at: TIMESTAMP, correction_id: BIGINT, votes: INT>"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SlicedTable(CommitLog(spark, path, self.SCHEMA), _SLICE_BY)
+        self._table = KeyedTable(CommitLog(spark, path, self.SCHEMA), BULLETIN_LINE)
 
     def create(self, rows: DataFrame) -> None:
         """Store the summed votes of raw bulletin rows, unless the table is there already."""
-        lines = _countable_lines(rows).groupBy(*BULLETIN_LINE)
-        self._table.create(lines.agg(F.sum("qt_votos").alias("original_votes")))
+        lines = countable_lines(rows).groupBy(*BULLETIN_LINE)
+        self._table.upsert(lines.agg(F.sum("qt_votos").alias("original_votes")), version=0)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply removals and new counts; per line the latest issued, then greatest id, decides."""
-        valid = corrections.where("change_kind = 'remove' OR change_kind = 'set' AND qt_votos >= 0")
-        deciding = materialize(
-            latest_per_group(valid, BULLETIN_LINE, ["issued_at", "correction_id"]).selectExpr(
-                *BULLETIN_LINE,
-                """struct(issued_at, correction_id,
-                          if(change_kind = 'set', qt_votos, NULL) AS votes) AS incoming""",
-            )
+        """Apply removals and new counts in one commit, which holds only the lines that change."""
+        line = list(BULLETIN_LINE)
+        incoming = deciding_corrections(corrections).withColumnRenamed("correction", "incoming")
+        incoming = materialize(incoming)
+        stored = self._table.read().join(broadcast_if_small(incoming.select(line)), line, "semi")
+        changed = (
+            incoming.join(stored, line, "left")
+            .where("correction IS NULL OR incoming > correction")
+            .selectExpr(*line, "original_votes", "incoming AS correction")
         )
-
-        def apply_to(stored: DataFrame) -> DataFrame:
-            merged = stored.join(deciding, list(BULLETIN_LINE), "full")
-            return merged.withColumn("correction", F.greatest("correction", "incoming"))
-
-        self._table.revise(deciding, apply_to)
+        self._table.upsert(changed)
 
     def read(self) -> DataFrame:
         """The lines that stand, with `votes` and an `origin` of kept, updated or inserted."""
@@ -107,13 +75,10 @@ class CorrectedVotes:
 class DeliveredFacts:
     """Stored presidential facts in which a new delivery of files replaces whole bulletins."""
 
-    SCHEMA = ", ".join(
-        f"{name} {'INT' if name in (*COUNTERS, 'nr_turno') else 'STRING'}"
-        for name in (*FACT_COLUMNS, "file_name")
-    )
+    SCHEMA = table_schema([*FACT_COLUMNS, "file_name"], integers=[*COUNTERS, "nr_turno"])
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SlicedTable(CommitLog(spark, path, self.SCHEMA), _SLICE_BY)
+        self._table = KeyedTable(CommitLog(spark, path, self.SCHEMA), BULLETIN)
 
     @staticmethod
     def _facts(rows: DataFrame) -> DataFrame:
@@ -121,7 +86,7 @@ class DeliveredFacts:
 
     def create(self, rows: DataFrame) -> None:
         """Store the facts of raw bulletin rows, unless the table is there already."""
-        self._table.create(self._facts(rows))
+        self._table.upsert(self._facts(rows), version=0)
 
     def load(self, files: DataFrame) -> None:
         """Give each bulletin in the delivery the rows of the newest file that has it.
@@ -133,13 +98,7 @@ class DeliveredFacts:
         sources = delivered.select(*BULLETIN, "modified_at", "file_name").distinct()
         newest = latest_per_group(sources, BULLETIN, ["modified_at", "file_name"])
         newest = broadcast_if_small(newest.drop("modified_at"))
-        replacements = delivered.join(newest, [*BULLETIN, "file_name"], "left_semi")
-
-        def replace_in(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(newest, list(BULLETIN), "left_anti")
-            return untouched.unionByName(replacements.select(*stored.columns))
-
-        self._table.revise(delivered, replace_in)
+        self._table.upsert(delivered.join(newest, [*BULLETIN, "file_name"], "semi"))
 
     def read(self) -> DataFrame:
         """The stored facts; `file_name` is null for those that no delivery replaced."""

@@ -1,5 +1,7 @@
 """Vocabulary of the ballot-box bulletins: office codes, keys and column lists."""
 
+from collections.abc import Collection, Iterable
+
 # Office codes, as they appear in cd_cargo_pergunta.
 PRESIDENT = 1
 GOVERNOR = 3
@@ -73,3 +75,8 @@ FACT_COLUMNS = (
     "qt_eleitores_biometria_nh",
 )
 FACT_SOURCE_COLUMNS = (*FACT_COLUMNS, "cd_cargo_pergunta")
+
+
+def table_schema(columns: Iterable[str], integers: Collection[str] = ()) -> str:
+    """The DDL of the given columns: all text, but for those named as `integers`."""
+    return ", ".join(f"`{name}` {'INT' if name in integers else 'STRING'}" for name in columns)

@@ -5,14 +5,14 @@ table as it was, and readers never see half a change. Each table has one writer
 versions are never removed here; that is left to the storage's retention rules.
 """
 
-import re
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.paths import find, join_path
 from tallyframe.sinks.parquet import IGNORE, SUCCESS_MARKER, write_table
 
@@ -31,75 +31,75 @@ class CommitLog:
         numbers = (int(marker.split("/")[-2].removeprefix("version-")) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
-    def folder(self, version: int) -> str:
-        """Where a version is stored."""
-        return join_path(self.path, f"version-{version:08d}")
+    def next_version(self) -> int:
+        """The number after the last complete version."""
+        return max(self.versions(), default=-1) + 1
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Write a version unless it is complete already, and return it as read back.
 
         A stream that numbers versions by its batches thus stores a replayed batch exactly once.
         """
-        columns = StructType.fromDDL(self.schema).fieldNames()
-        write_table(rows.select(*columns), self.folder(version), IGNORE)
-        return self.read_folders([self.folder(version)])
+        write_table(rows.to(StructType.fromDDL(self.schema)), self._folder(version), IGNORE)
+        return self.read([version])
+
+    def read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of the given versions together; no versions give no rows."""
+        if not versions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The rows of all versions together."""
-        return self.read_folders([self.folder(number) for number in self.versions(before)])
+        return self.read(self.versions(before))
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version."""
-        return self.read_folders([self.folder(number) for number in self.versions(before)[-1:]])
+        return self.read(self.versions(before)[-1:])
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders; no folders give no rows."""
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _folder(self, version: int) -> str:
+        return join_path(self.path, f"version-{version:08d}")
 
 
-@dataclass(frozen=True)
-class SlicedTable:
-    """A large table that is revised in slices, so that a local change rewrites only its part.
+class KeyedTable:
+    """A large table in which new rows replace all stored rows that have their `key`.
 
-    Rows are dealt to `slices` folders by a hash of the `slice_by` columns. A version holds the
-    slices that it changed, and the table is the newest copy of each.
+    A version holds only the new rows, so a small change is a small write. Every
+    `snapshot_every`-th version holds the whole table instead, which bounds what a reader has to
+    combine. Versions must be consecutive from 0. Null is a key value like any other.
     """
 
-    log: CommitLog
-    slice_by: tuple[str, ...]
-    slices: int = 16
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first version, unless an earlier run completed it."""
-        self._commit(rows, 0)
-
-    def read(self, only: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all slices or of the given ones."""
-        complete = set(self.log.versions())
-        newest = {}
-        for folder in sorted(find(self.log.spark, self.log.path, "version-*/slice=*")):
-            version, number = map(int, re.search(r"(\d+)/slice=(\d+)$", folder).groups())
-            if version in complete and (only is None or number in only):
-                newest[number] = folder
-        return self.log.read_folders(list(newest.values()))
-
-    def revise(self, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the slices that `changes` fall in by what `rewrite` makes of their rows.
-
-        `rewrite` must leave a row for each change, as a tombstone if need be: a slice without
-        rows would not be written, and its older copy would show through.
-        """
-        touched = {row.slice for row in self._sliced(changes).select("slice").distinct().collect()}
-        if touched:
-            self._commit(rewrite(self.read(touched)), max(self.log.versions(), default=-1) + 1)
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        # Hashed as text, so that the slice does not depend on the width of an integer column.
-        keys = [F.col(name).cast("string") for name in self.slice_by]
-        return rows.withColumn("slice", F.pmod(F.xxhash64(*keys), self.slices))
-
-    def _commit(self, rows: DataFrame, version: int) -> None:
-        sliced = self._sliced(rows.to(StructType.fromDDL(self.log.schema)))
-        write_table(sliced, self.log.folder(version), IGNORE, partition_by=["slice"])
+    def __init__(self, log: CommitLog, key: Sequence[str], snapshot_every: int = 16) -> None:
+        self._log = replace(log, schema=f"{log.schema}, version BIGINT")
+        self._key = key
+        self._snapshot_every = snapshot_every
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store rows as the given version, unless that is complete already, or as the next one."""
+        if version is None:
+            version = self._log.next_version()
+        rows = rows.withColumn("version", F.lit(version))
+        if version > 0 and version % self._snapshot_every == 0:
+            stored = self._current(before=version)
+            rows = self._newest(stored.unionByName(rows, allowMissingColumns=True), rows)
+        self._log.commit(rows, version)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows that stand now, or stood before a version."""
+        return self._current(before).drop("version")
+
+    def _current(self, before: int | None) -> DataFrame:
+        versions = self._log.versions(before)
+        snapshot = max((n for n in versions if n % self._snapshot_every == 0), default=0)
+        rows = self._log.read([n for n in versions if n >= snapshot])
+        changes = [n for n in versions if n > snapshot]
+        return self._newest(rows, self._log.read(changes)) if changes else rows
+
+    def _newest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Drop the rows that a later change replaced; if changes are few, without a shuffle."""
+        last_changes = changes.groupBy(*self._key).agg(F.max("version").alias("version"))
+        replaced = [F.expr(f"stored.{name} <=> change.{name}") for name in self._key]
+        replaced.append(F.expr("stored.version < change.version"))
+        return rows.alias("stored").join(
+            broadcast_if_small(last_changes).alias("change"), replaced, "left_anti"
+        )

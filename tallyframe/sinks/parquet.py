@@ -1,7 +1,6 @@
 """Parquet tables, one folder each. A table is complete once Spark has left its success marker."""
 
 import posixpath
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,8 @@ ERROR = "error"
 WRITE_MODES = (OVERWRITE, IGNORE, ERROR)
 
 SUCCESS_MARKER = "_SUCCESS"
+# How the names begin of everything that Spark puts in the folder of a table.
+_TABLE_PARTS = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
 class TableExistsError(FileExistsError):
@@ -28,20 +29,17 @@ def completed_at(spark: SparkSession, path: str) -> int | None:
     return paths.modified_millis(spark, paths.join_path(path, SUCCESS_MARKER))
 
 
-def _holds_only_table_parts(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
-    parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
-    entries = paths.find(spark, path, "*")
-    return all(posixpath.basename(entry).startswith(parts) for entry in entries)
+def _holds_only_table_parts(spark: SparkSession, path: str) -> bool:
+    names = map(posixpath.basename, paths.find(spark, path, "*"))
+    return paths.is_folder(spark, path) and all(name.startswith(_TABLE_PARTS) for name in names)
 
 
-def write_table(
-    rows: DataFrame, path: str, mode: str = OVERWRITE, partition_by: Sequence[str] = ()
-) -> str:
+def write_table(rows: DataFrame, path: str, mode: str = OVERWRITE, file_rows: int = 0) -> str:
     """Write a table and tell what happened: 'written', 'replaced' or 'kept'.
 
     `overwrite` replaces an earlier table. `ignore` keeps a complete one and, unlike Spark's mode
     of that name, redoes a half-written one. `error` refuses any existing folder. No mode appends,
-    and none writes over a folder of other files.
+    and none writes over a folder of other files. `file_rows` limits the rows per file, if set.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
@@ -52,10 +50,12 @@ def write_table(
         raise TableExistsError(f"{path} already exists")
     if complete and mode == IGNORE:
         return "kept"
-    if present and not complete and not _holds_only_table_parts(spark, path, partition_by):
+    if present and not _holds_only_table_parts(spark, path):
         raise TableExistsError(f"{path} holds files that are not part of a table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode(OVERWRITE if present else ERROR).partitionBy(*partition_by).parquet(str(path))
+    if file_rows:
+        writer = writer.option("maxRecordsPerFile", file_rows)
+    writer.mode(OVERWRITE if present else ERROR).parquet(str(path))
     return "replaced" if complete else "written"
 
 
@@ -66,7 +66,8 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(path))
 
 
-def store_table(rows: DataFrame, path: str, mode: str = OVERWRITE) -> DataFrame:
-    """Write a table and return it as read back."""
-    write_table(rows, path, mode)
+def store_table(rows: DataFrame, path: str, mode: str = OVERWRITE, file_rows: int = 0) -> DataFrame:
+    """Write a table as `write_table` does, and return it as read back."""
+    if write_table(rows, path, mode, file_rows) == "kept":
+        return open_table(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.paths import join_path
-from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect, blocks_of, text_schema
+from tallyframe.schema import table_schema
+from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect, blocks_of
 from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
 
 LANDING_FOLDER = "landing"
@@ -183,4 +184,4 @@ def read_members(
             lines = dialect.parse(block, columns)
             yield lines.append_column("member_name", pa.repeat(name, len(lines)))
 
-    return landing.unpack(winners, parse, text_schema(["object_key", "member_name", *columns]))
+    return landing.unpack(winners, parse, table_schema(["object_key", "member_name", *columns]))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import quoted
-from tallyframe.schema import RAW_COLUMNS
+from tallyframe.schema import RAW_COLUMNS, table_schema
 from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
 
 BLOCK_BYTES = 8 * 2**20
@@ -124,17 +124,12 @@ class Dialect:
 BULLETIN_DIALECT = Dialect()
 
 
-def text_schema(columns: Sequence[str]) -> str:
-    """The DDL of the given columns, all as text."""
-    return ", ".join(f"{quoted(name)} STRING" for name in columns)
-
-
 def parse_files(
     files: DataFrame, columns: Sequence[str] = RAW_COLUMNS, dialect: Dialect = BULLETIN_DIALECT
 ) -> DataFrame:
     """Replace the `content` of a table of files by its data lines, as the given text columns."""
     carried = [f"{quoted(name)} {kind}" for name, kind in files.dtypes if name != "content"]
-    schema = ", ".join([*carried, text_schema(columns)])
+    schema = ", ".join([*carried, table_schema(columns)])
     return map_files(
         spread_files(files), lambda file: [dialect.parse(file["content"], columns)], schema
     )
@@ -179,4 +174,4 @@ def read_delimited_folder(
         yield dialect.parse(header + body, columns)
 
     dealt = blocks.repartition(tasks_for(spark, listing))
-    return map_files(dealt, read_block, text_schema(["file_name", *columns]))
+    return map_files(dealt, read_block, table_schema(["file_name", *columns]))

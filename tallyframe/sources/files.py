@@ -68,13 +68,13 @@ def tasks_for(spark: SparkSession, listing: pa.Table) -> int:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal a table of files out to all cores, if its scan would leave some of them idle.
+    """Deal a table of files out to all cores, if its scan would leave most of them idle.
 
     Compressed files take far more work per stored byte than Spark assumes when it sizes splits.
     A table that already has enough splits is not shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+    return files.repartition(cores) if files.rdd.getNumPartitions() < cores / 2 else files
 
 
 def _in_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.paths import join_path
-from tallyframe.schema import RAW_COLUMNS
+from tallyframe.schema import RAW_COLUMNS, table_schema
 
 TABLE_SCHEMAS = {
-    "ballot_rows": ", ".join(f"{name} STRING" for name in RAW_COLUMNS),
+    "ballot_rows": table_schema(RAW_COLUMNS),
     "raw_files": "file_name STRING, modified_at TIMESTAMP, content BINARY",
     "landing_objects": "object_key STRING, modified_at TIMESTAMP, content BINARY",
     "bulletin_feed": """
@@ -29,11 +29,26 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a single file or a folder of files."""
+    return join_path(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open an input table under its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several input tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder in which Parquet files with rows of the named table arrive."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))

@@ -7,7 +7,7 @@ from tallyframe.operators.ballots import select_ballots, to_facts
 from tallyframe.operators.comparison import RoundComparison, round_totals
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.plans.landing import warn_of_damage
-from tallyframe.schema import COUNTERS, FACT_COLUMNS, FACT_SOURCE_COLUMNS, PRESIDENT
+from tallyframe.schema import COUNTERS, FACT_COLUMNS, FACT_SOURCE_COLUMNS, PRESIDENT, table_schema
 from tallyframe.sources.archives import (
     INVENTORY_SCHEMA,
     LANDING_FOLDER,
@@ -33,16 +33,15 @@ class ArchiveIngest(StreamJob):
     are only ever appended; those of a superseded member are withdrawn by the inventory.
     """
 
-    FACT_SCHEMA = ", ".join(
-        f"{name} {'INT' if name in COUNTERS else 'STRING'}" for name in (*FACT_COLUMNS, *_ORIGIN)
-    )
+    FACT_SCHEMA = table_schema([*FACT_COLUMNS, *_ORIGIN], integers=COUNTERS)
+    input_table = "landing_objects"
     input_columns = ("object_key", "modified_at", "content")
 
     def __init__(self, spark: SparkSession, folder: str, landing: str = LANDING_FOLDER) -> None:
         super().__init__(spark, folder)
         self._landing_folder = landing
-        self._inventory = self._table("inventory", INVENTORY_SCHEMA)
-        self._facts = self._table("facts", self.FACT_SCHEMA)
+        self._inventory = self._log("inventory", INVENTORY_SCHEMA)
+        self._facts = self._log("facts", self.FACT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         landing = Landing.from_table(batch, self._landing_folder)
@@ -55,7 +54,7 @@ class ArchiveIngest(StreamJob):
     def facts(self) -> DataFrame:
         """The loaded facts, each with its member_name and object_key."""
         # An inventory whose facts are not stored yet must not withdraw anything.
-        next_batch = max(self._facts.versions(), default=-1) + 1
+        next_batch = self._facts.next_version()
         members = _top_level_members(self._inventory.read_all(before=next_batch))
         standing = members.groupBy("member_name").agg(F.max("object_key").alias("object_key"))
         superseded = members.select(*_ORIGIN).join(standing, list(_ORIGIN), "left_anti")
@@ -82,12 +81,13 @@ class LiveScorecard(StreamJob):
     SCHEMA = """
         sg_uf STRING, nm_votavel STRING, votes_1t INT, votes_2t INT, pct_1t DECIMAL(5, 2),
         pct_2t DECIMAL(5, 2), pct_diff DECIMAL(6, 2), votes_diff INT"""
+    input_table = "ballot_rows"
     input_columns = ("cd_cargo_pergunta", "nr_turno", "sg_uf", "nm_votavel", "qt_votos")
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._scorecard = self._table("scorecard", self.SCHEMA)
+        self._scorecard = self._log("scorecard", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return round_totals(select_ballots(stream, offices=[PRESIDENT]))

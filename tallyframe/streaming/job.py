@@ -17,6 +17,7 @@ ROCKSDB_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_POLL_SECONDS = 0.05
 
 
 @contextmanager
@@ -40,6 +41,7 @@ class StreamJob(ABC):
     job started on the same folder neither loses nor doubles anything.
     """
 
+    input_table: str
     input_columns: tuple[str, ...]
     output_mode = "append"
     settings: Mapping[str, str] = {}
@@ -71,6 +73,16 @@ class StreamJob(ABC):
         with _with_defaults(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def run_one_batch(self, stream: DataFrame) -> None:
+        """Process the next batch, then stop."""
+        # The first trigger fires at once, and the long interval holds back the second.
+        query = self.start(stream, processingTime="1 day")
+        try:
+            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                pass
+        finally:
+            query.stop()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
         query = self.start(stream, availableNow=True)
@@ -79,5 +91,5 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def _table(self, name: str, schema: str) -> CommitLog:
+    def _log(self, name: str, schema: str) -> CommitLog:
         return CommitLog(self.spark, join_path(self.folder, name), schema)

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.clock import MICROS_PER_SECOND, slot_of
 from tallyframe.operators.feed import FEED_BULLETIN
-from tallyframe.operators.ranking import latest_per_group
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.operators.timelines import with_run_no
 from tallyframe.schema import BOTH_ROUNDS, MUNICIPALITY, STATE
+from tallyframe.sinks.commits import KeyedTable
 from tallyframe.streaming.job import ROCKSDB_STATE, StreamJob
+from tallyframe.workspace import cached
 
 WINDOW_MINUTES = 10
 LATE_AFTER_SECONDS = 30 * 60
@@ -25,14 +27,15 @@ class ArrivalWindows(StreamJob):
 
     SCHEMA = """
         sg_uf STRING, window_start TIMESTAMP, messages BIGINT, turnout BIGINT,
-        late_messages BIGINT, batch_id BIGINT"""
+        late_messages BIGINT"""
+    input_table = "bulletin_feed"
     input_columns = ("message_id", "sg_uf", "sent_at", "received_at", "qt_comparecimento")
     output_mode = "update"
     settings = ROCKSDB_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._windows = self._table("windows", self.SCHEMA)
+        self._windows = KeyedTable(self._log("windows", self.SCHEMA), ["sg_uf", "window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         delay = F.expr("unix_micros(received_at) - unix_micros(sent_at)")
@@ -48,12 +51,10 @@ class ArrivalWindows(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        revised = batch.selectExpr("*", "window.start AS window_start", f"{batch_id}L AS batch_id")
-        self._windows.commit(revised, batch_id)
+        self._windows.upsert(batch.withColumn("window_start", F.col("window.start")), batch_id)
 
     def read(self) -> DataFrame:
-        revisions = self._windows.read_all()
-        return latest_per_group(revisions, ["sg_uf", "window_start"], ["batch_id"]).drop("batch_id")
+        return self._windows.read()
 
 
 class ReportingProgress(StreamJob):
@@ -63,12 +64,13 @@ class ReportingProgress(StreamJob):
     outstanding, and a batch recounts only those that it heard from.
     """
 
-    LOG_SCHEMA = """
+    REPORT_SCHEMA = """
         sg_uf STRING, nm_municipio STRING, nr_turno INT, section_id BIGINT, registered INT,
         reported_at TIMESTAMP"""
     SCHEMA = """
         sg_uf STRING, nm_municipio STRING, nr_turno INT, section_count BIGINT, reported BIGINT,
-        outstanding_voters BIGINT, completed_at TIMESTAMP, version BIGINT"""
+        outstanding_voters BIGINT, completed_at TIMESTAMP"""
+    input_table = "bulletin_feed"
     input_columns = (*FEED_BULLETIN, "received_at")
     output_mode = "update"
     settings = ROCKSDB_STATE
@@ -78,55 +80,50 @@ class ReportingProgress(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, sections: DataFrame) -> None:
         super().__init__(spark, folder)
         self._sections = sections.select("section_id", *MUNICIPALITY, "registered")
-        self._reports = self._table("reports", self.LOG_SCHEMA)
-        self._progress = self._table("progress", self.SCHEMA)
+        self._reports = KeyedTable(self._log("reports", self.REPORT_SCHEMA), FEED_BULLETIN)
+        self._progress = KeyedTable(self._log("progress", self.SCHEMA), self._KEY)
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Store version 0, in which nothing has reported; batch n then stores version n + 1."""
+        municipalities = self._sections.groupBy(*MUNICIPALITY).agg(
+            F.count("*").alias("section_count"),
+            F.lit(0).alias("reported"),
+            F.sum("registered").alias("outstanding_voters"),
+        )
+        rounds = F.explode(F.lit(list(BOTH_ROUNDS)))
+        self._progress.upsert(municipalities.withColumn("nr_turno", rounds), version=0)
+        return super().start(stream, **trigger)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         bulletins = stream.where(f"nr_turno IN {BOTH_ROUNDS}").groupBy(*FEED_BULLETIN)
         return bulletins.agg(F.min("received_at").alias("reported_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        heard_from = self._reports.commit(batch.join(self._sections, "section_id"), batch_id)
+        with cached(batch.join(self._sections, "section_id")) as reports:
+            self._reports.upsert(reports, batch_id)
+            heard_from = broadcast_if_small(reports.select(self._KEY).distinct())
         recounted = (
-            self._reports.read_all(before=batch_id + 1)
-            .join(broadcast_if_small(heard_from.select(self._KEY).distinct()), self._KEY)
-            .groupBy(*self._KEY, "section_id", "registered")
-            .agg(F.min("reported_at").alias("reported_at"))
+            self._reports.read(before=batch_id + 1)
+            .join(heard_from, self._KEY, "left_semi")
             .groupBy(*self._KEY)
             .agg(
-                F.expr("count(*) AS sections_in"),
-                F.expr("sum(registered) AS voters_in"),
-                F.expr("max(reported_at) AS last_report"),
+                F.count("*").alias("sections_in"),
+                F.sum("registered").alias("voters_in"),
+                F.max("reported_at").alias("last_report"),
             )
-            .join(self._opening_table(), self._KEY)
+            .join(self._progress.read(before=1), self._KEY)
             .selectExpr(
                 *self._KEY,
                 "section_count",
                 "sections_in AS reported",
                 "outstanding_voters - voters_in AS outstanding_voters",
                 "if(sections_in = section_count, last_report, NULL) AS completed_at",
-                f"{batch_id + 1}L AS version",
             )
         )
-        self._progress.commit(recounted, batch_id + 1)
-
-    def _opening_table(self) -> DataFrame:
-        """Version 0, in which nothing has reported; it is written the first time it is needed."""
-        municipalities = self._sections.groupBy(*MUNICIPALITY).agg(
-            F.expr("count(*) AS section_count"), F.expr("sum(registered) AS outstanding_voters")
-        )
-        opening = municipalities.selectExpr(
-            "*",
-            f"explode(array{BOTH_ROUNDS}) AS nr_turno",
-            "0L AS reported",
-            "timestamp(NULL) AS completed_at",
-            "0L AS version",
-        )
-        return self._progress.commit(opening, 0)
+        self._progress.upsert(recounted, batch_id + 1)
 
     def read(self) -> DataFrame:
-        self._opening_table()
-        return latest_per_group(self._progress.read_all(), self._KEY, ["version"]).drop("version")
+        return self._progress.read()
 
 
 class TransmissionBursts(StreamJob):
@@ -141,13 +138,14 @@ class TransmissionBursts(StreamJob):
     SCHEMA = """
         sg_uf STRING, first_sent_at TIMESTAMP, last_sent_at TIMESTAMP, messages BIGINT,
         section_count BIGINT"""
+    input_table = "bulletin_feed"
     input_columns = ("message_id", "section_id", "sg_uf", "sent_at")
     settings = ROCKSDB_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._transmissions = self._table("transmissions", self.LOG_SCHEMA)
-        self._bursts = self._table("bursts", self.SCHEMA)
+        self._transmissions = self._log("transmissions", self.LOG_SCHEMA)
+        self._bursts = self._log("bursts", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = stream.dropna(subset=["sg_uf", "sent_at"]).dropDuplicates(["message_id"])

@@ -12,42 +12,35 @@ from tallyframe.workspace import new_folder
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members loaded from the stream of landing archives, with their facts and votes."""
-    job = ArchiveIngest(spark, new_folder(spark, "archive-ingest"))
-    return replay(read_table(spark, data_dir, "landing_objects"), job)
+    return replay(ArchiveIngest(spark, new_folder(spark, "archive-ingest")), data_dir)
 
 
 def stream_runoff_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard as refreshed from the stream of bulletin rows."""
-    job = LiveScorecard(spark, new_folder(spark, "live-scorecard"))
-    return replay(read_table(spark, data_dir, "ballot_rows"), job)
+    return replay(LiveScorecard(spark, new_folder(spark, "live-scorecard")), data_dir)
 
 
 def stream_live_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presidential tally per state, in which a resent bulletin replaces the earlier one."""
-    job = LiveTally(spark, new_folder(spark, "live-tally"))
-    return replay(read_table(spark, data_dir, "bulletin_feed"), job)
+    return replay(LiveTally(spark, new_folder(spark, "live-tally")), data_dir)
 
 
 def stream_pair_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swing per section and ballot number, from its messages of both rounds."""
-    job = RoundPairs(spark, new_folder(spark, "round-pairs"))
-    return replay(read_table(spark, data_dir, "bulletin_feed"), job)
+    return replay(RoundPairs(spark, new_folder(spark, "round-pairs")), data_dir)
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transmissions and their delays per state, in ten-minute windows of sending time."""
-    job = ArrivalWindows(spark, new_folder(spark, "arrival-windows"))
-    return replay(read_table(spark, data_dir, "bulletin_feed"), job)
+    return replay(ArrivalWindows(spark, new_folder(spark, "arrival-windows")), data_dir)
 
 
 def stream_reporting_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each municipality has reported, against the register of sections."""
     sections = read_table(spark, data_dir, "polling_sections")
-    job = ReportingProgress(spark, new_folder(spark, "reporting-progress"), sections)
-    return replay(read_table(spark, data_dir, "bulletin_feed"), job)
+    return replay(ReportingProgress(spark, new_folder(spark, "progress"), sections), data_dir)
 
 
 def stream_transmission_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's transmissions, grouped into bursts separated by silence."""
-    job = TransmissionBursts(spark, new_folder(spark, "transmission-bursts"))
-    return replay(read_table(spark, data_dir, "bulletin_feed"), job)
+    return replay(TransmissionBursts(spark, new_folder(spark, "transmission-bursts")), data_dir)

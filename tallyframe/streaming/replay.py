@@ -1,27 +1,31 @@
 """Backfilling a streaming job from a stored table."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyframe.paths import find, join_path, move
-from tallyframe.sinks.parquet import ERROR, write_table
+from tallyframe.paths import join_path
+from tallyframe.sinks.parquet import IGNORE, store_table
+from tallyframe.sources.tables import read_table, stream_table, table_path
 from tallyframe.streaming.job import StreamJob
 
-DELIVERIES = 2
+BATCHES = 2
 
 
-def replay(table: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
-    """Send every row of a table, unchanged, through a new job, and return the stored result.
+def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Send every row of the job's input table through it, unchanged, and return the result.
 
-    The rows are dealt to a few deliveries in one pass. Each delivery then appears in the job's
-    inbox, and the job resumes from its checkpoint, catches up and stops, as a scheduled one would.
+    The table's files are streamed where they lie. Batches are made of whole files, so a table in a
+    single file is first split into several. The job is stopped after its first batch and resumed
+    from its checkpoint, which shows early, on real input, whether it can be restarted.
     """
-    spark, table = table.sparkSession, table.select(*job.input_columns)
-    pending, inbox = join_path(job.folder, "pending"), join_path(job.folder, "inbox")
-    dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    write_table(dealt, pending, ERROR, partition_by=["delivery"])
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
-    for number, delivery in enumerate(find(spark, pending, "delivery=*")):
-        move(spark, delivery, join_path(inbox, f"delivery-{number}"))
-        job.catch_up(reader.parquet(inbox))
+    spark, name = job.spark, job.input_table
+    folder, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    if len(table.inputFiles()) <= 1:
+        folder = join_path(job.folder, "inbox")
+        file_rows = ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table = store_table(table.select(*job.input_columns), folder, IGNORE, file_rows)
+    stream = stream_table(spark, folder, name, ceil(len(table.inputFiles()) / batches))
+    job.run_one_batch(stream)
+    job.catch_up(stream)
     return job.read()

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ballots import per_round
 from tallyframe.operators.feed import (
     FEED_BULLETIN,
     MESSAGE_ORDER,
+    counted_entries,
     current_messages,
-    votes_by_number,
 )
-from tallyframe.operators.ranking import latest_per_group
 from tallyframe.schema import BOTH_ROUNDS
+from tallyframe.sinks.commits import KeyedTable
 from tallyframe.streaming.job import ROCKSDB_STATE, StreamJob
 from tallyframe.workspace import cached
 
@@ -18,47 +19,58 @@ from tallyframe.workspace import cached
 class LiveTally(StreamJob):
     """Keeps the votes and reporting sections per state, round and ballot number.
 
-    A log holds each message that became current, with the one that it replaced. A batch looks up
-    only its own bulletins there, and moves the last tally by what came minus what went.
+    A table holds the current message of each bulletin. A batch looks up its own bulletins there,
+    and moves the last tally by the messages that came minus those that they replaced.
     """
 
-    LOG_SCHEMA = """
-        section_id BIGINT, nr_turno INT, revision INT, message_id BIGINT,
-        counted STRUCT<sg_uf: STRING, votes: MAP<STRING, BIGINT>>,
-        withdrawn STRUCT<sg_uf: STRING, votes: MAP<STRING, BIGINT>>"""
+    MESSAGE_SCHEMA = """
+        section_id BIGINT, nr_turno INT, revision INT, message_id BIGINT, sg_uf STRING,
+        entries ARRAY<STRUCT<nr_votavel: STRING, qt_votos: INT>>"""
     SCHEMA = "sg_uf STRING, nr_turno INT, nr_votavel STRING, votes BIGINT, section_count BIGINT"
+    input_table = "bulletin_feed"
     input_columns = (*FEED_BULLETIN, *MESSAGE_ORDER, "sg_uf", "entries")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._messages = self._table("messages", self.LOG_SCHEMA)
-        self._tally = self._table("tally", self.SCHEMA)
+        self._messages = KeyedTable(self._log("messages", self.MESSAGE_SCHEMA), FEED_BULLETIN)
+        self._tally = self._log("tally", self.SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        counted = F.struct("sg_uf", votes_by_number("entries").alias("votes")).alias("counted")
-        with cached(current_messages(batch).select(*FEED_BULLETIN, *MESSAGE_ORDER, counted)) as new:
-            accepted = self._messages.commit(self._newer_than_stored(new, batch_id), batch_id)
-        changes = (
-            accepted.selectExpr("nr_turno", "stack(2, 1L, counted, -1L, withdrawn) AS (sign, part)")
-            .selectExpr("part.sg_uf", "nr_turno", "sign", "explode(part.votes) AS (number, n)")
-            .selectExpr("sg_uf", "nr_turno", "number", "sign * n", "sign")
+        message = F.struct(*MESSAGE_ORDER, "sg_uf", "entries")
+        arrived = current_messages(batch).select(*FEED_BULLETIN, message.alias("new"))
+        stored = (
+            self._messages.read(before=batch_id)
+            .join(batch, list(FEED_BULLETIN), "left_semi")
+            .select(*FEED_BULLETIN, message.alias("old"))
         )
-        tally = (
-            self._tally.read_last(before=batch_id)
-            .union(changes)
-            .groupBy("sg_uf", "nr_turno", "nr_votavel")
-            .agg(F.expr("sum(votes) AS votes"), F.expr("sum(section_count) AS section_count"))
-        )
-        self._tally.commit(tally.where("section_count > 0"), batch_id)
+        newer = arrived.join(stored, list(FEED_BULLETIN), "left").where("old IS NULL OR new > old")
+        with cached(newer):
+            came, went = (newer.select(*FEED_BULLETIN, f"{side}.*") for side in ("new", "old"))
+            tally = (
+                self._tally.read_last(before=batch_id)
+                .unionByName(self._changes(came, sign=1))
+                .unionByName(self._changes(went, sign=-1))
+                .groupBy("sg_uf", "nr_turno", "nr_votavel")
+                .agg(F.sum("votes").alias("votes"), F.sum("section_count").alias("section_count"))
+            )
+            self._messages.upsert(came, batch_id)
+            self._tally.commit(tally.where("section_count > 0"), batch_id)
 
-    def _newer_than_stored(self, new: DataFrame, batch_id: int) -> DataFrame:
-        bulletin, order = list(FEED_BULLETIN), F.struct(*MESSAGE_ORDER)
-        earlier = self._messages.read_all(before=batch_id).join(new, bulletin, "left_semi")
-        stored = current_messages(earlier).select(
-            *bulletin, order.alias("stored_order"), F.col("counted").alias("withdrawn")
+    @staticmethod
+    def _changes(messages: DataFrame, sign: int) -> DataFrame:
+        """What each entry adds to the tally; a section counts at a number's first entry only."""
+        is_first = "array_position(entries.nr_votavel, entry.nr_votavel) = entry_no + 1"
+        return (
+            messages.withColumn("entries", counted_entries("entries"))
+            .selectExpr("*", "posexplode(entries) AS (entry_no, entry)")
+            .selectExpr(
+                "sg_uf",
+                "nr_turno",
+                "entry.nr_votavel",
+                f"{sign}L * entry.qt_votos AS votes",
+                f"if({is_first}, {sign}L, 0L) AS section_count",
+            )
         )
-        is_newer = F.col("stored_order").isNull() | (order > F.col("stored_order"))
-        return new.join(stored, bulletin, "left").where(is_newer)
 
     def read(self) -> DataFrame:
         return self._tally.read_last()
@@ -68,43 +80,44 @@ class RoundPairs(StreamJob):
     """Pairs each section's current messages of both rounds, for the swing per ballot number.
 
     The state is one message per section and round, and never expires. A batch stores only the
-    paired sections that it touched; the newest copy of a section stands, even if it is empty.
+    paired sections that it touched. Each also gets a row without a number, which withdraws its
+    earlier pairs even if a resending leaves it none.
     """
 
     SCHEMA = """
-        section_id BIGINT, batch_id BIGINT, paired_at TIMESTAMP,
-        pairs ARRAY<STRUCT<nr_votavel: STRING, votes_1t: BIGINT, votes_2t: BIGINT>>"""
+        section_id BIGINT, nr_votavel STRING, votes_1t BIGINT, votes_2t BIGINT, votes_diff BIGINT,
+        paired_at TIMESTAMP"""
+    input_table = "bulletin_feed"
     input_columns = (*FEED_BULLETIN, *MESSAGE_ORDER, "received_at", "entries")
     output_mode = "update"
     settings = ROCKSDB_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._pairs = self._table("pairs", self.SCHEMA)
+        self._pairs = KeyedTable(self._log("pairs", self.SCHEMA), ["section_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        message = f"struct({', '.join(MESSAGE_ORDER)}, received_at, entries)"
-        current = [F.expr(f"max(if(nr_turno = {n}, {message}, NULL)) AS m{n}") for n in BOTH_ROUNDS]
+        message = F.struct(*MESSAGE_ORDER, "received_at", "entries")
+        current = [
+            F.max(F.when(F.col("nr_turno") == n, message)).alias(f"round{n}") for n in BOTH_ROUNDS
+        ]
         return stream.where(f"nr_turno IN {BOTH_ROUNDS}").groupBy("section_id").agg(*current)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        paired = (
-            batch.where("m1 IS NOT NULL AND m2 IS NOT NULL")
-            .withColumns({f"v{n}": votes_by_number(f"m{n}.entries") for n in BOTH_ROUNDS})
+        pairs = (
+            batch.where("round1 IS NOT NULL AND round2 IS NOT NULL")
             .selectExpr(
                 "section_id",
-                f"{batch_id}L AS batch_id",
-                "greatest(m1.received_at, m2.received_at) AS paired_at",
-                """transform(array_intersect(map_keys(v1), map_keys(v2)),
-                             n -> struct(n AS nr_votavel, v1[n] AS votes_1t, v2[n] AS votes_2t))
-                   AS pairs""",
+                "greatest(round1.received_at, round2.received_at) AS paired_at",
+                "stack(3, 1, round1.entries, 2, round2.entries, NULL, NULL) AS (nr_turno, entries)",
             )
+            .select("*", F.inline_outer(counted_entries("entries")))
+            .groupBy("section_id", "paired_at", "nr_votavel")
+            .agg(*per_round("sum(qt_votos)", "votes"))
+            .withColumn("votes_diff", F.col("votes_2t") - F.col("votes_1t"))
+            .where("votes_diff IS NOT NULL OR nr_votavel IS NULL")
         )
-        self._pairs.commit(paired, batch_id)
+        self._pairs.upsert(pairs, batch_id)
 
     def read(self) -> DataFrame:
-        return (
-            latest_per_group(self._pairs.read_all(), ["section_id"], ["batch_id"])
-            .selectExpr("section_id", "inline(pairs)", "paired_at")
-            .selectExpr("* EXCEPT (paired_at)", "votes_2t - votes_1t AS votes_diff", "paired_at")
-        )
+        return self._pairs.read().where("nr_votavel IS NOT NULL")
