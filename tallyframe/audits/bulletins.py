@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.parsing import as_utc_time
 from tallyframe.operators.ballots import select_ballots
 from tallyframe.operators.feed import FEED_BULLETIN, counted_entries, current_messages
-from tallyframe.schema import BOTH_ROUNDS, BULLETIN, PRESIDENT, SECTION
+from tallyframe.operators.sendings import countable_lines, resent_bulletins
+from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.schema import BOTH_ROUNDS, BULLETIN, BULLETIN_LINE, PRESIDENT, SECTION
 
 _BALANCED = {"eligible": "qt_aptos", "turnout": "qt_comparecimento", "abstained": "qt_abstencoes"}
 
@@ -84,3 +87,23 @@ def feed_disagreements(rows: DataFrame, feed: DataFrame, sections: DataFrame) ->
         .where("feed_votes IS DISTINCT FROM file_votes")
         .selectExpr("*", "coalesce(file_votes, 0) - coalesce(feed_votes, 0) AS difference")
     )
+
+
+def resending_changes(rows: DataFrame) -> DataFrame:
+    """The lines whose count differs between the first and the last dated sending of a bulletin.
+
+    A line that one of the two lacks has a null count there, and a repeated one its greatest.
+    """
+    lines = countable_lines(rows)
+    resent = broadcast_if_small(resent_bulletins(lines).where("first_at < last_at"))
+    return (
+        lines.join(resent, list(BULLETIN))
+        .withColumn("received_at", as_utc_time("dt_bu_recebido"))
+        .groupBy(*BULLETIN_LINE, "first_at", "last_at")
+        .agg(
+            F.expr("max(qt_votos) FILTER (WHERE received_at = first_at) AS first_votes"),
+            F.expr("max(qt_votos) FILTER (WHERE received_at = last_at) AS last_votes"),
+        )
+        .where("first_votes IS DISTINCT FROM last_votes")
+        .selectExpr("*", "coalesce(last_votes, 0) - coalesce(first_votes, 0) AS difference")
+    )

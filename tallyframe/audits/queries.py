@@ -57,6 +57,11 @@ def bulletin_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulletins.unbalanced_bulletins(read_table(spark, data_dir, "ballot_rows"))
 
 
+def resent_bulletin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that changed between the first and the last sending of a bulletin."""
+    return bulletins.resending_changes(read_table(spark, data_dir, "ballot_rows"))
+
+
 def section_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing presidential bulletins, and bulletins from unregistered sections."""
     return bulletins.coverage_gaps(*read_tables(spark, data_dir, "ballot_rows", "polling_sections"))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.fingerprints import row_fingerprint
 from tallyframe.functions.parsing import as_int
 from tallyframe.operators.ballots import with_integers
 from tallyframe.paths import join_path
@@ -59,11 +60,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
-    """Per state, round and office: all rows and votes, and the part that exact copies add."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """Per state, round and office: all rows and votes, and the part that exact copies add.
+
+    Copies are recognized by a fingerprint of all columns, so only four short ones are shuffled.
+    """
+    race = ("sg_uf", "nr_turno", "cd_cargo_pergunta")
+    alike = rows.groupBy(*race, "qt_votos", *row_fingerprint(rows.columns))
     return (
-        with_integers(distinct)
-        .groupBy("sg_uf", "nr_turno", "cd_cargo_pergunta")
+        with_integers(alike.agg(F.count("*").alias("copies")))
+        .groupBy(*race)
         .agg(
             F.expr("sum(copies) AS row_count"),
             F.expr("sum(copies - 1) AS surplus_rows"),

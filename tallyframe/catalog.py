@@ -1,4 +1,4 @@
-"""The named queries. Each takes a session and a folder of input tables, and gives a DataFrame."""
+"""The queries and the streaming jobs by name."""
 
 import inspect
 from collections.abc import Callable
@@ -10,7 +10,12 @@ from tallyframe.models import queries as models
 from tallyframe.plans import queries as plans
 from tallyframe.reports import queries as reports
 from tallyframe.streaming import queries as streaming
+from tallyframe.streaming.facts import ArchiveIngest, LiveScorecard
+from tallyframe.streaming.job import StreamJob
+from tallyframe.streaming.monitoring import ArrivalWindows, ReportingProgress, TransmissionBursts
+from tallyframe.streaming.tallies import LiveTally, RoundPairs
 
+# The public functions of the `queries` modules. Each takes a session and a folder of input tables.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (plans, reports, audits, streaming, models)
@@ -18,3 +23,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__
     if not name.startswith("_")
 }
+
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "archive-ingest": ArchiveIngest,
+    "scorecard": LiveScorecard,
+    "live-tally": LiveTally,
+    "round-pairs": RoundPairs,
+    "arrival-windows": ArrivalWindows,
+    "reporting-progress": ReportingProgress,
+    "transmission-bursts": TransmissionBursts,
+}

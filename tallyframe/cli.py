@@ -4,108 +4,158 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.catalog import QUERIES
+from tallyframe.catalog import QUERIES, STREAM_JOBS
+from tallyframe.operators.comparison import BY_STATE
 from tallyframe.plans import labels, landing, publish, results
 from tallyframe.session import build_session
-from tallyframe.sinks.console import PREVIEW_ROWS, preview
+from tallyframe.sinks.console import PREVIEW_ROWS, Preview, show_previews
 from tallyframe.sinks.parquet import ERROR, WRITE_MODES, store_table
 from tallyframe.sources.archives import ARCHIVE_SUFFIX, DATA_SUFFIX, LANDING_FOLDER, Landing
 from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect
+from tallyframe.sources.tables import stream_table
+from tallyframe.streaming.monitoring import ReportingProgress
 
 _ARGUMENTS = {
     "store": {"help": "bucket or folder that holds the landing folder"},
     "raw": {"help": "folder of delimited bulletin files"},
     "published": {"help": "folder of the published tables"},
-    "target": {"help": "folder to write the table to"},
+    "target": {"help": "folder to write to"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name listed by `queries`"},
     "data": {"help": "folder of the Parquet input tables"},
+    "job": {"choices": STREAM_JOBS, "help": "the result to keep current"},
+    "inbox": {"help": "folder in which the job's input arrives as Parquet files"},
     "--landing": {"default": LANDING_FOLDER, "help": "landing folder within the store"},
     "--suffix": {"default": ARCHIVE_SUFFIX, "help": "suffix of the objects, or * for any"},
     "--members": {"nargs": "+", "default": [DATA_SUFFIX], "help": "suffixes of members to copy"},
     "--separator": {"default": BULLETIN_DIALECT.separator, "help": "field separator of the files"},
     "--encoding": {"default": BULLETIN_DIALECT.encoding, "help": "character set of the files"},
     "--resume": {"action": "store_true", "help": "keep complete tables instead of replacing them"},
+    "--vote-type": {"choices": ("int", "bigint"), "default": "int", "help": "type of vote sums"},
     "--table": {"choices": publish.TABLES, "default": "scorecard", "help": "table to export"},
     "--tables": {"nargs": "+", "default": results.REVIEWED_TABLES, "help": "tables to show"},
     "--mode": {"choices": WRITE_MODES, "default": ERROR, "help": "what to do if the target exists"},
     "--target": {"help": "folder to write the whole result to"},
+    "--sections": {"help": "Parquet register of sections, which reporting-progress needs"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, a batch per interval ('1 minute')"},
     "--rows": {"type": int, "default": PREVIEW_ROWS, "help": "how many rows to print"},
 }
+_DIALECT = ("--separator", "--encoding")
+_PUBLISHING = ("--resume", "--vote-type", *_DIALECT)
+
+_Handler = Callable[[SparkSession, argparse.Namespace], None]
+_COMMANDS: dict[str, tuple[_Handler, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[_Handler], _Handler]:
+    """Register a command that takes the named `_ARGUMENTS`; its docstring is its help."""
+
+    def register(handler: _Handler) -> _Handler:
+        _COMMANDS[name] = (handler, arguments)
+        return handler
+
+    return register
 
 
 def _dialect(args: argparse.Namespace) -> Dialect:
     return Dialect(args.separator, args.encoding)
 
 
+def _publishing_options(args: argparse.Namespace) -> dict:
+    contest = replace(BY_STATE, vote_type=args.vote_type)
+    return {"overwrite": not args.resume, "dialect": _dialect(args), "contest": contest}
+
+
+def _print(title: str, table: DataFrame, max_rows: int = PREVIEW_ROWS) -> None:
+    show_previews([Preview(title, table, max_rows)])
+
+
+@_command("list", "store", "--landing", "--suffix", "--rows")
 def _list(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the archives waiting in the landing folder."""
     waiting = Landing.from_folder(spark, args.store, args.landing, args.suffix).listing()
-    preview(waiting.orderBy("object_key"), f"{waiting.count()} objects", args.rows)
+    _print(f"{waiting.count()} objects", waiting.orderBy("object_key"), args.rows)
 
 
+@_command("expand", "store", "raw", "--landing", "--members", "--rows")
 def _expand(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the delimited files out of the landing archives into the raw folder."""
     archives = Landing.from_folder(spark, args.store, args.landing)
     expansion = landing.expand_archives(archives, args.raw, args.members)
-    preview(expansion.files, f"{expansion.files.count()} files written", args.rows)
-    preview(expansion.damaged, f"{expansion.damaged.count()} damaged archives", args.rows)
+    _print(f"{expansion.files.count()} files written", expansion.files, args.rows)
+    _print(f"{expansion.damaged.count()} damaged archives", expansion.damaged, args.rows)
 
 
+@_command("publish", "raw", "published", *_PUBLISHING, "--rows")
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the presidential facts and the eight result tables from the raw folder."""
-    scorecard = publish.publish_from_raw(
-        spark, args.raw, args.published, not args.resume, _dialect(args)
-    )
-    preview(scorecard, "scorecard", args.rows)
+    options = _publishing_options(args)
+    scorecard = publish.publish_from_raw(spark, args.raw, args.published, **options)
+    _print("scorecard", scorecard, args.rows)
 
 
+@_command("run", "store", "raw", "published", "--landing", *_PUBLISHING, "--rows")
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Expand and then publish: the whole scheduled run."""
     archives = Landing.from_folder(spark, args.store, args.landing)
-    scorecard = publish.publish_from_landing(
-        archives, args.raw, args.published, not args.resume, _dialect(args)
-    )
-    preview(scorecard, "scorecard", args.rows)
+    options = _publishing_options(args)
+    scorecard = publish.publish_from_landing(archives, args.raw, args.published, **options)
+    _print("scorecard", scorecard, args.rows)
+
+
+@_command("dry-run", "store", "--landing", *_DIALECT, "--rows")
+def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the scorecard of the waiting archives, without unpacking or publishing them."""
+    archives = Landing.from_folder(spark, args.store, args.landing)
+    _print("scorecard", results.dry_run(archives, _dialect(args)), args.rows)
 
 
+@_command("explore", "raw", "target", *_DIALECT)
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the facts of every office in a new folder, and preview their round comparison."""
     results.explore_all_offices(spark, args.raw, args.target, _dialect(args))
 
 
+@_command("show", "published", "--tables", "--rows")
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview the published tables."""
-    preview(results.show_results(spark, args.published, args.tables, args.rows), "tables")
+    _print("tables", results.show_results(spark, args.published, args.tables, args.rows))
 
 
+@_command("export", "published", "target", "--table", "--mode", "--rows")
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a published table, under the column labels that its readers know."""
     table = results.open_result(spark, args.published, args.table)
-    preview(labels.export_labelled(table, args.target, args.mode), args.table, args.rows)
+    _print(args.table, labels.export_labelled(table, args.target, args.mode), args.rows)
 
 
+@_command("query", "query", "data", "--target", "--mode", "--rows")
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     result = QUERIES[args.query](spark, args.data)
     if args.target:
         result = store_table(result, args.target, args.mode)
-    preview(result, args.query, args.rows)
-
-
-_COMMANDS = {
-    "list": (_list, "store --landing --suffix --rows"),
-    "expand": (_expand, "store raw --landing --members --rows"),
-    "publish": (_publish, "raw published --resume --separator --encoding --rows"),
-    "run": (_run, "store raw published --landing --resume --separator --encoding --rows"),
-    "explore": (_explore, "raw target --separator --encoding"),
-    "show": (_show, "published --tables --rows"),
-    "export": (_export, "published target --table --mode --rows"),
-    "query": (_query, "query data --target --mode --rows"),
-}
+    _print(args.query, result, args.rows)
+
+
+@_command("stream", "job", "inbox", "target", "--sections", "--every", "--rows")
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a streaming result up to date with its inbox, going on from the last run."""
+    job_type = STREAM_JOBS[args.job]
+    if (job_type is ReportingProgress) != bool(args.sections):
+        raise ValueError("--sections goes with reporting-progress, and with no other job")
+    register = [spark.read.parquet(args.sections)] if args.sections else []
+    job = job_type(spark, args.target, *register)
+    arrivals = stream_table(spark, args.inbox, job.input_table)
+    if args.every:
+        job.start(arrivals, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(arrivals)
+    _print(args.job, job.read(), args.rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        for argument in arguments.split():
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     commands.add_parser("queries", help="List the named queries.")
     return parser
@@ -129,9 +179,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyframe").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"tallyframe {args.command}")
     try:
-        args.handler(build_session(f"tallyframe {args.command}"), args)
-    except (FileExistsError, FileNotFoundError) as refusal:
+        args.handler(spark, args)
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(f"tallyframe: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.schema import SECTION
 
-MAX_FEATURE_NUMBERS = 24
+FEATURE_ONE_VOTE_IN = 1_000
 _ROUND_PARTS = {"1t": "nr_turno = 1", "2t": "nr_turno = 2"}
 
 
@@ -30,23 +30,24 @@ def section_votes(votes: DataFrame, **more_parts: str) -> DataFrame:
     return by_number.groupBy(*SECTION).agg(*map(F.expr, maps + totals))
 
 
-def leading_numbers(sections: DataFrame, count: int = MAX_FEATURE_NUMBERS) -> list[str]:
+def leading_numbers(sections: DataFrame, one_vote_in: int = FEATURE_ONE_VOTE_IN) -> list[str]:
     """The ballot numbers that get a feature of their own: most round-1 votes nationwide first.
 
-    The first is the front-runner. Votes for the others still count, in every share's divisor.
+    The first is the front-runner. Stray numbers, with under one vote in `one_vote_in`, count only
+    in the divisor of every share. No more than `one_vote_in` numbers can pass that test.
     """
     national = sections.select(F.explode("votes_1t")).groupBy("key").agg(F.sum("value").alias("n"))
-    return [row.key for row in national.orderBy(F.desc("n"), "key").take(count)]
+    leading = national.orderBy(F.desc("n"), "key").take(one_vote_in)
+    total = sum(votes for _, votes in leading)
+    return [number for number, votes in leading if votes * one_vote_in >= total]
 
 
-def votes_for(number: str | None, part: str) -> Column:
+def votes_for(number: str | Column | None, part: str) -> Column:
     """A ballot number's votes in one part of `section_votes`, 0 if it has none."""
     return F.coalesce(F.try_element_at(f"votes_{part}", F.lit(number).cast("string")), F.lit(0))
 
 
 def first_round_shares(numbers: Sequence[str]) -> Column:
     """An array with each number's fraction of the section's round-1 votes."""
-    return F.transform(
-        F.lit(list(numbers)).cast("array<string>"),
-        lambda number: F.coalesce(F.try_element_at("votes_1t", number), F.lit(0)) / F.col("total_1t"),
-    )
+    listed = F.lit(list(numbers)).cast("array<string>")
+    return F.transform(listed, lambda number: votes_for(number, "1t") / F.col("total_1t"))

@@ -15,7 +15,7 @@ from tallyframe.models.features import section_votes
 from tallyframe.models.transfers import fit_transfer_rates, ratio, vote_matrix
 from tallyframe.operators.ballots import select_ballots
 from tallyframe.operators.sendings import latest_bulletins
-from tallyframe.operators.skew import with_shards
+from tallyframe.operators.skew import spread, with_shards
 from tallyframe.schema import BOTH_ROUNDS, PRESIDENT, SECTION
 from tallyframe.workspace import materialize
 
@@ -114,5 +114,7 @@ def voter_flows(
     )
     task = ["stratum", "shard"]
     sharded = with_shards(sections, ["stratum"], SECTION, sections_per_task)
-    rates = materialize(fit_transfer_rates(sections).join(sharded.select(task).distinct(), "stratum"))
-    return sharded.groupBy(task).cogroup(rates.groupBy(task)).applyInArrow(_section_flows, _FLOWS)
+    tasks = sharded.select(task).distinct()
+    rates = materialize(fit_transfer_rates(sections).join(tasks, "stratum"))
+    with_rates = spread(sharded, task).groupBy(task).cogroup(rates.groupBy(task))
+    return with_rates.applyInArrow(_section_flows, _FLOWS)

@@ -47,7 +47,10 @@ def predict_fraction(sections: DataFrame, fallback: Column) -> DataFrame:
 
 
 def predict_probability(sections: DataFrame) -> DataFrame:
-    """Add the `prediction` that a 0-or-1 label is 1, by logistic regression; even odds untrained."""
+    """Add the `prediction` that a 0-or-1 label is 1, by logistic regression.
+
+    With no labelled section, the odds are even.
+    """
     if sections.where("label IS NOT NULL").isEmpty():
         return sections.withColumn("prediction", F.lit(0.5))
     sections = _with_features(sections)

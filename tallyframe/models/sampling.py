@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.ballots import front_runner_by_section
 from tallyframe.operators.ranking import with_position
+from tallyframe.operators.skew import spread
 from tallyframe.schema import SECTION, STATE
 
 DEFAULT_SEED = 1
@@ -16,6 +17,7 @@ MIN_RESAMPLED_SECTIONS = 30
 
 _TICKET_BUCKET_BITS = 10
 _SWING_SUMS = ("leader_votes_1t", "votes_1t", "leader_votes_2t", "votes_2t")
+_INTERVALS = "sg_uf STRING, section_count BIGINT, swing DOUBLE, swing_low DOUBLE, swing_high DOUBLE"
 
 
 def audit_sample(sections: DataFrame, one_in: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -72,13 +74,9 @@ def swing_intervals(
         columns = {name: pa.array([value], pa.float64()) for name, value in swings.items()}
         return pa.table({"sg_uf": [code], "section_count": [count], **columns})
 
-    return (
+    pooled = (
         front_runner_by_section(rows)
         .groupBy("sg_uf", F.pmod(F.xxhash64(F.lit(seed), *SECTION), pools).alias("pool"))
         .agg(F.count("*").alias("sections"), *(F.sum(name).alias(name) for name in _SWING_SUMS))
-        .groupBy("sg_uf")
-        .applyInArrow(
-            interval,
-            "sg_uf STRING, section_count BIGINT, swing DOUBLE, swing_low DOUBLE, swing_high DOUBLE",
-        )
     )
+    return spread(pooled, STATE).groupBy("sg_uf").applyInArrow(interval, _INTERVALS)

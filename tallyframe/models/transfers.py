@@ -7,6 +7,7 @@ larger one is cut into cached blocks, and every iteration is a distributed sum o
 """
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 
 from tallyframe.models.features import section_votes
 from tallyframe.operators.ballots import presidential_votes
-from tallyframe.operators.skew import split_hot_groups, with_shards
+from tallyframe.operators.skew import split_hot_groups, spread, with_shards
 from tallyframe.schema import SECTION
 from tallyframe.workspace import cached, materialize
 
 ITERATIONS = 100
-SECTIONS_PER_TASK = 100_000
+# Up to this size, iterating in one task is faster than a Spark job per iteration.
+SECTIONS_PER_TASK = 300_000
 SMALLEST_RATE = 1e-9
 
+# Blocks are smaller than that, since every iteration waits for the slowest of them.
+_BLOCKS_PER_TASK = 8
 _RATES = "stratum STRING, from_number STRING, to_number STRING, rate DOUBLE"
 _BLOCKS = """
     stratum STRING, sources ARRAY<STRING>, targets ARRAY<STRING>, before BINARY, after BINARY"""
@@ -71,7 +75,7 @@ def _fit_within_tasks(sections: DataFrame, iterations: int) -> DataFrame:
             rates = ratio(credited, credited.sum(axis=1, keepdims=True))
         return _cells(group["stratum"][0].as_py(), sources, targets, rates)
 
-    votes = sections.select("stratum", "votes_1t", "votes_2t")
+    votes = spread(sections.select("stratum", "votes_1t", "votes_2t"), ["stratum"])
     return votes.groupBy("stratum").applyInArrow(fit, _RATES)
 
 
@@ -100,7 +104,8 @@ def _next_rates(blocks: DataFrame, rates: dict[tuple, float]) -> dict[tuple, flo
 
 
 def _fit_across_tasks(sections: DataFrame, iterations: int, block_rows: int) -> DataFrame:
-    shards = with_shards(sections, ["stratum"], SECTION, block_rows).groupBy("stratum", "shard")
+    block = ["stratum", "shard"]
+    shards = spread(with_shards(sections, ["stratum"], SECTION, block_rows), block).groupBy(block)
     rates: dict[tuple, float] = {}
     with cached(shards.applyInArrow(_pack_block, _BLOCKS)) as blocks:
         for _ in range(iterations):
@@ -124,7 +129,8 @@ def fit_transfer_rates(
     rates = _fit_within_tasks(small, iterations)
     if large is None:
         return rates
-    return rates.union(_fit_across_tasks(large, iterations, sections_per_task))
+    block_rows = ceil(sections_per_task / _BLOCKS_PER_TASK)
+    return rates.union(_fit_across_tasks(large, iterations, block_rows))
 
 
 def transfer_matrix(

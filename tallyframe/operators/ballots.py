@@ -87,7 +87,9 @@ def per_round(aggregate: str, name: str) -> list[Column]:
 
     Both rounds come out of one pass, side by side, which saves joining them.
     """
-    return [F.expr(f"{aggregate} FILTER (WHERE nr_turno = {n}) AS {name}_{n}t") for n in BOTH_ROUNDS]
+    return [
+        F.expr(f"{aggregate} FILTER (WHERE nr_turno = {n}) AS {name}_{n}t") for n in BOTH_ROUNDS
+    ]
 
 
 def votes_for_leader(votes: DataFrame, round_no: int = 1) -> Column:

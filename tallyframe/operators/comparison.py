@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.ratios import published_percent
 from tallyframe.operators.ballots import with_integers
+from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.schema import BOTH_ROUNDS, MUNICIPALITY, SECTION, STATE
 from tallyframe.workspace import materialize
 
@@ -57,6 +58,13 @@ def _known(columns: tuple[str, ...]) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in columns)
 
 
+def _listed_in(round_no: int) -> str:
+    """Which rows a round's tally lists: all of round 2, but only runoff choices of round 1."""
+    if round_no not in BOTH_ROUNDS:
+        raise ValueError(f"the round must be 1 or 2, not {round_no!r}")
+    return "rows_1t > 0 AND in_runoff" if round_no == 1 else "rows_2t > 0"
+
+
 def round_totals(facts: DataFrame, contest: Contest = BY_STATE) -> DataFrame:
     """Rows counted and votes summed per region, choice and round. Works on streams too."""
     typed = with_integers(facts, [contest.round_column, contest.vote_column])
@@ -69,14 +77,32 @@ def round_totals(facts: DataFrame, contest: Contest = BY_STATE) -> DataFrame:
     return typed.where(in_a_round).groupBy(*contest.keys).agg(*totals)
 
 
+def _with_measures(flagged_totals: DataFrame, contest: Contest) -> DataFrame:
+    """Add the published votes, shares and differences; Spark prunes those that a result omits."""
+    in_region = f"OVER (PARTITION BY {', '.join(contest.region)})"
+    votes = {
+        "votes_1t": F.expr(f"try_cast(sum_1t AS {contest.vote_type})"),
+        "votes_2t": F.expr(f"try_cast(sum_2t AS {contest.vote_type})"),
+    }
+    shares = {
+        "pct_1t": published_percent("votes_1t", f"sum(if(in_runoff, sum_1t, NULL)) {in_region}"),
+        "pct_2t": published_percent("votes_2t", f"sum(sum_2t) {in_region}"),
+    }
+    differences = {
+        "pct_diff": F.expr("pct_2t - pct_1t"),
+        "votes_diff": F.expr("try_subtract(votes_2t, votes_1t)"),
+    }
+    return flagged_totals.withColumns(votes).withColumns(shares).withColumns(differences)
+
+
 @dataclass(frozen=True)
 class RoundComparison:
-    """The results of a contest, from its `round_totals` with an added `in_runoff` flag.
+    """The results of a contest, each a selection from one table of `measures`.
 
     A runoff choice has a known name and any row in round 2: the finalists, blank and void.
     """
 
-    totals: DataFrame
+    measures: DataFrame
     contest: Contest
 
     @classmethod
@@ -85,16 +111,16 @@ class RoundComparison:
         totals = round_totals(facts, contest)
         if contest.few_regions or contest.regional_finalists:
             return cls.of_totals(totals, contest)
-        # A finalist has a row in every region, too many for a window. The handful of names is
-        # found in a second, narrow scan, and Spark broadcasts it once it has seen its size.
-        finalists = (
+        # A finalist has a row in every region, too many for a window, so the handful of names is
+        # found in a second, narrow scan.
+        finalists = broadcast_if_small(
             with_integers(facts, [contest.round_column])
             .where(f"{contest.round_column} = {contest.round_values[1]}")
             .selectExpr(*contest.choice, "true AS in_runoff")
             .distinct()
         )
-        flagged = totals.join(finalists, list(contest.choice), "left")
-        return cls(flagged.fillna({"in_runoff": False}), contest)
+        flagged = totals.join(finalists, list(contest.choice), "left").fillna({"in_runoff": False})
+        return cls(_with_measures(flagged, contest), contest)
 
     @classmethod
     def of_totals(cls, totals: DataFrame, contest: Contest = BY_STATE) -> "RoundComparison":
@@ -102,49 +128,42 @@ class RoundComparison:
         seen = F.col("rows_2t")
         if not contest.regional_finalists:
             seen = F.max(seen).over(Window.partitionBy(*contest.choice))
-        in_runoff = F.expr(_known(contest.choice)) & (seen > 0)
-        return cls(totals.withColumn("in_runoff", in_runoff), contest)
+        flagged = totals.withColumn("in_runoff", F.expr(_known(contest.choice)) & (seen > 0))
+        return cls(_with_measures(flagged, contest), contest)
 
     def materialized(self) -> "RoundComparison":
         """Read the facts now, so that any number of results can follow without another scan."""
-        return replace(self, totals=materialize(self.totals))
+        return replace(self, measures=materialize(self.measures))
 
     def over_whole_field(self) -> "RoundComparison":
         """Count eliminated and unnamed choices too in the tallies and shares of round 1."""
-        return replace(self, totals=self.totals.withColumn("in_runoff", F.lit(True)))
+        everyone = self.measures.withColumn("in_runoff", F.lit(True))
+        return replace(self, measures=_with_measures(everyone, self.contest))
 
     def runoff_choices(self) -> DataFrame:
         """The distinct choices of round 2, an unnamed one included."""
-        return self.totals.where("rows_2t > 0").select(*self.contest.choice).distinct()
+        return self.measures.where(_listed_in(2)).select(*self.contest.choice).distinct()
 
     def tally(self, round_no: int) -> DataFrame:
         """Votes per region and choice in one round; round 1 lists runoff choices only."""
-        present = self._votes().where(f"rows_{round_no}t > 0")
-        return present.select(*self.contest.keys, f"votes_{round_no}t")
+        return self._result(_listed_in(round_no), f"votes_{round_no}t")
 
     def share(self, round_no: int) -> DataFrame:
         """Each row of a round's tally as a percentage of its region, where that is known."""
-        present = self._shares().where(f"rows_{round_no}t > 0")
-        return present.select(*self.contest.keys, f"pct_{round_no}t")
+        listed = f"{_listed_in(round_no)} AND {_known(self.contest.region)}"
+        return self._result(listed, f"pct_{round_no}t")
 
     def vote_swing(self) -> DataFrame:
         """Votes gained or lost by each choice that a region saw in both rounds."""
-        return self.scorecard().select(*self.contest.keys, *VOTE_SWING)
+        return self._in_both_rounds(*VOTE_SWING)
 
     def share_swing(self) -> DataFrame:
         """Percentage points gained or lost by each choice that a region saw in both rounds."""
-        return self.scorecard().select(*self.contest.keys, *SHARE_SWING)
+        return self._in_both_rounds(*SHARE_SWING)
 
     def scorecard(self) -> DataFrame:
         """Votes, shares and both differences. Pairs that lack a round count only in the totals."""
-        return (
-            self._shares()
-            .where(f"rows_1t > 0 AND rows_2t > 0 AND {_known(self.contest.choice)}")
-            .selectExpr(
-                "*", "pct_2t - pct_1t AS pct_diff", "try_subtract(votes_2t, votes_1t) AS votes_diff"
-            )
-            .select(*self.contest.keys, *SCORECARD)
-        )
+        return self._in_both_rounds(*SCORECARD)
 
     def ranked_share_swing(self) -> DataFrame:
         """The share swing, largest gain first, unknown swings last and ties in key order."""
@@ -163,41 +182,26 @@ class RoundComparison:
             "total_votes_2t": "sum(sum_2t)",
             "eliminated_choices": f"count_if(NOT in_runoff AND {_known(self.contest.choice)})",
         }
-        return self.totals.groupBy(*self.contest.region).agg(
+        return self.measures.groupBy(*self.contest.region).agg(
             *(F.expr(f"coalesce({total}, 0) AS {name}") for name, total in sums.items())
         )
 
     def one_round_only(self) -> DataFrame:
         """The runoff choices that a region saw in just one round, which the scorecard omits."""
         first, second = self.contest.round_values
-        return self.totals.where(
-            f"in_runoff AND (rows_1t = 0 OR rows_2t = 0) AND {_known(self.contest.region)}"
-        ).selectExpr(
-            *self.contest.keys,
+        return self._result(
+            f"in_runoff AND (rows_1t = 0 OR rows_2t = 0) AND {_known(self.contest.region)}",
             f"if(rows_1t > 0, {first}, {second}) AS {self.contest.round_column}",
             "rows_1t + rows_2t AS row_count",
             "coalesce(sum_1t, sum_2t) AS votes",
         )
 
-    def _by_gain(self) -> list[Column | str]:
-        return [F.desc_nulls_last("pct_diff"), *self.contest.keys]
+    def _result(self, condition: str, *columns: str) -> DataFrame:
+        return self.measures.where(condition).selectExpr(*self.contest.keys, *columns)
 
-    def _votes(self) -> DataFrame:
-        counted = self.totals.withColumns(
-            {
-                "rows_1t": F.expr("if(in_runoff, rows_1t, 0)"),
-                "sum_1t": F.expr("if(in_runoff, sum_1t, NULL)"),
-            }
-        )
-        vote_type = self.contest.vote_type
-        return counted.selectExpr(
-            "*", *(f"try_cast(sum_{n}t AS {vote_type}) AS votes_{n}t" for n in BOTH_ROUNDS)
-        )
+    def _in_both_rounds(self, *columns: str) -> DataFrame:
+        paired = f"rows_1t > 0 AND rows_2t > 0 AND {_known(self.contest.keys)}"
+        return self._result(paired, *columns)
 
-    def _shares(self) -> DataFrame:
-        in_region = f"OVER (PARTITION BY {', '.join(self.contest.region)})"
-        shares = {
-            f"pct_{n}t": published_percent(f"votes_{n}t", f"sum(sum_{n}t) {in_region}")
-            for n in BOTH_ROUNDS
-        }
-        return self._votes().where(_known(self.contest.region)).withColumns(shares)
+    def _by_gain(self) -> list[Column | str]:
+        return [F.desc_nulls_last("pct_diff"), *self.contest.keys]

@@ -1,8 +1,9 @@
-"""Recount corrections: which one decides a bulletin line."""
+"""Recount corrections: which one decides a bulletin line, and what the line counts afterwards."""
 
 from pyspark.sql import DataFrame
 
 from tallyframe.operators.ranking import latest_per_group
+from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.schema import BULLETIN_LINE
 
 
@@ -17,3 +18,19 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     return latest_per_group(valid, BULLETIN_LINE, ["issued_at", "correction_id"]).selectExpr(
         *BULLETIN_LINE, f"struct(issued_at, correction_id, {votes}) AS correction"
     )
+
+
+def with_recounts(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Typed bulletin lines and the new counts, flagged as `reported` and as still `standing`.
+
+    A corrected line was reported but no longer stands; its new count, if any, stands in its place.
+    Lines are only looked up in the corrections, so summing them needs no other shuffle.
+    """
+    deciding = broadcast_if_small(deciding_corrections(corrections))
+    reported = lines.join(deciding, list(BULLETIN_LINE), "left").selectExpr(
+        *BULLETIN_LINE, "qt_votos", "true AS reported", "correction IS NULL AS standing"
+    )
+    new_counts = deciding.where("correction.votes IS NOT NULL").selectExpr(
+        *BULLETIN_LINE, "correction.votes AS qt_votos", "false AS reported", "true AS standing"
+    )
+    return reported.union(new_counts)

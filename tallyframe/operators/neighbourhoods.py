@@ -15,7 +15,7 @@ from tallyframe.operators.skew import broadcast_if_small, salted_join
 from tallyframe.workspace import materialize
 
 PATCHES_PER_RADIUS = 40
-MAX_PROBES_PER_TASK = 5_000
+MAX_PROBES_PER_TASK = 2_000
 
 _CELL = ("cell_x", "cell_y")
 

@@ -40,6 +40,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _size_in_bytes(stored) <= BROADCAST_BYTES else stored
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by the keys over all cores, ahead of a step that works hard on few bytes.
+
+    Adaptive execution sizes tasks by bytes alone, and would hand all such work to one of them.
+    """
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+
+
 def _hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> DataFrame | None:
     """The groups of more than `max_rows` rows with the `shards` each needs, or None if none."""
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / max_rows).alias("shards"))
@@ -89,7 +99,8 @@ def salted_join(
 ) -> DataFrame:
     """Inner join that deals a hot key of `many` to shards, each with its own copy of `few`."""
     hot = _hot_groups(many, on, max_rows)
-    if hot is None:
-        return many.join(few, list(on))
-    copies = _sharded(few, hot, on, F.expr("explode(sequence(0L, shards - 1))"))
-    return _sharded(many, hot, on, _shard_of(unit)).join(copies, [*on, "shard"]).drop("shard")
+    if hot is not None:
+        many = _sharded(many, hot, on, _shard_of(unit))
+        few = _sharded(few, hot, on, F.expr("explode(sequence(0L, shards - 1))"))
+        on = [*on, "shard"]
+    return spread(many, on).join(few, list(on)).drop("shard")

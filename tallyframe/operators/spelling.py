@@ -41,8 +41,8 @@ def near_matches(
         "piece_no",
         f"substr({known_text}, piece_start + 1, piece_end - piece_start) AS piece",
     )
-    length = f"length({probe_text})"
-    lengths = F.expr(f"explode(sequence(greatest({length} - {max_edits}, 0), {length} + {max_edits}))")
+    length = F.length(probe_text)
+    lengths = F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length + max_edits))
     # Some unchanged piece has at most `piece_no` edits before it, which bounds how far it moved.
     lookups = _with_piece_places(probes.withColumn("known_length", lengths), max_edits).selectExpr(
         *probes.columns,

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.operators.skew import broadcast_if_small, spread
 from tallyframe.workspace import materialize
 
 # A tile is 2**bits cells wide. The last size spans every 32-bit coordinate.
@@ -57,8 +57,10 @@ def _links(rims: DataFrame, kind: str, radius: int) -> DataFrame:
             THEN array({bits}, cell_x DIV {2**bits}, cell_y DIV {2**bits})"""
         for bits in _TILE_BITS
     )
+    far_cell = [kind, "axis", "far_x", "far_y"]
     return (
-        near.join(far, [kind, "axis", "far_x", "far_y"])
+        spread(near, far_cell)
+        .join(far, far_cell)
         .where(f"exists(rim, a -> exists(far_rim, b -> {distance} <= {radius**2}))")
         .selectExpr("node", "far_node", f"CASE {tiles} END AS tile")
     )
@@ -91,7 +93,8 @@ def _roots(links: DataFrame) -> DataFrame | None:
     roots = None
     for (bits,) in sorted(links.selectExpr("tile[0]").distinct().collect()):
         crossing = links.where(f"tile[0] = {bits}")
-        crossing = _renamed(_renamed(crossing, "node", roots), "far_node", roots)
+        if roots is not None:
+            crossing = _renamed(_renamed(crossing, "node", roots), "far_node", roots).distinct()
         merges = crossing.groupBy("tile").applyInArrow(_roots_in_tile, "node BIGINT, root BIGINT")
         if roots is not None:
             merges = _renamed(roots, "root", merges).unionByName(merges)

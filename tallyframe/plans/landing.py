@@ -7,7 +7,6 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.sinks.files import file_writer
 from tallyframe.sources.archives import (
     DATA_SUFFIX,
@@ -62,7 +61,7 @@ def expand_archives(
             yield {"file_name": name, **writer.describe(name)}
 
         schema = "file_name STRING, object_key STRING, size_bytes BIGINT, sha256 STRING"
-        files = materialize(landing.unpack(broadcast_if_small(winners), copy, schema))
+        files = materialize(landing.unpack(winners, copy, schema))
 
     damaged = damaged_archives(inventory)
     warn_of_damage(damaged)

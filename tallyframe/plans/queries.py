@@ -58,6 +58,11 @@ def landing_to_published_results(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def scorecard_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard that the waiting archives would give, without unpacking or publishing them."""
+    return results.dry_run(Landing.from_table(read_table(spark, data_dir, "landing_objects")))
+
+
 def publish_results_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job, from the raw folder to the published scorecard."""
     with _raw_folder(spark, data_dir) as raw_folder:

@@ -1,19 +1,14 @@
--- uses: countable_lines
+-- uses: countable_lines, deciding_corrections
 WITH original AS (
     SELECT * EXCLUDE (qt_votos, received_at), sum(qt_votos)::BIGINT AS counted
     FROM countable_lines
     GROUP BY ALL
-), deciding AS (
-    SELECT * FROM ballot_corrections
-    WHERE change_kind = 'remove' OR (change_kind = 'set' AND qt_votos >= 0)
-    QUALIFY row_number() OVER (
-        PARTITION BY sg_uf, nr_zona, nr_secao, nr_turno, cd_cargo_pergunta, nr_votavel
-        ORDER BY issued_at DESC, correction_id DESC) = 1
 )
 SELECT sg_uf, nr_zona, nr_secao, nr_turno, cd_cargo_pergunta, nr_votavel,
        if(change_kind = 'set', qt_votos, counted) AS votes,
        CASE WHEN change_kind IS NULL THEN 'kept' WHEN counted IS NULL THEN 'inserted'
             ELSE 'updated' END AS origin
 FROM original
-FULL JOIN deciding USING (sg_uf, nr_zona, nr_secao, nr_turno, cd_cargo_pergunta, nr_votavel)
+FULL JOIN deciding_corrections
+    USING (sg_uf, nr_zona, nr_secao, nr_turno, cd_cargo_pergunta, nr_votavel)
 WHERE change_kind IS DISTINCT FROM 'remove'

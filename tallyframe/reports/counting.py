@@ -96,9 +96,8 @@ def call_times(
     Each registered section counts once, by its first runoff message. A constituency where that
     moment never comes has nulls. `slot_seconds` sets how the work is split, not the result.
     """
-    electorates = (
-        _in_constituencies(sections).groupBy("constituency").agg(F.expr("sum(registered) AS voters"))
-    )
+    constituencies = _in_constituencies(sections).groupBy("constituency")
+    electorates = constituencies.agg(F.sum("registered").alias("voters"))
     moves = materialize(_runoff_moves(feed, sections, slot_seconds))
     call = F.expr("struct(received_at AS called_at, winner, margin, outstanding_voters)")
     calls = (

@@ -58,7 +58,7 @@ def allocate_seats(rows: DataFrame, units: DataFrame) -> DataFrame:
     Equal quotients go to the party with more votes, then the smaller number. There is no
     threshold, and a seat has no candidate if its party has run out of them.
     """
-    line_up = "sort_array(collect_list(struct(-own_votes, nr_votavel)) FILTER (WHERE own_votes > 0))"
+    line_up = F.expr("collect_list(struct(-own_votes, nr_votavel)) FILTER (WHERE own_votes > 0)")
     parties = (
         deputy_votes(rows, ["sg_uf", "nr_partido", "nr_votavel"], [NOMINAL, PARTY_LIST])
         .groupBy(*CANDIDATE, "nr_partido")
@@ -67,7 +67,7 @@ def allocate_seats(rows: DataFrame, units: DataFrame) -> DataFrame:
             F.expr(f"sum(if(ds_tipo_votavel = '{NOMINAL}', qt_votos, 0)) AS own_votes"),
         )
         .groupBy(*RACE, "nr_partido")
-        .agg(F.sum("votes").alias("party_votes"), F.expr(line_up).alias("line_up"))
+        .agg(F.sum("votes").alias("party_votes"), F.sort_array(line_up).alias("line_up"))
     )
     seats = F.expr(f"if(cd_cargo_pergunta = {FEDERAL_DEPUTY}, federal_seats, state_seats)")
     # Whole part and remainder are compared apart, which is exact for any number of votes.

@@ -68,7 +68,7 @@ def turnout_share_histogram(rows: DataFrame) -> DataFrame:
 def last_digit_screen(rows: DataFrame) -> DataFrame:
     """Per state, round and office: a chi-square test that larger counts end in uniform digits."""
     digit_counts = ", ".join(f"count_if(last_digit = {digit})" for digit in range(10))
-    squared_gaps = "aggregate(digit_counts, 0d, (total, n) -> total + pow(10 * n - observations, 2))"
+    squared_gaps = "aggregate(digit_counts, 0d, (sum, n) -> sum + pow(10 * n - observations, 2))"
     suspicious = f"observations >= {MIN_DIGIT_OBSERVATIONS} AND chi_square > {DIGIT_CRITICAL_VALUE}"
     return (
         select_ballots(

@@ -8,7 +8,16 @@ from tallyframe.operators.comparison import (
     STATE_RUNOFFS,
     RoundComparison,
 )
-from tallyframe.reports import counting, deputies, forensics, geography, races, rounds, turnout
+from tallyframe.reports import (
+    counting,
+    deputies,
+    forensics,
+    geography,
+    races,
+    recounts,
+    rounds,
+    turnout,
+)
 from tallyframe.schema import GOVERNOR
 from tallyframe.sources.tables import read_table, read_tables
 
@@ -102,6 +111,22 @@ def governor_runoff_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _comparison(spark, data_dir, contest=STATE_RUNOFFS, offices=[GOVERNOR]).scorecard()
 
 
+def certified_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard by ballot number, with each bulletin counted once and recounts applied."""
+    tables = read_tables(spark, data_dir, "ballot_rows", "ballot_corrections")
+    return recounts.certified_comparison(*tables).scorecard()
+
+
+def recount_impact_on_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leader and margin of each single-winner race, before and after the recounts."""
+    return recounts.race_impact(*read_tables(spark, data_dir, "ballot_rows", "ballot_corrections"))
+
+
+def swing_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the front-runner's swing came from changed minds, and how much from turnout."""
+    return rounds.swing_sources(read_table(spark, data_dir, "ballot_rows"))
+
+
 def top_gain_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per finalist and state, the five municipalities that added most votes."""
     return rounds.top_gains(read_table(spark, data_dir, "ballot_rows"))

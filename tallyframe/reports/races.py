@@ -1,5 +1,7 @@
 """The races that have a single winner: who leads them, and how voters combine them."""
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,15 @@ from tallyframe.schema import (
     SENATOR,
 )
 
+SINGLE_WINNER_OFFICES = (PRESIDENT, GOVERNOR, SENATOR)
+RACE_ROUND = ("cd_cargo_pergunta", "constituency", "nr_turno")
+
+
+def with_constituency(votes: DataFrame) -> DataFrame:
+    """Add the `constituency` that a vote counts in: the nation for president, else its state."""
+    constituency = F.expr(f"if(cd_cargo_pergunta = {PRESIDENT}, '{NATION}', sg_uf)")
+    return votes.withColumn("constituency", constituency)
+
 
 def outcomes(rows: DataFrame) -> DataFrame:
     """Leader and runner-up of each race for president, governor and senator, on valid votes.
@@ -25,17 +36,17 @@ def outcomes(rows: DataFrame) -> DataFrame:
     """
     votes = select_ballots(
         rows,
-        offices=[PRESIDENT, GOVERNOR, SENATOR],
+        offices=SINGLE_WINNER_OFFICES,
         rounds=BOTH_ROUNDS,
         kinds=[NOMINAL],
         present=["sg_uf", "nr_votavel"],
         positive=["qt_votos"],
-    ).withColumn("constituency", F.expr(f"if(cd_cargo_pergunta = {PRESIDENT}, '{NATION}', sg_uf)"))
+    )
     needs_runoff = F.expr(
         f"nr_turno = 1 AND cd_cargo_pergunta != {SENATOR} AND 2 * leader_votes <= valid_votes"
     )
     return (
-        standings(votes, ["cd_cargo_pergunta", "constituency", "nr_turno"])
+        standings(with_constituency(votes), RACE_ROUND)
         .withColumn("leader_pct", percent("leader_votes", "valid_votes"))
         .withColumn("needs_runoff", needs_runoff)
     )
@@ -56,22 +67,14 @@ def leader_flips(rows: DataFrame) -> DataFrame:
     )
 
 
-def split_tickets(rows: DataFrame) -> DataFrame:
-    """Per state and party: how far its round-1 votes for president and governor diverge by section.
+def _party_votes_by_section(rows: DataFrame) -> DataFrame:
+    """Each party's round-1 votes for `president` and `governor`, where a section voted for both.
 
-    Only sections with votes for both offices count. One where the party has none adds nothing to
-    any sum, so it needs no row of zeros: it enters through the state's `section_count` alone. The
-    moments are exact decimals, which tells a constant series from a nearly constant one.
+    One row of each section has `opens_section` set, so that later sums can count the sections.
     """
     in_section = Window.partitionBy(*SECTION)
-    has_both = F.least(F.max("p").over(in_section), F.max("g").over(in_section)) > 0
+    has_both = F.least(F.max("president").over(in_section), F.max("governor").over(in_section)) > 0
     opens_section = F.col("nr_partido") == F.min("nr_partido").over(in_section)
-    moments = [F.expr(f"sum(CAST({a} AS DECIMAL(19, 0)) * {b}) AS {a}{b}") for a, b in ("pp", "pg", "gg")]
-
-    def covariance(a: str, b: str) -> str:
-        return f"double(section_count * {a}{b} - CAST({a} AS DECIMAL(19, 0)) * {b})"
-
-    spread = f"sqrt({covariance('p', 'p')} * {covariance('g', 'g')})"
     return (
         select_ballots(
             rows,
@@ -83,28 +86,49 @@ def split_tickets(rows: DataFrame) -> DataFrame:
         )
         .groupBy(*SECTION, "nr_partido")
         .agg(
-            F.expr(f"sum(if(cd_cargo_pergunta = {PRESIDENT}, qt_votos, 0)) AS p"),
-            F.expr(f"sum(if(cd_cargo_pergunta = {GOVERNOR}, qt_votos, 0)) AS g"),
+            F.expr(f"sum(if(cd_cargo_pergunta = {PRESIDENT}, qt_votos, 0)) AS president"),
+            F.expr(f"sum(if(cd_cargo_pergunta = {GOVERNOR}, qt_votos, 0)) AS governor"),
         )
         .select("*", has_both.alias("has_both"), opens_section.alias("opens_section"))
         .where("has_both")
+    )
+
+
+def split_tickets(rows: DataFrame) -> DataFrame:
+    """Per state and party: how far its round-1 votes for president and governor diverge by section.
+
+    Only sections with votes for both offices count. One where the party has none adds nothing to
+    any sum, so it needs no row of zeros: it enters through the state's `section_count` alone. The
+    moments are exact decimals, which tells a constant series from a nearly constant one.
+    """
+
+    def product(a: str, b: str) -> str:
+        return f"CAST({a} AS DECIMAL(19, 0)) * {b}"
+
+    def covariance(a: str, b: str) -> str:
+        return f"double(section_count * {a}_by_{b} - {product(f'{a}_votes', f'{b}_votes')})"
+
+    pairs = combinations_with_replacement(("president", "governor"), 2)
+    spread = f"sqrt({covariance('president', 'president')} * {covariance('governor', 'governor')})"
+    return (
+        _party_votes_by_section(rows)
         .groupBy("sg_uf", "nr_partido")
         .agg(
             F.expr("count_if(opens_section) AS sections"),
-            F.expr("sum(p) AS p"),
-            F.expr("sum(g) AS g"),
-            F.expr("sum(abs(p - g)) AS gap_votes"),
-            *moments,
+            F.expr("sum(president) AS president_votes"),
+            F.expr("sum(governor) AS governor_votes"),
+            F.expr("sum(abs(president - governor)) AS gap_votes"),
+            *(F.expr(f"sum({product(a, b)}) AS {a}_by_{b}") for a, b in pairs),
         )
         .withColumn("section_count", F.expr("sum(sections) OVER (PARTITION BY sg_uf)"))
-        .where("p > 0 AND g > 0")
+        .where("president_votes > 0 AND governor_votes > 0")
         .selectExpr(
             "sg_uf",
             "nr_partido",
             "section_count",
-            "p AS president_votes",
-            "g AS governor_votes",
+            "president_votes",
+            "governor_votes",
             "gap_votes",
-            f"try_divide({covariance('p', 'g')}, {spread}) AS correlation",
+            f"try_divide({covariance('president', 'governor')}, {spread}) AS correlation",
         )
     )

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.ratios import percent, percent_band
-from tallyframe.operators.ballots import per_round, presidential_votes, select_ballots
+from tallyframe.operators.ballots import (
+    front_runner_by_section,
+    per_round,
+    presidential_votes,
+    select_ballots,
+)
 from tallyframe.operators.comparison import BY_STATE, Contest, RoundComparison
 from tallyframe.operators.ranking import top_per_group
 from tallyframe.schema import BOTH_ROUNDS, MUNICIPALITY, NOMINAL, PRESIDENT, SECTION
@@ -88,3 +93,30 @@ def swing_by_profile(rows: DataFrame, sections: DataFrame) -> DataFrame:
         .selectExpr("*", "pct_2t - pct_1t AS pct_diff")
         .where("pct_diff IS NOT NULL")
     )
+
+
+def swing_sources(rows: DataFrame) -> DataFrame:
+    """Split the front-runner's swing in each state into changed minds and changed turnout.
+
+    `preference_effect` is the swing if every section had kept its weight in the state's vote, and
+    `turnout_effect` the swing if every section had kept its share. Each is averaged over the two
+    rounds as a base, so that they add up to the swing (Kitagawa, 1955). Only sections that voted
+    in both rounds count.
+    """
+
+    def share(shares_of: int, weights_of: int) -> Column:
+        section_share = f"leader_votes_{shares_of}t / votes_{shares_of}t"
+        return percent(f"sum({section_share} * votes_{weights_of}t)", f"sum(votes_{weights_of}t)")
+
+    preference = (share(2, 1) - share(1, 1) + share(2, 2) - share(1, 2)) / 2
+    turnout = (share(1, 2) - share(1, 1) + share(2, 2) - share(2, 1)) / 2
+    return (
+        front_runner_by_section(rows)
+        .groupBy("sg_uf")
+        .agg(
+            F.count("*").alias("section_count"),
+            (share(2, 2) - share(1, 1)).alias("swing"),
+            preference.alias("preference_effect"),
+            turnout.alias("turnout_effect"),
+        )
+    )

@@ -75,6 +75,7 @@ FACT_COLUMNS = (
     "qt_eleitores_biometria_nh",
 )
 FACT_SOURCE_COLUMNS = (*FACT_COLUMNS, "cd_cargo_pergunta")
+SCORECARD_SOURCE_COLUMNS = ("cd_cargo_pergunta", "nr_turno", "sg_uf", "nm_votavel", "qt_votos")
 
 
 def table_schema(columns: Iterable[str], integers: Collection[str] = ()) -> str:

@@ -11,6 +11,11 @@ IGNORE = "ignore"
 ERROR = "error"
 WRITE_MODES = (OVERWRITE, IGNORE, ERROR)
 
+# What a write did.
+WRITTEN = "written"
+REPLACED = "replaced"
+KEPT = "kept"
+
 SUCCESS_MARKER = "_SUCCESS"
 # How the names begin of everything that Spark puts in the folder of a table.
 _TABLE_PARTS = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
@@ -49,14 +54,14 @@ def write_table(rows: DataFrame, path: str, mode: str = OVERWRITE, file_rows: in
     if present and mode == ERROR:
         raise TableExistsError(f"{path} already exists")
     if complete and mode == IGNORE:
-        return "kept"
+        return KEPT
     if present and not _holds_only_table_parts(spark, path):
         raise TableExistsError(f"{path} holds files that are not part of a table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if file_rows:
         writer = writer.option("maxRecordsPerFile", file_rows)
     writer.mode(OVERWRITE if present else ERROR).parquet(str(path))
-    return "replaced" if complete else "written"
+    return REPLACED if complete else WRITTEN
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
@@ -68,6 +73,6 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
 
 def store_table(rows: DataFrame, path: str, mode: str = OVERWRITE, file_rows: int = 0) -> DataFrame:
     """Write a table as `write_table` does, and return it as read back."""
-    if write_table(rows, path, mode, file_rows) == "kept":
+    if write_table(rows, path, mode, file_rows) == KEPT:
         return open_table(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.paths import join_path
-from tallyframe.schema import table_schema
+from tallyframe.schema import RAW_COLUMNS, table_schema
 from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect, blocks_of
 from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
 
@@ -137,7 +138,8 @@ class Landing:
                     with archive.open(member) as stream:
                         yield from visit(member.filename, stream)
 
-        return map_files(self._dealt().join(winners, "object_key"), visit_members, schema)
+        chosen = self._dealt().join(broadcast_if_small(winners), "object_key")
+        return map_files(chosen, visit_members, schema)
 
     def _dealt(self) -> DataFrame:
         return self.objects if self.store else spread_files(self.objects)
@@ -168,15 +170,21 @@ def winning_members(members: DataFrame) -> DataFrame:
     )
 
 
-def read_members(
+def loadable_members(inventory: DataFrame) -> DataFrame:
+    """The `data_members` at the top level of their archive; those in subfolders are not loaded."""
+    return data_members(inventory).where("NOT contains(member_name, '/')")
+
+
+def read_archived_rows(
     landing: Landing,
-    winners: DataFrame,
-    columns: Sequence[str],
+    inventory: DataFrame,
+    columns: Sequence[str] = RAW_COLUMNS,
     dialect: Dialect = BULLETIN_DIALECT,
 ) -> DataFrame:
-    """The data lines of the `winning_members`, straight from their archives, block by block.
+    """The data lines of the loadable members, straight from their archives, block by block.
 
-    Rows have object_key, member_name and the given columns, all as text.
+    Rows have object_key, member_name and the given columns, all as text. Equal member names are
+    settled as in `winning_members`.
     """
 
     def parse(name: str, stream: BinaryIO) -> Iterator[pa.Table]:
@@ -184,4 +192,5 @@ def read_members(
             lines = dialect.parse(block, columns)
             yield lines.append_column("member_name", pa.repeat(name, len(lines)))
 
-    return landing.unpack(winners, parse, table_schema(["object_key", "member_name", *columns]))
+    schema = table_schema(["object_key", "member_name", *columns])
+    return landing.unpack(winning_members(loadable_members(inventory)), parse, schema)

@@ -7,25 +7,27 @@ from tallyframe.operators.ballots import select_ballots, to_facts
 from tallyframe.operators.comparison import RoundComparison, round_totals
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.plans.landing import warn_of_damage
-from tallyframe.schema import COUNTERS, FACT_COLUMNS, FACT_SOURCE_COLUMNS, PRESIDENT, table_schema
+from tallyframe.schema import (
+    COUNTERS,
+    FACT_COLUMNS,
+    FACT_SOURCE_COLUMNS,
+    PRESIDENT,
+    SCORECARD_SOURCE_COLUMNS,
+    table_schema,
+)
 from tallyframe.sources.archives import (
     INVENTORY_SCHEMA,
     LANDING_FOLDER,
     Landing,
     damaged_archives,
-    data_members,
-    read_members,
-    winning_members,
+    loadable_members,
+    read_archived_rows,
 )
 from tallyframe.streaming.job import StreamJob
 
 _ORIGIN = ("member_name", "object_key")
 
 
-def _top_level_members(inventory: DataFrame) -> DataFrame:
-    return data_members(inventory).where("NOT contains(member_name, '/')")
-
-
 class ArchiveIngest(StreamJob):
     """Loads presidential facts from a stream of landing objects.
 
@@ -47,15 +49,14 @@ class ArchiveIngest(StreamJob):
         landing = Landing.from_table(batch, self._landing_folder)
         inventory = self._inventory.commit(landing.inventory(), batch_id)
         warn_of_damage(damaged_archives(inventory))
-        winners = broadcast_if_small(winning_members(_top_level_members(inventory)))
-        rows = read_members(landing, winners, FACT_SOURCE_COLUMNS)
+        rows = read_archived_rows(landing, inventory, FACT_SOURCE_COLUMNS)
         self._facts.commit(to_facts(rows, carry=_ORIGIN), batch_id)
 
     def facts(self) -> DataFrame:
         """The loaded facts, each with its member_name and object_key."""
         # An inventory whose facts are not stored yet must not withdraw anything.
         next_batch = self._facts.next_version()
-        members = _top_level_members(self._inventory.read_all(before=next_batch))
+        members = loadable_members(self._inventory.read_all(before=next_batch))
         standing = members.groupBy("member_name").agg(F.max("object_key").alias("object_key"))
         superseded = members.select(*_ORIGIN).join(standing, list(_ORIGIN), "left_anti")
         loaded = self._facts.read_all(before=next_batch)
@@ -82,7 +83,7 @@ class LiveScorecard(StreamJob):
         sg_uf STRING, nm_votavel STRING, votes_1t INT, votes_2t INT, pct_1t DECIMAL(5, 2),
         pct_2t DECIMAL(5, 2), pct_diff DECIMAL(6, 2), votes_diff INT"""
     input_table = "ballot_rows"
-    input_columns = ("cd_cargo_pergunta", "nr_turno", "sg_uf", "nm_votavel", "qt_votos")
+    input_columns = SCORECARD_SOURCE_COLUMNS
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -158,10 +158,11 @@ class TransmissionBursts(StreamJob):
         slots = F.sequence(
             slot_of("first_sent_at", BURST_GAP_SECONDS), slot_of("last_sent_at", BURST_GAP_SECONDS)
         )
-        changed = bursts.where("section_count IS NULL").select(*burst, F.explode(slots).alias("slot"))
+        changed = bursts.where("section_count IS NULL").select(*burst)
+        changed_slots = broadcast_if_small(changed.withColumn("slot", F.explode(slots)))
         recounted = (
             self._transmissions.read_all(before=batch_id + 1)
-            .join(broadcast_if_small(changed), ["sg_uf", "slot"])
+            .join(changed_slots, ["sg_uf", "slot"])
             .groupBy(*burst)
             .agg(F.count_distinct("section_id").alias("section_count"))
         )

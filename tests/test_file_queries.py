@@ -3,6 +3,8 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from tallyframe.audits import queries as audits
 from tallyframe.plans import queries as plans
 from tallyframe.schema import BULLETIN, RAW_COLUMNS, SECTION
@@ -13,8 +15,8 @@ from tests.support.checks import assert_same_rows, specified_rows
 
 
 def loaded_members(data_dir):
-    files = plain.expanded_files(data_dir)
-    return {name: (key, plain.parse(data)) for name, (key, data) in files.items() if "/" not in name}
+    files = plain.expanded_files(data_dir).items()
+    return {name: (key, plain.parse(data)) for name, (key, data) in files if "/" not in name}
 
 
 def test_ingest_raw_files_to_facts(spark, data_dir):
@@ -35,10 +37,13 @@ def test_all_offices_report(spark, data_dir):
     assert_same_rows(plans.all_offices_report(spark, data_dir), expected)
 
 
-def test_landing_to_published_results(spark, data_dir):
+@pytest.mark.parametrize(
+    "query", [plans.landing_to_published_results, plans.scorecard_from_archives]
+)
+def test_scorecard_of_landing_archives(spark, data_dir, query):
     rows = [row for _, member_rows in loaded_members(data_dir).values() for row in member_rows]
     expected = specified_rows("runoff_scorecard", data_dir, ballot_rows=rows)
-    assert_same_rows(plans.landing_to_published_results(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_expand_landing_archives(spark, data_dir):
@@ -127,7 +132,8 @@ def test_replace_redelivered_bulletins(spark, data_dir):
         votes = defaultdict(list)
         for row in rows:
             key = (*(row[name] for name in SECTION), plain.as_int(row["nr_turno"]))
-            if plain.as_int(row["cd_cargo_pergunta"]) == 1 and key[-1] in (1, 2) and None not in key:
+            presidential = plain.as_int(row["cd_cargo_pergunta"]) == 1
+            if presidential and key[-1] in (1, 2) and None not in key:
                 votes[key].append(plain.as_int(row["qt_votos"]))
         return {
             key: dict(file_name=file_name, row_count=len(counts), votes=plain.total(counts))
