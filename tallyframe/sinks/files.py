@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.paths import join_path, temporary_folder
 from tallyframe.sources.files import Folder, map_files
+from tallyframe.workspace import run_to_end
 
 _MAX_SEGMENT_BYTES = 255
 
@@ -70,5 +71,4 @@ def write_files(files: DataFrame, location: str) -> None:
             writer.write(file["file_name"].replace("/", "%2F"), io.BytesIO(file["content"]))
             return []
 
-        written = map_files(files.select("file_name", "content"), write, "file_name STRING")
-        written.write.format("noop").mode("append").save()
+        run_to_end(map_files(files.select("file_name", "content"), write, "file_name STRING"))

@@ -30,17 +30,20 @@ INVENTORY_SCHEMA = """
     members ARRAY<STRUCT<member_no: INT, member_name: STRING, size_bytes: BIGINT>>"""
 
 _CHUNK_BYTES = 2**20
-# What unpacking malformed bytes can raise. An OSError may be an outage, and is handled apart.
+# What unpacking malformed bytes can raise.
 _MALFORMED = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
+# Any other OSError from a store may be an outage. It fails the task, so that Spark tries again.
+_MALFORMED_BZIP2 = "Invalid data stream"
 
 
 def _key_prefix(folder: str) -> str:
@@ -76,7 +79,9 @@ def _inspect(row: dict, store: Folder | None) -> dict:
     try:
         with _opened(row, store) as archive:
             return {"members": list(_checked_members(archive))}
-    except _MALFORMED if store else (*_MALFORMED, OSError) as error:
+    except _MALFORMED as error:
+        if store and isinstance(error, OSError) and str(error) != _MALFORMED_BZIP2:
+            raise
         return {"damage": f"{type(error).__name__}: {error}"}
 
 

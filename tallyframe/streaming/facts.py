@@ -23,7 +23,7 @@ from tallyframe.sources.archives import (
     loadable_members,
     read_archived_rows,
 )
-from tallyframe.streaming.job import StreamJob
+from tallyframe.streaming.job import StatefulJob, StreamJob
 
 _ORIGIN = ("member_name", "object_key")
 
@@ -72,11 +72,11 @@ class ArchiveIngest(StreamJob):
         return members.agg(F.count("*").alias("row_count"), F.sum("qt_votos").alias("votes"))
 
 
-class LiveScorecard(StreamJob):
+class LiveScorecard(StatefulJob):
     """Refreshes the presidential scorecard from a stream of raw bulletin rows.
 
     The state is one row per state and name, eliminated ones included, so a first-round row counts
-    even if it comes long before its name is seen in the runoff.
+    even if it comes long before its name is seen in the runoff. That little stays on the heap.
     """
 
     SCHEMA = """
@@ -85,6 +85,7 @@ class LiveScorecard(StreamJob):
     input_table = "ballot_rows"
     input_columns = SCORECARD_SOURCE_COLUMNS
     output_mode = "complete"
+    settings = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -5,10 +5,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyframe.paths import join_path
 from tallyframe.sinks.commits import CommitLog
+from tallyframe.workspace import cached, run_to_end
 
 # No bulletin is ever dropped as late, so state lasts the whole count. These keep it off the heap.
 ROCKSDB_STATE = {
@@ -16,6 +17,7 @@ ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 0.05
 
@@ -43,20 +45,15 @@ class StreamJob(ABC):
 
     input_table: str
     input_columns: tuple[str, ...]
-    output_mode = "append"
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs in the stream itself, on Spark's state store."""
-        return stream
-
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit one batch of the transformed stream."""
+        """Commit one batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -64,12 +61,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; keywords are those of `DataStreamWriter.trigger`."""
-        writer = (
-            self.transform(stream.select(*self.input_columns))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", join_path(self.folder, "checkpoint"))
-            .foreachBatch(self.store)
-        )
+        writer = self._writer(stream.select(*self.input_columns))
+        writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint"))
         with _with_defaults(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -91,5 +84,30 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.store)
+
     def _log(self, name: str, schema: str) -> CommitLog:
         return CommitLog(self.spark, join_path(self.folder, name), schema)
+
+
+class StatefulJob(StreamJob):
+    """A job whose batches come out of operators that keep state in Spark's state store."""
+
+    output_mode = "update"
+    settings = ROCKSDB_STATE
+
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The stateful part of the work; `store` receives what it puts out."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self._advance_and_store)
+
+    def _advance_and_store(self, batch: DataFrame, batch_id: int) -> None:
+        # The state advances only if the batch is computed in full, which `store` cannot promise:
+        # it skips a repeated batch whose output is there already.
+        with cached(batch):
+            run_to_end(batch)
+            self.store(batch, batch_id)

@@ -10,15 +10,14 @@ from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.operators.timelines import with_run_no
 from tallyframe.schema import BOTH_ROUNDS, MUNICIPALITY, STATE
 from tallyframe.sinks.commits import KeyedTable
-from tallyframe.streaming.job import ROCKSDB_STATE, StreamJob
-from tallyframe.workspace import cached
+from tallyframe.streaming.job import StatefulJob
 
 WINDOW_MINUTES = 10
 LATE_AFTER_SECONDS = 30 * 60
 BURST_GAP_SECONDS = 15 * 60
 
 
-class ArrivalWindows(StreamJob):
+class ArrivalWindows(StatefulJob):
     """Counts messages, turnout and late arrivals per state and window of sending time.
 
     There is no watermark: a redelivery is recognized, and a straggler revises its window, however
@@ -30,8 +29,6 @@ class ArrivalWindows(StreamJob):
         late_messages BIGINT"""
     input_table = "bulletin_feed"
     input_columns = ("message_id", "sg_uf", "sent_at", "received_at", "qt_comparecimento")
-    output_mode = "update"
-    settings = ROCKSDB_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -57,7 +54,7 @@ class ArrivalWindows(StreamJob):
         return self._windows.read()
 
 
-class ReportingProgress(StreamJob):
+class ReportingProgress(StatefulJob):
     """Tracks, per municipality and round, how many registered sections have reported.
 
     The state is each bulletin's earliest arrival. The table starts with every municipality
@@ -72,8 +69,6 @@ class ReportingProgress(StreamJob):
         outstanding_voters BIGINT, completed_at TIMESTAMP"""
     input_table = "bulletin_feed"
     input_columns = (*FEED_BULLETIN, "received_at")
-    output_mode = "update"
-    settings = ROCKSDB_STATE
 
     _KEY = [*MUNICIPALITY, "nr_turno"]
 
@@ -99,9 +94,9 @@ class ReportingProgress(StreamJob):
         return bulletins.agg(F.min("received_at").alias("reported_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.join(self._sections, "section_id")) as reports:
-            self._reports.upsert(reports, batch_id)
-            heard_from = broadcast_if_small(reports.select(self._KEY).distinct())
+        reports = batch.join(self._sections, "section_id")
+        self._reports.upsert(reports, batch_id)
+        heard_from = broadcast_if_small(reports.select(self._KEY).distinct())
         recounted = (
             self._reports.read(before=batch_id + 1)
             .join(heard_from, self._KEY, "left_semi")
@@ -126,7 +121,7 @@ class ReportingProgress(StreamJob):
         return self._progress.read()
 
 
-class TransmissionBursts(StreamJob):
+class TransmissionBursts(StatefulJob):
     """Groups each state's messages into bursts, split wherever sending paused for too long.
 
     Messages in one clock slot as long as the allowed gap always share a burst. A batch is thus
@@ -140,7 +135,7 @@ class TransmissionBursts(StreamJob):
         section_count BIGINT"""
     input_table = "bulletin_feed"
     input_columns = ("message_id", "section_id", "sg_uf", "sent_at")
-    settings = ROCKSDB_STATE
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

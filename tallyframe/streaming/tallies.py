@@ -12,7 +12,7 @@ from tallyframe.operators.feed import (
 )
 from tallyframe.schema import BOTH_ROUNDS
 from tallyframe.sinks.commits import KeyedTable
-from tallyframe.streaming.job import ROCKSDB_STATE, StreamJob
+from tallyframe.streaming.job import StatefulJob, StreamJob
 from tallyframe.workspace import cached
 
 
@@ -76,7 +76,7 @@ class LiveTally(StreamJob):
         return self._tally.read_last()
 
 
-class RoundPairs(StreamJob):
+class RoundPairs(StatefulJob):
     """Pairs each section's current messages of both rounds, for the swing per ballot number.
 
     The state is one message per section and round, and never expires. A batch stores only the
@@ -89,8 +89,6 @@ class RoundPairs(StreamJob):
         paired_at TIMESTAMP"""
     input_table = "bulletin_feed"
     input_columns = (*FEED_BULLETIN, *MESSAGE_ORDER, "received_at", "entries")
-    output_mode = "update"
-    settings = ROCKSDB_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -46,6 +46,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def run_to_end(rows: DataFrame) -> None:
+    """Compute every row for the sake of what computing it does, and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Submit independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

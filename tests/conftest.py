@@ -53,6 +53,11 @@ def sample_dir(sample_root):
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_root):
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("messy"), **messy_election())

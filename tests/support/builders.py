@@ -97,6 +97,11 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def table_of(spark, names, rows):
+    """Tuples as a DataFrame with the space-separated column names."""
+    return spark.createDataFrame(pa.table(dict(zip(names.split(), zip(*rows)))))
+
+
 def write_data_dir(folder, **tables):
     """Write all input tables to a folder; those not given are empty."""
     Path(folder).mkdir(exist_ok=True)
@@ -144,3 +149,8 @@ def write_folder(folder, files):
         Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
         Path(folder, name).write_bytes(content)
     return str(folder)
+
+
+def write_unfinished(rows, path):
+    """Leave what a writer leaves when it dies while committing: rows, but no success marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)

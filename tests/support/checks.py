@@ -1,6 +1,8 @@
 """Comparing a result with what it should be."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,11 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def tuples_of(result):
+    """The rows as tuples in the order of their spelling, which puts nulls after text."""
+    return sorted((tuple(row.values()) for row in rows_of(result)), key=repr)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]
@@ -63,6 +70,12 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result, expected.to_pylist())
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def files_under(folder):
     """Every file below a folder with its time and bytes, to tell whether anything was touched."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
