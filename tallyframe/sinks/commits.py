@@ -14,16 +14,21 @@ from pyspark.sql.types import StructType
 
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.paths import find, join_path
-from tallyframe.sinks.parquet import IGNORE, SUCCESS_MARKER, write_table
+from tallyframe.sinks.parquet import IGNORE, KEPT, SUCCESS_MARKER, write_table
+from tallyframe.workspace import run_to_end
 
 
 @dataclass(frozen=True)
 class CommitLog:
-    """Numbered versions under `path`, read either as increments or as snapshots."""
+    """Numbered versions under `path`, read either as increments or as snapshots.
+
+    With `compute_repeats`, rows offered for a complete version are still computed, then discarded.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    compute_repeats: bool = False
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions in ascending order, optionally only those below a number."""
@@ -40,7 +45,9 @@ class CommitLog:
 
         A stream that numbers versions by its batches thus stores a replayed batch exactly once.
         """
-        write_table(rows.to(StructType.fromDDL(self.schema)), self._folder(version), IGNORE)
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if write_table(rows, self._folder(version), IGNORE) == KEPT and self.compute_repeats:
+            run_to_end(rows)
         return self.read([version])
 
     def read(self, versions: Sequence[int]) -> DataFrame:

@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyframe.paths import join_path
+from tallyframe.paths import join_path, qualify
 from tallyframe.sinks.commits import CommitLog
-from tallyframe.workspace import cached, run_to_end
 
 # No bulletin is ever dropped as late, so state lasts the whole count. These keep it off the heap.
 ROCKSDB_STATE = {
@@ -19,6 +19,15 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted disk, renames are atomic and Hadoop keeps checksums of its own. Spark's defaults
+# would start several helper processes for each checkpoint file there, doubling a batch's time.
+MOUNTED_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _POLL_SECONDS = 0.05
 
 
@@ -61,9 +70,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; keywords are those of `DataStreamWriter.trigger`."""
+        checkpoint = qualify(self.spark, join_path(self.folder, "checkpoint"))
+        storage = MOUNTED_DISK_CHECKPOINTS if checkpoint.startswith("file:") else {}
         writer = self._writer(stream.select(*self.input_columns))
-        writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint"))
-        with _with_defaults(stream.sparkSession, self.settings):
+        writer = writer.option("checkpointLocation", checkpoint)
+        with _with_defaults(stream.sparkSession, {**storage, **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run_one_batch(self, stream: DataFrame) -> None:
@@ -99,15 +110,12 @@ class StatefulJob(StreamJob):
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The stateful part of the work; `store` receives what it puts out."""
+        """The stateful part of the work; `store` must read all that it puts out."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self._advance_and_store)
-
-    def _advance_and_store(self, batch: DataFrame, batch_id: int) -> None:
-        # The state advances only if the batch is computed in full, which `store` cannot promise:
-        # it skips a repeated batch whose output is there already.
-        with cached(batch):
-            run_to_end(batch)
-            self.store(batch, batch_id)
+        return writer.foreachBatch(self.store)
+
+    def _log(self, name: str, schema: str) -> CommitLog:
+        # The state advances only by computing the batch, even if its output is stored already.
+        return replace(super()._log(name, schema), compute_repeats=True)
