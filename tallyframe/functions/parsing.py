@@ -24,7 +24,8 @@ def as_int(name: str) -> Column:
     """
     text = quoted(name)
     number = f"try_cast({text} AS INT)"
-    fills_text = f"{number} >= get({_SMALLEST_BY_WIDTH}, octet_length({text}))"
+    width = f"octet_length({text})"
+    fills_text = f"{width} = 1 OR {number} >= get({_SMALLEST_BY_WIDTH}, {width})"
     return F.expr(f"if({fills_text} OR {text} RLIKE r'{INTEGER_PATTERN}', {number}, NULL)")
 
 

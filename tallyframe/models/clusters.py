@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.models.features import first_round_shares, leading_numbers, section_votes
+from tallyframe.models.features import Field, section_votes
 from tallyframe.operators.ballots import presidential_votes
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.schema import SECTION
@@ -23,12 +23,9 @@ class Clustering:
     clusters: DataFrame
 
 
-def _assign(sections: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
     """Run k-means from several starts at once, and keep the tightest result."""
-    numbers = leading_numbers(sections)
-    if not numbers:
-        return sections.withColumn("cluster_no", F.lit(0))
-    points = sections.withColumn("features", array_to_vector(first_round_shares(numbers)))
+    points = profiles.withColumn("features", array_to_vector("signals"))
     k_means = partial(KMeans, k=clusters, maxIter=40, tol=2e-3, predictionCol="cluster_no")
     fits = [partial(k_means(seed=seed + start).fit, points) for start in range(restarts)]
     best = min(run_together(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
@@ -40,13 +37,21 @@ def cluster_profiles(
 ) -> Clustering:
     """Cluster sections by each ballot number's fraction of their round-1 votes.
 
-    Clusters are found on the leading numbers, which hold all but stray votes. Mean profiles and
-    distances cover every number.
+    Clusters are found on the numbers of the `Field`, which hold all but stray votes. Mean profiles
+    and distances cover every number.
     """
-    sections = materialize(section_votes(presidential_votes(rows, rounds=[1])))
-    assigned = _assign(sections, clusters, restarts, seed).selectExpr(
-        *SECTION, "cluster_no", "transform_values(votes_1t, (_, n) -> n / total_1t) AS profile"
+    votes = presidential_votes(rows, rounds=[1])
+    numbers = Field.of(votes).numbers
+    signals = [F.zeroifnull(F.try_element_at("profile", F.lit(number))) for number in numbers]
+    profiles = materialize(
+        section_votes(votes)
+        .selectExpr(*SECTION, "transform_values(votes_1t, (_, n) -> n / total_1t) AS profile")
+        .withColumn("signals", F.array(*signals))
     )
+    if numbers:
+        assigned = _assign(profiles, clusters, restarts, seed)
+    else:
+        assigned = profiles.withColumn("cluster_no", F.lit(0))
     means = broadcast_if_small(
         assigned.selectExpr("cluster_no", "posexplode(profile) AS (entry_no, number, share)")
         .groupBy("cluster_no", "number")

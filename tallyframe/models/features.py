@@ -1,53 +1,100 @@
-"""The view of a section that the models learn from: one row, with its votes by ballot number."""
+"""The views of a section that the models learn from, one row each."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.schema import SECTION
+from tallyframe.operators.ballots import per_round
+from tallyframe.schema import BOTH_ROUNDS, SECTION
 
 FEATURE_ONE_VOTE_IN = 1_000
-_ROUND_PARTS = {"1t": "nr_turno = 1", "2t": "nr_turno = 2"}
 
+# Turnout can be wrong too. It is believed up to this multiple of the votes that are there, and a
+# restored line gets at most this multiple of its number's national share.
+_MAX_TURNOUT_FACTOR = 20
+_MAX_SHARE_FACTOR = 3
 
-def section_votes(votes: DataFrame, **more_parts: str) -> DataFrame:
-    """One row per section, with `votes_<part>` by ballot number and their `total_<part>`.
 
-    The parts are `1t` and `2t` for the rounds, and any more given as SQL conditions on the rows.
-    A part without rows has an empty map and a null total. Maps are as long as the ballot paper,
+def section_votes(votes: DataFrame) -> DataFrame:
+    """Per section: maps `votes_1t` and `votes_2t` by ballot number, `total_1t` and `total_2t`.
+
+    A round without rows has an empty map and a null total. Maps are as long as the ballot paper,
     since votes are summed per number first.
     """
-    parts = {**_ROUND_PARTS, **more_parts}
-    sums = [f"sum(qt_votos) FILTER (WHERE {rows}) AS n_{part}" for part, rows in parts.items()]
     maps = [
-        f"""map_from_entries(collect_list(struct(nr_votavel, n_{part}))
-                             FILTER (WHERE n_{part} IS NOT NULL)) AS votes_{part}"""
-        for part in parts
+        f"""map_from_entries(collect_list(struct(nr_votavel, sum_{n}t))
+                             FILTER (WHERE sum_{n}t IS NOT NULL)) AS votes_{n}t"""
+        for n in BOTH_ROUNDS
     ]
-    totals = [f"sum(n_{part}) AS total_{part}" for part in parts]
-    by_number = votes.groupBy(*SECTION, "nr_votavel").agg(*map(F.expr, sums))
+    totals = [f"sum(sum_{n}t) AS total_{n}t" for n in BOTH_ROUNDS]
+    by_number = votes.groupBy(*SECTION, "nr_votavel").agg(*per_round("sum(qt_votos)", "sum"))
     return by_number.groupBy(*SECTION).agg(*map(F.expr, maps + totals))
 
 
-def leading_numbers(sections: DataFrame, one_vote_in: int = FEATURE_ONE_VOTE_IN) -> list[str]:
-    """The ballot numbers that get a feature of their own: most round-1 votes nationwide first.
+@dataclass(frozen=True)
+class Field:
+    """The ballot numbers that get a feature of their own, and their national round-1 shares.
 
-    The first is the front-runner. Stray numbers, with under one vote in `one_vote_in`, count only
-    in the divisor of every share. No more than `one_vote_in` numbers can pass that test.
+    The strongest comes first. Stray numbers still count in every result, but are not learned from.
     """
-    national = sections.select(F.explode("votes_1t")).groupBy("key").agg(F.sum("value").alias("n"))
-    leading = national.orderBy(F.desc("n"), "key").take(one_vote_in)
-    total = sum(votes for _, votes in leading)
-    return [number for number, votes in leading if votes * one_vote_in >= total]
+
+    numbers: list[str]
+    shares: list[float]
+
+    @classmethod
+    def of(cls, votes: DataFrame, one_vote_in: int = FEATURE_ONE_VOTE_IN) -> "Field":
+        """The numbers with at least one vote in `one_vote_in`, of which there cannot be more."""
+        national = votes.where("nr_turno = 1").groupBy("nr_votavel")
+        national = national.agg(F.sum("qt_votos").alias("votes"))
+        leading = national.orderBy(F.desc("votes"), "nr_votavel").take(one_vote_in)
+        total = sum(row.votes for row in leading)
+        field = [row for row in leading if row.votes * one_vote_in >= total]
+        return cls([row.nr_votavel for row in field], [row.votes / total for row in field])
+
+    def is_front_runner(self, number: str) -> Column:
+        """Whether a column holds the number with most round-1 votes nationwide."""
+        return F.col(number).isin(self.numbers[:1])
+
+    def profile_sections(self, votes: DataFrame, *more_aggregates: Column) -> DataFrame:
+        """Per section: its round-1 `shares_1t` of the field, `voters_1t`, and the given aggregates.
+
+        A lost or doubled row would throw a profile far off, so the bulletin is mended first. Each
+        number counts once, and the votes that are missing against the turnout go to the numbers
+        without a row, in proportion to their national shares.
+        """
+        first_round = F.col("nr_turno") == 1
+        counts = [
+            F.max(F.when(first_round & (F.col("nr_votavel") == number), F.col("qt_votos")))
+            for number in self.numbers
+        ]
+        bulletins = votes.groupBy(*SECTION).agg(
+            F.array(*counts).cast("array<double>").alias("counts"),
+            F.lit(self.shares).cast("array<double>").alias("usual"),
+            F.expr("sum(qt_votos) FILTER (WHERE nr_turno = 1) AS found"),
+            F.expr("max(qt_comparecimento) FILTER (WHERE nr_turno = 1) AS turnout"),
+            *more_aggregates,
+        )
+        return _mended(bulletins).drop("counts", "usual", "found", "turnout")
 
 
-def votes_for(number: str | Column | None, part: str) -> Column:
-    """A ballot number's votes in one part of `section_votes`, 0 if it has none."""
-    return F.coalesce(F.try_element_at(f"votes_{part}", F.lit(number).cast("string")), F.lit(0))
+def _sum_of(array: str) -> str:
+    return f"aggregate({array}, 0d, (total, n) -> total + coalesce(n, 0d))"
 
 
-def first_round_shares(numbers: Sequence[str]) -> Column:
-    """An array with each number's fraction of the section's round-1 votes."""
-    listed = F.lit(list(numbers)).cast("array<string>")
-    return F.transform(listed, lambda number: votes_for(number, "1t") / F.col("total_1t"))
+def _mended(bulletins: DataFrame) -> DataFrame:
+    steps = {
+        "present": f"least(coalesce(turnout, 0), {_MAX_TURNOUT_FACTOR} * found)",
+        "missing": f"greatest(present - {_sum_of('counts')}, 0)",
+        "absent_share": _sum_of("zip_with(counts, usual, (n, share) -> if(n IS NULL, share, 0))"),
+        "scale": f"least(try_divide(missing, absent_share), {_MAX_SHARE_FACTOR} * present)",
+        "mended": "zip_with(counts, usual, (n, share) -> coalesce(n, share * scale))",
+        "size": _sum_of("mended"),
+    }
+    for name, step in steps.items():
+        bulletins = bulletins.withColumn(name, F.expr(step))
+    return bulletins.selectExpr(
+        "*",
+        "if(size > 0, transform(mended, n -> n / size), usual) AS shares_1t",
+        "if(size > 0, size, found) AS voters_1t",
+    ).drop(*steps)

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import as_utc_time
-from tallyframe.models.features import first_round_shares, leading_numbers, section_votes, votes_for
+from tallyframe.models.features import Field
 from tallyframe.models.learners import predict_fraction, predict_probability
 from tallyframe.operators.ballots import per_round, presidential_votes, select_ballots
-from tallyframe.schema import BOTH_ROUNDS, NOMINAL, PRESIDENT, SECTION
+from tallyframe.schema import BOTH_ROUNDS, BULLETIN, NOMINAL, PRESIDENT, SECTION
 from tallyframe.workspace import materialize
 
 # About a fifth of the sections are kept out of training, to measure the models on.
@@ -21,6 +21,10 @@ EARLY_CUTOFF = datetime(2025, 10, 26, 18, tzinfo=UTC)
 _IN_BOTH_ROUNDS = "total_1t IS NOT NULL AND total_2t IS NOT NULL"
 _PROFILE_COUNTS = ("aged_under_25", "aged_over_69", "graduates")
 _ROC_STEPS = 10_000
+# A bulletin whose votes miss its turnout by more than this fraction has lost or doubled a row,
+# and is given this little weight in training.
+_BALANCE_TOLERANCE = 0.05
+_UNBALANCED_TRUST = 0.02
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,20 @@ def _training_label(outcome: str) -> Column:
     return F.expr(f"if(held_out, NULL, double({outcome}))")
 
 
+def _front_runner_result(field: Field, part: str, rows: str) -> list[Column]:
+    """Aggregates over the `rows` of a section: `won_<part>` and `total_<part>` votes."""
+    votes = F.expr(f"if({rows}, qt_votos, NULL)")
+    won = votes * field.is_front_runner("nr_votavel").cast("int")
+    return [F.sum(won).alias(f"won_{part}"), F.sum(votes).alias(f"total_{part}")]
+
+
+def _trust(rows: str) -> Column:
+    """An aggregate for how far to learn from the `rows` of a section."""
+    turnout = f"max(qt_comparecimento) FILTER (WHERE {rows})"
+    gap = f"abs({turnout} / sum(qt_votos) FILTER (WHERE {rows}) - 1)"
+    return F.expr(f"if({gap} > {_BALANCE_TOLERANCE}, {_UNBALANCED_TRUST}d, 1d) AS trust")
+
+
 def _absolute_errors(scored: DataFrame, actual: str, baseline: Column) -> DataFrame:
     return (
         scored.withColumn("baseline", baseline)
@@ -72,17 +90,21 @@ def runoff_share(rows: DataFrame) -> Forecast:
 
     The baseline is that the share stays as it was in round 1.
     """
-    sections = materialize(section_votes(presidential_votes(rows)))
-    numbers = leading_numbers(sections)
-    front_runner = next(iter(numbers), None)
-    unchanged = votes_for(front_runner, "1t") / F.col("total_1t")
-    examples = (
+    votes = presidential_votes(rows)
+    field = Field.of(votes)
+    sections = field.profile_sections(
+        votes,
+        *_front_runner_result(field, "1t", "nr_turno = 1"),
+        *_front_runner_result(field, "2t", "nr_turno = 2"),
+        _trust("nr_turno = 2"),
+    )
+    examples = materialize(
         sections.where(_IN_BOTH_ROUNDS)
-        .selectExpr("*", HELD_OUT)
-        .withColumn("actual_share", votes_for(front_runner, "2t") / F.col("total_2t"))
+        .selectExpr("*", HELD_OUT, "won_2t / total_2t AS actual_share")
         .withColumn("label", _training_label("actual_share"))
-        .withColumn("signals", first_round_shares(numbers))
+        .withColumnRenamed("shares_1t", "signals")
     )
+    unchanged = F.expr("won_1t / total_1t")
     scored = predict_fraction(examples, fallback=unchanged)
     return Forecast(
         scored.selectExpr(*SECTION, "held_out", "actual_share", "prediction AS predicted_share"),
@@ -96,26 +118,30 @@ def leader_flips(rows: DataFrame) -> Forecast:
     Votes for an eliminated candidate threaten one leader and shelter the other, so the shares are
     signed by whether the front-runner leads the section.
     """
-    sections = materialize(section_votes(presidential_votes(rows, kinds=[NOMINAL])))
-    numbers = leading_numbers(sections)
-    orders = [
-        f"""sort_array(transform(map_entries(votes_{n}t),
-                                 e -> struct(-e.value AS behind, e.key AS number))) AS order_{n}t"""
-        for n in BOTH_ROUNDS
-    ]
-    leader = F.expr("order_1t[0].number")
-    side = F.when(leader.isin(numbers[:1]), 1.0).otherwise(-1.0)
-    margin = F.expr("(coalesce(get(order_1t, 1).behind, 0) - order_1t[0].behind) / total_1t")
+    votes = presidential_votes(rows)
+    field = Field.of(votes)
+    lines = votes.groupBy(*BULLETIN, "nr_votavel").agg(
+        F.expr(f"sum(qt_votos) FILTER (WHERE ds_tipo_votavel = '{NOMINAL}') AS nominal"),
+        *(F.max(name).alias(name) for name in ("qt_votos", "qt_comparecimento")),
+    )
+    by_votes = "if(nominal > 0, struct(-nominal, nr_votavel), NULL)"
+    sections = field.profile_sections(
+        lines,
+        *per_round(f"min_by(nr_votavel, {by_votes})", "leader"),
+        *per_round("max(nominal)", "leader_votes"),
+        *per_round("sum(nominal)", "total"),
+    )
+    side = F.when(field.is_front_runner("leader_1t"), 1.0).otherwise(-1.0)
+    outsider_leads = ~F.col("leader_1t").isin(field.numbers[:2])
     signals = F.concat(
-        F.array(side, margin, (~leader.isin(numbers[:2])).cast("double")),
-        F.transform(first_round_shares(numbers), lambda share: share * side),
+        F.array(side, F.expr("leader_votes_1t / total_1t"), outsider_leads.cast("double")),
+        F.transform("shares_1t", lambda share: share * side),
     )
-    examples = (
+    examples = materialize(
         sections.where(_IN_BOTH_ROUNDS)
-        .selectExpr("*", HELD_OUT, *orders)
-        .withColumn("flipped", leader != F.expr("order_2t[0].number"))
-        .withColumn("label", _training_label("flipped"))
         .withColumn("signals", signals)
+        .selectExpr(*SECTION, "signals", HELD_OUT, "leader_1t != leader_2t AS flipped")
+        .withColumn("label", _training_label("flipped"))
     )
     scored = predict_probability(examples)
     return Forecast(
@@ -156,6 +182,7 @@ def runoff_abstention(rows: DataFrame, register: DataFrame) -> Forecast:
             "sg_uf",
             "rate_1t",
             HELD_OUT,
+            "1d AS trust",
             "absent_2t / total_2t AS actual_rate",
             f"array({', '.join(signals)}) AS signals",
         )
@@ -176,28 +203,27 @@ def project_from_early_returns(rows: DataFrame, cutoff: datetime = EARLY_CUTOFF)
     Rows from `cutoff` on feed `final_share` only. A `cutoff` without a time zone is in UTC.
     """
     cutoff = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=UTC)
-    votes = presidential_votes(rows).withColumn("in_time", as_utc_time("dt_bu_recebido") < cutoff)
-    sections = materialize(section_votes(votes, early="nr_turno = 2 AND in_time"))
-    numbers = leading_numbers(sections)
-    front_runner = next(iter(numbers), None)
-    examples = (
-        sections.withColumns(
-            {f"won_{part}": votes_for(front_runner, part) for part in ("1t", "early", "2t")}
-        )
-        .withColumn("label", F.expr("if(total_1t IS NULL, NULL, won_early / total_early)"))
-        .withColumn("signals", F.transform(first_round_shares(numbers), F.zeroifnull))
+    before_cutoff = (F.col("nr_turno") == 2) & (as_utc_time("dt_bu_recebido") < cutoff)
+    votes = presidential_votes(rows).withColumn("early", before_cutoff)
+    field = Field.of(votes)
+    sections = field.profile_sections(
+        votes,
+        *_front_runner_result(field, "early", "early"),
+        *_front_runner_result(field, "2t", "nr_turno = 2"),
+        _trust("early"),
     )
-    expected_votes = "if(total_early IS NULL, prediction * total_1t, won_early)"
+    label = F.expr("if(voters_1t IS NULL, NULL, won_early / total_early)")
+    examples = sections.withColumnRenamed("shares_1t", "signals").withColumn("label", label)
+    expected_won = "sum(coalesce(won_early, prediction * voters_1t))"
+    expected_total = "sum(coalesce(total_early, voters_1t))"
     return (
-        predict_fraction(examples, fallback=F.expr("won_1t / total_1t"))
+        predict_fraction(materialize(examples), fallback=F.get("signals", 0))
         .groupBy("sg_uf")
         .agg(
             F.expr("sum(won_early) / sum(total_early) AS early_share"),
             F.expr("sum(won_2t) / sum(total_2t) AS final_share"),
-            F.expr(f"sum({expected_votes}) / sum(coalesce(total_early, total_1t))").alias(
-                "projected_share"
-            ),
-            F.expr("count(total_1t) > 0 AND count(total_2t) > 0 AS in_both_rounds"),
+            F.expr(f"{expected_won} / {expected_total} AS projected_share"),
+            F.expr("count(voters_1t) > 0 AND count(total_2t) > 0 AS in_both_rounds"),
         )
         .where("in_both_rounds")
         .drop("in_both_rounds")

@@ -1,49 +1,47 @@
-"""Spark ML learners over sections, which bring an array of `signals` and their state.
+"""Spark ML learners over stored sections, each of which brings an array of `signals`.
 
 Only rows with a non-null `label` are learned from, and every row is scored. Callers blank the
 label of whatever must stay unseen, so no other column can leak it.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.workspace import cached
+from tallyframe.operators.skew import broadcast_if_small
 
-_STATE_SLOTS = 256
-_REWEIGHTINGS = 2
 # Errors in a fraction up to this size count squared, and larger ones only linearly.
 _HUBER_THRESHOLD = 0.02
-
-
-def _with_features(sections: DataFrame) -> DataFrame:
-    states = FeatureHasher(inputCols=["sg_uf"], outputCol="state_vector", numFeatures=_STATE_SLOTS)
-    assembler = VectorAssembler(inputCols=["signal_vector", "state_vector"], outputCol="features")
-    vectors = states.transform(sections.withColumn("signal_vector", array_to_vector("signals")))
-    return assembler.transform(vectors)
+# A state needs this many well-fitting sections before half of its own deviation is believed.
+_STATE_PRIOR_SECTIONS = 10
 
 
 def predict_fraction(sections: DataFrame, fallback: Column) -> DataFrame:
     """Add a `prediction` from 0 to 1 by robust linear regression; `fallback` if none is labelled.
 
-    A lost or doubled row throws a section far off. Each refit weighs such sections down, and takes
-    one distributed pass to sum the normal equations.
+    Sections weigh by their `trust`, and in a second fit also by how well the first explained them.
+    What is left over in each state is added back, shrunk towards zero where sections are few.
     """
-    if sections.where("label IS NOT NULL").isEmpty():
+    sections = sections.withColumn("features", array_to_vector("signals"))
+    training = sections.where("label IS NOT NULL")
+    if training.isEmpty():
         return sections.withColumn("prediction", fallback)
-    sections = _with_features(sections)
+
+    def reweighted(model: LinearRegressionModel) -> DataFrame:
+        weight = F.expr(f"trust / greatest(abs(label - prediction) / {_HUBER_THRESHOLD}d, 1d)")
+        return model.transform(training).withColumn("weight", weight)
+
     regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    weight = F.expr(f"{_HUBER_THRESHOLD}d / greatest(abs(label - prediction), {_HUBER_THRESHOLD}d)")
-    with cached(sections.where("label IS NOT NULL").select("features", "label")) as training:
-        model = regression.fit(training.withColumn("weight", F.lit(1.0)))
-        for _ in range(_REWEIGHTINGS):
-            reweighted = model.transform(training).withColumn("weight", weight)
-            model = regression.fit(reweighted.drop("prediction"))
-    clipped = F.expr("least(greatest(prediction, 0d), 1d)")
-    return model.transform(sections).withColumn("prediction", clipped)
+    rough = regression.fit(training.withColumn("weight", F.col("trust")))
+    model = regression.fit(reweighted(rough).drop("prediction"))
+
+    left_over = f"sum(weight * (label - prediction)) / (sum(weight) + {_STATE_PRIOR_SECTIONS})"
+    states = reweighted(model).groupBy("sg_uf").agg(F.expr(left_over).alias("state_effect"))
+    adjusted = F.expr("least(greatest(prediction + coalesce(state_effect, 0d), 0d), 1d)")
+    scored = model.transform(sections).join(broadcast_if_small(states), "sg_uf", "left")
+    return scored.withColumn("prediction", adjusted)
 
 
 def predict_probability(sections: DataFrame) -> DataFrame:
@@ -51,9 +49,9 @@ def predict_probability(sections: DataFrame) -> DataFrame:
 
     With no labelled section, the odds are even.
     """
-    if sections.where("label IS NOT NULL").isEmpty():
+    sections = sections.withColumn("features", array_to_vector("signals"))
+    training = sections.where("label IS NOT NULL")
+    if training.isEmpty():
         return sections.withColumn("prediction", F.lit(0.5))
-    sections = _with_features(sections)
-    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    model = regression.fit(sections.where("label IS NOT NULL"))
+    model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
     return model.transform(sections).withColumn("prediction", vector_to_array("probability")[1])

@@ -1,6 +1,7 @@
 """The learned models: held-out accuracy, no leaks from what must stay unseen, and odd input."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from tallyframe.catalog import QUERIES
 from tallyframe.functions.parsing import as_int, as_utc_time
 from tallyframe.models import anomalies, clusters, forecasts, queries
+from tallyframe.models.features import Field
+from tallyframe.operators.ballots import presidential_votes
 from tallyframe.sources.tables import read_table
 from tests.support import plain_votes as plain
-from tests.support.builders import ballot, frame, section
+from tests.support.builders import ballot, frame, read_rows, section, write_data_dir
 from tests.support.plain_votes import keyed
 
 MODEL_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
@@ -118,6 +121,37 @@ def test_the_projection_sees_nothing_from_after_its_cutoff(rows):
     assert np.allclose(falsified.projected_share, result.projected_share)
 
 
+def test_a_lost_and_a_doubled_row_leave_the_profile_as_it_was(spark):
+    def bulletin(box, *lines):
+        counters = dict(nr_secao=box, qt_comparecimento=100)
+        return [ballot(**counters, nr_votavel=n, qt_votos=votes) for n, votes in lines]
+
+    rows = [
+        *bulletin("whole", (11, 50), (22, 30), (33, 20)),
+        *bulletin("damaged", (11, 50), (11, 50), (33, 20)),
+    ]
+    votes = presidential_votes(frame(spark, "ballot_rows", rows))
+    for profile in Field.of(votes).profile_sections(votes).collect():
+        assert [profile.voters_1t, *profile.shares_1t] == pytest.approx([100, 0.5, 0.3, 0.2])
+
+
+def test_forecasts_hold_up_when_one_row_in_nine_is_lost(spark, sample_dir, tmp_path):
+    # The sample, deliberately corrupted for the test: rows are dropped, and some others doubled.
+    random = np.random.default_rng(0)
+    copies = partial(random.choice, [0, 1, 2], p=[0.11, 0.84, 0.05])
+    damaged = [copy for row in read_rows(sample_dir, "ballot_rows") for copy in [row] * copies()]
+    data_dir = write_data_dir(tmp_path, ballot_rows=damaged)
+    rows = read_table(spark, data_dir, "ballot_rows")
+
+    share = forecasts.runoff_share(rows).accuracy.first()
+    assert share.model_score <= 0.8 * share.baseline_score
+    assert forecasts.leader_flips(rows).accuracy.first().model_score >= 0.7
+    states = keyed(forecasts.project_from_early_returns(rows), "sg_uf")
+    weights = plain.by_section(plain.presidential_votes(data_dir), 2).groupby("sg_uf").sum()
+    errors = (states.projected_share - states.final_share).abs()
+    assert np.average(errors, weights=weights.sum(axis=1)[states.index]) <= 0.015
+
+
 def test_clusters_are_tight_and_described_exactly(rows, votes):
     clustering = clusters.cluster_profiles(rows)
     result, profiles = keyed(clustering.sections), plain.shares(plain.by_section(votes, 1))
