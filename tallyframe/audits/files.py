@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.schema import RAW_COLUMNS
 from tallyframe.sources.archives import Landing, data_members
-from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect
+from tallyframe.sources.dialect import BULLETIN_DIALECT, Dialect
 from tallyframe.sources.files import spread_files
 from tallyframe.workspace import materialize
 

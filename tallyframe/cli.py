@@ -16,7 +16,7 @@ from tallyframe.session import build_session
 from tallyframe.sinks.console import PREVIEW_ROWS, Preview, show_previews
 from tallyframe.sinks.parquet import ERROR, WRITE_MODES, store_table
 from tallyframe.sources.archives import ARCHIVE_SUFFIX, DATA_SUFFIX, LANDING_FOLDER, Landing
-from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect
+from tallyframe.sources.dialect import BULLETIN_DIALECT, Dialect
 from tallyframe.sources.tables import stream_table
 from tallyframe.streaming.monitoring import ReportingProgress
 
@@ -42,6 +42,7 @@ _ARGUMENTS = {
     "--target": {"help": "folder to write the whole result to"},
     "--sections": {"help": "Parquet register of sections, which reporting-progress needs"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, a batch per interval ('1 minute')"},
+    "--batch-files": {"type": int, "help": "most files to take in one batch"},
     "--rows": {"type": int, "default": PREVIEW_ROWS, "help": "how many rows to print"},
 }
 _DIALECT = ("--separator", "--encoding")
@@ -142,7 +143,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(args.query, result, args.rows)
 
 
-@_command("stream", "job", "inbox", "target", "--sections", "--every", "--rows")
+@_command("stream", "job", "inbox", "target", "--sections", "--every", "--batch-files", "--rows")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a streaming result up to date with its inbox, going on from the last run."""
     job_type = STREAM_JOBS[args.job]
@@ -150,7 +151,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ValueError("--sections goes with reporting-progress, and with no other job")
     register = [spark.read.parquet(args.sections)] if args.sections else []
     job = job_type(spark, args.target, *register)
-    arrivals = stream_table(spark, args.inbox, job.input_table)
+    arrivals = stream_table(spark, args.inbox, job.input_table, args.batch_files)
     if args.every:
         job.start(arrivals, processingTime=args.every).awaitTermination()
     else:

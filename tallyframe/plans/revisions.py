@@ -14,13 +14,12 @@ from tallyframe.schema import (
     BULLETIN_LINE,
     COUNTERS,
     FACT_COLUMNS,
-    FACT_SOURCE_COLUMNS,
     PRESIDENT,
     SECTION,
     table_schema,
 )
 from tallyframe.sinks.commits import CommitLog, KeyedTable
-from tallyframe.sources.delimited import parse_files
+from tallyframe.sources.delimited import PRESIDENTIAL_LINES
 from tallyframe.workspace import materialize
 
 
@@ -94,7 +93,7 @@ class DeliveredFacts:
         `files` has file_name, modified_at and content. The change is one commit, so a stopped
         load loses nothing and a repeated one changes nothing.
         """
-        delivered = materialize(self._facts(parse_files(files, FACT_SOURCE_COLUMNS)))
+        delivered = materialize(self._facts(PRESIDENTIAL_LINES.read_contents(files)))
         sources = delivered.select(*BULLETIN, "modified_at", "file_name").distinct()
         newest = latest_per_group(sources, BULLETIN, ["modified_at", "file_name"])
         newest = broadcast_if_small(newest.drop("modified_at"))

@@ -5,7 +5,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.paths import join_path
-from tallyframe.schema import RAW_COLUMNS, table_schema
-from tallyframe.sources.delimited import BULLETIN_DIALECT, Dialect, blocks_of
+from tallyframe.schema import table_schema
+from tallyframe.sources.delimited import BulletinReader
 from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
 
 LANDING_FOLDER = "landing"
@@ -180,22 +180,16 @@ def loadable_members(inventory: DataFrame) -> DataFrame:
     return data_members(inventory).where("NOT contains(member_name, '/')")
 
 
-def read_archived_rows(
-    landing: Landing,
-    inventory: DataFrame,
-    columns: Sequence[str] = RAW_COLUMNS,
-    dialect: Dialect = BULLETIN_DIALECT,
-) -> DataFrame:
+def read_archived_rows(landing: Landing, inventory: DataFrame, reader: BulletinReader) -> DataFrame:
     """The data lines of the loadable members, straight from their archives, block by block.
 
-    Rows have object_key, member_name and the given columns, all as text. Equal member names are
-    settled as in `winning_members`.
+    Rows have object_key, member_name and the reader's columns. Equal member names are settled as
+    in `winning_members`.
     """
 
     def parse(name: str, stream: BinaryIO) -> Iterator[pa.Table]:
-        for block in blocks_of(stream):
-            lines = dialect.parse(block, columns)
+        for lines in reader.parse_stream(stream):
             yield lines.append_column("member_name", pa.repeat(name, len(lines)))
 
-    schema = table_schema(["object_key", "member_name", *columns])
+    schema = table_schema(["object_key", "member_name", *reader.columns])
     return landing.unpack(winning_members(loadable_members(inventory)), parse, schema)

@@ -1,177 +1,89 @@
 """Delimited bulletin files, each read by the names in its own header.
 
 Spark's CSV source applies one header to a whole folder, by position, so a file with reordered or
-missing columns would put its values in the wrong place. Here Spark deals out files, or blocks of
+missing columns would put its values in the wrong place. Here Spark deals out files, or splits of
 large files, and each is parsed under its own header by Arrow's reader. No line is shuffled.
 """
 
-import codecs
-import re
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyarrow import compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.parsing import quoted
-from tallyframe.schema import RAW_COLUMNS, table_schema
+from tallyframe.schema import FACT_SOURCE_COLUMNS, PRESIDENT, RAW_COLUMNS, table_schema
+from tallyframe.sources.dialect import BULLETIN_DIALECT, Dialect
 from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
 
-BLOCK_BYTES = 8 * 2**20
-
-# Spark's spelling of the character sets, keyed by Python's, which knows aliases such as latin1.
-_CHARSETS = {"ascii": "US-ASCII", "iso8859-1": "ISO-8859-1", "utf-8": "UTF-8"}
+# How much of a file a task takes on at once, and how much of that it holds in memory.
+SPLIT_BYTES = 16 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
-class Dialect:
-    """A file format: one record per line, a header first, fields optionally in double quotes."""
-
-    separator: str = ";"
-    encoding: str = "latin1"
-
-    def __post_init__(self) -> None:
-        if len(self.separator.encode()) != 1 or self.separator in '"\r\n':
-            raise ValueError(f"unusable separator {self.separator!r}")
-        if codecs.lookup(self.encoding).name not in _CHARSETS:
-            raise ValueError(f"encoding must be one of {', '.join(_CHARSETS.values())}")
-
-    @property
-    def _separator_pattern(self) -> str:
-        return rf"\x{ord(self.separator):02x}"
-
-    @property
-    def _field_pattern(self) -> str:
-        """A field and the separator after it; the group leaves out the enclosing quotes."""
-        separator = self._separator_pattern
-        in_quotes, bare = '(?<=")[^"]*(?:""[^"]*)*+', f"[^{separator}]*"
-        return f'"?({in_quotes}|{bare})"?{separator}'
-
-    def lines(self, content: str) -> Column:
-        """The decoded lines of a binary column, without their LF or CRLF endings."""
-        text = F.decode(content, _CHARSETS[codecs.lookup(self.encoding).name])
-        return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-
-    def fields(self, line: Column) -> Column:
-        """The unquoted fields of a line."""
-        closed = F.concat(line, F.lit(self.separator))
-        fields = F.regexp_extract_all(closed, F.lit(self._field_pattern), 1)
-        return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-
-    def field_count(self, line: Column) -> Column:
-        """One more than the number of separators outside quotes."""
-        all_but_separators = f'"[^"]*"?|[^"{self._separator_pattern}]+'
-        return F.length(F.regexp_replace(line, all_but_separators, "")) + 1
-
-    def parse(self, content: bytes, columns: Sequence[str]) -> pa.Table:
-        """One row of text per non-empty data line of a file; runs inside a task.
-
-        A column is looked up under its upper-case name in the header. Empty and absent fields are
-        null, and surplus fields are ignored.
-        """
-        first_line, _, body = content.decode(self.encoding).replace("\r\n", "\n").partition("\n")
-        header = self._split(first_line)
-        schema = pa.schema(dict.fromkeys(map(str.upper, columns), pa.string()))
-        regular, irregular = self._read_regular_lines(body, header, schema)
-        records = [
-            {name: field for name, field in zip(header, self._split(line)) if field}
-            for line in irregular
-            if line
-        ]
-        if records:
-            regular = pa.concat_tables([regular, pa.Table.from_pylist(records, schema)])
-        return regular.rename_columns(list(columns))
-
-    def _split(self, line: str) -> list[str]:
-        fields = re.findall(self._field_pattern, line + self.separator)
-        return [field.replace('""', '"') for field in fields]
-
-    def _read_regular_lines(
-        self, body: str, header: list[str], schema: pa.Schema
-    ) -> tuple[pa.Table, list[str]]:
-        """The lines that Arrow can read, and the text of the others.
-
-        Arrow needs as many fields as the header has, and takes a lone CR for a line ending.
-        """
-        if "\r" in body or not body.strip("\n"):
-            return schema.empty_table(), body.split("\n")
-        ragged = []
-
-        def set_aside(row: arrow_csv.InvalidRow) -> str:
-            ragged.append(row.text)
-            return "skip"
-
-        data = body.encode()
-        table = arrow_csv.read_csv(
-            pa.BufferReader(data),
-            arrow_csv.ReadOptions(column_names=header, block_size=len(data) + 1, use_threads=False),
-            arrow_csv.ParseOptions(delimiter=self.separator, invalid_row_handler=set_aside),
-            arrow_csv.ConvertOptions(
-                column_types=schema,
-                include_columns=schema.names,
-                include_missing_columns=True,
-                null_values=[""],
-                strings_can_be_null=True,
-                check_utf8=False,
-            ),
-        )
-        return table, ragged
-
-
-BULLETIN_DIALECT = Dialect()
-
-
-def parse_files(
-    files: DataFrame, columns: Sequence[str] = RAW_COLUMNS, dialect: Dialect = BULLETIN_DIALECT
-) -> DataFrame:
-    """Replace the `content` of a table of files by its data lines, as the given text columns."""
-    carried = [f"{quoted(name)} {kind}" for name, kind in files.dtypes if name != "content"]
-    schema = ", ".join([*carried, table_schema(columns)])
-    return map_files(
-        spread_files(files), lambda file: [dialect.parse(file["content"], columns)], schema
-    )
-
+class BulletinReader:
+    """Reads the given `columns` of bulletin files, all as text.
 
-def _whole_lines(stream: BinaryIO, size: int) -> bytes:
-    block = stream.read(max(size, 0))
-    return block if not block or block.endswith(b"\n") else block + stream.readline()
+    With `offices`, lines of other offices are dropped as they are parsed. Handing them to Spark
+    first would take several times as long as parsing them.
+    """
 
+    columns: Sequence[str] = RAW_COLUMNS
+    offices: Sequence[int] | None = None
+    dialect: Dialect = BULLETIN_DIALECT
+    split_bytes: int = SPLIT_BYTES
+    block_bytes: int = BLOCK_BYTES
 
-def blocks_of(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
-    """Cut a stream into self-contained files: the header, then about `block_bytes` of lines."""
-    header = stream.readline()
-    while body := _whole_lines(stream, block_bytes):
-        yield header + body
+    def read_folder(self, spark: SparkSession, location: str) -> DataFrame:
+        """The data lines of every file directly in a folder, each with its `file_name`.
 
+        Files are dealt out in splits, so one huge file is shared by many tasks.
+        """
+        folder = Folder.at(spark, location)
+        listing = folder.listing()
+        starts = f"explode(sequence(0L, size_bytes - 1, {self.split_bytes})) AS start"
+        files = spark.createDataFrame(listing).where("size_bytes > 0")
+        splits = files.selectExpr("file_name", starts).repartition(tasks_for(spark, listing))
+
+        def read_split(split: dict) -> Iterator[pa.Table]:
+            start, end = split["start"], split["start"] + self.split_bytes
+            with folder.open(split["file_name"]) as stream:
+                yield from self.parse_stream(stream, start, end)
+
+        return map_files(splits, read_split, table_schema(["file_name", *self.columns]))
+
+    def read_contents(self, files: DataFrame) -> DataFrame:
+        """Replace the `content` of a table of files by its data lines."""
+        carried = [f"{quoted(name)} {kind}" for name, kind in files.dtypes if name != "content"]
+        schema = ", ".join([*carried, table_schema(self.columns)])
+        return map_files(spread_files(files), lambda file: [self._parse(file["content"])], schema)
+
+    def parse_stream(
+        self, stream: BinaryIO, start: int = 0, end: int = sys.maxsize
+    ) -> Iterator[pa.Table]:
+        """The data lines that begin between two offsets of an open file, a block at a time."""
+        header = stream.readline()
+        if start > len(header):
+            stream.seek(start - 1)
+            stream.readline()
+        while body := _whole_lines(stream, min(self.block_bytes, end - stream.tell())):
+            yield self._parse(header + body)
+
+    def _parse(self, content: bytes) -> pa.Table:
+        lines = self.dialect.parse(content, self.columns)
+        if self.offices is None:
+            return lines
+        any_spelling = rf"^[[:space:]]*\+?0*({'|'.join(map(str, self.offices))})[[:space:]]*$"
+        return lines.filter(pc.match_substring_regex(lines["cd_cargo_pergunta"], any_spelling))
+
+
+PRESIDENTIAL_LINES = BulletinReader(FACT_SOURCE_COLUMNS, (PRESIDENT,))
 
-def read_delimited_folder(
-    spark: SparkSession,
-    location: str,
-    columns: Sequence[str] = RAW_COLUMNS,
-    dialect: Dialect = BULLETIN_DIALECT,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Read every file directly in a folder: `file_name` and the given columns, all as text.
 
-    Files are dealt out in blocks, so one huge file is shared by many tasks. A block owns the
-    lines that begin in it.
-    """
-    folder = Folder.at(spark, location)
-    listing = folder.listing()
-    starts = f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS start"
-    blocks = spark.createDataFrame(listing).where("size_bytes > 0").selectExpr("file_name", starts)
-
-    def read_block(block: dict) -> Iterator[pa.Table]:
-        with folder.open(block["file_name"]) as stream:
-            header = stream.readline()
-            if block["start"] > len(header):
-                stream.seek(block["start"] - 1)
-                stream.readline()
-            body = _whole_lines(stream, block["start"] + block_bytes - stream.tell())
-        yield dialect.parse(header + body, columns)
-
-    dealt = blocks.repartition(tasks_for(spark, listing))
-    return map_files(dealt, read_block, table_schema(["file_name", *columns]))
+def _whole_lines(stream: BinaryIO, size: int) -> bytes:
+    block = stream.read(max(size, 0))
+    return block if not block or block.endswith(b"\n") else block + stream.readline()

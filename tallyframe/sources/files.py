@@ -21,7 +21,8 @@ from tallyframe.paths import join_path, qualify
 
 BYTES_PER_TASK = 128 * 2**20
 OPEN_COST_BYTES = 2**18
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
+READ_AHEAD_BYTES = 2**20
 
 _LISTING = pa.schema(
     {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
@@ -48,7 +49,8 @@ class Folder:
 
     def open(self, name: str) -> BinaryIO:
         """Open one file for buffered, seekable reading."""
-        return io.BufferedReader(self.file_system.open_input_file(join_path(self.path, name)))
+        file = self.file_system.open_input_file(join_path(self.path, name))
+        return io.BufferedReader(file, READ_AHEAD_BYTES)
 
     def listing(self) -> pa.Table:
         """file_name, modified_at and size_bytes of every file directly in the folder."""

@@ -10,7 +10,6 @@ from tallyframe.plans.landing import warn_of_damage
 from tallyframe.schema import (
     COUNTERS,
     FACT_COLUMNS,
-    FACT_SOURCE_COLUMNS,
     PRESIDENT,
     SCORECARD_SOURCE_COLUMNS,
     table_schema,
@@ -23,6 +22,7 @@ from tallyframe.sources.archives import (
     loadable_members,
     read_archived_rows,
 )
+from tallyframe.sources.delimited import PRESIDENTIAL_LINES
 from tallyframe.streaming.job import StatefulJob, StreamJob
 
 _ORIGIN = ("member_name", "object_key")
@@ -49,7 +49,7 @@ class ArchiveIngest(StreamJob):
         landing = Landing.from_table(batch, self._landing_folder)
         inventory = self._inventory.commit(landing.inventory(), batch_id)
         warn_of_damage(damaged_archives(inventory))
-        rows = read_archived_rows(landing, inventory, FACT_SOURCE_COLUMNS)
+        rows = read_archived_rows(landing, inventory, PRESIDENTIAL_LINES)
         self._facts.commit(to_facts(rows, carry=_ORIGIN), batch_id)
 
     def facts(self) -> DataFrame:

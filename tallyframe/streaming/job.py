@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,19 +30,21 @@ MOUNTED_DISK_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _POLL_SECONDS = 0.05
+_SETTINGS_LOCK = Lock()
 
 
 @contextmanager
 def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, the settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class StreamJob(ABC):
@@ -78,12 +81,13 @@ class StreamJob(ABC):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run_one_batch(self, stream: DataFrame) -> None:
-        """Process the next batch, then stop."""
+        """Process the next batch, if there is one, then stop."""
         # The first trigger fires at once, and the long interval holds back the second.
         query = self.start(stream, processingTime="1 day")
         try:
-            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-                pass
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.lastProgress or query.status["message"].startswith("Waiting"):
+                    break
         finally:
             query.stop()
 

@@ -40,7 +40,7 @@ class LiveTally(StreamJob):
         arrived = current_messages(batch).select(*FEED_BULLETIN, message.alias("new"))
         stored = (
             self._messages.read(before=batch_id)
-            .join(batch, list(FEED_BULLETIN), "left_semi")
+            .join(arrived, list(FEED_BULLETIN), "left_semi")
             .select(*FEED_BULLETIN, message.alias("old"))
         )
         newer = arrived.join(stored, list(FEED_BULLETIN), "left").where("old IS NULL OR new > old")

@@ -131,8 +131,11 @@ def test_a_lost_and_a_doubled_row_leave_the_profile_as_it_was(spark):
         *bulletin("damaged", (11, 50), (11, 50), (33, 20)),
     ]
     votes = presidential_votes(frame(spark, "ballot_rows", rows))
-    for profile in Field.of(votes).profile_sections(votes).collect():
-        assert [profile.voters_1t, *profile.shares_1t] == pytest.approx([100, 0.5, 0.3, 0.2])
+    field = Field.of(votes)
+    for profile in field.profile_sections(votes).collect():
+        shares = dict(zip(field.numbers, profile.shares_1t))
+        assert shares == pytest.approx({"11": 0.5, "22": 0.3, "33": 0.2})
+        assert profile.voters_1t == pytest.approx(100)
 
 
 def test_forecasts_hold_up_when_one_row_in_nine_is_lost(spark, sample_dir, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import skew
 from tallyframe.operators.medians import with_median_and_mad
 from tallyframe.operators.neighbourhoods import with_totals_within
-from tallyframe.operators.ranking import with_position
+from tallyframe.operators.ranking import with_overall_position, with_position
 from tallyframe.operators.spelling import near_matches
 from tallyframe.operators.territories import with_territories
 from tallyframe.reports import counting, deputies
@@ -65,6 +65,12 @@ def test_positions_run_on_across_buckets(lopsided):
     )
 
 
+def test_overall_positions_split_even_a_run_of_ties(lopsided, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = with_overall_position(lopsided, ["key", "id"])
+    assert tuples_of(numbered.select("id", "position")) == in_order((n, n + 1) for n in range(900))
+
+
 def test_medians_are_exact_for_groups_of_any_size(spark):
     rng = random.Random(1)
     groups = {

@@ -119,12 +119,13 @@ def test_the_greatest_archive_keeps_a_member_whenever_it_arrives(spark, tmp_path
     assert tuples_of(deliveries.new_job().damaged().select("object_key")) == [("landing/z.zip",)]
 
 
-def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path):
+def test_a_table_of_several_files_is_replayed_once_and_where_it_lies(spark, tmp_path):
     table = tmp_path / "bulletin_feed.parquet"
     table.mkdir()
     for n in range(3):
         pq.write_table(arrow_table(table.stem, [message(n, n, [("11", 1)])]), table / f"part-{n}")
     job = LiveTally(spark, str(tmp_path / "job"))
-    assert tuples_of(replay(job, str(tmp_path), batches=3)) == [("AA", 2, "11", 3, 3)]
+    for _ in range(2):
+        assert tuples_of(replay(job, str(tmp_path), batches=3)) == [("AA", 2, "11", 3, 3)]
     assert len(list(Path(job.folder, "tally").iterdir())) == 3
     assert not Path(job.folder, "inbox").exists()
