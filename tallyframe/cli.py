@@ -9,15 +9,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.audits.files import duplicate_files, header_audit, ragged_lines
 from tallyframe.catalog import QUERIES, STREAM_JOBS
 from tallyframe.operators.comparison import BY_STATE
 from tallyframe.plans import labels, landing, publish, results
 from tallyframe.session import build_session
 from tallyframe.sinks.console import PREVIEW_ROWS, Preview, show_previews
-from tallyframe.sinks.parquet import ERROR, WRITE_MODES, store_table
+from tallyframe.sinks.parquet import ERROR, WRITE_MODES, store_table, write_table
 from tallyframe.sources.archives import ARCHIVE_SUFFIX, DATA_SUFFIX, LANDING_FOLDER, Landing
+from tallyframe.sources.delimited import BulletinReader
 from tallyframe.sources.dialect import BULLETIN_DIALECT, Dialect
-from tallyframe.sources.tables import stream_table
+from tallyframe.sources.files import whole_files
+from tallyframe.sources.tables import stream_landing_folder, stream_table, table_path
+from tallyframe.streaming.facts import ArchiveIngest
 from tallyframe.streaming.monitoring import ReportingProgress
 
 _ARGUMENTS = {
@@ -28,7 +32,7 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name listed by `queries`"},
     "data": {"help": "folder of the Parquet input tables"},
     "job": {"choices": STREAM_JOBS, "help": "the result to keep current"},
-    "inbox": {"help": "folder in which the job's input arrives as Parquet files"},
+    "inbox": {"help": "folder in which archives (archive-ingest) or else Parquet files arrive"},
     "--landing": {"default": LANDING_FOLDER, "help": "landing folder within the store"},
     "--suffix": {"default": ARCHIVE_SUFFIX, "help": "suffix of the objects, or * for any"},
     "--members": {"nargs": "+", "default": [DATA_SUFFIX], "help": "suffixes of members to copy"},
@@ -121,6 +125,27 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     results.explore_all_offices(spark, args.raw, args.target, _dialect(args))
 
 
+@_command("audit", "raw", *_DIALECT, "--rows")
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the odd headers, ragged lines and redundant copies in the raw folder."""
+    raw_files, dialect = whole_files(spark.read, args.raw), _dialect(args)
+    is_odd = "reordered OR array_size(missing_columns) + array_size(extra_columns) > 0"
+    findings = {
+        "odd headers": header_audit(raw_files, dialect=dialect).where(is_odd),
+        "ragged lines": ragged_lines(raw_files, dialect),
+        "redundant copies": duplicate_files(raw_files).where("redundant"),
+    }
+    show_previews([Preview(title, found, args.rows) for title, found in findings.items()])
+
+
+@_command("load", "raw", "data", "--mode", *_DIALECT)
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every line of the raw folder as the ballot_rows table, for the queries to read."""
+    rows = BulletinReader(dialect=_dialect(args)).read_folder(spark, args.raw)
+    path = table_path(args.data, "ballot_rows")
+    print(write_table(rows, path, args.mode), path)
+
+
 @_command("show", "published", "--tables", "--rows")
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview the published tables."""
@@ -151,7 +176,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ValueError("--sections goes with reporting-progress, and with no other job")
     register = [spark.read.parquet(args.sections)] if args.sections else []
     job = job_type(spark, args.target, *register)
-    arrivals = stream_table(spark, args.inbox, job.input_table, args.batch_files)
+    if job_type is ArchiveIngest:
+        arrivals = stream_landing_folder(spark, args.inbox, args.batch_files)
+    else:
+        arrivals = stream_table(spark, args.inbox, job.input_table, args.batch_files)
     if args.every:
         job.start(arrivals, processingTime=args.every).awaitTermination()
     else:

@@ -1,8 +1,8 @@
 """Plain files in shared storage, listed by name and opened inside tasks.
 
 Spark's own file sources pass over empty files and names that begin with `_` or `.`. A delivery
-must be accounted for in full, an empty archive included, so folders are read through Arrow's
-file systems instead.
+must be accounted for in full, an empty archive included, so the publishing jobs read folders
+through Arrow's file systems instead.
 """
 
 import io
@@ -13,8 +13,9 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyframe.paths import join_path, qualify
@@ -27,6 +28,7 @@ READ_AHEAD_BYTES = 2**20
 _LISTING = pa.schema(
     {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
 )
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Hadoop's names for the schemes that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -63,6 +65,17 @@ class Folder:
         return pa.Table.from_pylist(files, _LISTING)
 
 
+def whole_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """A folder as a table or stream of file_name, modified_at and content.
+
+    This is Spark's binary file source, so it suits files of modest size and ordinary names.
+    """
+    files = reader.format("binaryFile").schema(_BINARY_FILES).load(str(location))
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content"
+    )
+
+
 def tasks_for(spark: SparkSession, listing: pa.Table) -> int:
     """How many tasks should share the listed files: by their size, and at least one per core."""
     weight = int(listing["size_bytes"].to_numpy().sum()) + OPEN_COST_BYTES * len(listing)

@@ -62,3 +62,19 @@ def test_a_stream_goes_on_from_its_last_run(run, tmp_path):
         pq.write_table(arrow_table("bulletin_feed", [message(n, n, [("11", 5)])]), f"{inbox}/{n}")
         assert f"|AA|2|11|{5 * n}|{n}|" in run("stream", "live-tally", inbox, tmp_path / "job")
     assert "--sections" in run("stream", "reporting-progress", inbox, tmp_path / "p", status=1)
+
+
+def test_archives_are_streamed_from_the_landing_folder_itself(run, store, tmp_path):
+    loaded = run("stream", "archive-ingest", f"{store}/landing", tmp_path / "job")
+    assert "|a.csv|landing/a.zip|2|40|" in loaded
+
+
+def test_a_raw_folder_can_be_audited_loaded_and_queried(run, tmp_path):
+    sound = csv_bytes([ballot(nr_turno=2)])
+    raw = write_folder(tmp_path / "raw", {"a.csv": sound, "b (1).csv": sound, "c.csv": b"X\n1;2"})
+    odd_headers, ragged_lines, copies = run("audit", raw).strip().split("\n\n")
+    assert "|c.csv|1|" in odd_headers and "a.csv" not in odd_headers
+    assert "|c.csv|2|2|1|1;2|" in ragged_lines
+    assert "|b(1).csv|" in copies
+    run("load", raw, tmp_path / "data")
+    assert "|AA|ANA|20|" in run("query", "tally_round2", tmp_path / "data")
