@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.fingerprints import row_fingerprint
 from tallyframe.functions.parsing import as_int
 from tallyframe.operators.ballots import with_integers
 from tallyframe.paths import join_path
-from tallyframe.schema import BOTH_ROUNDS, COUNTERS, OFFICES, SECTION
+from tallyframe.schema import BOTH_ROUNDS, COUNTERS, NUMERIC_COLUMNS, OFFICES, SECTION
 from tallyframe.sinks.parquet import store_table
 from tallyframe.workspace import run_together
 
@@ -78,17 +78,20 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def verdict() -> Column:
-    """The first test that a raw row fails, or 'accepted'."""
-    has_keys = F.expr(" AND ".join(f"{name} != ''" for name in _REQUIRED_TEXT))
+def _with_verdict(rows: DataFrame) -> DataFrame:
+    """Add the `typed` numbers of a raw row, and as `verdict` the first test that it fails."""
+    # Behind a generator the casts run once. Copied into each test as well, they make more code
+    # than the JVM will compile, and the scan takes twice as long.
+    typed = F.explode(F.array(F.struct(*(as_int(name).alias(name) for name in NUMERIC_COLUMNS))))
     tests = {
-        "missing_key": has_keys,
-        "bad_round": as_int("nr_turno").isin(*BOTH_ROUNDS),
-        "bad_office": as_int("cd_cargo_pergunta").isin(*OFFICES),
-        "bad_counter": F.least(*(F.coalesce(as_int(name), F.lit(-1)) for name in COUNTERS)) >= 0,
+        "missing_key": " AND ".join(f"{name} != ''" for name in _REQUIRED_TEXT),
+        "bad_round": f"typed.nr_turno IN {BOTH_ROUNDS}",
+        "bad_office": f"typed.cd_cargo_pergunta IN {OFFICES}",
+        "bad_counter": " AND ".join(f"typed.{name} >= 0" for name in COUNTERS),
     }
-    failures = [F.when(~passed.eqNullSafe(True), reason) for reason, passed in tests.items()]
-    return F.coalesce(*failures, F.lit(ACCEPTED))
+    failures = (f"WHEN ({test}) IS NOT TRUE THEN '{reason}'" for reason, test in tests.items())
+    verdict = F.expr(f"CASE {' '.join(failures)} ELSE '{ACCEPTED}' END")
+    return rows.withColumn("typed", typed).withColumn("verdict", verdict)
 
 
 def quarantine_rows(rows: DataFrame, output_folder: str) -> DataFrame:
@@ -97,11 +100,11 @@ def quarantine_rows(rows: DataFrame, output_folder: str) -> DataFrame:
     `accepted` gets typed rows, `quarantine` the others as they came, with their verdict. Both
     writes stream straight from the scan, and the account is counted from what they stored.
     """
-    judged = rows.withColumn("verdict", verdict())
-    is_accepted = F.col("verdict") == ACCEPTED
+    screened, is_accepted = _with_verdict(rows), F.col("verdict") == ACCEPTED
+    typed_columns = [f"typed.{name}" if name in NUMERIC_COLUMNS else name for name in rows.columns]
     tables = {
-        ACCEPTED: with_integers(judged.where(is_accepted).drop("verdict")),
-        QUARANTINE: judged.where(~is_accepted),
+        ACCEPTED: screened.where(is_accepted).select(typed_columns),
+        QUARANTINE: screened.where(~is_accepted).drop("typed"),
     }
     accepted, rejected = run_together(
         rows.sparkSession,

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import as_int
-from tallyframe.schema import BOTH_ROUNDS, COUNTERS, FACT_COLUMNS, PRESIDENT, SECTION
+from tallyframe.schema import (
+    BOTH_ROUNDS,
+    COUNTERS,
+    FACT_COLUMNS,
+    NUMERIC_COLUMNS,
+    PRESIDENT,
+    SECTION,
+)
 
-_NUMERIC_COLUMNS = ("cd_cargo_pergunta", "nr_turno", *COUNTERS)
 
-
-def with_integers(rows: DataFrame, names: Sequence[str] = _NUMERIC_COLUMNS) -> DataFrame:
+def with_integers(rows: DataFrame, names: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Read those of the named columns that are present and still text as integers."""
     text_columns = {name for name, kind in rows.dtypes if kind == "string"}
     return rows.withColumns({name: as_int(name) for name in names if name in text_columns})

@@ -20,6 +20,8 @@ def countable_lines(rows: DataFrame) -> DataFrame:
 
 def resent_bulletins(lines: DataFrame) -> DataFrame:
     """The bulletins whose lines differ in arrival time, with their `first_at` and `last_at`."""
+    # Times are parsed once per sending. Counting the sendings is what keeps Spark from dropping
+    # this step as redundant.
     sendings = lines.select(*BULLETIN, "dt_bu_recebido").distinct()
     return (
         sendings.withColumn("received_at", as_utc_time("dt_bu_recebido"))
@@ -27,10 +29,10 @@ def resent_bulletins(lines: DataFrame) -> DataFrame:
         .agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
-            F.bool_or(F.isnull("received_at")).alias("partly_undated"),
+            F.count("*").alias("sendings"),
         )
-        .where("first_at < last_at OR partly_undated AND last_at IS NOT NULL")
-        .drop("partly_undated")
+        .where("sendings > 1 AND last_at IS NOT NULL")
+        .drop("sendings")
     )
 
 

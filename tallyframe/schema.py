@@ -56,6 +56,7 @@ RAW_COLUMNS = (
     "qt_eleitores_biometria_nh",
 )
 COUNTERS = tuple(name for name in RAW_COLUMNS if name.startswith("qt_"))
+NUMERIC_COLUMNS = ("cd_cargo_pergunta", "nr_turno", *COUNTERS)
 
 # Columns of the published fact table: the counters are integers, the others stay text.
 FACT_COLUMNS = (

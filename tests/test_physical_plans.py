@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyframe.catalog import QUERIES
+from tallyframe.operators.sendings import countable_lines, resent_bulletins
 from tallyframe.reports.rounds import compare_rounds
 from tallyframe.schema import SCORECARD_SOURCE_COLUMNS
 from tallyframe.sources.tables import read_table
@@ -58,3 +59,9 @@ def test_the_largest_gains_are_found_without_a_full_sort(spark, sample_dir):
 def test_a_rank_limit_applies_before_the_shuffle(spark, sample_dir, query):
     plan = physical_plan(QUERIES[query](spark, sample_dir))
     assert re.search(r"row_number\(\), \d, Partial", plan)
+
+
+def test_arrival_times_are_parsed_per_sending_and_not_per_row(spark, sample_dir):
+    lines = countable_lines(read_table(spark, sample_dir, "ballot_rows"))
+    plan = physical_plan(resent_bulletins(lines))
+    assert plan.index(") HashAggregate") < plan.index("gettimestamp")
