@@ -5,6 +5,7 @@ missing columns would put its values in the wrong place. Here Spark deals out fi
 large files, and each is parsed under its own header by Arrow's reader. No line is shuffled.
 """
 
+import io
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -60,7 +61,11 @@ class BulletinReader:
         """Replace the `content` of a table of files by its data lines."""
         carried = [f"{quoted(name)} {kind}" for name, kind in files.dtypes if name != "content"]
         schema = ", ".join([*carried, table_schema(self.columns)])
-        return map_files(spread_files(files), lambda file: [self._parse(file["content"])], schema)
+
+        def read_content(file: dict) -> Iterator[pa.Table]:
+            return self.parse_stream(io.BytesIO(file["content"]))
+
+        return map_files(spread_files(files), read_content, schema)
 
     def parse_stream(
         self, stream: BinaryIO, start: int = 0, end: int = sys.maxsize

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Spark's spelling of the character sets, keyed by Python's, which knows aliases such as latin1.
 _CHARSETS = {"ascii": "US-ASCII", "iso8859-1": "ISO-8859-1", "utf-8": "UTF-8"}
+_QUOTED = '"[^"]*"?'
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,10 @@ class Dialect:
 
     def field_count(self, line: Column) -> Column:
         """One more than the number of separators outside quotes."""
-        all_but_separators = f'"[^"]*"?|[^"{self._separator_pattern}]+'
-        return F.length(F.regexp_replace(line, all_but_separators, "")) + 1
+        # Few lines quote a separator, and testing for that is much cheaper than cutting quotes out.
+        none_quoted = rf'^[^"]*+(?:"[^"{self._separator_pattern}]*+"[^"]*+)*+\z'
+        bare = F.when(line.rlike(none_quoted), line).otherwise(F.regexp_replace(line, _QUOTED, ""))
+        return F.array_size(F.split(bare, re.escape(self.separator)))
 
     def parse(self, content: bytes, columns: Sequence[str]) -> pa.Table:
         """One row of text per non-empty data line of a file; runs inside a task.

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tallyframe tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make the first one die.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",

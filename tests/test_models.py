@@ -18,6 +18,7 @@ from tests.support.builders import ballot, frame, read_rows, section, write_data
 from tests.support.plain_votes import keyed
 
 MODEL_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+TURNOUT_COUNTERS = ("qt_comparecimento", "qt_aptos")
 
 
 @pytest.fixture(scope="module")
@@ -198,6 +199,19 @@ def test_a_stuffed_box_ranks_first_for_audit(spark):
     assert ranked.main_trait[1] in ("turnout_change", "fingerprint_failures_change")
 
 
+def test_full_boxes_outrank_late_bulletins_and_stray_rows(spark, large_dir):
+    counters = plain.presidential_votes(large_dir).groupby([*plain.KEY, "nr_turno"])
+    present, eligible = (counters[name].median().unstack() for name in TURNOUT_COUNTERS)
+    turnout = present / eligible
+    filled_up = turnout.index[(turnout[2] == 1) & (turnout[1] < 0.85) & (eligible[2] > 100)]
+    assert len(filled_up) > 10
+
+    ranked = keyed(queries.score_section_anomalies(spark, large_dir))
+    top_percent = ranked[ranked.audit_rank <= len(ranked) / 100]
+    assert filled_up.isin(top_percent.index).mean() >= 0.9
+    assert top_percent.section_id.notna().mean() >= 0.9
+
+
 @pytest.mark.parametrize(
     ("query", "column", "greatest"),
     [

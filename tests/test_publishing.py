@@ -2,13 +2,16 @@
 
 import io
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tallyframe.operators.ballots import to_facts
 from tallyframe.plans import labels, publish, results
 from tallyframe.plans.landing import expand_archives
 from tallyframe.schema import FACT_COLUMNS
+from tallyframe.sinks.files import FileWriter
 from tallyframe.sinks.parquet import IncompleteTableError, TableExistsError, write_table
 from tallyframe.sources.archives import Landing
 from tallyframe.sources.tables import read_table
@@ -67,6 +70,25 @@ def test_expansion_copies_winners_and_reports_damage(spark, tmp_path, caplog):
     assert "in/c.zip" in caplog.text
 
 
+def test_expansion_survives_tasks_that_die_in_mid_copy(spark, tmp_path, monkeypatch):
+    write, deaths = FileWriter.write, write_folder(tmp_path / "deaths", {})
+
+    def write_half_at_first(writer, name, source):
+        if TaskContext.get().attemptNumber() > 0:
+            return write(writer, name, source)
+        Path(deaths, name).touch()
+        chunks = [source.read(2)]
+        return write(writer, name, SimpleNamespace(read=lambda size: chunks.pop()))
+
+    monkeypatch.setattr(FileWriter, "write", write_half_at_first)
+    files = {f"{n}.csv": b"whole %d" % n for n in range(20)}
+    archives = {f"landing/{name}.zip": zip_bytes((name, data)) for name, data in files.items()}
+    landing = Landing.from_folder(spark, write_folder(tmp_path / "store", archives))
+    assert expand_archives(landing, str(tmp_path / "raw")).files.count() == len(files)
+    assert contents_under(tmp_path / "raw") == files
+    assert files_under(deaths)
+
+
 def test_a_scheduled_rerun_replaces_every_table(spark, tmp_path, published):
     def run(votes):
         archives = {
