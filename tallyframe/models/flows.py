@@ -29,7 +29,8 @@ _MARGIN_TOLERANCE = 1e-3
 _RATE_FLOOR = 1e-3
 _FLOWS = """
     sg_uf STRING, nr_zona STRING, nr_secao STRING, section_id BIGINT, from_choice STRING,
-    to_choice STRING, voters DOUBLE, standard_error DOUBLE, voters_low DOUBLE, voters_high DOUBLE"""
+    to_choice STRING, voters DOUBLE, standard_error DOUBLE, voters_low DOUBLE, voters_high DOUBLE,
+    unaccounted_voters BIGINT"""
 
 
 def _fit_margins(before: np.ndarray, after: np.ndarray, rates: np.ndarray) -> np.ndarray:
@@ -62,6 +63,7 @@ def _section_flows(sections: pa.Table, cells: pa.Table) -> pa.Table:
     sources, before = vote_matrix(sections["votes_1t"])
     targets, after = vote_matrix(sections["votes_2t"])
     electorate = before.sum(axis=1, keepdims=True)
+    unaccounted = np.abs(sections["total_1t"].to_numpy() - sections["total_2t"].to_numpy())
     after *= electorate / after.sum(axis=1, keepdims=True)
     learned = {(cell["from_number"], cell["to_number"]): cell["rate"] for cell in cells.to_pylist()}
     rates = np.array([[learned[source, target] for target in targets] for source in sources])
@@ -81,6 +83,7 @@ def _section_flows(sections: pa.Table, cells: pa.Table) -> pa.Table:
             "standard_error": error,
             "voters_low": np.clip(voters - _NORMAL_95 * error, fewest, most),
             "voters_high": np.clip(voters + _NORMAL_95 * error, fewest, most),
+            "unaccounted_voters": unaccounted[row],
         }
     )
 
@@ -104,7 +107,8 @@ def voter_flows(
     """Per section of both rounds and pair of choices: the `voters` who moved, with a 95% range.
 
     Choices are presidential ballot numbers or 'abstained'. Where the rounds account for different
-    numbers of voters, round 2 is scaled to round 1. Unregistered sections have a null section_id.
+    numbers of voters, round 2 is scaled to round 1, and `unaccounted_voters` gives the gap, which
+    the range does not cover. Unregistered sections have a null section_id.
     """
     stratum = F.expr("concat(coalesce(string(urban), 'unknown'), '/', sg_uf)")
     sections = materialize(

@@ -146,6 +146,7 @@ def test_voter_flows_recover_planted_moves(spark):
     result["truth"] = result.index.map(truth)
 
     assert result.truth.sum() == 500 * 400
+    assert not result.unaccounted_voters.any()
     for margin in ("from_choice", "to_choice"):
         sums = result.groupby(["nr_secao", margin])[["voters", "truth"]].sum()
         assert np.allclose(sums.voters, sums.truth, atol=0.01)

@@ -1,13 +1,14 @@
 """Streaming results do not depend on order, batching, restarts or failures in mid-batch."""
 
 import random
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyframe.sinks.commits import CommitLog
+from tallyframe.sinks.commits import CommitLog, KeyedTable
 from tallyframe.sources.tables import read_table, stream_table
 from tallyframe.specifications import specification
 from tallyframe.streaming.facts import ArchiveIngest, LiveScorecard
@@ -67,6 +68,14 @@ class Deliveries:
                 self.deliver(*rows)
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    """Lets three batches reach the snapshot that a keyed table otherwise takes much later."""
+    every_other = partialmethod(KeyedTable.__init__, snapshot_every=2)
+    monkeypatch.setattr(KeyedTable, "__init__", every_other)
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
 @pytest.mark.parametrize("job_type", STATEMENTS, ids=lambda job_type: job_type.__name__)
 def test_a_crash_in_mid_batch_loses_and_doubles_nothing(spark, messy_dir, tmp_path, job_type):
     table, statement = job_type.input_table, STATEMENTS[job_type]
