@@ -68,6 +68,8 @@ def _opened(row: dict, store: Folder | None) -> Iterator[zipfile.ZipFile]:
 
 def _checked_members(archive: zipfile.ZipFile) -> Iterator[dict]:
     for number, member in enumerate(archive.infolist()):
+        if not 0 <= member.header_offset < archive.start_dir:
+            raise zipfile.BadZipFile(f"member {member.filename!r} lies outside the archive")
         with archive.open(member) as stream:
             while stream.read(_CHUNK_BYTES):
                 pass
