@@ -32,6 +32,25 @@ def _assign(profiles: DataFrame, clusters: int, restarts: int, seed: int) -> Dat
     return best.transform(points)
 
 
+def _mean_profiles(assigned: DataFrame) -> DataFrame:
+    """Each cluster's section_count and mean_profile; a section is counted at its first entry."""
+    return (
+        assigned.selectExpr("cluster_no", "posexplode(profile) AS (entry_no, number, share)")
+        .groupBy("cluster_no", "number")
+        .agg(F.expr("count_if(entry_no = 0) AS sections"), F.expr("sum(share) AS shares"))
+        .groupBy("cluster_no")
+        .agg(
+            F.expr("sum(sections) AS section_count"),
+            F.expr("map_from_entries(sort_array(collect_list(struct(number, shares)))) AS sums"),
+        )
+        .selectExpr(
+            "cluster_no",
+            "section_count",
+            "transform_values(sums, (_, total) -> total / section_count) AS mean_profile",
+        )
+    )
+
+
 def cluster_profiles(
     rows: DataFrame, clusters: int = 6, restarts: int = 3, seed: int = 1
 ) -> Clustering:
@@ -52,21 +71,7 @@ def cluster_profiles(
         assigned = _assign(profiles, clusters, restarts, seed)
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
-    means = broadcast_if_small(
-        assigned.selectExpr("cluster_no", "posexplode(profile) AS (entry_no, number, share)")
-        .groupBy("cluster_no", "number")
-        .agg(F.expr("count_if(entry_no = 0) AS sections"), F.expr("sum(share) AS shares"))
-        .groupBy("cluster_no")
-        .agg(
-            F.expr("sum(sections) AS section_count"),
-            F.expr("map_from_entries(sort_array(collect_list(struct(number, shares)))) AS sums"),
-        )
-        .selectExpr(
-            "cluster_no",
-            "section_count",
-            "transform_values(sums, (_, total) -> total / section_count) AS mean_profile",
-        )
-    )
+    means = broadcast_if_small(_mean_profiles(assigned))
     gaps = "map_zip_with(profile, mean_profile, (_, a, b) -> zeroifnull(a) - zeroifnull(b))"
     distance = f"aggregate(map_values({gaps}), 0d, (total, gap) -> total + gap * gap)"
     measured = assigned.join(means, "cluster_no")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _DENSE_CELLS = 2**22
@@ -20,24 +20,35 @@ def _codes(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def _multiply(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, lefts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Dot products, and counts of shared rows, of the first `lefts` columns with the others.
+
+    The sparse matrix is made dense one band of rows at a time, which bounds the memory.
+    """
+    rows, columns = row.max() + 1, column.max() + 1
+    products, shared = np.zeros((2, lefts, columns - lefts))
+    height = max(_DENSE_CELLS // columns, 1)
+    for top in range(0, rows, height):
+        inside = (top <= row) & (row < top + height)
+        band = np.zeros((min(height, rows - top), columns))
+        band[row[inside] - top, column[inside]] = value[inside]
+        filled = (band != 0).astype(np.float32)
+        products += band[:, :lefts].T @ band[:, lefts:]
+        shared += filled[:, :lefts].T @ filled[:, lefts:]
+    return products, shared
+
+
 def _slab_products(entries: pa.Table) -> pa.Table:
     """Dot products of left with right vectors; a null partner marks a vector's own square."""
-    row, coordinates = _codes(entries["coordinate"])
+    row, _ = _codes(entries["coordinate"])
     name, names = _codes(entries["vector"])
-    vectors, column = np.unique(
-        np.where(entries["is_left"].to_numpy(), name, name + len(names)), return_inverse=True
-    )
+    # A name may occur on both sides. Numbering the right ones apart also sorts them last.
+    side_and_name = np.where(entries["is_left"].to_numpy(), name, name + len(names))
+    vectors, column = np.unique(side_and_name, return_inverse=True)
     value, lefts = entries["value"].to_numpy(), np.count_nonzero(vectors < len(names))
-
-    products, shared = np.zeros((2, lefts, len(vectors) - lefts))
-    height = max(_DENSE_CELLS // len(vectors), 1)
-    for top in range(0, len(coordinates), height):
-        inside = (top <= row) & (row < top + height)
-        dense = np.zeros((min(height, len(coordinates) - top), len(vectors)))
-        dense[row[inside] - top, column[inside]] = value[inside]
-        filled = (dense != 0).astype(np.float32)
-        products += dense[:, :lefts].T @ dense[:, lefts:]
-        shared += filled[:, :lefts].T @ filled[:, lefts:]
+    products, shared = _multiply(row, column, value, lefts)
 
     labels, squares = names.take(vectors % len(names)), np.bincount(column, value**2)
     left, right = np.nonzero(shared)
@@ -66,7 +77,7 @@ def cosine_similarities(entries: DataFrame, group: Sequence[str]) -> DataFrame:
             products = products.append_column(name, pa.repeat(value, len(products)))
         return products
 
-    def length(side: str, partner: str):
+    def length(side: str, partner: str) -> Column:
         own_square = F.when(F.col(partner).isNull(), F.col("product"))
         return F.sqrt(F.max(own_square).over(Window.partitionBy(*group, side)))
 

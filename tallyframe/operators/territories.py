@@ -43,6 +43,7 @@ def _rims(points: DataFrame, point_id: str, kind: str) -> DataFrame:
 
 def _links(rims: DataFrame, kind: str, radius: int) -> DataFrame:
     """The pairs of cells with points within reach, each with the smallest tile that holds both."""
+    # Reach spans two cells. Looking only east and north meets each pair of cells once.
     eastward = ", ".join(f"array({dx}, {dy})" for dx in (1, 2) for dy in range(-2, 3))
     steps = f"explode(if(axis = 'x', array({eastward}), array(array(0, 1), array(0, 2))))"
     near = rims.withColumn("step", F.expr(steps)).selectExpr(
@@ -52,6 +53,7 @@ def _links(rims: DataFrame, kind: str, radius: int) -> DataFrame:
         kind, "axis", "cell_x AS far_x", "cell_y AS far_y", "node AS far_node", "rim AS far_rim"
     )
     distance = "(b.low - a.high) * (b.low - a.high) + (b.line - a.line) * (b.line - a.line)"
+    # Two cells share a tile if their numbers differ in no bit above the tile's own.
     tiles = " ".join(
         f"""WHEN greatest(cell_x ^ far_x, cell_y ^ far_y) < {2**bits}
             THEN array({bits}, cell_x DIV {2**bits}, cell_y DIV {2**bits})"""

@@ -69,6 +69,7 @@ def _standing_after_each(moves: DataFrame) -> DataFrame:
     until_now = in_slot.orderBy("received_at")
     before = in_slot.orderBy("received_at", "nr_votavel").rowsBetween(Window.unboundedPreceding, -1)
     own = Window.partitionBy("constituency", "slot", "nr_votavel").orderBy("received_at")
+    # A move's `rival` is whoever led just before it; the lesser of the two totals stood behind.
     top = F.expr("max(if(nr_votavel IS NULL, NULL, struct(total, nr_votavel)))")
     behind = F.expr("max(if(nr_votavel != rival.nr_votavel, least(total, rival.total), 0))")
     return (

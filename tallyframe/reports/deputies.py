@@ -98,6 +98,7 @@ def vote_concentration(rows: DataFrame) -> DataFrame:
     of_candidate = Window.partitionBy(*CANDIDATE)
     stronger = of_candidate.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     level_votes = F.expr("sum(level * places)")
+    # How many municipalities of this level the stronger ones still need for half, rounded up.
     places_to_half = "(total - 2 * coalesce(above, 0) + 2 * level - 1) DIV (2 * level)"
     return (
         deputy_votes(rows, ["sg_uf", "nm_municipio", "nr_votavel"])

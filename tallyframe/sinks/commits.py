@@ -81,15 +81,18 @@ class KeyedTable:
         self._key = key
         self._snapshot_every = snapshot_every
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store rows as the given version, unless that is complete already, or as the next one."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store rows as the given version, unless that is complete already, or as the next one.
+
+        Returns the rows that this version brought, as read back.
+        """
         if version is None:
             version = self._log.next_version()
         rows = rows.withColumn("version", F.lit(version))
         if version > 0 and version % self._snapshot_every == 0:
             stored = self._current(before=version)
             rows = self._newest(stored.unionByName(rows, allowMissingColumns=True), rows)
-        self._log.commit(rows, version)
+        return self._log.commit(rows, version).where(f"version = {version}").drop("version")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows that stand now, or stood before a version."""

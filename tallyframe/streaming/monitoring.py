@@ -94,8 +94,7 @@ class ReportingProgress(StatefulJob):
         return bulletins.agg(F.min("received_at").alias("reported_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch.join(self._sections, "section_id", "left")
-        self._reports.upsert(reports, batch_id)
+        reports = self._reports.upsert(batch.join(self._sections, "section_id", "left"), batch_id)
         heard_from = broadcast_if_small(reports.select(self._KEY).distinct())
         recounted = (
             self._reports.read(before=batch_id + 1)

@@ -88,7 +88,7 @@ def test_new_rows_replace_all_rows_of_their_key_across_snapshots(spark, path):
     ]
     expected = []
     for change in changes:
-        table.upsert(spark.createDataFrame(change, schema))
+        assert table.upsert(spark.createDataFrame(change, schema)).count() == len(change)
         expected = [row for row in expected if row[0] not in dict(change)] + change
         assert tuples_of(table.read()) == sorted(expected, key=repr)
     assert tuples_of(table.read(before=2)) == [("a", 3), ("b", 1), (None, 1)]
