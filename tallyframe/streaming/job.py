@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyframe.paths import join_path, qualify
 from tallyframe.sinks.commits import CommitLog
+from tallyframe.workspace import is_local
 
 # No bulletin is ever dropped as late, so state lasts the whole count. These keep it off the heap.
 ROCKSDB_STATE = {
@@ -33,6 +34,16 @@ _POLL_SECONDS = 0.05
 _SETTINGS_LOCK = Lock()
 
 
+def _environment_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings that suit the storage and the machine that a stream runs on."""
+    settings = dict(MOUNTED_DISK_CHECKPOINTS) if checkpoint.startswith("file:") else {}
+    if is_local(spark):
+        # Adaptive execution does not narrow a stream's shuffles. A cluster may yet grow, so there
+        # the width is left to the session.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, the settings that the session leaves unset."""
@@ -74,10 +85,10 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; keywords are those of `DataStreamWriter.trigger`."""
         checkpoint = qualify(self.spark, join_path(self.folder, "checkpoint"))
-        storage = MOUNTED_DISK_CHECKPOINTS if checkpoint.startswith("file:") else {}
+        settings = {**_environment_settings(self.spark, checkpoint), **self.settings}
         writer = self._writer(stream.select(*self.input_columns))
         writer = writer.option("checkpointLocation", checkpoint)
-        with _with_defaults(stream.sparkSession, {**storage, **self.settings}):
+        with _with_defaults(stream.sparkSession, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run_one_batch(self, stream: DataFrame) -> None:

@@ -138,3 +138,9 @@ def test_a_table_of_several_files_is_replayed_once_and_where_it_lies(spark, tmp_
         assert tuples_of(replay(job, str(tmp_path), batches=3)) == [("AA", 2, "11", 3, 3)]
     assert len(list(Path(job.folder, "tally").iterdir())) == 3
     assert not Path(job.folder, "inbox").exists()
+
+
+def test_a_job_leaves_the_settings_of_its_session_as_they_were(spark, tmp_path):
+    before = spark.conf.getAll
+    Deliveries(spark, tmp_path, ArrivalWindows).deliver(message(1, 1))
+    assert spark.conf.getAll == before
