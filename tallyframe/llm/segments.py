@@ -42,14 +42,17 @@ class ChanceScores:
 
     @classmethod
     def fit(cls, best_scores: np.ndarray, lengths: np.ndarray) -> "ChanceScores":
-        """Fit the top tenth of the best scores, as exponential peaks over a threshold.
+        """Fit the highest of the texts' best scores, as exponential peaks over a threshold.
 
-        One imagined peak adds what theory says of true log-odds, that they decay at rate 1.
+        The threshold lies above what a single token usually scores, which says nothing of the tail.
+        The median peak gives the decay, so a few wrong labels do no harm. One imagined peak adds
+        what theory says of true log-odds, that they decay at rate 1.
         """
-        threshold = np.quantile(best_scores, 0.9) if len(best_scores) else 0.0
-        excesses = best_scores[best_scores > threshold] - threshold
-        decay = (len(excesses) + 1) / (excesses.sum() + 1)
-        peak_rate = (len(excesses) + 1) / (lengths.sum() + 1)
+        scoring = best_scores[best_scores > 0]
+        threshold = max(np.quantile(best_scores, 0.9), np.median(scoring)) if len(scoring) else 0.0
+        excesses = scoring[scoring > threshold] - threshold
+        decay = np.log(2) / np.median(np.append(excesses, np.log(2)))
+        peak_rate = ((scoring >= threshold).sum() + 1) / (lengths.sum() + 1)
         return cls(float(decay), float(np.log(peak_rate) + decay * threshold))
 
     def surprise(self, scores: np.ndarray, length: int) -> np.ndarray:

@@ -30,7 +30,10 @@ _VERDICT = pa.struct({"toxicity": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of telling tokens, by sorted hash, and in the last place of all others."""
+    """The log-odds of the tokens that lean toxic, by sorted hash, and last of all others together.
+
+    That one is always negative, so a segment cannot gain by mere length.
+    """
 
     tokens: np.ndarray
     log_odds: np.ndarray
@@ -43,7 +46,7 @@ class Lexicon:
         shares = (totals + 1) / (totals + 1).sum()
         expected = counts.sum(axis=1, keepdims=True) * shares
         ratios = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-        telling = 2 * (counts * np.log(ratios)).sum(axis=1) >= least
+        telling = (2 * (counts * np.log(ratios)).sum(axis=1) >= least) & (ratios[:, 1] > 1)
         cells = np.vstack([counts[telling], totals - counts[telling].sum(axis=0)])
         # Priors in proportion to the class sizes favour neither class.
         posterior = cells + prior * shares
@@ -55,14 +58,16 @@ class Lexicon:
         keys = hashes(spellings(words))
         places = np.searchsorted(self.tokens, keys)
         places[np.append(self.tokens, 0)[places] != keys] = len(self.tokens)
-        scores = self.log_odds[places][words.codes]
+        # A word that is merely said again and again adds no evidence.
+        is_new = changes(words.codes) | changes(words.owners())
+        scores = self.log_odds[places][words.codes] * is_new
         return [maximal_segments(own) for own in np.split(scores, words.bounds[1:-1])]
 
 
 def _evidence(chance: ChanceScores, significance: float, scores: np.ndarray, length: int) -> float:
-    """By how much a text's segments exceed the surprise that makes one significant, damped."""
+    """By how much a text's segments exceed the surprise that makes one significant."""
     excesses = chance.surprise(scores, length) + np.log(-np.log1p(-significance))
-    return float(np.log1p(excesses[excesses > 0].sum()))
+    return float(excesses[excesses > 0].sum())
 
 
 @dataclass(frozen=True)
@@ -110,7 +115,7 @@ def _lexicons(examples: DataFrame, max_tokens: int, prior: float) -> list[Lexico
         "count(*)", "(count_if(label = 1) + 1) / (count(*) + 2)"
     ).first()
     clean, toxic = (sum(F.col("counts")[2 * f + label] for f in range(_FOLDS)) for label in (0, 1))
-    imbalance = F.pow(toxic - (clean + toxic) * toxic_share, 2) / (clean + toxic + 1)
+    imbalance = (toxic - (clean + toxic) * toxic_share) / F.sqrt(clean + toxic + 1)
     counted = (
         examples.mapInArrow(_count_tokens, "token BIGINT, counts ARRAY<BIGINT>")
         .groupBy("token")
