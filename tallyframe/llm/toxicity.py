@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyframe.llm.arrays import chunks, list_rows, matrix_of, text_slices
+from tallyframe.llm.arrays import changes, chunks, list_rows, matrix_of, text_slices
 from tallyframe.llm.learning import fit_logistic, labelled_texts, sigmoid
 from tallyframe.llm.rows import text_bytes, with_fields
 from tallyframe.llm.segments import ChanceScores, maximal_segments
