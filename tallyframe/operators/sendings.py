@@ -18,6 +18,16 @@ def countable_lines(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_arrival_times(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Add `received_at`, parsing each distinct time once; the clock bounds how many there are.
+
+    The times are taken from `source` if given, which may be any cheaper table that has them all.
+    """
+    texts = (rows if source is None else source).select("dt_bu_recebido").distinct()
+    times = broadcast_if_small(texts.withColumn("received_at", as_utc_time("dt_bu_recebido")))
+    return rows.join(times, "dt_bu_recebido", "left")
+
+
 def resent_bulletins(lines: DataFrame) -> DataFrame:
     """The bulletins whose lines differ in arrival time, with their `first_at` and `last_at`."""
     # Times are parsed once per sending. Counting the sendings is what keeps Spark from dropping
@@ -36,19 +46,19 @@ def resent_bulletins(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_bulletins(rows: DataFrame) -> DataFrame:
-    """Facts without double counting: each line of the last sending of each bulletin, once.
+def last_sendings(rows: DataFrame) -> DataFrame:
+    """The `countable_lines` of each bulletin's last sending, over all offices, with `received_at`.
 
-    Undated rows survive only where the whole bulletin is undated, and a repeated line gives its
-    greatest count. The few resent bulletins are found first, so that earlier sendings drop out in
-    the scan and the lines are shuffled only to merge repeats.
+    Undated rows survive only where the whole bulletin is undated. The few resent bulletins are
+    found first, so that earlier sendings drop out in the scan.
     """
     lines = countable_lines(rows)
     resent = broadcast_if_small(resent_bulletins(lines).drop("first_at"))
-    return (
-        lines.join(resent, list(BULLETIN), "left")
-        .withColumn("received_at", as_utc_time("dt_bu_recebido"))
-        .where("last_at IS NULL OR received_at = last_at")
-        .groupBy(*BULLETIN_LINE)
-        .agg(F.max("qt_votos").alias("qt_votos"), F.max("received_at").alias("received_at"))
-    )
+    timed = with_arrival_times(lines, rows).join(resent, list(BULLETIN), "left")
+    return timed.where("last_at IS NULL OR received_at = last_at").drop("last_at")
+
+
+def latest_bulletins(rows: DataFrame) -> DataFrame:
+    """Facts without double counting: each line of `last_sendings` once, by its greatest count."""
+    lines = last_sendings(rows).groupBy(*BULLETIN_LINE)
+    return lines.agg(F.max("qt_votos").alias("qt_votos"), F.max("received_at").alias("received_at"))

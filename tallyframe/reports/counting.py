@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.clock import slot_of
-from tallyframe.functions.parsing import as_utc_time
 from tallyframe.functions.ratios import percent
 from tallyframe.operators.ballots import presidential_votes
 from tallyframe.operators.ranking import top_per_group
+from tallyframe.operators.sendings import with_arrival_times
 from tallyframe.operators.timelines import running_totals
 from tallyframe.schema import NATION, NOMINAL, SPOILT_NUMBERS
 from tallyframe.workspace import materialize
@@ -18,8 +18,7 @@ CALL_SLOT_SECONDS = 10
 def progress_curve(rows: DataFrame) -> DataFrame:
     """Each presidential candidate's running votes and share in every minute that brought any."""
     arrivals = (
-        presidential_votes(rows, kinds=[NOMINAL], place=())
-        .withColumn("received_at", as_utc_time("dt_bu_recebido"))
+        with_arrival_times(presidential_votes(rows, kinds=[NOMINAL], place=()), rows)
         .withColumn("minute", slot_of("received_at", 60))
         .where("minute IS NOT NULL")
     )

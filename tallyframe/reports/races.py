@@ -29,12 +29,9 @@ def with_constituency(votes: DataFrame) -> DataFrame:
     return votes.withColumn("constituency", constituency)
 
 
-def outcomes(rows: DataFrame) -> DataFrame:
-    """Leader and runner-up of each race for president, governor and senator, on valid votes.
-
-    A president or governor needs more than half of them in round 1 to avoid a runoff.
-    """
-    votes = select_ballots(
+def valid_votes(rows: DataFrame) -> DataFrame:
+    """The typed rows that give votes to a candidate in a race with a single winner."""
+    return select_ballots(
         rows,
         offices=SINGLE_WINNER_OFFICES,
         rounds=BOTH_ROUNDS,
@@ -42,11 +39,18 @@ def outcomes(rows: DataFrame) -> DataFrame:
         present=["sg_uf", "nr_votavel"],
         positive=["qt_votos"],
     )
+
+
+def outcomes(rows: DataFrame) -> DataFrame:
+    """Leader and runner-up of each race for president, governor and senator, on valid votes.
+
+    A president or governor needs more than half of them in round 1 to avoid a runoff.
+    """
     needs_runoff = F.expr(
         f"nr_turno = 1 AND cd_cargo_pergunta != {SENATOR} AND 2 * leader_votes <= valid_votes"
     )
     return (
-        standings(with_constituency(votes), RACE_ROUND)
+        standings(with_constituency(valid_votes(rows)), RACE_ROUND)
         .withColumn("leader_pct", percent("leader_votes", "valid_votes"))
         .withColumn("needs_runoff", needs_runoff)
     )

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.ballots import select_ballots
 from tallyframe.operators.comparison import Contest, RoundComparison
 from tallyframe.operators.corrections import with_recounts
 from tallyframe.operators.ranking import standings
-from tallyframe.operators.sendings import countable_lines, latest_bulletins
-from tallyframe.reports.races import RACE_ROUND, SINGLE_WINNER_OFFICES, with_constituency
-from tallyframe.schema import BOTH_ROUNDS, PRESIDENT, SPOILT_NUMBERS, STATE
+from tallyframe.operators.sendings import latest_bulletins
+from tallyframe.reports.races import RACE_ROUND, valid_votes, with_constituency
+from tallyframe.schema import PRESIDENT, SPOILT_NUMBERS, STATE
 
 BY_BALLOT_NUMBER = Contest(STATE, choice=("nr_votavel",), vote_type="bigint", few_regions=True)
 
@@ -18,28 +17,31 @@ def certified_comparison(rows: DataFrame, corrections: DataFrame) -> RoundCompar
     """The presidential round comparison without the known flaws of the one that is published.
 
     That one counts every row as it came, and tells choices apart by name. Here a bulletin counts
-    once, by its last presidential sending, recounts replace its lines, and choices go by ballot
-    number, so a misspelled name loses no votes.
+    once, by its last sending over all offices, recounts replace its lines, and choices go by
+    ballot number, so a misspelled name loses no votes.
     """
-    lines = latest_bulletins(select_ballots(rows, offices=[PRESIDENT], rounds=BOTH_ROUNDS))
-    recounted = with_recounts(lines, corrections.where(f"cd_cargo_pergunta = {PRESIDENT}"))
+    presidential = f"cd_cargo_pergunta = {PRESIDENT}"
+    lines = latest_bulletins(rows).where(presidential)
+    recounted = with_recounts(lines, corrections.where(presidential))
     return RoundComparison.of(recounted.where("standing"), BY_BALLOT_NUMBER)
 
 
 def race_impact(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per single-winner race and round: leader and margin as reported, and after the recounts.
 
-    Any ballot number but blank and void can lead. A side without votes has nulls.
+    Reported are the `valid_votes`. A recount does not say what kind of choice it is for, so it
+    counts if its number has valid votes in that race and round, and is not that of the blank or
+    the void vote. A side without votes has nulls.
     """
     votes = (
-        with_constituency(with_recounts(countable_lines(rows), corrections))
-        .where(f"cd_cargo_pergunta IN {SINGLE_WINNER_OFFICES} AND nr_turno IN {BOTH_ROUNDS}")
-        .where(f"nr_votavel NOT IN {SPOILT_NUMBERS} AND qt_votos > 0")
+        with_constituency(with_recounts(valid_votes(rows), corrections))
+        .where(f"qt_votos > 0 AND (reported OR nr_votavel NOT IN {SPOILT_NUMBERS})")
         .groupBy(*RACE_ROUND, "nr_votavel")
         .agg(
             F.expr("sum(qt_votos) FILTER (WHERE reported) AS before"),
             F.expr("sum(qt_votos) FILTER (WHERE standing) AS after"),
         )
+        .where("before IS NOT NULL")
         .unpivot([*RACE_ROUND, "nr_votavel"], ["before", "after"], "side", "qt_votos")
         .where("qt_votos IS NOT NULL")
     )

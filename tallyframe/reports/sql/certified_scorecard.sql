@@ -1,11 +1,6 @@
--- uses: countable_lines, deciding_corrections
-WITH last_sendings AS (
-    SELECT * FROM countable_lines
-    WHERE cd_cargo_pergunta = 1
-    QUALIFY rank() OVER (
-        PARTITION BY sg_uf, nr_zona, nr_secao, nr_turno ORDER BY received_at DESC NULLS LAST) = 1
-), reported AS (
-    SELECT * EXCLUDE (qt_votos), max(qt_votos) AS counted FROM last_sendings GROUP BY ALL
+-- uses: latest_bulletin_facts, deciding_corrections
+WITH reported AS (
+    SELECT * RENAME (qt_votos AS counted) FROM latest_bulletin_facts
 ), sums AS (
     SELECT nr_turno, sg_uf, nr_votavel,
            sum(if(change_kind = 'set', qt_votos, counted))::BIGINT AS votes
