@@ -4,15 +4,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.models.features import Field, section_votes
+from tallyframe.models.features import section_votes, with_features
+from tallyframe.models.learners import MAX_ITERATIONS, warn_if_unfinished
 from tallyframe.operators.ballots import presidential_votes
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.schema import SECTION
-from tallyframe.workspace import materialize, run_together
+from tallyframe.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,14 @@ class Clustering:
     clusters: DataFrame
 
 
-def _assign(profiles: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
+def _assign(points: DataFrame, k_means: KMeans, restarts: int) -> DataFrame:
     """Run k-means from several starts at once, and keep the tightest result."""
-    points = profiles.withColumn("features", array_to_vector("signals"))
-    k_means = partial(KMeans, k=clusters, maxIter=40, tol=2e-3, predictionCol="cluster_no")
-    fits = [partial(k_means(seed=seed + start).fit, points) for start in range(restarts)]
+    if points.isEmpty():
+        return points.withColumn("cluster_no", F.lit(0))
+    seeds = ({k_means.seed: k_means.getSeed() + start} for start in range(restarts))
+    fits = [partial(k_means.fit, points, seed) for seed in seeds]
     best = min(run_together(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    warn_if_unfinished("k-means", best.summary.numIter, k_means.getMaxIter())
     return best.transform(points)
 
 
@@ -52,25 +54,21 @@ def _mean_profiles(assigned: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(
-    rows: DataFrame, clusters: int = 6, restarts: int = 3, seed: int = 1
+    rows: DataFrame,
+    clusters: int = 6,
+    restarts: int = 3,
+    seed: int = 1,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Clustering:
-    """Cluster sections by each ballot number's fraction of their round-1 votes.
-
-    Clusters are found on the numbers of the `Field`, which hold all but stray votes. Mean profiles
-    and distances cover every number.
-    """
-    votes = presidential_votes(rows, rounds=[1])
-    numbers = Field.of(votes).numbers
-    signals = [F.zeroifnull(F.try_element_at("profile", F.lit(number))) for number in numbers]
-    profiles = materialize(
-        section_votes(votes)
-        .selectExpr(*SECTION, "transform_values(votes_1t, (_, n) -> n / total_1t) AS profile")
-        .withColumn("signals", F.array(*signals))
+    """Cluster sections by every ballot number's fraction of their round-1 votes."""
+    profiles = section_votes(presidential_votes(rows, rounds=[1])).selectExpr(
+        *SECTION, "transform_values(votes_1t, (_, n) -> n / total_1t) AS signals"
+    )
+    k_means = KMeans(
+        k=clusters, maxIter=max_iterations, tol=2e-3, seed=seed, predictionCol="cluster_no"
     )
-    if numbers:
-        assigned = _assign(profiles, clusters, restarts, seed)
-    else:
-        assigned = profiles.withColumn("cluster_no", F.lit(0))
+    assigned = _assign(with_features(profiles), k_means, restarts)
+    assigned = assigned.withColumnRenamed("signals", "profile")
     means = broadcast_if_small(_mean_profiles(assigned))
     gaps = "map_zip_with(profile, mean_profile, (_, a, b) -> zeroifnull(a) - zeroifnull(b))"
     distance = f"aggregate(map_values({gaps}), 0d, (total, gap) -> total + gap * gap)"

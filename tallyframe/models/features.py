@@ -2,13 +2,16 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.operators.ballots import per_round
-from tallyframe.schema import BOTH_ROUNDS, SECTION
-
-FEATURE_ONE_VOTE_IN = 1_000
+from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.schema import BOTH_ROUNDS, BULLETIN, SECTION
+from tallyframe.workspace import materialize
 
 # Turnout can be wrong too. It is believed up to this multiple of the votes that are there, and a
 # restored line gets at most this multiple of its number's national share.
@@ -32,69 +35,106 @@ def section_votes(votes: DataFrame) -> DataFrame:
     return by_number.groupBy(*SECTION).agg(*map(F.expr, maps + totals))
 
 
-@dataclass(frozen=True)
-class Field:
-    """The ballot numbers that get a feature of their own, and their national round-1 shares.
+def merged_lines(votes: DataFrame, *kept_apart: str) -> DataFrame:
+    """Merge the rows of a bulletin and number: their summed `votes`, and their greatest counts."""
+    return votes.groupBy(*BULLETIN, "nr_votavel", *kept_apart).agg(
+        F.sum("qt_votos").alias("votes"),
+        *(F.max(name).alias(name) for name in ("qt_votos", "qt_comparecimento")),
+    )
+
 
-    The strongest comes first. Stray numbers still count in every result, but are not learned from.
+def with_features(rows: DataFrame) -> DataFrame:
+    """Store distinct rows with their `signals`, a map of numbers by name, as sparse `features`.
+
+    Every name that occurs gets a place, and a row takes room only for the names that it has.
     """
+    others = [name for name in rows.columns if name != "signals"]
+    entries = materialize(rows).select(*others, F.explode("signals").alias("signal", "value"))
+    names = materialize(entries.select("signal").distinct())
+    indexer = StringIndexer(inputCol="signal", outputCol="place", stringOrderType="alphabetAsc")
+    places = broadcast_if_small(indexer.fit(names).transform(names))
+    # Spark has no function that makes a sparse vector, but reads one from its stored form.
+    stored_form = f"""to_json(struct(struct(0 AS type, {names.count()} AS size,
+        cast(entries.place AS ARRAY<INT>) AS indices, entries.value AS values) AS vector))"""
+    vector = F.from_json(F.expr(stored_form), StructType().add("vector", VectorUDT()))["vector"]
+    return materialize(
+        entries.join(places, "signal")
+        .groupBy(*others)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "signal", "value"))).alias("entries"))
+        .withColumn("signals", F.map_from_arrays("entries.signal", "entries.value"))
+        .select(*rows.columns, vector.alias("features"))
+    )
 
-    numbers: list[str]
-    shares: list[float]
+
+@dataclass(frozen=True)
+class Field:
+    """Every ballot number of round 1 with its `usual` national share, and the strongest two."""
+
+    numbers: DataFrame
+    leaders: list[str]
 
     @classmethod
-    def of(cls, votes: DataFrame, one_vote_in: int = FEATURE_ONE_VOTE_IN) -> "Field":
-        """The numbers with at least one vote in `one_vote_in`, of which there cannot be more."""
-        national = votes.where("nr_turno = 1").groupBy("nr_votavel")
-        national = national.agg(F.sum("qt_votos").alias("votes"))
-        leading = national.orderBy(F.desc("votes"), "nr_votavel").take(one_vote_in)
-        total = sum(row.votes for row in leading)
-        field = [row for row in leading if row.votes * one_vote_in >= total]
-        return cls([row.nr_votavel for row in field], [row.votes / total for row in field])
+    def of(cls, votes: DataFrame) -> "Field":
+        """The field of typed presidential votes."""
+        by_number = votes.where("nr_turno = 1").groupBy("nr_votavel")
+        national = materialize(by_number.agg(F.sum("qt_votos").alias("votes")))
+        usual = F.col("votes") / national.select(F.sum("votes")).scalar()
+        leading = national.orderBy(F.desc("votes"), "nr_votavel").take(2)
+        numbers = broadcast_if_small(national.select("nr_votavel", usual.alias("usual")))
+        return cls(numbers, [row.nr_votavel for row in leading])
 
     def is_front_runner(self, number: str) -> Column:
         """Whether a column holds the number with most round-1 votes nationwide."""
-        return F.col(number).isin(self.numbers[:1])
+        return F.col(number).isin(self.leaders[:1])
 
-    def profile_sections(self, votes: DataFrame, *more_aggregates: Column) -> DataFrame:
-        """Per section: its round-1 `shares_1t` of the field, `voters_1t`, and the given aggregates.
+    def profile_sections(self, lines: DataFrame, *more_aggregates: Column) -> DataFrame:
+        """Per section: `voters_1t`, its round-1 profile, and the given aggregates.
 
-        A lost or doubled row would throw a profile far off, so the bulletin is mended first. Each
-        number counts once, and the votes that are missing against the turnout go to the numbers
-        without a row, in proportion to their national shares.
+        `lines` are `merged_lines`, so a doubled row counts once. A lost one would throw a profile
+        far off, so the votes that are missing against the turnout go to the numbers without a row,
+        in proportion to their national shares. To keep profiles sparse, a number's share is its
+        entry in the map `shares_1t`, if it has one, plus `usual_weight` times its national share.
         """
-        first_round = F.col("nr_turno") == 1
-        counts = [
-            F.max(F.when(first_round & (F.col("nr_votavel") == number), F.col("qt_votos")))
-            for number in self.numbers
-        ]
-        bulletins = votes.groupBy(*SECTION).agg(
-            F.array(*counts).cast("array<double>").alias("counts"),
-            F.lit(self.shares).cast("array<double>").alias("usual"),
-            F.expr("sum(qt_votos) FILTER (WHERE nr_turno = 1) AS found"),
-            F.expr("max(qt_comparecimento) FILTER (WHERE nr_turno = 1) AS turnout"),
-            *more_aggregates,
+        line = "struct(nr_votavel AS number, qt_votos AS votes, usual)"
+        bulletins = (
+            lines.join(self.numbers, "nr_votavel", "left")
+            .groupBy(*SECTION)
+            .agg(
+                *(
+                    F.expr(f"{aggregate} FILTER (WHERE nr_turno = 1) AS {name}")
+                    for name, aggregate in {
+                        "counts": f"collect_list({line})",
+                        "found": "sum(qt_votos)",
+                        "found_share": "sum(usual)",
+                        "turnout": "max(qt_comparecimento)",
+                    }.items()
+                ),
+                *more_aggregates,
+            )
         )
-        return _mended(bulletins).drop("counts", "usual", "found", "turnout")
-
-
-def _sum_of(array: str) -> str:
-    return f"aggregate({array}, 0d, (total, n) -> total + coalesce(n, 0d))"
+        return _mended(bulletins).drop("counts", "found", "found_share", "turnout")
 
 
 def _mended(bulletins: DataFrame) -> DataFrame:
     steps = {
-        "present": f"least(coalesce(turnout, 0), {_MAX_TURNOUT_FACTOR} * found)",
-        "missing": f"greatest(present - {_sum_of('counts')}, 0)",
-        "absent_share": _sum_of("zip_with(counts, usual, (n, share) -> if(n IS NULL, share, 0))"),
-        "scale": f"least(try_divide(missing, absent_share), {_MAX_SHARE_FACTOR} * present)",
-        "mended": "zip_with(counts, usual, (n, share) -> coalesce(n, share * scale))",
-        "size": _sum_of("mended"),
+        "present": f"least(greatest(turnout, 0), {_MAX_TURNOUT_FACTOR} * found)",
+        "absent_share": "greatest(round(1 - found_share, 12), 0d)",
+        "wanted_scale": "coalesce(try_divide(greatest(present - found, 0), absent_share), 0d)",
+        "scale": f"least(wanted_scale, {_MAX_SHARE_FACTOR} * present)",
+        "size": "found + scale * absent_share",
     }
     for name, step in steps.items():
         bulletins = bulletins.withColumn(name, F.expr(step))
+    own_part = "transform(counts, c -> struct(c.number, (c.votes - scale * c.usual) / size))"
     return bulletins.selectExpr(
         "*",
-        "if(size > 0, transform(mended, n -> n / size), usual) AS shares_1t",
-        "if(size > 0, size, found) AS voters_1t",
+        f"map_from_entries({own_part}) AS shares_1t",
+        "coalesce(scale / size, 1d) AS usual_weight",
+        "size AS voters_1t",
     ).drop(*steps)
+
+
+def profile_signals() -> Column:
+    """The profile of `Field.profile_sections` as signals, of which it is a linear function."""
+    shares = F.transform_keys("shares_1t", lambda number, _: F.concat(F.lit("share of "), number))
+    return F.map_concat(shares, F.create_map(F.lit("usual shares"), "usual_weight"))

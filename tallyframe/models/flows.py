@@ -13,30 +13,31 @@ from pyspark.sql import functions as F
 
 from tallyframe.models.features import section_votes
 from tallyframe.models.transfers import fit_transfer_rates, ratio, vote_matrix
-from tallyframe.operators.ballots import select_ballots
-from tallyframe.operators.sendings import latest_bulletins
+from tallyframe.operators.sendings import last_sendings
 from tallyframe.operators.skew import spread, with_shards
-from tallyframe.schema import BOTH_ROUNDS, PRESIDENT, SECTION
+from tallyframe.schema import BOTH_ROUNDS, BULLETIN, PRESIDENT, SECTION
 from tallyframe.workspace import materialize
 
 ABSTAINED = "abstained"
 SECTIONS_PER_TASK = 5_000
+MAX_SCALINGS = 1_000
 
 _NORMAL_95 = 1.96
-_MAX_SCALINGS = 1_000
 _MARGIN_TOLERANCE = 1e-3
 # No move is ruled out, so that any pair of margins can be met.
 _RATE_FLOOR = 1e-3
 _FLOWS = """
     sg_uf STRING, nr_zona STRING, nr_secao STRING, section_id BIGINT, from_choice STRING,
     to_choice STRING, voters DOUBLE, standard_error DOUBLE, voters_low DOUBLE, voters_high DOUBLE,
-    unaccounted_voters BIGINT"""
+    unaccounted_voters BIGINT, margin_error DOUBLE"""
 
 
-def _fit_margins(before: np.ndarray, after: np.ndarray, rates: np.ndarray) -> np.ndarray:
+def _fit_margins(
+    before: np.ndarray, after: np.ndarray, rates: np.ndarray, max_scalings: int
+) -> np.ndarray:
     """Iterative proportional fitting of all sections at once; a table of moves per section."""
     pull = np.ones_like(after)
-    for _ in range(_MAX_SCALINGS):
+    for _ in range(max_scalings):
         offered = ratio(before, pull @ rates.T) @ rates
         if np.abs(offered * pull - after).max() < _MARGIN_TOLERANCE:
             break
@@ -59,7 +60,7 @@ def _standard_errors(moves: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(moves * (1 - rates) - moves**2 * leverage, 0, moves * (1 - rates)))
 
 
-def _section_flows(sections: pa.Table, cells: pa.Table) -> pa.Table:
+def _section_flows(sections: pa.Table, cells: pa.Table, max_scalings: int) -> pa.Table:
     sources, before = vote_matrix(sections["votes_1t"])
     targets, after = vote_matrix(sections["votes_2t"])
     electorate = before.sum(axis=1, keepdims=True)
@@ -68,7 +69,7 @@ def _section_flows(sections: pa.Table, cells: pa.Table) -> pa.Table:
     learned = {(cell["from_number"], cell["to_number"]): cell["rate"] for cell in cells.to_pylist()}
     rates = np.array([[learned[source, target] for target in targets] for source in sources])
 
-    moves = _fit_margins(before, after, rates + _RATE_FLOOR)
+    moves = _fit_margins(before, after, rates + _RATE_FLOOR, max_scalings)
     row, source, target = np.nonzero(moves)
     voters, error = moves[row, source, target], _standard_errors(moves)[row, source, target]
     # Whatever the rates, the margins alone allow no fewer and no more (Duncan and Davis, 1953).
@@ -84,31 +85,38 @@ def _section_flows(sections: pa.Table, cells: pa.Table) -> pa.Table:
             "voters_low": np.clip(voters - _NORMAL_95 * error, fewest, most),
             "voters_high": np.clip(voters + _NORMAL_95 * error, fewest, most),
             "unaccounted_voters": unaccounted[row],
+            "margin_error": np.abs(moves.sum(axis=1) - after).max(axis=1)[row],
         }
     )
 
 
 def _electorates(rows: DataFrame) -> DataFrame:
     """`section_votes` of the last sending of each bulletin, with abstention as one more choice."""
-    lines = select_ballots(rows, offices=[PRESIDENT], rounds=BOTH_ROUNDS).selectExpr(
-        *SECTION,
-        "nr_turno",
-        "cd_cargo_pergunta",
-        "dt_bu_recebido",
-        f"stack(2, nr_votavel, qt_votos, '{ABSTAINED}', qt_abstencoes) AS (nr_votavel, qt_votos)",
+    choices = f"""stack(2, nr_votavel, qt_votos, '{ABSTAINED}', qt_abstencoes)
+                  AS (nr_votavel, voters)"""
+    lines = (
+        last_sendings(rows)
+        .where(f"cd_cargo_pergunta = {PRESIDENT} AND nr_turno IN {BOTH_ROUNDS}")
+        .selectExpr(*BULLETIN, choices)
+        .where("voters > 0")
+        .groupBy(*BULLETIN, "nr_votavel")
+        .agg(F.max("voters").alias("qt_votos"))
     )
-    sections = section_votes(latest_bulletins(lines).where("qt_votos > 0"))
-    return sections.dropna(subset=["total_1t", "total_2t"])
+    return section_votes(lines).dropna(subset=["total_1t", "total_2t"])
 
 
 def voter_flows(
-    rows: DataFrame, register: DataFrame, sections_per_task: int = SECTIONS_PER_TASK
+    rows: DataFrame,
+    register: DataFrame,
+    sections_per_task: int = SECTIONS_PER_TASK,
+    max_scalings: int = MAX_SCALINGS,
 ) -> DataFrame:
     """Per section of both rounds and pair of choices: the `voters` who moved, with a 95% range.
 
     Choices are presidential ballot numbers or 'abstained'. Where the rounds account for different
     numbers of voters, round 2 is scaled to round 1, and `unaccounted_voters` gives the gap, which
-    the range does not cover. Unregistered sections have a null section_id.
+    the range does not cover. `margin_error` is the most voters by which a section's moves still
+    miss a round-2 result after `max_scalings`. Unregistered sections have a null section_id.
     """
     stratum = F.expr("concat(coalesce(string(urban), 'unknown'), '/', sg_uf)")
     sections = materialize(
@@ -121,4 +129,4 @@ def voter_flows(
     tasks = sharded.select(task).distinct()
     rates = materialize(fit_transfer_rates(sections).join(tasks, "stratum"))
     with_rates = spread(sharded, task).groupBy(task).cogroup(rates.groupBy(task))
-    return with_rates.applyInArrow(_section_flows, _FLOWS)
+    return with_rates.applyInArrow(lambda a, b: _section_flows(a, b, max_scalings), _FLOWS)

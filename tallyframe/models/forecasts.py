@@ -3,15 +3,15 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.parsing import as_utc_time
-from tallyframe.models.features import Field
+from tallyframe.models.features import Field, merged_lines, profile_signals
 from tallyframe.models.learners import predict_fraction, predict_probability
 from tallyframe.operators.ballots import per_round, presidential_votes, select_ballots
-from tallyframe.schema import BOTH_ROUNDS, BULLETIN, NOMINAL, PRESIDENT, SECTION
-from tallyframe.workspace import materialize
+from tallyframe.operators.ranking import with_overall_position
+from tallyframe.operators.sendings import with_arrival_times
+from tallyframe.schema import BOTH_ROUNDS, NOMINAL, PRESIDENT, SECTION
 
 # About a fifth of the sections are kept out of training, to measure the models on.
 HELD_OUT = "right(nr_secao, 1) IN ('0', '5') AS held_out"
@@ -20,7 +20,8 @@ EARLY_CUTOFF = datetime(2025, 10, 26, 18, tzinfo=UTC)
 
 _IN_BOTH_ROUNDS = "total_1t IS NOT NULL AND total_2t IS NOT NULL"
 _PROFILE_COUNTS = ("aged_under_25", "aged_over_69", "graduates")
-_ROC_STEPS = 10_000
+# The size of a state's signal. Being small, it makes a state's own effect costly to learn.
+_STATE_SIGNAL = 0.1
 # A bulletin whose votes miss its turnout by more than this fraction has lost or doubled a row,
 # and is given this little weight in training.
 _BALANCE_TOLERANCE = 0.05
@@ -42,17 +43,17 @@ def _training_label(outcome: str) -> Column:
     return F.expr(f"if(held_out, NULL, double({outcome}))")
 
 
-def _front_runner_result(field: Field, part: str, rows: str) -> list[Column]:
-    """Aggregates over the `rows` of a section: `won_<part>` and `total_<part>` votes."""
-    votes = F.expr(f"if({rows}, qt_votos, NULL)")
+def _front_runner_result(field: Field, part: str, lines: str) -> list[Column]:
+    """Aggregates over some `lines` of a section: `won_<part>` and `total_<part>` votes."""
+    votes = F.expr(f"if({lines}, votes, NULL)")
     won = votes * field.is_front_runner("nr_votavel").cast("int")
     return [F.sum(won).alias(f"won_{part}"), F.sum(votes).alias(f"total_{part}")]
 
 
-def _trust(rows: str) -> Column:
-    """An aggregate for how far to learn from the `rows` of a section."""
-    turnout = f"max(qt_comparecimento) FILTER (WHERE {rows})"
-    gap = f"abs({turnout} / sum(qt_votos) FILTER (WHERE {rows}) - 1)"
+def _trust(lines: str) -> Column:
+    """An aggregate for how far to learn from some `lines` of a section."""
+    turnout = f"max(qt_comparecimento) FILTER (WHERE {lines})"
+    gap = f"abs({turnout} / sum(votes) FILTER (WHERE {lines}) - 1)"
     return F.expr(f"if({gap} > {_BALANCE_TOLERANCE}, {_UNBALANCED_TRUST}d, 1d) AS trust")
 
 
@@ -70,17 +71,19 @@ def _absolute_errors(scored: DataFrame, actual: str, baseline: Column) -> DataFr
 
 
 def _area_under_roc(scored: DataFrame, actual: str) -> DataFrame:
-    """The curve is traced over a fixed number of probability steps, not over the sections."""
-    steps = (
-        scored.where("held_out")
-        .groupBy(F.expr(f"floor(prediction * {_ROC_STEPS}) AS step"))
-        .agg(F.expr(f"count_if({actual}) AS yes"), F.expr(f"count_if(NOT {actual}) AS no"))
+    """The exact area, from the mean rank of the sections that share each prediction."""
+    held_out = scored.where("held_out").select("prediction", actual)
+    ranked = with_overall_position(held_out, ["prediction"])
+    ties = ranked.groupBy("prediction").agg(
+        F.expr("avg(position) AS mean_rank"),
+        F.expr(f"count_if({actual}) AS yes"),
+        F.expr(f"count_if(NOT {actual}) AS no"),
     )
-    outranked = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
-    return steps.withColumn("outranked", outranked).selectExpr(
+    return ties.selectExpr(
         "'area_under_roc' AS metric",
         "coalesce(sum(yes + no), 0) AS held_out_sections",
-        "try_divide(sum(yes * outranked), double(sum(yes)) * sum(no)) AS model_score",
+        """try_divide(try_divide(sum(yes * mean_rank), sum(yes)) - (sum(yes) + 1) / 2, sum(no))
+           AS model_score""",
         "0.5d AS baseline_score",
     )
 
@@ -93,16 +96,16 @@ def runoff_share(rows: DataFrame) -> Forecast:
     votes = presidential_votes(rows)
     field = Field.of(votes)
     sections = field.profile_sections(
-        votes,
+        merged_lines(votes),
         *_front_runner_result(field, "1t", "nr_turno = 1"),
         *_front_runner_result(field, "2t", "nr_turno = 2"),
         _trust("nr_turno = 2"),
     )
-    examples = materialize(
+    examples = (
         sections.where(_IN_BOTH_ROUNDS)
         .selectExpr("*", HELD_OUT, "won_2t / total_2t AS actual_share")
-        .withColumn("label", _training_label("actual_share"))
-        .withColumnRenamed("shares_1t", "signals")
+        .withColumns({"label": _training_label("actual_share"), "signals": profile_signals()})
+        .drop("shares_1t")
     )
     unchanged = F.expr("won_1t / total_1t")
     scored = predict_fraction(examples, fallback=unchanged)
@@ -115,29 +118,26 @@ def runoff_share(rows: DataFrame) -> Forecast:
 def leader_flips(rows: DataFrame) -> Forecast:
     """Predict which sections will have another leading candidate in the runoff.
 
-    Votes for an eliminated candidate threaten one leader and shelter the other, so the shares are
-    signed by whether the front-runner leads the section.
+    Only votes for candidates count. Those for an eliminated one threaten one leader and shelter the
+    other, as does a state's drift, so both are signed by whether the front-runner leads there.
     """
-    votes = presidential_votes(rows)
+    votes = presidential_votes(rows, kinds=[NOMINAL])
     field = Field.of(votes)
-    lines = votes.groupBy(*BULLETIN, "nr_votavel").agg(
-        F.expr(f"sum(qt_votos) FILTER (WHERE ds_tipo_votavel = '{NOMINAL}') AS nominal"),
-        *(F.max(name).alias(name) for name in ("qt_votos", "qt_comparecimento")),
-    )
-    by_votes = "if(nominal > 0, struct(-nominal, nr_votavel), NULL)"
     sections = field.profile_sections(
-        lines,
-        *per_round(f"min_by(nr_votavel, {by_votes})", "leader"),
-        *per_round("max(nominal)", "leader_votes"),
-        *per_round("sum(nominal)", "total"),
+        merged_lines(votes),
+        *per_round("min_by(nr_votavel, struct(-votes, nr_votavel))", "leader"),
+        *per_round("max(votes)", "leader_votes"),
+        *per_round("sum(votes)", "total"),
     )
     side = F.when(field.is_front_runner("leader_1t"), 1.0).otherwise(-1.0)
-    outsider_leads = ~F.col("leader_1t").isin(field.numbers[:2])
-    signals = F.concat(
-        F.array(side, F.expr("leader_votes_1t / total_1t"), outsider_leads.cast("double")),
-        F.transform("shares_1t", lambda share: share * side),
+    place = F.expr(f"map('nation', 1d, 'state ' || sg_uf, {_STATE_SIGNAL}d)")
+    outsider_leads = ~F.col("leader_1t").isin(field.leaders)
+    signals = F.map_concat(
+        F.transform_values(F.map_concat(profile_signals(), place), lambda _, value: value * side),
+        F.expr("map('lead', leader_votes_1t / total_1t)"),
+        F.create_map(F.lit("outsider leads"), outsider_leads.cast("double")),
     )
-    examples = materialize(
+    examples = (
         sections.where(_IN_BOTH_ROUNDS)
         .withColumn("signals", signals)
         .selectExpr(*SECTION, "signals", HELD_OUT, "leader_1t != leader_2t AS flipped")
@@ -164,7 +164,7 @@ def runoff_abstention(rows: DataFrame, register: DataFrame) -> Forecast:
         *(f"coalesce({value}, 0d)" for value in profile),
         *(f"double({value} IS NULL)" for value in profile),
     ]
-    examples = materialize(
+    examples = (
         select_ballots(
             rows,
             offices=[PRESIDENT],
@@ -184,7 +184,7 @@ def runoff_abstention(rows: DataFrame, register: DataFrame) -> Forecast:
             HELD_OUT,
             "1d AS trust",
             "absent_2t / total_2t AS actual_rate",
-            f"array({', '.join(signals)}) AS signals",
+            f"map({', '.join(f'{signal!r}, {signal}' for signal in signals)}) AS signals",
         )
         .withColumn("label", _training_label("least(actual_rate, 1)"))
     )
@@ -203,21 +203,22 @@ def project_from_early_returns(rows: DataFrame, cutoff: datetime = EARLY_CUTOFF)
     Rows from `cutoff` on feed `final_share` only. A `cutoff` without a time zone is in UTC.
     """
     cutoff = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=UTC)
-    before_cutoff = (F.col("nr_turno") == 2) & (as_utc_time("dt_bu_recebido") < cutoff)
-    votes = presidential_votes(rows).withColumn("early", before_cutoff)
+    before_cutoff = (F.col("nr_turno") == 2) & (F.col("received_at") < cutoff)
+    votes = presidential_votes(rows)
     field = Field.of(votes)
     sections = field.profile_sections(
-        votes,
+        merged_lines(with_arrival_times(votes).withColumn("early", before_cutoff), "early"),
+        *_front_runner_result(field, "1t", "nr_turno = 1"),
         *_front_runner_result(field, "early", "early"),
         *_front_runner_result(field, "2t", "nr_turno = 2"),
         _trust("early"),
     )
     label = F.expr("if(voters_1t IS NULL, NULL, won_early / total_early)")
-    examples = sections.withColumnRenamed("shares_1t", "signals").withColumn("label", label)
+    examples = sections.withColumns({"label": label, "signals": profile_signals()})
     expected_won = "sum(coalesce(won_early, prediction * voters_1t))"
     expected_total = "sum(coalesce(total_early, voters_1t))"
     return (
-        predict_fraction(materialize(examples), fallback=F.get("signals", 0))
+        predict_fraction(examples.drop("shares_1t"), fallback=F.expr("won_1t / total_1t"))
         .groupBy("sg_uf")
         .agg(
             F.expr("sum(won_early) / sum(total_early) AS early_share"),

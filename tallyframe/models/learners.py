@@ -1,30 +1,44 @@
-"""Spark ML learners over stored sections, each of which brings an array of `signals`.
+"""Spark ML learners over sections, each of which brings a map of `signals`.
 
 Only rows with a non-null `label` are learned from, and every row is scored. Callers blank the
-label of whatever must stay unseen, so no other column can leak it.
+label of whatever must stay unseen, so no other column can leak it. Signals are fractions
+and are not rescaled, so the penalty holds down those that few sections have.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.models.features import with_features
 from tallyframe.operators.skew import broadcast_if_small
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
+
 # Errors in a fraction up to this size count squared, and larger ones only linearly.
 _HUBER_THRESHOLD = 0.02
 # A state needs this many well-fitting sections before half of its own deviation is believed.
 _STATE_PRIOR_SECTIONS = 10
 
 
+def warn_if_unfinished(method: str, iterations: int, max_iterations: int) -> None:
+    """Log a fit that was stopped by its limit rather than by converging."""
+    if iterations >= max_iterations:
+        logger.warning("%s stopped at its limit of %d iterations", method, max_iterations)
+
+
 def predict_fraction(sections: DataFrame, fallback: Column) -> DataFrame:
     """Add a `prediction` from 0 to 1 by robust linear regression; `fallback` if none is labelled.
 
     Sections weigh by their `trust`, and in a second fit also by how well the first explained them.
     What is left over in each state is added back, shrunk towards zero where sections are few.
     """
-    sections = sections.withColumn("features", array_to_vector("signals"))
+    sections = with_features(sections)
     training = sections.where("label IS NOT NULL")
     if training.isEmpty():
         return sections.withColumn("prediction", fallback)
@@ -33,7 +47,7 @@ def predict_fraction(sections: DataFrame, fallback: Column) -> DataFrame:
         weight = F.expr(f"trust / greatest(abs(label - prediction) / {_HUBER_THRESHOLD}d, 1d)")
         return model.transform(training).withColumn("weight", weight)
 
-    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    regression = LinearRegression(regParam=1e-6, standardization=False, weightCol="weight")
     rough = regression.fit(training.withColumn("weight", F.col("trust")))
     model = regression.fit(reweighted(rough).drop("prediction"))
 
@@ -44,14 +58,17 @@ def predict_fraction(sections: DataFrame, fallback: Column) -> DataFrame:
     return scored.withColumn("prediction", adjusted)
 
 
-def predict_probability(sections: DataFrame) -> DataFrame:
+def predict_probability(sections: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Add the `prediction` that a 0-or-1 label is 1, by logistic regression.
 
     With no labelled section, the odds are even.
     """
-    sections = sections.withColumn("features", array_to_vector("signals"))
+    sections = with_features(sections)
     training = sections.where("label IS NOT NULL")
     if training.isEmpty():
         return sections.withColumn("prediction", F.lit(0.5))
-    model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(
+        family="binomial", regParam=1e-4, standardization=False, maxIter=max_iterations, tol=1e-3
+    ).fit(training)
+    warn_if_unfinished("logistic regression", model.summary.totalIterations, max_iterations)
     return model.transform(sections).withColumn("prediction", vector_to_array("probability")[1])

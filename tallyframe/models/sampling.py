@@ -1,6 +1,7 @@
 """Repeatable random draws of sections. Chance comes from hashed keys, never from row order."""
 
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.ballots import front_runner_by_section
 from tallyframe.operators.ranking import with_position
-from tallyframe.operators.skew import spread
+from tallyframe.operators.skew import spread, with_shards
 from tallyframe.schema import SECTION, STATE
+from tallyframe.workspace import materialize
 
 DEFAULT_SEED = 1
 MIN_RESAMPLED_SECTIONS = 30
+SECTIONS_PER_TASK = 5_000
 
 _TICKET_BUCKET_BITS = 10
 _SWING_SUMS = ("leader_votes_1t", "votes_1t", "leader_votes_2t", "votes_2t")
-_INTERVALS = "sg_uf STRING, section_count BIGINT, swing DOUBLE, swing_low DOUBLE, swing_high DOUBLE"
+_SWING = "100 * sum(leader_votes_2t) / sum(votes_2t) - 100 * sum(leader_votes_1t) / sum(votes_1t)"
+_SHARD = ["sg_uf", "shard"]
 
 
 def audit_sample(sections: DataFrame, one_in: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -37,46 +41,67 @@ def audit_sample(sections: DataFrame, one_in: int = 20, seed: int = DEFAULT_SEED
     )
 
 
-def _swing(sums: np.ndarray) -> np.ndarray:
-    leader_1t, votes_1t, leader_2t, votes_2t = sums.T
-    return 100 * leader_2t / votes_2t - 100 * leader_1t / votes_1t
+def _random(seed: int, rows: pa.Table, key: Sequence[str]) -> np.random.Generator:
+    """A generator of its own for the group that the rows belong to."""
+    return np.random.default_rng([seed, *(zlib.crc32(str(rows[name][0]).encode()) for name in key)])
 
 
-def _resampled_bounds(sums: np.ndarray, resamples: int, random: np.random.Generator) -> np.ndarray:
-    size = len(sums)
-    totals = [
-        np.bincount(random.integers(size, size=size), minlength=size) @ sums
-        for _ in range(resamples)
-    ]
-    return np.percentile(_swing(np.array(totals)), [2.5, 97.5])
+def _resampled_sums(sections: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per shard and `resample`: the summed votes of the sections that were drawn from the shard."""
+
+    def allot(shards: pa.Table) -> pa.Table:
+        shards = shards.sort_by("shard")
+        sizes = shards["count"].to_numpy()
+        random = _random(seed, shards, STATE)
+        draws = random.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        return shards.select(_SHARD).append_column("draws", pa.array(list(draws.T)))
+
+    def draw(shard: pa.Table, allotted: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in SECTION])
+        random, size = _random(seed, shard, _SHARD), len(shard)
+        votes = np.column_stack([shard[name].to_numpy() for name in _SWING_SUMS]).astype(float)
+        sums = [
+            np.bincount(random.integers(size, size=draws), minlength=size) @ votes
+            for draws in allotted["draws"][0].as_py()
+        ]
+        keys = {"sg_uf": pa.repeat(shard["sg_uf"][0], resamples), "resample": np.arange(resamples)}
+        return pa.table(keys | dict(zip(_SWING_SUMS, np.transpose(sums))))
+
+    sizes = sections.groupBy(_SHARD).count().groupBy("sg_uf")
+    allotted = materialize(sizes.applyInArrow(allot, "sg_uf STRING, shard LONG, draws ARRAY<LONG>"))
+    schema = ", ".join(["sg_uf STRING, resample BIGINT", *(f"{n} DOUBLE" for n in _SWING_SUMS)])
+    shards = spread(sections, _SHARD).groupBy(_SHARD)
+    return shards.cogroup(allotted.groupBy(_SHARD)).applyInArrow(draw, schema)
 
 
 def swing_intervals(
-    rows: DataFrame, resamples: int = 4_000, pools: int = 2_048, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    resamples: int = 4_000,
+    sections_per_task: int = SECTIONS_PER_TASK,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The front-runner's swing per state, with a 95% bootstrap interval over its sections.
 
-    Sections are hashed into at most `pools` random pools, which are resampled in their place. The
-    swing depends only on sums, and resampled sums of random pools vary like those of the sections
-    in them; in a small state nearly every section is its own pool. A task therefore holds a fixed
-    number of rows per state, and every section counts.
+    A state is cut into shards. One multinomial says how many of a resample's draws fall into each,
+    and single sections are then drawn within it, which is the same as drawing from the whole state.
     """
-
-    def interval(state: pa.Table) -> pa.Table:
-        state = state.sort_by("pool")
-        code, count = state["sg_uf"][0].as_py(), state["sections"].to_numpy().sum()
-        sums = np.column_stack([state[name].to_numpy() for name in _SWING_SUMS]).astype(float)
-        low = high = None
-        if count >= MIN_RESAMPLED_SECTIONS:
-            random = np.random.default_rng(zlib.crc32(f"{seed}/{code}".encode()))
-            low, high = _resampled_bounds(sums, resamples, random)
-        swings = {"swing": _swing(sums.sum(axis=0)), "swing_low": low, "swing_high": high}
-        columns = {name: pa.array([value], pa.float64()) for name, value in swings.items()}
-        return pa.table({"sg_uf": [code], "section_count": [count], **columns})
-
-    pooled = (
-        front_runner_by_section(rows)
-        .groupBy("sg_uf", F.pmod(F.xxhash64(F.lit(seed), *SECTION), pools).alias("pool"))
-        .agg(F.count("*").alias("sections"), *(F.sum(name).alias(name) for name in _SWING_SUMS))
+    sections = materialize(front_runner_by_section(rows))
+    sharded = with_shards(sections, STATE, SECTION, sections_per_task)
+    bounds = (
+        _resampled_sums(sharded, resamples, seed)
+        .groupBy("sg_uf", "resample")
+        .agg(F.expr(_SWING).alias("swing"))
+        .groupBy("sg_uf")
+        .agg(F.percentile("swing", [0.025, 0.975]).alias("bounds"))
+    )
+    enough = f"section_count >= {MIN_RESAMPLED_SECTIONS}"
+    return (
+        sections.groupBy("sg_uf")
+        .agg(F.count("*").alias("section_count"), F.expr(_SWING).alias("swing"))
+        .join(bounds, "sg_uf")
+        .selectExpr(
+            "* EXCEPT (bounds)",
+            f"if({enough}, bounds[0], NULL) AS swing_low",
+            f"if({enough}, bounds[1], NULL) AS swing_high",
+        )
     )
-    return spread(pooled, STATE).groupBy("sg_uf").applyInArrow(interval, _INTERVALS)

@@ -3,11 +3,11 @@
 Expectation-maximization alternates two steps. Each section's runoff votes are credited to its
 first-round choices in proportion to their size and current rate, and the rates are then set to
 the credited totals. A group of sections that is measured to be small iterates inside one task. A
-larger one is cut into cached blocks, and every iteration is a distributed sum over them.
+larger one is cut into cached blocks, and every iteration is one job that shuffles nothing.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,9 @@ from tallyframe.schema import SECTION
 from tallyframe.workspace import cached, materialize
 
 ITERATIONS = 100
-# Up to this size, iterating in one task is faster than a Spark job per iteration.
-SECTIONS_PER_TASK = 300_000
+SECTIONS_PER_TASK = 20_000
 SMALLEST_RATE = 1e-9
 
-# Blocks are smaller than that, since every iteration waits for the slowest of them.
-_BLOCKS_PER_TASK = 8
 _RATES = "stratum STRING, from_number STRING, to_number STRING, rate DOUBLE"
 _BLOCKS = """
     stratum STRING, sources ARRAY<STRING>, targets ARRAY<STRING>, before BINARY, after BINARY"""
@@ -87,27 +84,34 @@ def _pack_block(shard: pa.Table) -> pa.Table:
 
 
 def _next_rates(blocks: DataFrame, rates: dict[tuple, float]) -> dict[tuple, float]:
-    """One iteration. Only the rates travel: a value per large stratum and pair of numbers."""
+    """One iteration. Each task returns one sum per large stratum and pair of numbers."""
 
     def credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for block in (row for batch in batches for row in batch.to_pylist()):
             stratum, sources, targets = block["stratum"], block["sources"], block["targets"]
             before = np.frombuffer(block["before"]).reshape(-1, len(sources))
             after = np.frombuffer(block["after"]).reshape(-1, len(targets))
             known = np.array([[rates.get((stratum, i, j), 1.0) for j in targets] for i in sources])
-            credited = _credited_votes(before, after, known)
-            yield from _cells(stratum, sources, targets, credited).to_batches()
+            parts.append(_cells(stratum, sources, targets, _credited_votes(before, after, known)))
+        if parts:
+            by_cell = pa.concat_tables(parts).group_by(parts[0].column_names[:3], use_threads=False)
+            sums = by_cell.aggregate([("rate", "sum")])
+            yield from sums.rename_columns({"rate_sum": "rate"}).to_batches()
 
-    share = F.expr("sum(rate) / sum(sum(rate)) OVER (PARTITION BY stratum, from_number)")
-    credited = blocks.mapInArrow(credit, _RATES).groupBy("stratum", "from_number", "to_number")
-    return {tuple(cell): rate for *cell, rate in credited.agg(share).collect()}
+    credited, offered = Counter(), Counter()
+    for stratum, source, target, votes in blocks.mapInArrow(credit, _RATES).collect():
+        credited[stratum, source, target] += votes
+        offered[stratum, source] += votes
+    return {cell: votes / offered[cell[:2]] for cell, votes in credited.items()}
 
 
 def _fit_across_tasks(sections: DataFrame, iterations: int, block_rows: int) -> DataFrame:
     block = ["stratum", "shard"]
     shards = spread(with_shards(sections, ["stratum"], SECTION, block_rows), block).groupBy(block)
     rates: dict[tuple, float] = {}
-    with cached(shards.applyInArrow(_pack_block, _BLOCKS)) as blocks:
+    cores = sections.sparkSession.sparkContext.defaultParallelism
+    with cached(shards.applyInArrow(_pack_block, _BLOCKS).coalesce(cores)) as blocks:
         for _ in range(iterations):
             rates = _next_rates(blocks, rates)
     # Numbers that never met in a block have no cell yet; nobody moved between them.
@@ -129,8 +133,7 @@ def fit_transfer_rates(
     rates = _fit_within_tasks(small, iterations)
     if large is None:
         return rates
-    block_rows = ceil(sections_per_task / _BLOCKS_PER_TASK)
-    return rates.union(_fit_across_tasks(large, iterations, block_rows))
+    return rates.union(_fit_across_tasks(large, iterations, sections_per_task))
 
 
 def transfer_matrix(

@@ -1,12 +1,13 @@
 """Sketches, samples and inferred flows, against exact counts and brute-force versions."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tallyframe.models import flows, queries, sampling, sketches, transfers
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, read_tables
 from tests.support import plain_votes as plain
 from tests.support.builders import ballot, frame
 from tests.support.checks import run_sql, tuples_of
@@ -77,12 +78,13 @@ def test_the_audit_sample_follows_its_seed_and_not_the_row_order(spark, sample_d
     assert len(set(tuples_of(sampling.audit_sample(register, seed=9))) & set(drawn)) < 20
 
 
-@pytest.mark.parametrize(("folder", "pools"), [("sample_dir", 2_048), ("large_dir", 512)])
-def test_swing_intervals_are_those_of_a_plain_bootstrap(spark, request, folder, pools):
+@pytest.mark.parametrize(("folder", "shard_size"), [("sample_dir", 2_048), ("large_dir", 512)])
+def test_swing_intervals_are_those_of_a_plain_bootstrap(spark, request, folder, shard_size):
     data_dir = request.getfixturevalue(folder)
     rows, votes = read_table(spark, data_dir, "ballot_rows"), plain.presidential_votes(data_dir)
-    result = keyed(sampling.swing_intervals(rows, pools=pools), "sg_uf")
-    assert result.equals(keyed(sampling.swing_intervals(rows.repartition(3), pools=pools), "sg_uf"))
+    intervals = partial(sampling.swing_intervals, sections_per_task=shard_size)
+    result = keyed(intervals(rows), "sg_uf")
+    assert result.equals(keyed(intervals(rows.repartition(3)), "sg_uf"))
 
     leader, random = plain.front_runner(votes), np.random.default_rng(0)
     first, second = plain.in_both_rounds(votes)
@@ -101,6 +103,21 @@ def test_swing_intervals_are_those_of_a_plain_bootstrap(spark, request, folder,
             assert np.abs(bounds - [low, high]).max() <= np.ptp(bounds) / 4
 
 
+@pytest.mark.parametrize("shard_size", [5_000, 7])
+def test_two_opposite_swings_do_not_cancel_within_a_resample(spark, shard_size):
+    runoff_votes = [400, 0, *[200] * 198]
+    rows = [
+        ballot(nr_secao=box, nr_turno=round_no, nr_votavel=number, qt_votos=votes)
+        for box, won in enumerate(runoff_votes)
+        for round_no, counts in [(1, (200, 200)), (2, (won, 400 - won))]
+        for number, votes in zip((11, 22), counts)
+    ]
+    table = frame(spark, "ballot_rows", rows)
+    state = sampling.swing_intervals(table, sections_per_task=shard_size)
+    # Each draw of one of the two moves the swing by a quarter of a point.
+    assert state.first()[1:] == (200, 0, -0.75, 0.75)
+
+
 def assert_plain_transfer_rates(result, data_dir, iterations):
     first, second = plain.in_both_rounds(plain.presidential_votes(data_dir))
     expected = {}
@@ -123,8 +140,18 @@ def test_transfer_rates_follow_their_recurrence(spark, filled_dir):
 
 def test_transfer_rates_are_the_same_when_a_state_spans_many_tasks(spark, sample_dir):
     rows = read_table(spark, sample_dir, "ballot_rows")
-    rates = transfers.transfer_matrix(rows, iterations=4, sections_per_task=80)
-    assert_plain_transfer_rates(rates, sample_dir, 4)
+    rates = transfers.transfer_matrix(rows, sections_per_task=80)
+    assert_plain_transfer_rates(rates, sample_dir, 100)
+
+
+def test_an_iteration_over_many_tasks_is_a_single_job(spark, sample_dir):
+    rows, tracker = read_table(spark, sample_dir, "ballot_rows"), spark.sparkContext.statusTracker()
+    last_jobs = []
+    for iterations in (1, 2, 6):
+        transfers.transfer_matrix(rows, iterations, sections_per_task=80)
+        last_jobs.append(max(tracker.getJobIdsForGroup()))
+    # With adaptive execution, every shuffle would be a job of its own.
+    assert np.diff(last_jobs, 2) == 4
 
 
 def test_voter_flows_recover_planted_moves(spark):
@@ -160,3 +187,9 @@ def test_voter_flows_lie_within_their_ranges(spark, filled_dir):
     assert len(result) > 0
     assert result.voters.between(result.voters_low, result.voters_high).all()
     assert (result[["voters_low", "standard_error"]] >= 0).all(axis=None)
+    assert result.margin_error.max() < 0.01
+
+
+def test_flows_that_miss_their_margins_say_by_how_much(spark, sample_dir):
+    tables = read_tables(spark, sample_dir, "ballot_rows", "polling_sections")
+    assert flows.voter_flows(*tables, max_scalings=1).selectExpr("max(margin_error)").first()[0] > 1

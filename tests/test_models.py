@@ -4,13 +4,14 @@ from datetime import UTC, datetime
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.catalog import QUERIES
 from tallyframe.functions.parsing import as_int, as_utc_time
 from tallyframe.models import anomalies, clusters, forecasts, queries
-from tallyframe.models.features import Field
+from tallyframe.models.features import Field, merged_lines
 from tallyframe.operators.ballots import presidential_votes
 from tallyframe.sources.tables import read_table
 from tests.support import plain_votes as plain
@@ -71,13 +72,32 @@ def test_flips_are_ranked_well_without_a_leak(rows, votes):
     kept, flipped = (group.to_numpy() for _, group in held_out.groupby("flipped").flip_probability)
     area = (np.sign(flipped[:, None] - kept).mean() + 1) / 2
     assert area >= 0.7
-    assert forecast.accuracy.first().model_score == pytest.approx(area, abs=0.005)
+    assert forecast.accuracy.first().model_score == pytest.approx(area)
 
     falsified = keyed(forecasts.leader_flips(with_falsified_runoff(rows)).predictions)
     assert not falsified.flipped.equals(result.flipped)
     assert np.allclose(falsified.flip_probability, result.flip_probability, atol=1e-6)
 
 
+def test_flips_depend_on_the_state_and_not_on_blank_or_void_rows(rows):
+    one_state = rows.withColumns({"nr_zona": F.expr("sg_uf || nr_zona"), "sg_uf": F.lit("AA")})
+    result, nominal, stateless = (
+        keyed(forecasts.leader_flips(given).predictions).flip_probability
+        for given in (rows, rows.where("ds_tipo_votavel = 'Nominal'"), one_state)
+    )
+    assert np.allclose(nominal, result, atol=1e-6)
+    assert not np.allclose(sorted(stateless), sorted(result), atol=1e-3)
+
+
+def test_abstention_is_predicted_for_each_registered_section_of_both_rounds(spark):
+    counters = [(4, 1, 100, 10), (4, 2, 100, 20), (4, 2, 200, 30), (5, 1, 50, 5), (5, 2, 50, 10)]
+    counters += [(6, 1, 100, 10), (6, 2, 0, 0), (7, 1, 100, 10), (7, 2, 100, 10)]
+    rows = [ballot(nr_secao=s, nr_turno=n, qt_aptos=e, qt_abstencoes=a) for s, n, e, a in counters]
+    register = frame(spark, "polling_sections", [section(n) for n in (4, 5, 6)])
+    forecast = forecasts.runoff_abstention(frame(spark, "ballot_rows", rows), register)
+    assert sorted(row[:3] for row in forecast.predictions.collect()) == [(4, 0, 0.15), (5, 1, 0.2)]
+
+
 def test_abstention_beats_the_training_mean_without_a_leak(spark, sample_dir, rows):
     register = read_table(spark, sample_dir, "polling_sections")
     forecast = forecasts.runoff_abstention(rows, register)
@@ -133,8 +153,9 @@ def test_a_lost_and_a_doubled_row_leave_the_profile_as_it_was(spark):
     ]
     votes = presidential_votes(frame(spark, "ballot_rows", rows))
     field = Field.of(votes)
-    for profile in field.profile_sections(votes).collect():
-        shares = dict(zip(field.numbers, profile.shares_1t))
+    usual = dict(field.numbers.collect())
+    for profile in field.profile_sections(merged_lines(votes)).collect():
+        shares = {n: profile.shares_1t.get(n, 0) + profile.usual_weight * usual[n] for n in usual}
         assert shares == pytest.approx({"11": 0.5, "22": 0.3, "33": 0.2})
         assert profile.voters_1t == pytest.approx(100)
 
@@ -172,6 +193,16 @@ def test_clusters_are_tight_and_described_exactly(rows, votes):
         assert mean_profile == pytest.approx(means.loc[cluster_no][lambda m: m > 0].to_dict())
 
 
+def test_numbers_with_few_votes_still_form_their_own_clusters(spark):
+    votes = {box: {11: 150 + box % 3, 22: 150 - box % 3} for box in range(5_000)}
+    votes |= {box: {11: 125, 22: 125, 30 + box % 3: 50} for box in range(5_000, 5_075)}
+    lines = ((box, *line) for box, counts in votes.items() for line in counts.items())
+    rows = [ballot(nr_secao=box, nr_votavel=n, qt_votos=count) for box, n, count in lines]
+    result = keyed(clusters.cluster_profiles(frame(spark, "ballot_rows", rows)).sections)
+    profiles = pd.DataFrame(votes).T.fillna(0) / 300
+    assert result.squared_distance.sum() <= 0.02 * ((profiles - profiles.mean()) ** 2).sum().sum()
+
+
 def test_a_stuffed_box_ranks_first_for_audit(spark):
     # A made-up state of 200 ordinary boxes, and one with extra votes and no fingerprints for them.
     random, rows = np.random.default_rng(2), []
