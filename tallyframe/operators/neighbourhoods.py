@@ -1,41 +1,97 @@
 """Sums over everything within a radius of each point, on a flat map with integer coordinates.
 
-Points at one position are merged into a place, and places into small square patches that carry
-their totals. A place then meets only the patches of the nine grid cells around it, a bounded
-number however crowded they are. It takes the totals of a patch that lies wholly inside its
-circle, and looks at single places only in the patches that the circle cuts.
+Points at one position are merged into a place, and places into square patches that carry their
+totals. A crowded patch is cut into sixteen smaller ones, and so on. A place starts at the nine
+largest patches around it, takes the totals of whatever lies wholly inside its circle, and descends
+only where the circle cuts a patch. Its work grows with the rim of the circle, not with its area.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.skew import broadcast_if_small, salted_join
+from tallyframe.operators.skew import broadcast_if_small, salted_join, split_hot_groups
 from tallyframe.workspace import materialize
 
-PATCHES_PER_RADIUS = 40
-MAX_PROBES_PER_TASK = 2_000
+PLACES_PER_PATCH = 64
+MAX_PROBES_PER_TASK = 20_000
 
-_CELL = ("cell_x", "cell_y")
+_PATCH = ["patch_x", "patch_y"]
+_CUTS_PER_SIDE = 4
 
 
 def _within(dx: str, dy: str, radius: int) -> str:
     return f"({dx}) * ({dx}) + ({dy}) * ({dy}) <= {radius**2}"
 
 
-def _patches(places: DataFrame, measures: Sequence[str], radius: int) -> DataFrame:
-    side = max(radius // PATCHES_PER_RADIUS, 1)
-    corner = [F.min(axis).alias(axis) for axis in ("x_m", "y_m")]
-    totals = [F.sum(name).alias(name) for name in measures]
-    return places.groupBy(*_CELL, F.floor(F.col("x_m") / side), F.floor(F.col("y_m") / side)).agg(
-        F.expr("min(x_m) AS west"),
-        F.expr("max(x_m) AS east"),
-        F.expr("min(y_m) AS south"),
-        F.expr("max(y_m) AS north"),
-        F.array(F.struct(*corner, *totals)).alias("as_one_place"),
-        F.collect_list(F.struct("x_m", "y_m", *measures)).alias("places"),
+def _patch_numbers(radius: int, level: int) -> list[str]:
+    """SQL for the column and row of a place's patch; those of level 0 are one radius wide."""
+    scaled = (f"{axis} * {_CUTS_PER_SIDE**level}" for axis in ("x_m", "y_m"))
+    return [f"({position} - pmod({position}, {radius})) DIV {radius}" for position in scaled]
+
+
+def _levels(
+    places: DataFrame, measures: Sequence[str], radius: int, patch_places: int
+) -> Iterator[DataFrame]:
+    """The patches of each level with their `parts`: their places or, if crowded, their patches."""
+    box = [F.min("x_m"), F.max("x_m"), F.min("y_m"), F.max("y_m")]
+    summary = ["west", "east", "south", "north", *measures]
+    level = 0
+    while places is not None:
+        placed = places.withColumns(dict(zip(_PATCH, map(F.expr, _patch_numbers(radius, level)))))
+        sparse, places = split_hot_groups(placed, _PATCH, patch_places)
+        parts = sparse.selectExpr(*_PATCH, "NULL", "x_m", "x_m", "y_m", "y_m", *measures)
+        level += 1
+        if places is not None:
+            places = materialize(places)
+            inner = F.array(*map(F.expr, _patch_numbers(radius, level)))
+            parts = places.groupBy(*_PATCH, inner).agg(*box, *map(F.sum, measures)).union(parts)
+        part = F.struct(F.col("inner").cast("array<bigint>").alias("inner"), *summary)
+        by_patch = parts.toDF(*_PATCH, "inner", *summary).groupBy(_PATCH)
+        yield by_patch.agg(F.collect_list(part).alias("parts"))
+
+
+def visits(
+    places: DataFrame,
+    measures: Sequence[str],
+    radius: int,
+    max_probes: int = MAX_PROBES_PER_TASK,
+    patch_places: int = PLACES_PER_PATCH,
+) -> DataFrame:
+    """Per place and level: how many `patches` it looked into, and the measures that it took."""
+    touched = _within(
+        "greatest(p.west - x_m, x_m - p.east, 0)",
+        "greatest(p.south - y_m, y_m - p.north, 0)",
+        radius,
+    )
+    covered = _within(
+        "greatest(x_m - p.west, p.east - x_m)", "greatest(y_m - p.south, p.north - y_m)", radius
     )
+    probes = places.select("x_m", "y_m")
+    for name, number in zip(_PATCH, _patch_numbers(radius, 0)):
+        probes = probes.withColumn(name, F.expr(f"explode(sequence({number} - 1, {number} + 1))"))
+    found = []
+    for patches in _levels(places, measures, radius, patch_places):
+        met = salted_join(materialize(probes), patches, _PATCH, ["x_m", "y_m"], max_probes)
+        found.append(
+            met.selectExpr("x_m", "y_m", "posexplode(parts) AS (part_no, p)")
+            .withColumn("covered", F.expr(covered))
+            .groupBy("x_m", "y_m")
+            .agg(
+                F.expr("count_if(part_no = 0) AS patches"),
+                *(F.expr(f"sum(if(covered, p.{name}, 0)) AS {name}") for name in measures),
+            )
+        )
+        cut = f"p.inner IS NOT NULL AND {touched} AND NOT {covered}"
+        probes = (
+            met.where("parts[0].inner IS NOT NULL")
+            .selectExpr("x_m", "y_m", "explode(parts) AS p")
+            .where(cut)
+            .selectExpr("x_m", "y_m", "p.inner[0] AS patch_x", "p.inner[1] AS patch_y")
+        )
+    return reduce(DataFrame.union, found)
 
 
 def with_totals_within(
@@ -43,38 +99,17 @@ def with_totals_within(
     measures: Sequence[str],
     radius: int,
     max_probes: int = MAX_PROBES_PER_TASK,
+    patch_places: int = PLACES_PER_PATCH,
 ) -> DataFrame:
     """Add `<measure>_nearby`: the integer measure summed over all points at most `radius` away.
 
     The point itself is included. Points have non-null `x_m` and `y_m`, and are read twice.
     """
-    places = materialize(
-        points.groupBy("x_m", "y_m")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .selectExpr(
-            "bigint(x_m) AS x_m",
-            "bigint(y_m) AS y_m",
-            f"floor(x_m / {radius}) AS cell_x",
-            f"floor(y_m / {radius}) AS cell_y",
-            *measures,
-        )
-    )
-    probes = places.select("x_m", "y_m", *_CELL)
-    for axis in _CELL:
-        probes = probes.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
-
-    touched = _within(
-        "greatest(west - x_m, x_m - east, 0)", "greatest(south - y_m, y_m - north, 0)", radius
-    )
-    covered = _within(
-        "greatest(x_m - west, east - x_m)", "greatest(y_m - south, north - y_m)", radius
-    )
+    position = [F.col(axis).cast("bigint").alias(axis) for axis in ("x_m", "y_m")]
+    places = materialize(points.groupBy(position).agg(*(F.sum(n).alias(n) for n in measures)))
     totals = (
-        salted_join(probes, _patches(places, measures, radius), _CELL, ["x_m", "y_m"], max_probes)
-        .where(touched)
-        .select("x_m", "y_m", F.expr(f"explode(if({covered}, as_one_place, places)) AS other"))
-        .where(_within("other.x_m - x_m", "other.y_m - y_m", radius))
+        visits(places, measures, radius, max_probes, patch_places)
         .groupBy("x_m", "y_m")
-        .agg(*(F.sum(f"other.{name}").alias(f"{name}_nearby") for name in measures))
+        .agg(*(F.sum(name).alias(f"{name}_nearby") for name in measures))
     )
     return points.join(broadcast_if_small(totals), ["x_m", "y_m"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import skew
 from tallyframe.operators.medians import with_median_and_mad
-from tallyframe.operators.neighbourhoods import with_totals_within
+from tallyframe.operators.neighbourhoods import visits, with_totals_within
 from tallyframe.operators.ranking import with_overall_position, with_position
 from tallyframe.operators.spelling import near_matches
 from tallyframe.operators.territories import with_territories
@@ -121,6 +121,16 @@ def test_neighbourhood_totals_match_all_pairs(spark, radius):
     assert totals == in_order(enumerate(expected.tolist()))
 
 
+def test_a_place_in_a_dense_city_looks_only_into_the_patches_on_its_rim(spark):
+    points = np.unique(np.random.default_rng(0).integers(2_000, size=(20_000, 2)), axis=0)
+    places = table_of(spark, "x_m y_m weight", [(*point, 1) for point in points.tolist()])
+    found = visits(places, ["weight"], 1_000).groupBy("x_m", "y_m").sum("patches", "weight")
+    found = np.array(sorted(found.collect()))
+    assert found[:, 2].max() < 180
+    expected = [(((points - point) ** 2).sum(axis=1) <= 10**6).sum() for point in points[::97]]
+    assert list(found[::97, 3]) == expected
+
+
 def test_territories_match_a_flood_fill_even_along_a_very_long_chain(spark):
     rng = random.Random(3)
     chain = [(-600_000 + 600 * n, 100_000 + 800 * n) for n in range(3_500) if n != 3_000]
