@@ -1,5 +1,6 @@
 """Folder bookkeeping through the session's Hadoop file systems (local, HDFS, S3 and so on)."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Where replaced tables and files are put, beside the place that they had.
+RETIRED_FOLDER = "_retired"
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder, whether or not it ends in a slash."""
@@ -44,11 +48,45 @@ def modified_millis(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def literal(path: str) -> str:
+    """Escape the characters of a path that Hadoop and Spark would take as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _locate(spark, join_path(literal(folder), pattern))
+    return file_system.globStatus(location) or ()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Full paths of what matches a glob pattern inside a folder, whose own name is literal."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    file_system, location = _locate(spark, join_path(literal_folder, pattern))
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths `find` would give; they are not fetched from the JVM."""
+    return len(_matches(spark, folder, pattern))
+
+
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The folder that a path lies in."""
+    return posixpath.dirname(qualify(spark, path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def retire(spark: SparkSession, path: str) -> str:
+    """Take a folder out of use but keep it, so that it can be restored; returns where it went."""
+    name = f"{posixpath.basename(qualify(spark, path))}-{uuid.uuid4().hex}"
+    target = join_path(parent_of(spark, path), RETIRED_FOLDER, name)
+    move(spark, path, target)
+    return target
 
 
 @contextmanager

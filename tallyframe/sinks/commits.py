@@ -1,8 +1,8 @@
 """Tables that change over time, kept as numbered Parquet folders that are written once.
 
 A version counts only when its success marker is there. A stopped writer therefore leaves the
-table as it was, and readers never see half a change. Each table has one writer at a time. Old
-versions are never removed here; that is left to the storage's retention rules.
+table as it was, and readers never see half a change. Each table has one writer at a time. Versions
+are consecutive from 0, and a read that needs a missing one fails. None is ever removed here.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,14 @@ from pyspark.sql.types import StructType
 
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.paths import find, join_path
-from tallyframe.sinks.parquet import IGNORE, KEPT, SUCCESS_MARKER, write_table
+from tallyframe.sinks.parquet import (
+    IGNORE,
+    KEPT,
+    SUCCESS_MARKER,
+    IncompleteTableError,
+    completed_at,
+    write_table,
+)
 from tallyframe.workspace import run_to_end
 
 
@@ -30,15 +37,15 @@ class CommitLog:
     schema: str
     compute_repeats: bool = False
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The complete versions in ascending order, optionally only those below a number."""
-        markers = find(self.spark, self.path, f"version-*/{SUCCESS_MARKER}")
-        numbers = (int(marker.split("/")[-2].removeprefix("version-")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+    def versions(self, before: int | None = None) -> range:
+        """The versions up to the last complete one or, without listing any, up to a number."""
+        return range(self.next_version() if before is None else before)
 
     def next_version(self) -> int:
         """The number after the last complete version."""
-        return max(self.versions(), default=-1) + 1
+        markers = find(self.spark, self.path, f"version-*/{SUCCESS_MARKER}")
+        numbers = (int(marker.split("/")[-2].removeprefix("version-")) for marker in markers)
+        return max(numbers, default=-1) + 1
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Write a version unless it is complete already, and return it as read back.
@@ -54,7 +61,11 @@ class CommitLog:
         """The rows of the given versions together; no versions give no rows."""
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        folders = [self._folder(version) for version in versions]
+        for folder in folders:
+            if completed_at(self.spark, folder) is None:
+                raise IncompleteTableError(f"{folder} is missing, so the table would lack rows")
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The rows of all versions together."""
@@ -73,7 +84,7 @@ class KeyedTable:
 
     A version holds only the new rows, so a small change is a small write. Every
     `snapshot_every`-th version holds the whole table instead, which bounds what a reader has to
-    combine. Versions must be consecutive from 0. Null is a key value like any other.
+    combine; versions before the last such snapshot are not needed. Null is a key like any other.
     """
 
     def __init__(self, log: CommitLog, key: Sequence[str], snapshot_every: int = 16) -> None:

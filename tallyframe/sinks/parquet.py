@@ -1,8 +1,8 @@
 """Parquet tables, one folder each. A table is complete once Spark has left its success marker."""
 
-import posixpath
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyframe import paths
 
@@ -17,8 +17,8 @@ REPLACED = "replaced"
 KEPT = "kept"
 
 SUCCESS_MARKER = "_SUCCESS"
-# How the names begin of everything that Spark puts in the folder of a table.
-_TABLE_PARTS = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+# The names of everything that Spark puts in the folder of a table.
+_TABLE_PARTS = ("part-*", ".part-*", "_SUCCESS", "._SUCCESS*", "_temporary", ".spark-staging*")
 
 
 class TableExistsError(FileExistsError):
@@ -34,15 +34,35 @@ def completed_at(spark: SparkSession, path: str) -> int | None:
     return paths.modified_millis(spark, paths.join_path(path, SUCCESS_MARKER))
 
 
-def _holds_only_table_parts(spark: SparkSession, path: str) -> bool:
-    names = map(posixpath.basename, paths.find(spark, path, "*"))
-    return paths.is_folder(spark, path) and all(name.startswith(_TABLE_PARTS) for name in names)
+def _holds_only_table_parts(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    parts = "{" + ",".join([*_TABLE_PARTS, *(f"{name}=*" for name in partition_by[:1])]) + "}"
+    all_parts = paths.count(spark, path, parts) == paths.count(spark, path, "*")
+    return paths.is_folder(spark, path) and all_parts
 
 
-def write_table(rows: DataFrame, path: str, mode: str = OVERWRITE, file_rows: int = 0) -> str:
+def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    with paths.temporary_folder(spark, paths.parent_of(spark, path), "_incoming") as staging:
+        draft = paths.join_path(staging, "table")
+        writer.parquet(draft)
+        retired = paths.retire(spark, path)
+        try:
+            paths.move(spark, draft, path)
+        except BaseException:
+            paths.move(spark, retired, path)
+            raise
+
+
+def write_table(
+    rows: DataFrame,
+    path: str,
+    mode: str = OVERWRITE,
+    file_rows: int = 0,
+    partition_by: Sequence[str] = (),
+) -> str:
     """Write a table and tell what happened: 'written', 'replaced' or 'kept'.
 
-    `overwrite` replaces an earlier table. `ignore` keeps a complete one and, unlike Spark's mode
+    `overwrite` writes beside an earlier table and swaps them once that has succeeded; the earlier
+    one is kept in the `_retired` folder. `ignore` keeps a complete table and, unlike Spark's mode
     of that name, redoes a half-written one. `error` refuses any existing folder. No mode appends,
     and none writes over a folder of other files. `file_rows` limits the rows per file, if set.
     """
@@ -55,12 +75,17 @@ def write_table(rows: DataFrame, path: str, mode: str = OVERWRITE, file_rows: in
         raise TableExistsError(f"{path} already exists")
     if complete and mode == IGNORE:
         return KEPT
-    if present and not _holds_only_table_parts(spark, path):
+    if present and not _holds_only_table_parts(spark, path, partition_by):
         raise TableExistsError(f"{path} holds files that are not part of a table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if file_rows:
         writer = writer.option("maxRecordsPerFile", file_rows)
-    writer.mode(OVERWRITE if present else ERROR).parquet(str(path))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if present:
+        _replace(spark, writer, path)
+    else:
+        writer.parquet(str(path))
     return REPLACED if complete else WRITTEN
 
 

@@ -1,33 +1,57 @@
 """Shared storage for intermediate results, so that losing an executor loses no work."""
 
+import atexit
+import logging
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.paths import join_path
+from tallyframe.paths import join_path, qualify
+
+logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in a single process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="tallyframe-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+@cache
+def _warn_of_mounted_root(root: str) -> None:
+    logger.warning("%s is %s, which every executor must have mounted", CHECKPOINT_SETTING, root)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`; only a local session may leave it unset."""
+    """The folder named in `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset, and then gets a folder that ends with the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyframe-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(configured or _folder_for_this_process())
+    root = configured or context.getCheckpointDir()
+    if not is_local(spark) and qualify(spark, root).startswith("file:"):
+        _warn_of_mounted_root(root)
+    return root
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

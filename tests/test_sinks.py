@@ -1,8 +1,10 @@
 """Write modes, versioned tables, plain files and previews."""
 
 import io
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyframe.sinks.commits import CommitLog, KeyedTable
 from tallyframe.sinks.console import Preview, show_previews
@@ -35,6 +37,21 @@ def test_overwrite_replaces_and_never_appends(spark, path):
     assert tuples_of(open_table(spark, path)) == [(7,)]
 
 
+def test_a_replaced_table_is_kept_aside(spark, path):
+    write_table(spark.range(5), path)
+    write_table(spark.range(1), path)
+    [retired] = Path(path).with_name("_retired").iterdir()
+    assert open_table(spark, retired).count() == 5
+
+
+def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, tmp_path, path):
+    write_table(spark.range(5), path)
+    before = files_under(tmp_path)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        write_table(spark.range(0, 9, 1, 1).selectExpr("1 DIV (id - 7) AS id"), path)
+    assert files_under(tmp_path) == before
+
+
 def test_an_ignored_or_refused_write_touches_nothing(spark, path):
     write_table(spark.range(5), path)
     before = files_under(path)
@@ -76,6 +93,17 @@ def test_a_version_is_written_once_and_counts_only_when_complete(spark, path):
     assert tuples_of(log.read_last(before=1)) == [(0,)]
 
 
+def test_a_missing_version_is_an_error_unless_a_snapshot_replaces_it(spark, path):
+    log = CommitLog(spark, path, "id BIGINT, version BIGINT")
+    table = KeyedTable(CommitLog(spark, path, "id BIGINT"), ["id"], snapshot_every=2)
+    table.upsert(spark.range(1), version=1)
+    for read in (table.read, log.read_all):
+        with pytest.raises(IncompleteTableError, match="version-00000000"):
+            read()
+    log.commit(spark.range(3).selectExpr("id", "2 AS version"), 2)
+    assert table.read().count() == 3
+
+
 def test_new_rows_replace_all_rows_of_their_key_across_snapshots(spark, path):
     schema = "name STRING, value INT"
     table = KeyedTable(CommitLog(spark, path, schema), ["name"], snapshot_every=3)

@@ -24,11 +24,12 @@ def test_checkpoints_and_new_folders_lie_in_the_configured_folder(spark):
     assert Path(new_folder(spark, "trial")).parent == root
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = Mock()
     cluster.conf.get.return_value = None
     cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(cluster)
 
