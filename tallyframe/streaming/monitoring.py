@@ -1,21 +1,26 @@
 """Watching the stream of election-night messages itself: delays, progress and silences."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.clock import MICROS_PER_SECOND, slot_of
 from tallyframe.operators.feed import FEED_BULLETIN
-from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.operators.timelines import with_run_no
+from tallyframe.paths import join_path
 from tallyframe.schema import BOTH_ROUNDS, MUNICIPALITY, STATE
 from tallyframe.sinks.commits import KeyedTable
+from tallyframe.sinks.parquet import IGNORE, write_table
 from tallyframe.streaming.job import StatefulJob
+from tallyframe.streaming.sections import AFTER, folded_by_section
 
 WINDOW_MINUTES = 10
 LATE_AFTER_SECONDS = 30 * 60
 BURST_GAP_SECONDS = 15 * 60
 
+# The round under which a section's entry in the register is remembered.
+_REGISTRATION = 0
+
 
 class ArrivalWindows(StatefulJob):
     """Counts messages, turnout and late arrivals per state and window of sending time.
@@ -54,81 +59,94 @@ class ArrivalWindows(StatefulJob):
         return self._windows.read()
 
 
+def _first_reports(reports: pd.DataFrame) -> pd.DataFrame:
+    return reports.sort_values("micros").drop_duplicates(list(FEED_BULLETIN))
+
+
 class ReportingProgress(StatefulJob):
     """Tracks, per municipality and round, how many registered sections have reported.
 
-    The state is each bulletin's earliest arrival. The table starts with every municipality
-    outstanding, and a batch recounts only those that it heard from.
+    The register is streamed into the state once, as it stands at the first start, where it joins
+    each bulletin's earliest arrival. The table has a municipality's progress in parts, one for
+    each block of its sections, so a batch recounts a few blocks however large their city is.
     """
 
-    REPORT_SCHEMA = """
-        sg_uf STRING, nm_municipio STRING, nr_turno INT, section_id BIGINT, registered INT,
-        reported_at TIMESTAMP"""
     SCHEMA = """
-        sg_uf STRING, nm_municipio STRING, nr_turno INT, section_count BIGINT, reported BIGINT,
-        outstanding_voters BIGINT, completed_at TIMESTAMP"""
+        block BIGINT, sg_uf STRING, nm_municipio STRING, nr_turno INT, section_count BIGINT,
+        reported BIGINT, outstanding_voters BIGINT, last_report TIMESTAMP"""
     input_table = "bulletin_feed"
     input_columns = (*FEED_BULLETIN, "received_at")
-
-    _KEY = [*MUNICIPALITY, "nr_turno"]
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, sections: DataFrame) -> None:
         super().__init__(spark, folder)
         self._sections = sections.select("section_id", *MUNICIPALITY, "registered")
-        self._reports = KeyedTable(self._log("reports", self.REPORT_SCHEMA), FEED_BULLETIN)
-        self._progress = KeyedTable(self._log("progress", self.SCHEMA), self._KEY)
-
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Store version 0, in which nothing has reported; batch n then stores version n + 1."""
-        municipalities = self._sections.groupBy(*MUNICIPALITY).agg(
-            F.count("*").alias("section_count"),
-            F.lit(0).alias("reported"),
-            F.sum("registered").alias("outstanding_voters"),
-        )
-        rounds = F.explode(F.lit(list(BOTH_ROUNDS)))
-        self._progress.upsert(municipalities.withColumn("nr_turno", rounds), version=0)
-        return super().start(stream, **trigger)
+        self._progress = KeyedTable(self._log("progress", self.SCHEMA), ["block"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        bulletins = stream.where(f"nr_turno IN {BOTH_ROUNDS}").groupBy(*FEED_BULLETIN)
-        return bulletins.agg(F.min("received_at").alias("reported_at"))
+        register = join_path(self.folder, "register")
+        write_table(self._sections, register, IGNORE)
+        sections = self.spark.readStream.schema(self._sections.schema).parquet(register)
+        events = (
+            stream.where(f"nr_turno IN {BOTH_ROUNDS}")
+            .selectExpr(*FEED_BULLETIN, "unix_micros(received_at) AS micros")
+            .unionByName(sections, allowMissingColumns=True)
+            .fillna({"nr_turno": _REGISTRATION, "micros": 0, "registered": 0})
+        )
+        return folded_by_section(events, _first_reports, whole_blocks=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reports = self._reports.upsert(batch.join(self._sections, "section_id", "left"), batch_id)
-        heard_from = broadcast_if_small(reports.select(self._KEY).distinct())
-        recounted = (
-            self._reports.read(before=batch_id + 1)
-            .join(heard_from, self._KEY, "left_semi")
-            .groupBy(*self._KEY)
+        def of_round(value: str, round_no: int) -> str:
+            return f"max({value}) FILTER (WHERE nr_turno = {round_no})"
+
+        rounds = (f"struct({n} nr_turno, {of_round('micros', n)} micros)" for n in BOTH_ROUNDS)
+        parts = (
+            batch.where(f"sign = {AFTER}")
+            .groupBy("block", "section_id")
             .agg(
-                F.count("*").alias("sections_in"),
-                F.sum("registered").alias("voters_in"),
-                F.max("reported_at").alias("last_report"),
+                *(F.max(name).alias(name) for name in MUNICIPALITY),
+                F.expr(of_round("registered", _REGISTRATION)).alias("registered"),
+                F.array(*map(F.expr, rounds)).alias("rounds"),
             )
-            .join(self._progress.read(before=1), self._KEY)
-            .selectExpr(
-                *self._KEY,
-                "section_count",
-                "sections_in AS reported",
-                "outstanding_voters - voters_in AS outstanding_voters",
-                "if(sections_in = section_count, last_report, NULL) AS completed_at",
+            .where("registered IS NOT NULL")
+            .selectExpr("*", "inline(rounds)")
+            .groupBy("block", *MUNICIPALITY, "nr_turno")
+            .agg(
+                F.expr("count(*) AS section_count"),
+                F.expr("count(micros) AS reported"),
+                F.expr("sum(if(micros IS NULL, registered, 0)) AS outstanding_voters"),
+                F.expr("timestamp_micros(max(micros)) AS last_report"),
             )
         )
-        self._progress.upsert(recounted, batch_id + 1)
+        self._progress.upsert(parts, batch_id)
 
     def read(self) -> DataFrame:
-        return self._progress.read()
+        counts = ("section_count", "reported", "outstanding_voters")
+        completed_at = "if(sum(reported) = sum(section_count), max(last_report), NULL)"
+        return (
+            self._progress.read()
+            .groupBy(*MUNICIPALITY, "nr_turno")
+            .agg(*(F.sum(n).alias(n) for n in counts), F.expr(completed_at).alias("completed_at"))
+        )
+
+
+def _slot_activity(sendings: pd.DataFrame) -> pd.DataFrame:
+    by_slot = sendings.groupby(["block", "section_id", "sg_uf", "slot"], as_index=False, sort=False)
+    return by_slot.agg({"messages": "sum", "start": "min", "end": "max"})
 
 
 class TransmissionBursts(StatefulJob):
     """Groups each state's messages into bursts, split wherever sending paused for too long.
 
-    Messages in one clock slot as long as the allowed gap always share a burst. A batch is thus
-    reduced to its slots before they are merged with the stored bursts, which a late message may
-    join, and no state's messages are ever sorted. Sections are recounted for changed bursts only.
+    Messages in one clock slot as long as the allowed gap always share a burst, so bursts follow
+    from a summary per slot, whose size the clock bounds. It counts a slot's sections by the slot
+    in which each was last heard before: a section is new to a burst if that lies outside it. The
+    state is each section's slots, so a late message moves those counts without any recount.
     """
 
-    LOG_SCHEMA = "sg_uf STRING, slot BIGINT, section_id BIGINT, sent_at TIMESTAMP"
+    SLOT_SCHEMA = """
+        sg_uf STRING, slot BIGINT, heard_before BIGINT, sections BIGINT, messages BIGINT,
+        start BIGINT, end BIGINT"""
     SCHEMA = """
         sg_uf STRING, first_sent_at TIMESTAMP, last_sent_at TIMESTAMP, messages BIGINT,
         section_count BIGINT"""
@@ -138,51 +156,52 @@ class TransmissionBursts(StatefulJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._transmissions = self._log("transmissions", self.LOG_SCHEMA)
+        self._slots = self._log("slots", self.SLOT_SCHEMA)
         self._bursts = self._log("bursts", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = stream.dropna(subset=["sg_uf", "sent_at"]).dropDuplicates(["message_id"])
-        return messages.withColumn("slot", slot_of("sent_at", BURST_GAP_SECONDS))
+        sendings = messages.select(
+            "section_id",
+            "sg_uf",
+            slot_of("sent_at", BURST_GAP_SECONDS).alias("slot"),
+            F.expr("1L AS messages"),
+            *(F.unix_micros("sent_at").alias(name) for name in ("start", "end")),
+        )
+        return folded_by_section(sendings, _slot_activity)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._transmissions.commit(batch, batch_id)
-        bursts = self._merged(self._bursts.read_last(before=batch_id), arrived)
-        burst = ["sg_uf", "first_sent_at", "last_sent_at", "messages"]
-        slots = F.sequence(
-            slot_of("first_sent_at", BURST_GAP_SECONDS), slot_of("last_sent_at", BURST_GAP_SECONDS)
+        own_slots = Window.partitionBy("sign", "sg_uf", "section_id").orderBy("slot")
+        changes = batch.withColumn("heard_before", F.lag("slot").over(own_slots)).selectExpr(
+            "sg_uf", "slot", "heard_before", "sign", "sign * messages", "start", "end"
         )
-        changed = bursts.where("section_count IS NULL").select(*burst)
-        changed_slots = broadcast_if_small(changed.withColumn("slot", F.explode(slots)))
-        recounted = (
-            self._transmissions.read_all(before=batch_id + 1)
-            .join(changed_slots, ["sg_uf", "slot"])
-            .groupBy(*burst)
-            .agg(F.count_distinct("section_id").alias("section_count"))
+        slots = (
+            self._slots.read_last(before=batch_id)
+            .union(changes)
+            .groupBy("sg_uf", "slot", "heard_before")
+            .agg(
+                F.expr("sum(sections) AS sections"),
+                F.expr("sum(messages) AS messages"),
+                F.expr("min(start) AS start"),
+                F.expr("max(end) AS end"),
+            )
+            .where("sections > 0")
         )
-        self._bursts.commit(bursts.where("section_count IS NOT NULL").union(recounted), batch_id)
+        self._bursts.commit(self._merged(self._slots.commit(slots, batch_id)), batch_id)
 
     @staticmethod
-    def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The bursts after new messages; those that gained any have a null `section_count`."""
-        slots = arrived.groupBy("sg_uf", "slot").agg(
-            F.expr("min(sent_at) AS first_sent_at"),
-            F.expr("max(sent_at) AS last_sent_at"),
-            F.expr("count(*) AS messages"),
-        )
-        spans = stored.unionByName(slots, allowMissingColumns=True).selectExpr(
-            "*", "unix_micros(first_sent_at) AS start", "unix_micros(last_sent_at) AS end"
-        )
+    def _merged(slots: DataFrame) -> DataFrame:
+        burst = ["sg_uf", "run_no"]
         return (
-            with_run_no(spans, STATE, "start", "end", BURST_GAP_SECONDS * MICROS_PER_SECOND)
-            .groupBy("sg_uf", "run_no")
+            with_run_no(slots, STATE, "start", "end", BURST_GAP_SECONDS * MICROS_PER_SECOND)
+            .withColumn("first_slot", F.min("slot").over(Window.partitionBy(burst)))
+            .groupBy(burst)
             .agg(
-                F.expr("min(first_sent_at) AS first_sent_at"),
-                F.expr("max(last_sent_at) AS last_sent_at"),
+                F.expr("timestamp_micros(min(start)) AS first_sent_at"),
+                F.expr("timestamp_micros(max(end)) AS last_sent_at"),
                 F.expr("sum(messages) AS messages"),
-                F.expr("if(count(slot) = 0, max(section_count), NULL) AS section_count"),
+                F.expr("sum(if(heard_before >= first_slot, 0, sections)) AS section_count"),
             )
-            .drop("run_no")
         )
 
     def read(self) -> DataFrame:

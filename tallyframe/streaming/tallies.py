@@ -1,76 +1,65 @@
 """Votes from the stream of election-night messages, where a resent bulletin replaces the last."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ballots import per_round
-from tallyframe.operators.feed import (
-    FEED_BULLETIN,
-    MESSAGE_ORDER,
-    counted_entries,
-    current_messages,
-)
+from tallyframe.operators.feed import FEED_BULLETIN, MESSAGE_ORDER, counted_entries
 from tallyframe.schema import BOTH_ROUNDS
 from tallyframe.sinks.commits import KeyedTable
-from tallyframe.streaming.job import StatefulJob, StreamJob
-from tallyframe.workspace import cached
+from tallyframe.streaming.job import StatefulJob
+from tallyframe.streaming.sections import folded_by_section
 
+_ENTRIES = "ARRAY<STRUCT<nr_votavel: STRING, qt_votos: INT>>"
 
-class LiveTally(StreamJob):
+
+def _current_messages(messages: pd.DataFrame) -> pd.DataFrame:
+    in_order = messages.sort_values(list(MESSAGE_ORDER))
+    return in_order.drop_duplicates(list(FEED_BULLETIN), keep="last")
+
+
+class LiveTally(StatefulJob):
     """Keeps the votes and reporting sections per state, round and ballot number.
 
-    A table holds the current message of each bulletin. A batch looks up its own bulletins there,
-    and moves the last tally by the messages that came minus those that they replaced.
+    The state is the current message of each bulletin. A batch moves the last tally by the messages
+    that came minus those that they replaced, and reads nothing else.
     """
 
-    MESSAGE_SCHEMA = """
-        section_id BIGINT, nr_turno INT, revision INT, message_id BIGINT, sg_uf STRING,
-        entries ARRAY<STRUCT<nr_votavel: STRING, qt_votos: INT>>"""
     SCHEMA = "sg_uf STRING, nr_turno INT, nr_votavel STRING, votes BIGINT, section_count BIGINT"
     input_table = "bulletin_feed"
     input_columns = (*FEED_BULLETIN, *MESSAGE_ORDER, "sg_uf", "entries")
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._messages = KeyedTable(self._log("messages", self.MESSAGE_SCHEMA), FEED_BULLETIN)
         self._tally = self._log("tally", self.SCHEMA)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        message = F.struct(*MESSAGE_ORDER, "sg_uf", "entries")
-        arrived = current_messages(batch).select(*FEED_BULLETIN, message.alias("new"))
-        stored = (
-            self._messages.read(before=batch_id)
-            .join(arrived, list(FEED_BULLETIN), "left_semi")
-            .select(*FEED_BULLETIN, message.alias("old"))
-        )
-        newer = arrived.join(stored, list(FEED_BULLETIN), "left").where("old IS NULL OR new > old")
-        with cached(newer):
-            came, went = (newer.select(*FEED_BULLETIN, f"{side}.*") for side in ("new", "old"))
-            tally = (
-                self._tally.read_last(before=batch_id)
-                .unionByName(self._changes(came, sign=1))
-                .unionByName(self._changes(went, sign=-1))
-                .groupBy("sg_uf", "nr_turno", "nr_votavel")
-                .agg(F.sum("votes").alias("votes"), F.sum("section_count").alias("section_count"))
-            )
-            self._messages.upsert(came, batch_id)
-            self._tally.commit(tally.where("section_count > 0"), batch_id)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        messages = stream.withColumn("entries", F.to_json(counted_entries("entries")))
+        return folded_by_section(messages, _current_messages)
 
-    @staticmethod
-    def _changes(messages: DataFrame, sign: int) -> DataFrame:
-        """What each entry adds to the tally; a section counts at a number's first entry only."""
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A section counts at a number's first entry only.
         is_first = "array_position(entries.nr_votavel, entry.nr_votavel) = entry_no + 1"
-        return (
-            messages.withColumn("entries", counted_entries("entries"))
+        changes = (
+            batch.withColumn("entries", F.from_json("entries", _ENTRIES))
             .selectExpr("*", "posexplode(entries) AS (entry_no, entry)")
             .selectExpr(
                 "sg_uf",
                 "nr_turno",
                 "entry.nr_votavel",
-                f"{sign}L * entry.qt_votos AS votes",
-                f"if({is_first}, {sign}L, 0L) AS section_count",
+                "sign * entry.qt_votos AS votes",
+                f"if({is_first}, sign, 0L) AS section_count",
             )
         )
+        tally = (
+            self._tally.read_last(before=batch_id)
+            .unionByName(changes)
+            .groupBy("sg_uf", "nr_turno", "nr_votavel")
+            .agg(F.sum("votes").alias("votes"), F.sum("section_count").alias("section_count"))
+        )
+        self._tally.commit(tally.where("section_count > 0"), batch_id)
 
     def read(self) -> DataFrame:
         return self._tally.read_last()

@@ -20,8 +20,10 @@ from tests.support.builders import (
     at,
     ballot,
     csv_bytes,
+    frame,
     message,
     read_rows,
+    section,
     zip_bytes,
 )
 from tests.support.checks import assert_matches_sql, assert_same_rows, specified_rows, tuples_of
@@ -90,6 +92,42 @@ def test_a_crash_in_mid_batch_loses_and_doubles_nothing(spark, messy_dir, tmp_pa
     assert_matches_sql(deliveries.deliver(*rows[2::3]), specification(statement), messy_dir)
 
 
+@pytest.mark.parametrize("job_type", [LiveTally, ReportingProgress, TransmissionBursts])
+def test_a_late_message_reads_no_unrelated_history(spark, tmp_path, monkeypatch, job_type):
+    sections = frame(spark, "polling_sections", map(section, range(5_000)))
+    register = [sections] * (job_type is ReportingProgress)
+    deliveries = Deliveries(spark, tmp_path, job_type, *register)
+    deliveries.deliver(*(message(n, n, [("11", 1)]) for n in range(5_000)))
+
+    read, store, rows_read = CommitLog.read, job_type.store, []
+
+    def counting_read(log, versions):
+        rows_read.append(read(log, versions).count())
+        return read(log, versions)
+
+    def counting_store(job, batch, batch_id):
+        rows_read.append(batch.persist().count())
+        store(job, batch, batch_id)
+        batch.unpersist()
+
+    monkeypatch.setattr(CommitLog, "read", counting_read)
+    monkeypatch.setattr(job_type, "store", counting_store)
+    deliveries.deliver(message(5_000, 7, [("22", 1)], revision=2, received_at=at()))
+    assert 0 < sum(rows_read) < 1_300
+
+
+def test_an_earlier_arrival_that_comes_late_moves_the_completion_back(spark, tmp_path):
+    sections = frame(spark, "polling_sections", [section(1), section(9_000)])
+    deliveries = Deliveries(spark, tmp_path, ReportingProgress, sections)
+    deliveries.deliver(message(1, 1, received_at=at(minutes=5)))
+    deliveries.deliver(message(2, 9_000, received_at=at(minutes=9)))
+    progress = deliveries.deliver(message(3, 9_000, received_at=at(minutes=2)))
+    assert tuples_of(progress.drop("sg_uf", "nm_municipio")) == [
+        (1, 2, 0, 200, None),
+        (2, 2, 2, 0, at(minutes=5)),
+    ]
+
+
 def test_a_resending_withdraws_the_votes_that_it_replaces(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, LiveTally)
     first = message(1, 1, [("11", 5), ("11", 2), ("22", 1)])
