@@ -74,7 +74,8 @@ class CorrectedVotes:
 class DeliveredFacts:
     """Stored presidential facts in which a new delivery of files replaces whole bulletins."""
 
-    SCHEMA = table_schema([*FACT_COLUMNS, "file_name"], integers=[*COUNTERS, "nr_turno"])
+    SCHEMA = f"""{table_schema(FACT_COLUMNS, integers=[*COUNTERS, "nr_turno"])},
+        file_name STRING, modified_at TIMESTAMP"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(CommitLog(spark, path, self.SCHEMA), BULLETIN)
@@ -88,16 +89,17 @@ class DeliveredFacts:
         self._table.upsert(self._facts(rows), version=0)
 
     def load(self, files: DataFrame) -> None:
-        """Give each bulletin in the delivery the rows of the newest file that has it.
+        """Give each bulletin in the delivery the rows of the newest file that has ever had it.
 
-        `files` has file_name, modified_at and content. The change is one commit, so a stopped
-        load loses nothing and a repeated one changes nothing.
+        `files` has file_name, modified_at and content. Deliveries may come in any order. The change
+        is one commit, so a stopped load loses nothing and a repeated one changes nothing.
         """
+        source = [*BULLETIN, "modified_at", "file_name"]
         delivered = materialize(self._facts(PRESIDENTIAL_LINES.read_contents(files)))
-        sources = delivered.select(*BULLETIN, "modified_at", "file_name").distinct()
-        newest = latest_per_group(sources, BULLETIN, ["modified_at", "file_name"])
-        newest = broadcast_if_small(newest.drop("modified_at"))
-        self._table.upsert(delivered.join(newest, [*BULLETIN, "file_name"], "semi"))
+        earlier = self._table.read().where("file_name IS NOT NULL")
+        sources = delivered.select(source).union(earlier.select(source)).distinct()
+        newest = broadcast_if_small(latest_per_group(sources, BULLETIN, source[-2:]))
+        self._table.upsert(delivered.join(newest, source, "semi"))
 
     def read(self) -> DataFrame:
         """The stored facts; `file_name` is null for those that no delivery replaced."""

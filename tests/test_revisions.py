@@ -63,6 +63,13 @@ def test_the_newest_file_replaces_a_whole_bulletin_however_often_it_is_loaded(sp
         ]
 
 
+def test_an_older_delivery_that_comes_late_replaces_nothing_newer(spark, stored_facts):
+    stored_facts.load(delivery(spark, ("new.csv", 2, [ballot(nr_secao=1, qt_votos=7)])))
+    older_rows = [ballot(nr_secao=box, qt_votos=3) for box in (1, 2)]
+    stored_facts.load(delivery(spark, ("old.csv", 1, older_rows)))
+    assert bulletins_of(stored_facts) == [("1", "new.csv", 1, 7), ("2", "old.csv", 1, 3)]
+
+
 def test_a_stopped_load_loses_no_bulletin(spark, stored_facts, tmp_path):
     write_unfinished(stored_facts.read().limit(1), f"{tmp_path}/version-00000001")
     assert bulletins_of(stored_facts) == [("1", None, 2, 20), ("2", None, 1, 10)]
