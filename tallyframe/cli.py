@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import posixpath
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.audits.files import duplicate_files, header_audit, ragged_lines
 from tallyframe.catalog import QUERIES, STREAM_JOBS
 from tallyframe.operators.comparison import BY_STATE
-from tallyframe.plans import labels, landing, publish, results
+from tallyframe.paths import qualify
+from tallyframe.plans import compaction, labels, landing, publish, results
 from tallyframe.session import build_session
 from tallyframe.sinks.console import PREVIEW_ROWS, Preview, show_previews
 from tallyframe.sinks.parquet import ERROR, WRITE_MODES, store_table, write_table
@@ -20,15 +22,17 @@ from tallyframe.sources.archives import ARCHIVE_SUFFIX, DATA_SUFFIX, LANDING_FOL
 from tallyframe.sources.delimited import BulletinReader
 from tallyframe.sources.dialect import BULLETIN_DIALECT, Dialect
 from tallyframe.sources.files import whole_files
-from tallyframe.sources.tables import stream_landing_folder, stream_table, table_path
+from tallyframe.sources.tables import stream_table, table_path
 from tallyframe.streaming.facts import ArchiveIngest
 from tallyframe.streaming.monitoring import ReportingProgress
+from tallyframe.workspace import new_folder
 
 _ARGUMENTS = {
     "store": {"help": "bucket or folder that holds the landing folder"},
     "raw": {"help": "folder of delimited bulletin files"},
     "published": {"help": "folder of the published tables"},
     "target": {"help": "folder to write to"},
+    "facts": {"help": "folder of a fact table that grows load by load"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name listed by `queries`"},
     "data": {"help": "folder of the Parquet input tables"},
     "job": {"choices": STREAM_JOBS, "help": "the result to keep current"},
@@ -39,6 +43,8 @@ _ARGUMENTS = {
     "--separator": {"default": BULLETIN_DIALECT.separator, "help": "field separator of the files"},
     "--encoding": {"default": BULLETIN_DIALECT.encoding, "help": "character set of the files"},
     "--resume": {"action": "store_true", "help": "keep complete tables instead of replacing them"},
+    "--labelled": {"action": "store_true", "help": "use the folders and labels that readers know"},
+    "--file-rows": {"type": int, "default": compaction.FILE_ROWS, "help": "most rows in a file"},
     "--vote-type": {"choices": ("int", "bigint"), "default": "int", "help": "type of vote sums"},
     "--table": {"choices": publish.TABLES, "default": "scorecard", "help": "table to export"},
     "--tables": {"nargs": "+", "default": results.REVIEWED_TABLES, "help": "tables to show"},
@@ -50,7 +56,7 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": PREVIEW_ROWS, "help": "how many rows to print"},
 }
 _DIALECT = ("--separator", "--encoding")
-_PUBLISHING = ("--resume", "--vote-type", *_DIALECT)
+_PUBLISHING = ("--resume", "--labelled", "--vote-type", *_DIALECT)
 
 _Handler = Callable[[SparkSession, argparse.Namespace], None]
 _COMMANDS: dict[str, tuple[_Handler, tuple[str, ...]]] = {}
@@ -71,8 +77,12 @@ def _dialect(args: argparse.Namespace) -> Dialect:
 
 
 def _publishing_options(args: argparse.Namespace) -> dict:
-    contest = replace(BY_STATE, vote_type=args.vote_type)
-    return {"overwrite": not args.resume, "dialect": _dialect(args), "contest": contest}
+    return {
+        "overwrite": not args.resume,
+        "dialect": _dialect(args),
+        "contest": replace(BY_STATE, vote_type=args.vote_type),
+        "labelled": args.labelled,
+    }
 
 
 def _print(title: str, table: DataFrame, max_rows: int = PREVIEW_ROWS) -> None:
@@ -93,6 +103,7 @@ def _expand(spark: SparkSession, args: argparse.Namespace) -> None:
     expansion = landing.expand_archives(archives, args.raw, args.members)
     _print(f"{expansion.files.count()} files written", expansion.files, args.rows)
     _print(f"{expansion.damaged.count()} damaged archives", expansion.damaged, args.rows)
+    _print(f"{expansion.clashing.count()} clashing members", expansion.clashing, args.rows)
 
 
 @_command("publish", "raw", "published", *_PUBLISHING, "--rows")
@@ -128,7 +139,7 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("audit", "raw", *_DIALECT, "--rows")
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the odd headers, ragged lines and redundant copies in the raw folder."""
-    raw_files, dialect = whole_files(spark.read, args.raw), _dialect(args)
+    raw_files, dialect = whole_files(spark, args.raw), _dialect(args)
     is_odd = "reordered OR array_size(missing_columns) + array_size(extra_columns) > 0"
     findings = {
         "odd headers": header_audit(raw_files, dialect=dialect).where(is_odd),
@@ -146,6 +157,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(write_table(rows, path, args.mode), path)
 
 
+@_command("append", "raw", "facts", *_DIALECT)
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the facts of every office in the raw folder to a fact table, as one load."""
+    facts = publish.read_raw_facts(spark, args.raw, None, _dialect(args))
+    compaction.FactTable(spark, args.facts).append(facts)
+
+
+@_command("compact", "facts", "--file-rows", "--rows")
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the loads of a fact table into few files per round and state."""
+    table = compaction.compact_facts(spark, args.facts, args.file_rows)
+    _print("files", table.layout(), args.rows)
+
+
 @_command("show", "published", "--tables", "--rows")
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview the published tables."""
@@ -168,6 +193,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(args.query, result, args.rows)
 
 
+def _ingest_archives(job: ArchiveIngest, args: argparse.Namespace) -> None:
+    def catch_up(*_) -> None:
+        archives = Landing.from_folder(job.spark, *posixpath.split(qualify(job.spark, args.inbox)))
+        job.catch_up_with_folder(archives, args.batch_files)
+
+    catch_up()
+    if args.every:
+        clock = job.spark.readStream.format("rate").load().writeStream.foreachBatch(catch_up)
+        clock = clock.option("checkpointLocation", new_folder(job.spark, "clock"))
+        clock.trigger(processingTime=args.every).start().awaitTermination()
+
+
 @_command("stream", "job", "inbox", "target", "--sections", "--every", "--batch-files", "--rows")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a streaming result up to date with its inbox, going on from the last run."""
@@ -177,13 +214,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     register = [spark.read.parquet(args.sections)] if args.sections else []
     job = job_type(spark, args.target, *register)
     if job_type is ArchiveIngest:
-        arrivals = stream_landing_folder(spark, args.inbox, args.batch_files)
+        _ingest_archives(job, args)
     else:
         arrivals = stream_table(spark, args.inbox, job.input_table, args.batch_files)
-    if args.every:
-        job.start(arrivals, processingTime=args.every).awaitTermination()
-    else:
-        job.catch_up(arrivals)
+        if args.every:
+            job.start(arrivals, processingTime=args.every).awaitTermination()
+        else:
+            job.catch_up(arrivals)
     _print(args.job, job.read(), args.rows)
 
 

@@ -17,6 +17,17 @@ LABELS = {
     "pct_diff": "Dif. % Votos UF",
     "votes_diff": "Dif. VotosUFCandidato",
 }
+# The folder in which those readers expect each result table.
+LABELLED_FOLDERS = {
+    "runoff_choices": "candidatos_2t",
+    "tally_round1": "votosUFCandidato1t",
+    "tally_round2": "votosUFCandidato2t",
+    "share_round1": "votospercVotosCandidatoUF1t",
+    "share_round2": "percVotosCandidatoUF2t",
+    "vote_swing": "difVotosUFCandidato",
+    "share_swing": "difPercVotosCandidatoUF",
+    "scorecard": "tabela_final",
+}
 _KEY_LABELS = {LABELS[name]: name for name in ("sg_uf", "nm_votavel")}
 
 

@@ -6,30 +6,40 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyframe.sinks.files import file_writer
+from tallyframe.operators.skew import spread
+from tallyframe.paths import RETIRED_FOLDER, join_path, qualify
+from tallyframe.sinks.commits import CommitLog
+from tallyframe.sinks.files import FileWriter, file_writer
 from tallyframe.sources.archives import (
     DATA_SUFFIX,
     Landing,
     damaged_archives,
-    data_members,
-    winning_members,
+    inventory_of,
+    standing_rows,
 )
-from tallyframe.workspace import materialize
+from tallyframe.sources.files import Folder, map_files
+from tallyframe.workspace import materialize, run_to_end
 
 logger = logging.getLogger(__name__)
 
 LOGGED_ARCHIVES = 5
-# Member names that would lead out of the raw folder: absolute, or with a `..` segment.
-_ESCAPING_NAME = r"^/|(^|/)\.\.(/|\z)"
+# Beside the raw folder, under its name and this ending, lie the names that each run wrote.
+HISTORY_ENDING = ".history"
 
 
 @dataclass(frozen=True)
 class Expansion:
-    """What unpacking did: the `files` that it wrote and the `damaged` archives that it left."""
+    """What unpacking did: the `files` that it wrote and the `damaged` archives that it left.
+
+    `clashing` lists the members that were left out because their name needs a folder where there
+    is a file, or the reverse.
+    """
 
     files: DataFrame
     damaged: DataFrame
+    clashing: DataFrame
 
 
 def warn_of_damage(damaged: DataFrame) -> None:
@@ -41,28 +51,77 @@ def warn_of_damage(damaged: DataFrame) -> None:
         logger.warning("more archives are damaged; the damage report lists them all")
 
 
+def _leads_out(name: str) -> bool:
+    return name.startswith("/") or ".." in name.split("/")
+
+
+def _withdraw_stale_files(writer: FileWriter, names: DataFrame, raw_folder: str) -> None:
+    """Move out the files that the last run wrote and this one does not, then record its names."""
+    spark = names.sparkSession
+    history = qualify(spark, raw_folder) + HISTORY_ENDING
+    manifests = CommitLog(spark, history, "member_name STRING")
+    run_no = manifests.next_version()
+    if run_no > 0:
+        keeping = Folder.at(spark, join_path(history, RETIRED_FOLDER, f"run-{run_no}"))
+
+        def withdraw(file: dict) -> list[dict]:
+            writer.withdraw(file["member_name"], keeping)
+            return []
+
+        stale = manifests.read_last(before=run_no).join(names, "member_name", "left_anti")
+        run_to_end(map_files(spread(stale, ["member_name"]), withdraw, "member_name STRING"))
+    manifests.commit(names, run_no)
+
+
+def _place_files(writer: FileWriter, drafts: DataFrame) -> DataFrame:
+    """Rename drafts into place; `file_name` is null for those that clash. Files beat folders."""
+    folders = """transform(sequence(1, regexp_count(member_name, '/')),
+                           depth -> substring_index(member_name, '/', depth))"""
+    within_files = (
+        drafts.where("contains(member_name, '/')")
+        .select("member_name", F.explode(F.expr(folders)).alias("folder"))
+        .join(drafts.selectExpr("member_name AS folder"), "folder", "left_semi")
+        .selectExpr("member_name", "true AS clashes")
+        .distinct()
+    )
+
+    def place(file: dict) -> Iterator[dict]:
+        name = None if file["clashes"] else writer.place(file["draft"], file["member_name"])
+        yield {"file_name": name}
+
+    judged = spread(drafts.join(within_files, "member_name", "left"), ["member_name"])
+    return materialize(map_files(judged, place, f"file_name STRING, {drafts.schema.toDDL()}"))
+
+
 def expand_archives(
     landing: Landing, raw_folder: str, member_suffixes: Sequence[str] = (DATA_SUFFIX,)
 ) -> Expansion:
     """Copy every member with one of the suffixes, byte for byte, to `raw_folder` plus its name.
 
-    A first pass checks each archive in full and lists its members, so a damaged archive leaves no
-    file and equal names are settled on the listing alone. A second pass streams the winners to
-    their place. Unpacked bytes are never shuffled, and running again writes the same files.
+    Each archive is inflated once, which checks it, hashes its members and writes them as drafts.
+    Damage and equal names are settled on the listing alone, and the winners are renamed into place.
+    Running again writes the same files. What an earlier run wrote from an archive that is now
+    damaged or gone is moved to the history folder; nobody else's files are touched.
     """
-    inventory = materialize(landing.inventory())
-    members = data_members(inventory, member_suffixes)
-    winners = winning_members(members.where(~members.member_name.rlike(_ESCAPING_NAME)))
-
-    with file_writer(inventory.sparkSession, raw_folder) as writer:
+    suffixes = member_suffixes if isinstance(member_suffixes, str) else tuple(member_suffixes)
+    with file_writer(landing.objects.sparkSession, raw_folder) as writer:
 
-        def copy(name: str, stream: BinaryIO) -> Iterator[dict]:
-            writer.write(name, stream)
-            yield {"file_name": name, **writer.describe(name)}
+        def stage(member: dict, stream: BinaryIO) -> Iterator[dict]:
+            name = member["member_name"]
+            if name.endswith(suffixes) and not _leads_out(name):
+                yield member | writer.stage(stream)
 
-        schema = "file_name STRING, object_key STRING, size_bytes BIGINT, sha256 STRING"
-        files = materialize(landing.unpack(winners, copy, schema))
+        fields = "draft STRING, size_bytes BIGINT, sha256 STRING"
+        staged = materialize(landing.unpack(stage, fields))
+        drafts = standing_rows(staged, inventory_of(staged))
+        _withdraw_stale_files(writer, drafts.select("member_name"), raw_folder)
+        placed = _place_files(writer, drafts)
 
-    damaged = damaged_archives(inventory)
+    damaged = damaged_archives(inventory_of(staged))
     warn_of_damage(damaged)
-    return Expansion(files, damaged)
+    written = placed.where("file_name IS NOT NULL")
+    return Expansion(
+        written.select("file_name", "object_key", "size_bytes", "sha256"),
+        damaged,
+        placed.where("file_name IS NULL").select("object_key", "member_name"),
+    )

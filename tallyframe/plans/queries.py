@@ -102,6 +102,14 @@ def export_labelled_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.labelled_cells(stored)
 
 
+def publish_labelled_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all tables under the names and labels that readers know, and list their columns."""
+    output_folder = new_folder(spark, "labelled")
+    facts = to_facts(read_table(spark, data_dir, "ballot_rows"))
+    publish.publish_results(facts, output_folder, labelled=True)
+    return results.describe_columns(spark, output_folder, list(labels.LABELLED_FOLDERS.values()))
+
+
 def latest_bulletin_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last sending of each bulletin, as stored."""
     latest = latest_bulletins(read_table(spark, data_dir, "ballot_rows"))

@@ -3,13 +3,14 @@
 import hashlib
 import io
 import posixpath
-import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import BinaryIO
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.paths import join_path, temporary_folder
@@ -17,6 +18,7 @@ from tallyframe.sources.files import Folder, map_files
 from tallyframe.workspace import run_to_end
 
 _MAX_SEGMENT_BYTES = 255
+_CHUNK_BYTES = 2**20
 
 
 def storable_name(name: str) -> str:
@@ -38,22 +40,45 @@ class FileWriter:
     target: Folder
     staging: Folder
 
+    def stage(self, source: BinaryIO) -> dict:
+        """Copy a stream to a private `draft`, and tell the size_bytes and sha256 written."""
+        draft, digest = join_path(self.staging.path, uuid.uuid4().hex), hashlib.sha256()
+        with self.staging.file_system.open_output_stream(draft) as stream:
+            while chunk := source.read(_CHUNK_BYTES):
+                stream.write(chunk)
+                digest.update(chunk)
+            return {"draft": draft, "size_bytes": stream.tell(), "sha256": digest.hexdigest()}
+
+    def place(self, draft: str, name: str) -> str | None:
+        """Rename a draft into place and return its name there, or None if that is blocked.
+
+        A name is blocked if it is a folder's, or lies within a file's.
+        """
+        file_system, name = self.target.file_system, storable_name(name)
+        *folders, final = accumulate(name.split("/"), join_path, initial=self.target.path)
+        staged, present, *above = file_system.get_file_info([draft, final, *folders[1:]])
+        if present.type == FileType.Directory or any(entry.is_file for entry in above):
+            return None
+        # A task that is repeated finds the drafts gone that it had placed.
+        if staged.is_file or not present.is_file:
+            self._move(draft, final)
+        return name
+
     def write(self, name: str, source: BinaryIO) -> None:
         """Copy a stream to a private name, then rename it into place."""
-        file_system = self.target.file_system
-        draft = join_path(self.staging.path, uuid.uuid4().hex)
-        final = join_path(self.target.path, storable_name(name))
-        with file_system.open_output_stream(draft) as stream:
-            shutil.copyfileobj(source, stream)
-        if "/" in name:
-            file_system.create_dir(posixpath.dirname(final))
-        file_system.move(draft, final)
-
-    def describe(self, name: str) -> dict:
-        """The size_bytes and sha256 of a file, as read back from the folder."""
-        with self.target.open(storable_name(name)) as stream:
-            digest = hashlib.file_digest(stream, "sha256")
-            return {"size_bytes": stream.tell(), "sha256": digest.hexdigest()}
+        if self.place(self.stage(source)["draft"], name) is None:
+            raise FileExistsError(f"{name} clashes with a file or folder in {self.target.path}")
+
+    def withdraw(self, name: str, keeping: Folder) -> None:
+        """Move a file, if it is still there, to another folder of the same store."""
+        path = join_path(self.target.path, storable_name(name))
+        if self.target.file_system.get_file_info(path).is_file:
+            self._move(path, join_path(keeping.path, storable_name(name)))
+
+    def _move(self, source: str, target: str) -> None:
+        if posixpath.dirname(target) != self.target.path:
+            self.target.file_system.create_dir(posixpath.dirname(target))
+        self.target.file_system.move(source, target)
 
 
 @contextmanager

@@ -2,23 +2,25 @@
 
 import io
 import lzma
+import posixpath
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.operators.skew import broadcast_if_small, spread
 from tallyframe.paths import join_path
 from tallyframe.schema import table_schema
 from tallyframe.sources.delimited import BulletinReader
-from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
+from tallyframe.sources.files import Folder, list_files, map_files, spread_files
 
 LANDING_FOLDER = "landing"
 ARCHIVE_SUFFIX = ".zip"
@@ -28,6 +30,10 @@ ANY_SUFFIX = "*"
 INVENTORY_SCHEMA = """
     object_key STRING, damage STRING,
     members ARRAY<STRUCT<member_no: INT, member_name: STRING, size_bytes: BIGINT>>"""
+MEMBER = ("object_key", "member_no")
+
+# Takes a member's member_no and member_name, and its bytes; yields rows as for `map_files`.
+Visitor = Callable[[dict, BinaryIO], Iterable]
 
 _CHUNK_BYTES = 2**20
 # What unpacking malformed bytes can raise.
@@ -59,32 +65,58 @@ def directly_in(folder: str, suffix: str = ANY_SUFFIX) -> Column:
     return in_folder & key.endswith("." + suffix.removeprefix("."))
 
 
-@contextmanager
-def _opened(row: dict, store: Folder | None) -> Iterator[zipfile.ZipFile]:
-    stream = store.open(row["object_key"]) if store else io.BytesIO(row["content"])
-    with stream, zipfile.ZipFile(stream) as archive:
-        yield archive
-
-
-def _checked_members(archive: zipfile.ZipFile) -> Iterator[dict]:
-    for number, member in enumerate(archive.infolist()):
-        if not 0 <= member.header_offset < archive.start_dir:
-            raise zipfile.BadZipFile(f"member {member.filename!r} lies outside the archive")
-        with archive.open(member) as stream:
-            while stream.read(_CHUNK_BYTES):
-                pass
-        if not member.is_dir():
-            yield dict(member_no=number, member_name=member.filename, size_bytes=member.file_size)
+class _DamageError(Exception):
+    """An archive does not unpack."""
 
 
-def _inspect(row: dict, store: Folder | None) -> dict:
+@contextmanager
+def _noting_damage(in_store: bool) -> Iterator[None]:
     try:
-        with _opened(row, store) as archive:
-            return {"members": list(_checked_members(archive))}
+        yield
     except _MALFORMED as error:
-        if store and isinstance(error, OSError) and str(error) != _MALFORMED_BZIP2:
+        if in_store and isinstance(error, OSError) and str(error) != _MALFORMED_BZIP2:
             raise
-        return {"damage": f"{type(error).__name__}: {error}"}
+        raise _DamageError(f"{type(error).__name__}: {error}") from error
+
+
+class _MemberStream(io.RawIOBase):
+    """A member's bytes. Only failures to read them count as damage, not those of their reader."""
+
+    def __init__(self, member: BinaryIO, guard: Callable[[], AbstractContextManager]) -> None:
+        self._member, self._guard = member, guard
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        with self._guard():
+            return self._member.readinto(buffer)
+
+
+def _plain_name(name: str) -> str:
+    """A member's name without empty and `.` segments; one with a `..` segment stays as it is."""
+    return name if ".." in name.split("/") else posixpath.normpath(name)
+
+
+def _unpacked(source: BinaryIO, in_store: bool, visit: Visitor) -> Iterator:
+    """What `visit` makes of each member, and then the list of the members."""
+    guard, members = partial(_noting_damage, in_store), []
+    with guard():
+        archive = zipfile.ZipFile(source)
+    for number, entry in enumerate(archive.infolist()):
+        with guard():
+            if not 0 <= entry.header_offset < archive.start_dir:
+                raise zipfile.BadZipFile(f"member {entry.filename!r} lies outside the archive")
+            opened = archive.open(entry)
+        with opened, io.BufferedReader(_MemberStream(opened, guard)) as stream:
+            if not entry.is_dir():
+                member = dict(member_no=number, member_name=_plain_name(entry.filename))
+                yield from visit(member, stream)
+                members.append(member | {"size_bytes": entry.file_size})
+            # The checksum is tested only once the last byte is read.
+            while stream.read(_CHUNK_BYTES):
+                pass
+    yield {"members": members}
 
 
 @dataclass(frozen=True)
@@ -115,11 +147,10 @@ class Landing:
         suffix: str = ARCHIVE_SUFFIX,
     ) -> "Landing":
         """Select archives from the files in `store/folder`; keys are relative to `store`."""
-        listing = Folder.at(spark, join_path(store, folder)).listing()
         key = F.concat(F.lit(_key_prefix(folder)), "file_name").alias("object_key")
-        objects = spark.createDataFrame(listing).select(key, "modified_at", "size_bytes")
-        waiting = objects.where(directly_in(folder, suffix)).repartition(tasks_for(spark, listing))
-        return cls(waiting, Folder.at(spark, store))
+        files = list_files(spark, join_path(store, folder))
+        objects = files.select(key, "modified_at", "size_bytes")
+        return cls(objects.where(directly_in(folder, suffix)), Folder.at(spark, store))
 
     def listing(self) -> DataFrame:
         """Key, time and size of every archive; none is opened."""
@@ -127,29 +158,44 @@ class Landing:
 
     def inventory(self) -> DataFrame:
         """One row per archive: its files, or the `damage` if any member fails to unpack."""
-        store = self.store
-        return map_files(self._dealt(), lambda row: [_inspect(row, store)], INVENTORY_SCHEMA)
+        return inventory_of(self.unpack(lambda member, stream: ()))
 
-    def unpack(
-        self, winners: DataFrame, visit: Callable[[str, BinaryIO], Iterable], schema: str
-    ) -> DataFrame:
-        """Call `visit` with the name and stream of each of the `winning_members`.
+    def unpack(self, visit: Visitor, *fields: str) -> DataFrame:
+        """Inflate every archive once, which both checks it and hands its members to `visit`.
 
-        What it yields is gathered as in `map_files`, so `schema` may also name `object_key`.
+        The result has what `visit` yields, in the given SQL `fields` and with its member, and then
+        a row per archive for `inventory_of`. Damage and equal names show only afterwards, so store
+        the result and take its `standing_rows`. An archive's bytes are never joined with anything.
         """
         store = self.store
 
-        def visit_members(row: dict) -> Iterator:
-            with _opened(row, store) as archive:
-                for member in map(archive.infolist().__getitem__, sorted(row["member_nos"])):
-                    with archive.open(member) as stream:
-                        yield from visit(member.filename, stream)
+        def unpack_one(row: dict) -> Iterator:
+            with store.open(row["object_key"]) if store else io.BytesIO(row["content"]) as source:
+                try:
+                    yield from _unpacked(source, store is not None, visit)
+                except _DamageError as damage:
+                    yield {"damage": str(damage)}
+
+        dealt = spread(self.objects, ["object_key"]) if store else spread_files(self.objects)
+        schema = ", ".join([INVENTORY_SCHEMA, "member_no INT, member_name STRING", *fields])
+        return map_files(dealt, unpack_one, schema)
+
+    def lines(self, reader: BulletinReader) -> DataFrame:
+        """`unpack` the data lines of the members that are loaded, block by block."""
+
+        def parse(member: dict, stream: BinaryIO) -> Iterator[pa.Table]:
+            number, name = member["member_no"], member["member_name"]
+            if name.endswith(DATA_SUFFIX) and "/" not in name:
+                for lines in reader.parse_stream(stream):
+                    numbered = lines.append_column("member_no", pa.repeat(number, len(lines)))
+                    yield numbered.append_column("member_name", pa.repeat(name, len(lines)))
+
+        return self.unpack(parse, table_schema(reader.columns))
 
-        chosen = self._dealt().join(broadcast_if_small(winners), "object_key")
-        return map_files(chosen, visit_members, schema)
 
-    def _dealt(self) -> DataFrame:
-        return self.objects if self.store else spread_files(self.objects)
+def inventory_of(unpacked: DataFrame) -> DataFrame:
+    """The rows of `Landing.unpack` that describe whole archives."""
+    return unpacked.where("member_no IS NULL").select("object_key", "damage", "members")
 
 
 def data_members(inventory: DataFrame, suffixes: Iterable[str] = (DATA_SUFFIX,)) -> DataFrame:
@@ -164,34 +210,17 @@ def damaged_archives(inventory: DataFrame) -> DataFrame:
     return inventory.where("damage IS NOT NULL").select("object_key", "damage")
 
 
-def winning_members(members: DataFrame) -> DataFrame:
-    """Settle equal member names: the greatest object_key wins, and within it the last member.
-
-    Returns one row per archive that won anything, with the `member_nos` to take from it.
-    """
-    winners = members.groupBy("member_name").agg(
-        F.max(F.struct("object_key", "member_no")).alias("winner")
-    )
-    return winners.groupBy("winner.object_key").agg(
-        F.collect_list("winner.member_no").alias("member_nos")
-    )
-
-
 def loadable_members(inventory: DataFrame) -> DataFrame:
     """The `data_members` at the top level of their archive; those in subfolders are not loaded."""
     return data_members(inventory).where("NOT contains(member_name, '/')")
 
 
-def read_archived_rows(landing: Landing, inventory: DataFrame, reader: BulletinReader) -> DataFrame:
-    """The data lines of the loadable members, straight from their archives, block by block.
+def standing_rows(unpacked: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The unpacked rows of undamaged archives, from the members that win their name.
 
-    Rows have object_key, member_name and the reader's columns. Equal member names are settled as
-    in `winning_members`.
+    The greatest object_key wins a name, and within that archive the last member.
     """
-
-    def parse(name: str, stream: BinaryIO) -> Iterator[pa.Table]:
-        for lines in reader.parse_stream(stream):
-            yield lines.append_column("member_name", pa.repeat(name, len(lines)))
-
-    schema = table_schema(["object_key", "member_name", *reader.columns])
-    return landing.unpack(winning_members(loadable_members(inventory)), parse, schema)
+    members = inventory.selectExpr("object_key", "inline(members)")
+    winners = members.groupBy("member_name").agg(F.max(F.struct(*MEMBER)).alias("winner"))
+    standing = unpacked.join(broadcast_if_small(winners.select("winner.*")), list(MEMBER), "semi")
+    return standing.drop("member_no", "damage", "members")

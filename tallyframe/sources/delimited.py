@@ -1,61 +1,105 @@
 """Delimited bulletin files, each read by the names in its own header.
 
-Spark's CSV source applies one header to a whole folder, by position, so a file with reordered or
-missing columns would put its values in the wrong place. Here Spark deals out files, or splits of
-large files, and each is parsed under its own header by Arrow's reader. No line is shuffled.
+Spark's CSV source applies one header to all its files, by position, so a file with reordered or
+missing columns would put its values in the wrong place. Headers are therefore read first, and each
+common one gets a CSV scan of its own. Arrow's reader takes, inside tasks, what that source cannot:
+members of archives, files that it would skip or decompress for their name, and stray layouts.
 """
 
 import io
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyframe.functions.parsing import quoted
+from tallyframe.functions.parsing import as_int, quoted
+from tallyframe.operators.skew import spread
+from tallyframe.paths import join_path, literal
 from tallyframe.schema import FACT_SOURCE_COLUMNS, PRESIDENT, RAW_COLUMNS, table_schema
 from tallyframe.sources.dialect import BULLETIN_DIALECT, Dialect
-from tallyframe.sources.files import Folder, map_files, spread_files, tasks_for
+from tallyframe.sources.files import Folder, list_files, map_files, spread_files
+from tallyframe.workspace import materialize
 
-# How much of a file a task takes on at once, and how much of that it holds in memory.
-SPLIT_BYTES = 16 * 2**20
+# How much of a file a task holds in memory.
 BLOCK_BYTES = 2 * 2**20
+# A header gets its own scan if it has one byte in so many, which keeps the plan small.
+MAX_SCANS = 20
+
+_HEADER_BYTES = 2**13
+_ORDINARY_NAME = r"(?i)^[\p{L}\d][\p{L}\w .()+-]*\.(csv|tsv|txt)\z"
 
 
 @dataclass(frozen=True)
 class BulletinReader:
     """Reads the given `columns` of bulletin files, all as text.
 
-    With `offices`, lines of other offices are dropped as they are parsed. Handing them to Spark
-    first would take several times as long as parsing them.
+    With `offices`, lines of other offices are dropped as they are parsed.
     """
 
     columns: Sequence[str] = RAW_COLUMNS
     offices: Sequence[int] | None = None
     dialect: Dialect = BULLETIN_DIALECT
-    split_bytes: int = SPLIT_BYTES
     block_bytes: int = BLOCK_BYTES
 
-    def read_folder(self, spark: SparkSession, location: str) -> DataFrame:
+    def read_folder(
+        self, spark: SparkSession, location: str, files: DataFrame | None = None
+    ) -> DataFrame:
         """The data lines of every file directly in a folder, each with its `file_name`.
 
-        Files are dealt out in splits, so one huge file is shared by many tasks.
+        Given `files`, with file_name and size_bytes, only those are read. A scan takes a CR at the
+        very end of a field for part of a line ending.
         """
         folder = Folder.at(spark, location)
-        listing = folder.listing()
-        starts = f"explode(sequence(0L, size_bytes - 1, {self.split_bytes})) AS start"
-        files = spark.createDataFrame(listing).where("size_bytes > 0")
-        splits = files.selectExpr("file_name", starts).repartition(tasks_for(spark, listing))
-
-        def read_split(split: dict) -> Iterator[pa.Table]:
-            start, end = split["start"], split["start"] + self.split_bytes
-            with folder.open(split["file_name"]) as stream:
-                yield from self.parse_stream(stream, start, end)
-
-        return map_files(splits, read_split, table_schema(["file_name", *self.columns]))
+        files = self._with_layouts(folder, list_files(spark, location) if files is None else files)
+        layouts = _common_layouts(files)
+        scans = [
+            self._scan(spark, [join_path(literal(location), name) for name in names], layout)
+            for layout, names in layouts.items()
+        ]
+
+        def parse(file: dict) -> Iterator[pa.Table]:
+            with folder.open(file["file_name"]) as stream:
+                yield from self.parse_stream(stream)
+
+        others = files.where(F.col("layout").isNull() | ~F.col("layout").isin(list(layouts)))
+        parsed = map_files(others, parse, table_schema(["file_name", *self.columns]))
+        return reduce(DataFrame.unionByName, [*scans, parsed])
+
+    @staticmethod
+    def _with_layouts(folder: Folder, files: DataFrame) -> DataFrame:
+        """The files that are not empty; those that Spark can scan have their header as `layout`."""
+
+        def read_header(file: dict) -> Iterator[dict]:
+            with folder.open(file["file_name"], _HEADER_BYTES) as stream:
+                first_line = stream.readline()
+            # Spark would pass over a blank first line, and take the next one for the header.
+            yield {"layout": first_line if file["ordinary"] and max(first_line) > 32 else None}
+
+        named = files.where("size_bytes > 0").select(
+            "file_name", "size_bytes", F.col("file_name").rlike(_ORDINARY_NAME).alias("ordinary")
+        )
+        schema = "file_name STRING, size_bytes BIGINT, layout BINARY"
+        return materialize(map_files(spread(named, ["file_name"]), read_header, schema))
+
+    def _scan(self, spark: SparkSession, paths: list[str], layout: bytes) -> DataFrame:
+        header = self.dialect.header(layout)
+        schema = table_schema(f"_{place}" for place in range(len(header)))
+        # The last field of a line, whichever that is, still has the CR of a CRLF.
+        without_cr = r"nullif(if(endswith({0}, '\r'), left({0}, length({0}) - 1), {0}), '')"
+        fields = {name: without_cr.format(f"_{place}") for place, name in enumerate(header)}
+        reader = spark.read.options(**self.dialect.csv_options())
+        lines = reader.csv(paths, schema).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            *(f"{fields.get(c.upper(), 'string(NULL)')} AS {quoted(c)}" for c in self.columns),
+        )
+        if self.offices is None:
+            return lines
+        return lines.where(as_int("cd_cargo_pergunta").isin(*self.offices))
 
     def read_contents(self, files: DataFrame) -> DataFrame:
         """Replace the `content` of a table of files by its data lines."""
@@ -67,16 +111,12 @@ class BulletinReader:
 
         return map_files(spread_files(files), read_content, schema)
 
-    def parse_stream(
-        self, stream: BinaryIO, start: int = 0, end: int = sys.maxsize
-    ) -> Iterator[pa.Table]:
-        """The data lines that begin between two offsets of an open file, a block at a time."""
+    def parse_stream(self, stream: BinaryIO) -> Iterator[pa.Table]:
+        """The data lines of an open file, a block at a time."""
         header = stream.readline()
-        if start > len(header):
-            stream.seek(start - 1)
-            stream.readline()
-        while body := _whole_lines(stream, min(self.block_bytes, end - stream.tell())):
-            yield self._parse(header + body)
+        while block := stream.read(self.block_bytes):
+            rest_of_line = b"" if block.endswith(b"\n") else stream.readline()
+            yield self._parse(header + block + rest_of_line)
 
     def _parse(self, content: bytes) -> pa.Table:
         lines = self.dialect.parse(content, self.columns)
@@ -89,6 +129,13 @@ class BulletinReader:
 PRESIDENTIAL_LINES = BulletinReader(FACT_SOURCE_COLUMNS, (PRESIDENT,))
 
 
-def _whole_lines(stream: BinaryIO, size: int) -> bytes:
-    block = stream.read(max(size, 0))
-    return block if not block or block.endswith(b"\n") else block + stream.readline()
+def _common_layouts(files: DataFrame) -> dict[bytes, list[str]]:
+    """The names of the files of each common layout, which Spark needs to plan their scan."""
+    all_bytes = files.select(F.sum("size_bytes")).scalar()
+    common = (
+        files.where("layout IS NOT NULL")
+        .groupBy("layout")
+        .agg(F.collect_list("file_name").alias("names"), F.sum("size_bytes").alias("bytes"))
+        .where(F.col("bytes") * MAX_SCANS >= all_bytes)
+    )
+    return {bytes(layout): names for layout, names, _ in common.collect()}

@@ -1,4 +1,4 @@
-"""The format of bulletin files: as column expressions for audits, and as a reader for tasks."""
+"""The format of bulletin files: for Spark's CSV source, for audits, and as a reader for tasks."""
 
 import codecs
 import re
@@ -39,6 +39,24 @@ class Dialect:
         in_quotes, bare = '(?<=")[^"]*(?:""[^"]*)*+', f"[^{separator}]*"
         return f'"?({in_quotes}|{bare})"?{separator}'
 
+    def csv_options(self) -> dict[str, str]:
+        """The options that make Spark's CSV source read this format."""
+        return {
+            "sep": self.separator,
+            "encoding": _CHARSETS[codecs.lookup(self.encoding).name],
+            "header": "true",
+            "escape": '"',
+            # Otherwise a CR within a field would end its line, and a NUL would be dropped.
+            "lineSep": "\n",
+            "charToEscapeQuoteEscaping": "\uffff",
+            # The parser loses its place when it skips a field that holds a doubled quote.
+            "columnPruning": "false",
+        }
+
+    def header(self, first_line: bytes) -> list[str]:
+        """The column names in the first line of a file."""
+        return self._split(re.sub(r"\r?\n", "", first_line.decode(self.encoding)))
+
     def lines(self, content: str) -> Column:
         """The decoded lines of a binary column, without their LF or CRLF endings."""
         text = F.decode(content, _CHARSETS[codecs.lookup(self.encoding).name])
@@ -87,9 +105,13 @@ class Dialect:
 
         Arrow needs as many fields as the header has, and takes a lone CR for a line ending.
         """
-        if "\r" in body or not body.strip("\n"):
-            return schema.empty_table(), body.split("\n")
         ragged = []
+        if "\r" in body:
+            lines = body.split("\n")
+            ragged = [line for line in lines if "\r" in line]
+            body = "\n".join(line for line in lines if "\r" not in line)
+        if not body.strip("\n"):
+            return schema.empty_table(), ragged
 
         def set_aside(row: arrow_csv.InvalidRow) -> str:
             ragged.append(row.text)

@@ -13,26 +13,28 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallyframe.paths import join_path, qualify
+from tallyframe.operators.skew import spread
+from tallyframe.paths import exists, join_path, qualify
+from tallyframe.workspace import materialize
 
-BYTES_PER_TASK = 128 * 2**20
-OPEN_COST_BYTES = 2**18
 BATCH_BYTES = 2 * 2**20
 READ_AHEAD_BYTES = 2**20
 
-_LISTING = pa.schema(
-    {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
-)
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LISTING = "file_name STRING, modified_at TIMESTAMP, size_bytes BIGINT"
 # Hadoop's names for the schemes that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def arrow_address(uri: str) -> tuple[str, str]:
+    """Split Hadoop's spelling of a location into Arrow's of its store, and the path within."""
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri).groups("")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/", path
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder in shared storage, in a form that can be sent to tasks."""
@@ -43,43 +45,41 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Folder":
         """Resolve a location the way the session does."""
-        uri = qualify(spark, location)
-        scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri).groups("")
-        root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+        root_uri, path = arrow_address(qualify(spark, location))
         file_system, root = arrow_fs.FileSystem.from_uri(root_uri)
         return cls(file_system, root.rstrip("/") + path)
 
-    def open(self, name: str) -> BinaryIO:
+    def open(self, name: str, read_ahead: int = READ_AHEAD_BYTES) -> BinaryIO:
         """Open one file for buffered, seekable reading."""
         file = self.file_system.open_input_file(join_path(self.path, name))
-        return io.BufferedReader(file, READ_AHEAD_BYTES)
+        return io.BufferedReader(file, read_ahead)
 
-    def listing(self) -> pa.Table:
-        """file_name, modified_at and size_bytes of every file directly in the folder."""
-        entries = self.file_system.get_file_info(arrow_fs.FileSelector(self.path))
-        files = [
-            {"file_name": entry.base_name, "modified_at": entry.mtime, "size_bytes": entry.size}
-            for entry in entries
-            if entry.is_file
-        ]
-        return pa.Table.from_pylist(files, _LISTING)
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """file_name, modified_at and size_bytes of every file that is directly in a folder now."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"there is no folder at {location}")
+    folder = Folder.at(spark, location)
 
-def whole_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """A folder as a table or stream of file_name, modified_at and content.
+    def list_folder(_: dict) -> Iterator[pa.Table]:
+        entries = folder.file_system.get_file_info(arrow_fs.FileSelector(folder.path))
+        files = [entry for entry in entries if entry.is_file]
+        fields = {"file_name": "base_name", "modified_at": "mtime", "size_bytes": "size"}
+        yield pa.table({name: [getattr(f, field) for f in files] for name, field in fields.items()})
 
-    This is Spark's binary file source, so it suits files of modest size and ordinary names.
-    """
-    files = reader.format("binaryFile").schema(_BINARY_FILES).load(str(location))
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content"
-    )
+    return materialize(map_files(spark.range(1, numPartitions=1), list_folder, _LISTING))
+
+
+def whole_files(spark: SparkSession, location: str) -> DataFrame:
+    """A folder as a table of file_name, modified_at and content; a task holds a file whole."""
+    folder = Folder.at(spark, location)
 
+    def read(file: dict) -> Iterator[dict]:
+        with folder.open(file["file_name"]) as stream:
+            yield {"content": stream.read()}
 
-def tasks_for(spark: SparkSession, listing: pa.Table) -> int:
-    """How many tasks should share the listed files: by their size, and at least one per core."""
-    weight = int(listing["size_bytes"].to_numpy().sum()) + OPEN_COST_BYTES * len(listing)
-    return max(spark.sparkContext.defaultParallelism, weight // BYTES_PER_TASK)
+    files = spread(list_files(spark, location), ["file_name"])
+    return map_files(files, read, "file_name STRING, modified_at TIMESTAMP, content BINARY")
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def map_files(files: DataFrame, visit: Callable[[dict], Iterable], schema: str)
     """Call `visit` on the executors for each row, a file, and gather what it yields.
 
     It may yield single rows as dicts, or many as Arrow tables. Columns of `schema` that they lack
-    are filled from the file's own row. Output is handed on in batches of a few megabytes, so a
-    task never holds all that a large file gives.
+    are filled from the file's own row, or else null. Output is handed on in batches of a few
+    megabytes, so a task never holds all that a large file gives.
     """
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_schema(result_type)
@@ -120,7 +120,8 @@ def map_files(files: DataFrame, visit: Callable[[dict], Iterable], schema: str)
         given = dict(zip(rows.column_names, rows.columns))
         for field in arrow_type:
             if field.name not in given:
-                given[field.name] = pa.repeat(pa.scalar(file[field.name], field.type), len(rows))
+                value = pa.scalar(file.get(field.name), field.type)
+                given[field.name] = pa.repeat(value, len(rows))
         return pa.table(given, arrow_type)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

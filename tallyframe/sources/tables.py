@@ -1,12 +1,9 @@
 """The Parquet input tables of a data folder, each stored as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyframe.paths import join_path
 from tallyframe.schema import RAW_COLUMNS, table_schema
-from tallyframe.sources.archives import LANDING_FOLDER
-from tallyframe.sources.files import whole_files
 
 TABLE_SCHEMAS = {
     "ballot_rows": table_schema(RAW_COLUMNS),
@@ -47,22 +44,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which Parquet files with rows of the named table arrive."""
-    return _stream_reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(str(folder))
-
-
-def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder in which the archives themselves arrive, as rows of `landing_objects`."""
-    files = whole_files(_stream_reader(spark, files_per_batch), folder)
-    key = f"'{LANDING_FOLDER}/' || file_name AS object_key"
-    return files.selectExpr(key, "modified_at", "content")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))

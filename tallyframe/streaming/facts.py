@@ -1,5 +1,7 @@
 """Streams of bulletin files: archives into facts, and bulletin rows into the scorecard."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ from tallyframe.sources.archives import (
     LANDING_FOLDER,
     Landing,
     damaged_archives,
+    inventory_of,
     loadable_members,
-    read_archived_rows,
+    standing_rows,
 )
 from tallyframe.sources.delimited import PRESIDENTIAL_LINES
 from tallyframe.streaming.job import StatefulJob, StreamJob
+from tallyframe.workspace import cached
 
 _ORIGIN = ("member_name", "object_key")
 
@@ -36,6 +40,7 @@ class ArchiveIngest(StreamJob):
     """
 
     FACT_SCHEMA = table_schema([*FACT_COLUMNS, *_ORIGIN], integers=COUNTERS)
+    LISTING_SCHEMA = "object_key STRING, modified_at TIMESTAMP, size_bytes BIGINT"
     input_table = "landing_objects"
     input_columns = ("object_key", "modified_at", "content")
 
@@ -44,13 +49,37 @@ class ArchiveIngest(StreamJob):
         self._landing_folder = landing
         self._inventory = self._log("inventory", INVENTORY_SCHEMA)
         self._facts = self._log("facts", self.FACT_SCHEMA)
+        self._taken = self._log("taken", self.LISTING_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        landing = Landing.from_table(batch, self._landing_folder)
-        inventory = self._inventory.commit(landing.inventory(), batch_id)
-        warn_of_damage(damaged_archives(inventory))
-        rows = read_archived_rows(landing, inventory, PRESIDENTIAL_LINES)
-        self._facts.commit(to_facts(rows, carry=_ORIGIN), batch_id)
+        self._load(Landing.from_table(batch, self._landing_folder), batch_id)
+
+    def catch_up_with_folder(self, landing: Landing, files_per_batch: int | None = None) -> None:
+        """Load the archives of a folder that are new, or were damaged and have changed since.
+
+        This takes the place of a stream, since Spark's file source passes over empty files and
+        names that begin with `_` or `.`. Each batch's archives are recorded first, so that a batch
+        that was stopped is finished with the same ones. Feed a job in only one of the two ways.
+        """
+        while True:
+            batch_id = self._facts.next_version()
+            sound = self._inventory.read_all(before=batch_id).where("damage IS NULL")
+            untried = landing.listing().subtract(self._taken.read_all(before=batch_id))
+            due = untried.join(sound, "object_key", "left_anti")
+            if due.isEmpty():
+                return
+            if files_per_batch:
+                due = due.orderBy("modified_at", "object_key").limit(files_per_batch)
+            taken = self._taken.commit(due, batch_id)
+            still_there = taken.join(landing.objects, "object_key", "left_semi")
+            self._load(replace(landing, objects=still_there), batch_id)
+
+    def _load(self, landing: Landing, batch_id: int) -> None:
+        with cached(landing.lines(PRESIDENTIAL_LINES)) as unpacked:
+            inventory = self._inventory.commit(inventory_of(unpacked), batch_id)
+            warn_of_damage(damaged_archives(inventory))
+            facts = to_facts(standing_rows(unpacked, inventory), carry=_ORIGIN)
+            self._facts.commit(facts, batch_id)
 
     def facts(self) -> DataFrame:
         """The loaded facts, each with its member_name and object_key."""
@@ -63,8 +92,10 @@ class ArchiveIngest(StreamJob):
         return loaded.join(broadcast_if_small(superseded), list(_ORIGIN), "left_anti")
 
     def damaged(self) -> DataFrame:
-        """The archives that were skipped, and why."""
-        return damaged_archives(self._inventory.read_all())
+        """The archives that were skipped and have not been mended since, and why."""
+        inventory = self._inventory.read_all()
+        sound = inventory.where("damage IS NULL")
+        return damaged_archives(inventory).join(sound, "object_key", "left_anti").distinct()
 
     def read(self) -> DataFrame:
         """The archive, fact count and votes of each loaded member."""

@@ -48,7 +48,8 @@ def landing_archives(data_dir):
         if re.fullmatch(r"landing/[^/]*\.zip", item["object_key"]):
             try:
                 archive = zipfile.ZipFile(io.BytesIO(item["content"]))
-                files = [(m.filename, archive.read(m)) for m in archive.filelist if not m.is_dir()]
+                members = [member for member in archive.filelist if not member.is_dir()]
+                files = [(m.filename.removeprefix("./"), archive.read(m)) for m in members]
             except (zipfile.BadZipFile, zlib.error):
                 files = None
             archives[item["object_key"]] = files

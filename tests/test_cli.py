@@ -69,6 +69,31 @@ def test_archives_are_streamed_from_the_landing_folder_itself(run, store, tmp_pa
     assert "|a.csv|landing/a.zip|2|40|" in loaded
 
 
+def test_the_stream_takes_hidden_and_empty_archives_too(run, store, tmp_path, caplog):
+    def with_votes(name, votes):
+        return zip_bytes((name, csv_bytes([ballot(qt_votos=votes)])))
+
+    command = ("stream", "archive-ingest", f"{store}/landing", tmp_path / "job", "--batch-files", 3)
+    write_folder(store, {"landing/_c.zip": with_votes("c.csv", 3), "landing/d.zip": b""})
+    assert "|c.csv|landing/_c.zip|1|3|" in run(*command)
+    assert "landing/d.zip" in caplog.text
+    write_folder(store, {"landing/d.zip": with_votes("d.csv", 4)})
+    loaded = run(*command)
+    assert "|d.csv|landing/d.zip|1|4|" in loaded and "|c.csv|landing/_c.zip|1|3|" in loaded
+
+
+def test_the_audit_accounts_for_every_file_whatever_its_name_or_size(run, tmp_path):
+    found = run("audit", write_folder(tmp_path, {"_b.csv": b"X", ".c.csv": b"Y", "empty.csv": b""}))
+    assert "|_b.csv|1|" in found and "|.c.csv|1|" in found and "|empty.csv|0|" in found
+
+
+def test_loads_are_appended_and_compacted(run, tmp_path):
+    raw = write_folder(tmp_path / "raw", {"a.csv": csv_bytes([ballot()])})
+    for _ in range(2):
+        run("append", raw, tmp_path / "facts")
+    assert "|1|AA|2|20|1|" in run("compact", tmp_path / "facts")
+
+
 def test_a_raw_folder_can_be_audited_loaded_and_queried(run, tmp_path):
     sound = csv_bytes([ballot(nr_turno=2)])
     raw = write_folder(tmp_path / "raw", {"a.csv": sound, "b (1).csv": sound, "c.csv": b"X\n1;2"})

@@ -7,15 +7,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
+from tallyframe.operators import skew
 from tallyframe.operators.ballots import to_facts
+from tallyframe.paths import RETIRED_FOLDER
 from tallyframe.plans import labels, publish, results
 from tallyframe.plans.landing import expand_archives
 from tallyframe.schema import FACT_COLUMNS
 from tallyframe.sinks.files import FileWriter
 from tallyframe.sinks.parquet import IncompleteTableError, TableExistsError, write_table
+from tallyframe.sources import archives as archive_source
 from tallyframe.sources.archives import Landing
 from tallyframe.sources.tables import read_table
 from tallyframe.specifications import specification
+from tallyframe.streaming.facts import ArchiveIngest
 from tests.support.builders import (
     ballot,
     csv_bytes,
@@ -25,7 +29,7 @@ from tests.support.builders import (
     zip_bytes,
     zip_with_bad_checksum,
 )
-from tests.support.checks import assert_matches_sql, files_under, tuples_of
+from tests.support.checks import assert_matches_sql, files_under, physical_plan, tuples_of
 
 STATEMENTS = {"facts": "presidential_facts", "scorecard": "runoff_scorecard"}
 
@@ -58,10 +62,9 @@ def test_expansion_copies_winners_and_reports_damage(spark, tmp_path, caplog):
     landing = Landing.from_folder(spark, write_folder(tmp_path / "store", archives), "in")
     for _ in range(2):
         expansion = expand_archives(landing, f"{tmp_path}/target/raw/", [".csv", ".tsv"])
-        assert contents_under(tmp_path / "target") == {
-            "raw/x.csv": b"last",
-            "raw/sub/y.tsv": b"\xff\r\n",
-        }
+        written = contents_under(tmp_path / "target/raw")
+        assert written == {"x.csv": b"last", "sub/y.tsv": b"\xff\r\n"}
+        assert {entry.name for entry in (tmp_path / "target").iterdir()} == {"raw", "raw.history"}
     assert tuples_of(expansion.files.drop("sha256")) == [
         ("sub/y.tsv", "in/a.zip", 3),
         ("x.csv", "in/b.zip", 4),
@@ -71,22 +74,76 @@ def test_expansion_copies_winners_and_reports_damage(spark, tmp_path, caplog):
 
 
 def test_expansion_survives_tasks_that_die_in_mid_copy(spark, tmp_path, monkeypatch):
-    write, deaths = FileWriter.write, write_folder(tmp_path / "deaths", {})
+    stage, place, deaths = FileWriter.stage, FileWriter.place, write_folder(tmp_path / "deaths", {})
 
-    def write_half_at_first(writer, name, source):
+    def stage_half_at_first(writer, source):
         if TaskContext.get().attemptNumber() > 0:
-            return write(writer, name, source)
-        Path(deaths, name).touch()
+            return stage(writer, source)
+        Path(deaths, "staging").touch()
         chunks = [source.read(2)]
-        return write(writer, name, SimpleNamespace(read=lambda size: chunks.pop()))
+        return stage(writer, SimpleNamespace(read=lambda size: chunks.pop()))
+
+    def place_one_at_first(writer, draft, name):
+        placed = place(writer, draft, name)
+        if TaskContext.get().attemptNumber() == 0:
+            Path(deaths, "placing").touch()
+            raise ConnectionError("made-up outage")
+        return placed
 
-    monkeypatch.setattr(FileWriter, "write", write_half_at_first)
+    monkeypatch.setattr(FileWriter, "stage", stage_half_at_first)
+    monkeypatch.setattr(FileWriter, "place", place_one_at_first)
     files = {f"{n}.csv": b"whole %d" % n for n in range(20)}
     archives = {f"landing/{name}.zip": zip_bytes((name, data)) for name, data in files.items()}
     landing = Landing.from_folder(spark, write_folder(tmp_path / "store", archives))
     assert expand_archives(landing, str(tmp_path / "raw")).files.count() == len(files)
     assert contents_under(tmp_path / "raw") == files
-    assert files_under(deaths)
+    assert set(files_under(deaths)) == {"staging", "placing"}
+
+
+def landing_of(spark, **archives):
+    rows = [dict(object_key=f"landing/{name}.zip", content=data) for name, data in archives.items()]
+    return Landing.from_table(frame(spark, "landing_objects", rows))
+
+
+def test_odd_member_names_are_reported_as_written_or_as_clashing(spark, tmp_path):
+    names = ["./a.csv", "a.csv/b.csv", "sub//c.csv", "x" * 300 + ".csv", "theirs/d.csv"]
+    raw = write_folder(tmp_path / "raw", {"theirs": b"keep me"})
+    expansion = expand_archives(landing_of(spark, a=zip_bytes(*((n, b"1") for n in names))), raw)
+    written = {name for (name,) in tuples_of(expansion.files.select("file_name"))}
+    assert written == set(files_under(raw)) - {"theirs"} > {"a.csv", "sub/c.csv"}
+    assert tuples_of(expansion.clashing.select("member_name")) == [(names[1],), (names[4],)]
+
+
+def test_a_rerun_drops_damaged_and_withdrawn_archives_as_a_dry_run_does(spark, tmp_path, published):
+    a, b, c = (zip_bytes((f"{n}.csv", csv_bytes(both_rounds(n)))) for n in (10, 500, 70))
+    raw = write_folder(tmp_path / "raw", {"theirs.csv": csv_bytes(both_rounds(3))})
+    first = publish.publish_from_landing(landing_of(spark, a=a, b=b, c=c), raw, published)
+    assert first.first().votes_1t == 580
+
+    landing = landing_of(spark, a=a, b=b[:-30])
+    again = tuples_of(publish.publish_from_landing(landing, raw, published))
+    assert again == tuples_of(results.dry_run(landing)) == [("AA", "ANA", 10, 20, 100, 100, 0, 10)]
+    assert set(files_under(raw)) == {"10.csv", "theirs.csv"}
+    assert set(files_under(f"{raw}.history/{RETIRED_FOLDER}")) == {"run-1/500.csv", "run-1/70.csv"}
+
+
+def test_archives_are_unpacked_once_and_never_joined(spark, tmp_path, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    map_files, plans = archive_source.map_files, []
+
+    def recorded(objects, visit, schema):
+        assert "content" not in schema
+        plans.append(physical_plan(objects))
+        return map_files(objects, visit, schema)
+
+    monkeypatch.setattr(archive_source, "map_files", recorded)
+    landing = landing_of(spark, a=zip_bytes(("a.csv", csv_bytes(both_rounds(1)))))
+    ingest = ArchiveIngest(spark, str(tmp_path / "job"))
+    ingest.store(landing.objects, 0)
+    scorecard = publish.publish_from_landing(landing, f"{tmp_path}/raw", f"{tmp_path}/out")
+    assert ingest.read().count() == scorecard.count() == results.dry_run(landing).count() == 1
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
 
 
 def test_a_scheduled_rerun_replaces_every_table(spark, tmp_path, published):
@@ -105,6 +162,7 @@ def test_a_scheduled_rerun_replaces_every_table(spark, tmp_path, published):
     assert {folder.name for folder in Path(published).iterdir()} == {
         *publish.TABLES,
         publish.DAMAGE_REPORT,
+        RETIRED_FOLDER,
     }
     damaged = results.open_result(spark, published, publish.DAMAGE_REPORT)
     assert tuples_of(damaged.select("object_key")) == [("landing/cut-7.zip",)]
@@ -182,3 +240,22 @@ def test_a_labelled_export_keeps_labels_and_types(spark, tmp_path, published):
         ("Dif. % Votos UF", "decimal(6,2)"),
         ("Dif. VotosUFCandidato", "int"),
     ]
+
+
+def test_labelled_publishing_stores_the_same_cells_under_other_names(spark, messy_dir, published):
+    facts = to_facts(read_table(spark, messy_dir, "ballot_rows"))
+    publish.publish_results(facts.limit(5), published, labelled=True)
+    outcomes = publish.publish_results(facts, published, labelled=True)
+    assert outcomes == dict.fromkeys(publish.TABLES, "replaced")
+    plain_names = {label: name for name, label in labels.LABELS.items()}
+    plain_names |= {name.upper(): name for name in FACT_COLUMNS}
+    for name in publish.TABLES:
+        table = spark.read.parquet(publish.table_folder(published, name, labelled=True))
+        renamed = table.toDF(*map(plain_names.get, table.columns))
+        assert_matches_sql(renamed, specification(STATEMENTS.get(name, name)), messy_dir)
+    described = results.describe_columns(spark, published, ["difPercVotosCandidatoUF"])
+    assert tuples_of(described.select("column_no", "column_label", "column_type"))[2:] == [
+        (3, "% Votos UF 1T", "decimal(5,2)"),
+        (4, "% Votos UF 2T", "decimal(5,2)"),
+        (5, "Dif. % Votos UF", "decimal(6,2)"),
+    ]
