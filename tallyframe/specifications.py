@@ -16,6 +16,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 SPECIFIED_QUERIES = {name: name for name in QUERIES if name in _FILES} | {
     "read_published_results": "published_table_previews",
     "export_labelled_scorecard": "labelled_scorecard_cells",
+    "publish_labelled_results": "labelled_table_columns",
     "merge_ballot_corrections": "corrected_votes",
     "stream_runoff_scorecard": "runoff_scorecard",
     "stream_live_tally": "live_tally",
