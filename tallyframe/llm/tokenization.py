@@ -1,54 +1,73 @@
 """Token ids for many texts at once, from a `tokenizers` file."""
 
+import re
 from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyframe.llm.arrays import bounds_of, ranges
-from tallyframe.llm.words import SPACED, spaced_words
+from tallyframe.llm.words import spaced_words
 
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 2_000
-_SPACING_PROBE = " It's  one,\ttwo\r\nand\v3\fÉ. "
+# Ways to cut a text into words, from the one that gives the fewest distinct words.
+_SPLITTINGS = ({"lower": True, "marks": b".,"}, {"lower": False, "marks": b".,"}, {"lower": False})
+_PROBE = " It's  ONE,\ttwo.\r\nAnd\v3.5,000\fÉ. e.g., www.example.com (so).., end.'s "
 
 
 class Encoder:
     """Encodes texts as the tokenizer does, without special tokens.
 
-    A tokenizer that drops white space encodes each word on its own, so the ids of the words seen
-    are kept, up to a fixed number, and most of a corpus is encoded by lookup. Broadcast an
-    encoder: executors then need no copy of the file, and the words outlast a task.
+    A tokenizer that drops white space encodes each word on its own, and may also ignore case and
+    set punctuation apart; a probe text shows which. The ids of the words seen are then kept, up to
+    a fixed number, and most of a corpus is encoded by lookup. Broadcast an encoder: executors then
+    need no copy of the file, and the words outlast a task.
     """
 
     def __init__(self, path: str | Path):
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, _ = self._encode_texts([_SPACING_PROBE])
-        self._by_word = np.array_equal(whole, self._encode_words(_SPACING_PROBE.split())[0])
-        self._forget()
+        self._slots: dict[bytes, int] = {}
+        self._ids = np.zeros(0, "<u4")
+        self._bounds = np.zeros(1, np.int64)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = "|".join(map(re.escape, added))
+        probe = pa.array([" ".join([_PROBE, *added])], pa.binary())
+        whole, _ = self._encode_texts(probe)
+        harmless = (s for s in _SPLITTINGS if np.array_equal(self._look_up(probe, s)[0], whole))
+        self._splitting = next(harmless, None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a binary column of texts, end to end, and the bounds of each text's ids."""
-        if not self._by_word:
-            return self._encode_texts([text.decode(errors="replace") for text in texts.to_pylist()])
-        words = spaced_words(texts, SPACED)
+        if self._splitting is None:
+            return self._encode_texts(texts)
+        return self._look_up(texts, self._splitting)
+
+    def _look_up(self, texts: pa.Array, splitting: dict) -> tuple[np.ndarray, np.ndarray]:
+        words = spaced_words(texts, **splitting)
+        # Added tokens match only as they are written, so lowering the case must not make one.
+        if self._added and pc.match_substring_regex(words.vocabulary, self._added).true_count:
+            words = spaced_words(texts, **splitting | {"lower": False})
         slots = self._slots_of(words.entries())
         starts = self._bounds[slots]
         sizes = (self._bounds[slots + 1] - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], sizes)], bounds_of(sizes)[words.bounds]
 
-    def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids = np.zeros(0, "<u4")
-        self._bounds = np.zeros(1, np.int64)
+    def _forget_newer_half(self) -> None:
+        """Common words tend to be met first, so the older half is the one to keep."""
+        while len(self._slots) > _CACHED_WORDS // 2:
+            self._slots.popitem()
+        self._bounds = self._bounds[: len(self._slots) + 1]
+        self._ids = self._ids[: self._bounds[-1]]
 
     def _slots_of(self, words: list[bytes]) -> np.ndarray:
         if len(self._slots) > _CACHED_WORDS:
-            self._forget()
+            self._forget_newer_half()
         slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
         unseen = np.flatnonzero(slots < 0)
         slots[unseen] = len(self._slots) + np.arange(len(unseen))
@@ -68,6 +87,7 @@ class Encoder:
             np.add.at(sizes, first + np.array(encoded.word_ids, np.int64), 1)
         return np.array(ids, "<u4"), sizes
 
-    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
         return np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of([len(each) for each in ids])

@@ -10,10 +10,10 @@ from tallyframe.llm.arrays import binary_column, bounds_of, distinct, flat_bytes
 
 _SPACE = ord(" ")
 _EVERY_BYTE = [bytes([byte]) for byte in range(256)]
+_IS_ALPHANUMERIC = np.array([byte.isalnum() for byte in _EVERY_BYTE])
 
 # Translation tables that turn separators into spaces.
-SPACED = b"".join(b" " if byte.isspace() else byte for byte in _EVERY_BYTE)
-SPACED_LOWER = SPACED.lower()
+_SPACED = b"".join(b" " if byte.isspace() else byte for byte in _EVERY_BYTE)
 _ALPHANUMERIC_LOWER = b"".join(
     b" " if byte.isascii() and not byte.isalnum() else byte.lower() for byte in _EVERY_BYTE
 )
@@ -48,11 +48,11 @@ class Words:
         return known, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _split(data: np.ndarray, text_bounds: np.ndarray) -> Words:
+def _split(data: np.ndarray, text_bounds: np.ndarray, *more_cuts: np.ndarray) -> Words:
     inside = data != _SPACE
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[text_bounds] = False
+    joined[np.concatenate([text_bounds, *more_cuts])] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
     coded = binary_column(data[inside], bounds_of(ends - starts)).dictionary_encode()
@@ -65,9 +65,14 @@ def _translated(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(bytearray(data).translate(table), np.uint8), bounds
 
 
-def spaced_words(texts: pa.Array, table: bytes = SPACED_LOWER) -> Words:
-    """What stands between ASCII white space, by default with A to Z in lower case."""
-    return _split(*_translated(texts, table))
+def spaced_words(texts: pa.Array, lower: bool = True, marks: bytes = b"") -> Words:
+    """What stands between ASCII white space, by default with A to Z in lower case.
+
+    Any of the `marks` also begins a new word where it follows an ASCII letter or digit.
+    """
+    data, bounds = _translated(texts, _SPACED.lower() if lower else _SPACED)
+    found = (np.flatnonzero(data == mark) for mark in marks)
+    return _split(data, bounds, *(places[_IS_ALPHANUMERIC[data[places - 1]]] for places in found))
 
 
 def plain_words(texts: pa.Array) -> Words:

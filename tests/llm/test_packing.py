@@ -1,5 +1,6 @@
 """Packed sequences give back every token, within all limits and with little padding."""
 
+import random
 from collections import defaultdict
 from itertools import accumulate
 from zlib import crc32
@@ -49,8 +50,9 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     encoder = tokenization.Encoder(tokenizer_file(name))
     texts = ["", " ", "It's  <|endoftext|>x", "ΟΔΟΣ Σ é ́a", "a\xa0b c\x1cd\x85 \xa0"]
-    for seed in range(4):
-        texts.append(prose(seed, 20))
+    fragments = [*"aZ9é.,')! \n", "'S", "<|endoftext|>", "<|EndOfText|>", "\u0301", "İ"]
+    for seed in range(40):
+        texts = [*texts[-5:], prose(seed, 20), "".join(random.Random(seed).choices(fragments, k=9))]
         ids, bounds = encoder.encode(pa.array(texts, pa.binary()))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
