@@ -14,6 +14,7 @@ from tallyframe.functions.parsing import quoted
 from tallyframe.workspace import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_KEY = 1_000_000
 
 
 def _field_bytes(field: StructField) -> str:
@@ -104,3 +105,16 @@ def salted_join(
         few = _sharded(few, hot, on, F.expr("explode(sequence(0L, shards - 1))"))
         on = [*on, "shard"]
     return spread(many, on).join(few, list(on)).drop("shard")
+
+
+def broadcast_or_salted_join(
+    many: DataFrame, few: DataFrame, on: Sequence[str], unit: Sequence[str]
+) -> DataFrame:
+    """Inner join by broadcast if `few` is measured to be small, and otherwise a `salted_join`.
+
+    For joins that an aggregate on their key follows, since adaptive execution does not split those.
+    """
+    stored = materialize(few)
+    if _size_in_bytes(stored) <= BROADCAST_BYTES:
+        return many.join(F.broadcast(stored), list(on))
+    return salted_join(many, stored, on, unit, ROWS_PER_KEY)
