@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.rows import digest, look_up, row_key, unused_name
-from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.operators.skew import broadcast_or_salted_join
 from tallyframe.workspace import materialize
 
 _PADDING = " \t\r\f\v"
@@ -25,11 +25,15 @@ def line_occurrences(docs: DataFrame, site: Column) -> DataFrame:
     site_hash = F.when(site.isNotNull(), F.xxhash64(site))
     # Keyed in a step of its own, or the whole text would be hashed again for each of its lines.
     keyed = docs.select(row_key().alias("key"), site_hash.alias("site"), "text")
-    lines = keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = keyed.selectExpr("key", "site", r"posexplode(split(text, '\n')) AS (line_no, line)")
     trimmed = F.btrim("line", F.lit(_PADDING))
     return lines.where(trimmed != "").withColumn("line", digest(trimmed))
 
 
+def _occurrences_of(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
+    return broadcast_or_salted_join(occurrences, lines, ["line"], unit=occurrences.columns)
+
+
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """Each `line` on `min_sites` sites or more, with its `sites` and whether that is `exact`."""
     margin = ceil(_DOUBTFUL_ERRORS * 1.04 / sqrt(2**sketch_bits) * min_sites)
@@ -37,9 +41,9 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
     estimates = occurrences.groupBy("line").agg(estimate.alias("sites"))
     plausible = materialize(estimates.where(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") > min_sites + margin
-    doubtful = broadcast_if_small(plausible.where(~certain).select("line"))
+    doubtful = plausible.where(~certain).select("line")
     confirmed = (
-        occurrences.join(doubtful, "line", "left_semi")
+        _occurrences_of(doubtful, occurrences)
         .groupBy("line")
         .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("exact"))
         .where(F.col("sites") >= min_sites)
@@ -77,7 +81,7 @@ def remove_boilerplate(
     occurrences = materialize(line_occurrences(docs, site))
     boilerplate = widespread_lines(occurrences, min_sites, sketch_bits).select("line")
     removals = (
-        occurrences.join(broadcast_if_small(boilerplate), "line", "left_semi")
+        _occurrences_of(boilerplate, occurrences)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
     )

@@ -10,23 +10,31 @@ from tallyframe.workspace import materialize
 _NEWTON_STEPS = 200
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The `size` rows whose unique key has the smallest hash. Rows are read twice.
+
+    About twice as many are picked out first, so that the task which takes the best gets no more.
+    """
+    ticket = F.xxhash64(key)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket).limit(size)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most `max_examples` distinct texts with their `key` and `label`, chosen by a hash of ids.
 
     `labels` has `doc_id` and `label`. Null ids and labels other than 0 and 1 are ignored, 1 wins
     where labels disagree, and an id that several texts share stands for one of them.
     """
-    chosen = (
+    usable = (
         labels.selectExpr("doc_id", "int(label) AS label")
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     return materialize(
         docs.select("doc_id", text_bytes().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(bounded_sample(usable, "doc_id", max_examples)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
         .groupBy(digest(F.col("text")).alias("key"))

@@ -10,6 +10,7 @@ leaves that join without hot keys.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import log, log10
 
 import numpy as np
@@ -116,10 +117,19 @@ def _with_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _commonest(word_counts: DataFrame, size: int) -> DataFrame:
+    """At most so many words: all that reach some count, which a coarse histogram gives."""
+    level = F.floor(16 * F.log2("count"))
+    histogram = sorted(word_counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_low = next((row[0] for row, total in zip(histogram, totals) if total > size), -1)
+    return word_counts.where(level > too_low)
+
+
 def _text_sums(docs: DataFrame, model: LanguageModel, common_words: int) -> DataFrame:
     """Per row: `doc_id`, `n_words`, and the sums of its words' scores."""
     measures = ("known", "log_count", "likelihood")
-    commonest = model.word_counts.orderBy(F.desc("count"), "word").limit(common_words)
+    commonest = _commonest(model.word_counts, common_words)
     common = docs.sparkSession.sparkContext.broadcast(
         _with_word_scores(commonest, model).toArrow().combine_chunks()
     )
@@ -134,9 +144,11 @@ def _text_sums(docs: DataFrame, model: LanguageModel, common_words: int) -> Data
                 values = np.append(common.value[name], 0.0)[places][words.codes]
                 found[name] = np.bincount(owners, values, len(chunk)).astype(float)
             others = words.vocabulary.take(words.codes[rare])
-            yield pa.record_batch(found | {"rare": list_column(others, bounds_of(rare)[words.bounds])})
+            found["rare"] = list_column(others, bounds_of(rare)[words.bounds])
+            yield pa.record_batch(found)
 
-    schema = f"doc_id BIGINT, n_words BIGINT, {' DOUBLE, '.join(measures)} DOUBLE, rare ARRAY<BINARY>"
+    sums = ", ".join(f"{name} DOUBLE" for name in measures)
+    schema = f"doc_id BIGINT, n_words BIGINT, {sums}, rare ARRAY<BINARY>"
     partial_sums = materialize(
         docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
         .mapInArrow(sum_common, schema)

@@ -32,6 +32,7 @@ _PIECES = pa.schema(
     ]
 )
 _PIECES_PER_BATCH = 500
+_FEWEST_EXAMPLES_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -208,7 +209,7 @@ def pack_examples(
     return (
         examples.where("size(parts) > 0")
         .selectExpr("bigint(example_id) AS example_id", f"{parts} AS parts")
-        .coalesce(max(examples.count() // pool_size, 1))
+        .coalesce(max(examples.count() // _FEWEST_EXAMPLES_PER_TASK, 1))
         .sortWithinPartitions(F.xxhash64("example_id"), "parts")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )

@@ -48,7 +48,8 @@ def surface_features(texts: pa.Array) -> np.ndarray:
     uses = owners << 32 | words.codes
     size, count = np.diff(bounds).clip(1), np.diff(words.bounds).clip(1)
     stutters, reuses = (
-        np.bincount(owners[~changes(order)], minlength=len(texts)) for order in (uses, np.sort(uses))
+        np.bincount(owners[~changes(ordered)], minlength=len(texts))
+        for ordered in (uses, np.sort(uses))
     )
     shares = np.column_stack([classes / size[:, None], stutters / count, reuses / count])
     return np.column_stack([np.sqrt(shares), np.log(count), np.log(size / count)])

@@ -1,4 +1,4 @@
-"""An inverted index with product-quantised residuals (Jégou, Douze and Schmid), for unit vectors."""
+"""An inverted index of unit vectors with product-quantised residuals (Jégou, Douze and Schmid)."""
 
 from dataclasses import dataclass
 

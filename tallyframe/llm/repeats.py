@@ -114,7 +114,8 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         numbers = np.arange(len(positions))
         begins_run = changes(minimizers) | changes(positions - numbers)
         # Periodic text keeps one minimizer for any length, and is cut into stretches as well.
-        firsts = np.flatnonzero((numbers - np.maximum.accumulate(numbers * begins_run)) % length == 0)
+        place_in_run = numbers - np.maximum.accumulate(numbers * begins_run)
+        firsts = np.flatnonzero(place_in_run % length == 0)
         starts, sizes = positions[firsts], np.diff(firsts, append=len(positions)) + length - 1
         owners = np.searchsorted(bounds, starts, "right") - 1
         yield pa.record_batch(

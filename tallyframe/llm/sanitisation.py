@@ -24,7 +24,7 @@ from tallyframe.llm.identifiers import KINDS, identity, mentions
 from tallyframe.llm.key_filter import KeyFilter
 from tallyframe.llm.rows import look_up, row_key, text_bytes, with_fields
 from tallyframe.llm.words import Words, hashes, plain_words, spellings
-from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.operators.skew import broadcast_if_small, broadcast_or_salted_join
 from tallyframe.workspace import materialize
 
 TERM = "term"
@@ -101,7 +101,7 @@ def _co_occurrences(contexts: DataFrame, min_support: int) -> DataFrame:
     both_kinds = """inline(array_union(arrays_zip(term, general),
                                        transform(general, g -> struct(g term, g general))))"""
     return (
-        contexts.join(broadcast_if_small(attested), "entity")
+        broadcast_or_salted_join(contexts, attested, ["entity"], unit=["row_no"])
         .selectExpr("entity", "mentioning", "text_hash", both_kinds)
         .groupBy("entity", "mentioning", "term", "general")
         .agg(F.count("*").alias("together"), support)
@@ -121,7 +121,8 @@ def revealing_terms(
     """
     texts = docs.select(text_bytes().alias("text"))
     context_schema = "text_hash BIGINT, entity BIGINT, term ARRAY<BIGINT>, general ARRAY<BIGINT>"
-    contexts = materialize(texts.mapInArrow(partial(_contexts, reach=reach), context_schema))
+    found = texts.mapInArrow(partial(_contexts, reach=reach), context_schema)
+    contexts = materialize(found.withColumn("row_no", F.monotonically_increasing_id()))
     pairs = materialize(_co_occurrences(contexts, min_support))
     count_documents = partial(_count_documents, sought=KeyFilter.broadcast(pairs.select("term")))
     frequencies = (
@@ -132,7 +133,7 @@ def revealing_terms(
     information = F.log(F.lit(docs.count()) / F.col("mentioning"))
     mutual_information = information + F.log(F.expr("together / documents"))
     revealing = materialize(
-        pairs.join(broadcast_if_small(frequencies), "term")
+        broadcast_or_salted_join(pairs, frequencies, ["term"], unit=["entity"])
         .groupBy("term", "general")
         .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
         .where(F.col("disclosure") > max_disclosure)

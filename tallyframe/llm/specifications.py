@@ -1,6 +1,6 @@
 """Plain DuckDB statements of what the corpus queries return, where SQL can state it.
 
-They are written to be evidently right rather than fast, and compare all pairs where that is simplest.
+They are written to be evidently right rather than fast, and compare all pairs if that is simplest.
 """
 
 BOILERPLATE_LINES_SQL = r"""

@@ -39,7 +39,8 @@ def benchmark(spark, items):
 def test_matches_a_search_of_all_positions(spark, containment):
     question, stem = prose("question", 25), prose("stem", 12)
     items = [(10, question), (9, f"{stem} one"), (100, f"{stem} two"), (9, f"{stem} one")]
-    items += [(1, "Zebra"), (2, "red, FOX!"), (3, "É a b c d e"), (4, None), (5, "?!"), (None, "owl")]
+    items += [(1, "Zebra"), (2, "red, FOX!"), (3, "É a b c d e")]
+    items += [(4, None), (5, "?!"), (None, "owl")]
     items += [(6, "la " * 12)]
     texts = [
         f"{prose(0, 30)} {question.upper().replace('É', 'é').replace('Ü', 'ü')}. {prose(1, 9)}",

@@ -35,7 +35,8 @@ def grouped(spark, **settings):
 
 
 def test_full_reach_misses_no_link_with_many_lists_and_tiles(spark):
-    found, expected = grouped(spark, probe_reach=1, list_size=30, block_size=60, sample_values=2**15)
+    small = dict(list_size=30, block_size=60, sample_values=2**15)
+    found, expected = grouped(spark, probe_reach=1, **small)
     assert found == expected
 
 
@@ -53,7 +54,8 @@ def test_table_distances_are_off_by_no_more_than_the_error_of_the_code():
     members = vectors[homes == 3]
     codes, errors = quantiser.encode(members, homes[homes == 3])
     exact = np.linalg.norm(members[:, None] - vectors[:50], axis=2)
-    assert (abs(quantiser.distances(codes, 3, vectors[:50]) - exact) <= errors[:, None] + 1e-4).all()
+    looked_up = quantiser.distances(codes, 3, vectors[:50])
+    assert (abs(looked_up - exact) <= errors[:, None] + 1e-4).all()
     assert errors.mean() < 0.4
 
 

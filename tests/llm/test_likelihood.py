@@ -43,7 +43,7 @@ def test_training_and_scoring_sum_over_all_segmentations(spark, common_words):
     learned, end = uses / uses.sum(), 4 / 11
     assert np.exp(model.log_probabilities) == pytest.approx(learned)
 
-    rows = score_likelihood(documents(spark, texts), model, common_words).orderBy("doc_id").collect()
+    rows = sorted(score_likelihood(documents(spark, texts), model, common_words).collect())
     expected = [
         log10(end * prod((1 - end) * sum(w for _, w in weighted(x, learned)) for x in words_of(t)))
         for t in texts

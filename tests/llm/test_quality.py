@@ -25,7 +25,8 @@ def model(spark):
 def scored(spark, model, sections):
     """Each section's rows, given its URL and its numbers of good and of poor pages."""
     pages = [(url, n < good) for url, (good, poor) in sections.items() for n in range(good + poor)]
-    docs = documents(spark, [(n, page(n, good), f"{url}{n}") for n, (url, good) in enumerate(pages)])
+    texts = [(n, page(n, good), f"{url}{n}") for n, (url, good) in enumerate(pages)]
+    docs = documents(spark, texts)
     rows = score_quality(docs, model, url_host(F.col("source")), url_section(F.col("source")))
     found = {url: [] for url in sections}
     for row in rows.orderBy("doc_id").collect():
@@ -36,7 +37,7 @@ def scored(spark, model, sections):
 def test_held_out_documents_are_told_apart(spark, sample_dir):
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
     rows = queries.quality_scores(spark, sample_dir).collect()
-    right = [row.kept == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    right = [r.kept == labels[r.doc_id] for r in rows if r.held_out and r.doc_id in labels]
     assert np.mean(right) > 0.97
 
 
