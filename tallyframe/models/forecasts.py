@@ -20,8 +20,8 @@ EARLY_CUTOFF = datetime(2025, 10, 26, 18, tzinfo=UTC)
 
 _IN_BOTH_ROUNDS = "total_1t IS NOT NULL AND total_2t IS NOT NULL"
 _PROFILE_COUNTS = ("aged_under_25", "aged_over_69", "graduates")
-# The size of a state's signal. Being small, it makes a state's own effect costly to learn.
-_STATE_SIGNAL = 0.1
+# So much of a turnout may be blank and void votes; only what is missing beyond it was lost.
+_MAX_SPOILT_SHARE = 0.15
 # A bulletin whose votes miss its turnout by more than this fraction has lost or doubled a row,
 # and is given this little weight in training.
 _BALANCE_TOLERANCE = 0.05
@@ -123,14 +123,15 @@ def leader_flips(rows: DataFrame) -> Forecast:
     """
     votes = presidential_votes(rows, kinds=[NOMINAL])
     field = Field.of(votes)
+    least_valid_votes = F.col("qt_comparecimento") * (1 - _MAX_SPOILT_SHARE)
     sections = field.profile_sections(
-        merged_lines(votes),
+        merged_lines(votes).withColumn("qt_comparecimento", least_valid_votes),
         *per_round("min_by(nr_votavel, struct(-votes, nr_votavel))", "leader"),
         *per_round("max(votes)", "leader_votes"),
         *per_round("sum(votes)", "total"),
     )
     side = F.when(field.is_front_runner("leader_1t"), 1.0).otherwise(-1.0)
-    place = F.expr(f"map('nation', 1d, 'state ' || sg_uf, {_STATE_SIGNAL}d)")
+    place = F.expr("map('nation', 1d, 'state ' || sg_uf, 1d)")
     outsider_leads = ~F.col("leader_1t").isin(field.leaders)
     signals = F.map_concat(
         F.transform_values(F.map_concat(profile_signals(), place), lambda _, value: value * side),

@@ -1,8 +1,7 @@
 """Spark ML learners over sections, each of which brings a map of `signals`.
 
 Only rows with a non-null `label` are learned from, and every row is scored. Callers blank the
-label of whatever must stay unseen, so no other column can leak it. Signals are fractions
-and are not rescaled, so the penalty holds down those that few sections have.
+label of whatever must stay unseen, so no other column can leak it.
 """
 
 import logging
@@ -47,6 +46,7 @@ def predict_fraction(sections: DataFrame, fallback: Column) -> DataFrame:
         weight = F.expr(f"trust / greatest(abs(label - prediction) / {_HUBER_THRESHOLD}d, 1d)")
         return model.transform(training).withColumn("weight", weight)
 
+    # Signals are fractions. Left unscaled, those that few sections have are held down the most.
     regression = LinearRegression(regParam=1e-6, standardization=False, weightCol="weight")
     rough = regression.fit(training.withColumn("weight", F.col("trust")))
     model = regression.fit(reweighted(rough).drop("prediction"))
@@ -67,8 +67,7 @@ def predict_probability(sections: DataFrame, max_iterations: int = MAX_ITERATION
     training = sections.where("label IS NOT NULL")
     if training.isEmpty():
         return sections.withColumn("prediction", F.lit(0.5))
-    model = LogisticRegression(
-        family="binomial", regParam=1e-4, standardization=False, maxIter=max_iterations, tol=1e-3
-    ).fit(training)
+    learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=max_iterations, tol=1e-3)
+    model = learner.fit(training)
     warn_if_unfinished("logistic regression", model.summary.totalIterations, max_iterations)
     return model.transform(sections).withColumn("prediction", vector_to_array("probability")[1])
