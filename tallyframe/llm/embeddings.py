@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import binary_rows, bounds_of, flat_bytes, list_column, matrix_of
 from tallyframe.llm.components import smallest_reachable, with_component_ids
+from tallyframe.llm.learning import bounded_sample
 from tallyframe.llm.quantiser import Quantiser
 from tallyframe.llm.rows import digest, look_up
 from tallyframe.llm.tiles import compare_in_tiles
@@ -38,7 +39,7 @@ def _keyed(vectors: DataFrame, scope: Column | str) -> DataFrame:
            AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
     )
     return (
-        vectors.select("vec_id", scope, F.col("embedding").cast("array<double>"))
+        vectors.select("vec_id", scope, "embedding")
         .toDF("vec_id", "scope", "vector")
         .withColumn("key", F.when(usable, digest(F.to_json(F.struct("scope", "vector")))))
     )
@@ -60,7 +61,7 @@ def _distinct_vectors(keyed: DataFrame) -> DataFrame:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
@@ -71,17 +72,24 @@ def _fit_quantiser(
     spaces = nodes.groupBy("space", F.size("vector").alias("width")).count()
     largest = spaces.orderBy(F.desc("count"), "space").first()
     width = largest["width"]
-    sample = (
-        nodes.where(F.size("vector") == width)
-        .orderBy("key")
-        .limit(max(sample_values // width, 1))
-        .select("vector")
-        .toArrow()
-    )
+    alike = nodes.where(F.size("vector") == width).select("key", "vector")
+    sample = bounded_sample(alike, "key", max(sample_values // width, 1)).toArrow()
     lists = min(ceil(largest["count"] / list_size), ceil(len(sample) / _SAMPLES_PER_LIST))
     return Quantiser.fit(_unit(matrix_of(sample["vector"])), lists, subspaces)
 
 
+def _entries(nodes: pa.RecordBatch, quantiser: Quantiser, reach: float) -> pa.RecordBatch:
+    """Add each node's `home` list with its `code` and `error` there, and the lists it `probes`."""
+    vectors = _unit(matrix_of(nodes["vector"]))
+    homes, probed = quantiser.assign(vectors, reach)
+    codes, errors = quantiser.encode(vectors, homes)
+    # A pair in two lists is looked for only from the first of them.
+    probed &= np.arange(probed.shape[1]) >= homes[:, None]
+    probes = list_column(np.nonzero(probed)[1], bounds_of(probed.sum(axis=1)))
+    added = {"home": homes, "probes": probes, "code": binary_rows(codes), "error": errors}
+    return pa.record_batch(dict(zip(nodes.schema.names, nodes.columns)) | added)
+
+
 def _index(
     batches: Iterator[pa.RecordBatch], quantiser: Broadcast, reach: float
 ) -> Iterator[pa.RecordBatch]:
@@ -90,13 +98,7 @@ def _index(
         for width in np.unique(widths):
             alike = batch.filter(widths == width)
             for first in range(0, len(alike), _INDEXED_AT_ONCE):
-                rows = alike[first : first + _INDEXED_AT_ONCE]
-                vectors = _unit(matrix_of(rows["vector"]))
-                homes, probed = quantiser.value.assign(vectors, reach)
-                codes, errors = quantiser.value.encode(vectors, homes)
-                probes = list_column(np.nonzero(probed)[1], bounds_of(probed.sum(axis=1)))
-                columns = [*rows.columns, homes, probes, binary_rows(codes), errors]
-                yield pa.record_batch(columns, [*rows.schema.names, "home", "probes", "code", "error"])
+                yield _entries(alike[first : first + _INDEXED_AT_ONCE], quantiser.value, reach)
 
 
 def _search_tile(tile: pa.Table, quantiser: Broadcast, min_cosine: float) -> pa.Table:
@@ -106,11 +108,12 @@ def _search_tile(tile: pa.Table, quantiser: Broadcast, min_cosine: float) -> pa.
     vectors = _unit(matrix_of(both["vector"]))
     stored, asked = np.split(vectors, [len(members)])
     codes = flat_bytes(members["code"].combine_chunks())[0].reshape(len(members), -1)
-    distances = quantiser.value.distances(codes, tile["list_no"][0].as_py(), asked)
+    list_no = tile["list_no"][0].as_py()
+    distances = quantiser.value.distances(codes, list_no, asked)
     limits = members["error"].to_numpy() + sqrt(2 - 2 * min_cosine) + _ROUNDING
-    # Each pair is judged once, where the node with the smaller key is the query.
-    member_ranks, query_ranks = np.split(pc.rank(both["key"], tiebreaker="dense"), [len(members)])
-    near = (distances <= limits[:, None]) & (query_ranks < member_ranks[:, None])
+    # Two members of this list meet twice, and are judged where the smaller node is the query.
+    is_smaller = queries["node"].to_numpy() < members["node"].to_numpy()[:, None]
+    near = (distances <= limits[:, None]) & (is_smaller | (queries["home"].to_numpy() != list_no))
 
     rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
     linked = near[np.ix_(rows, columns)] & (stored[rows] @ asked[columns].T >= min_cosine)
@@ -128,13 +131,13 @@ def _search(
 ) -> DataFrame:
     shared = nodes.sparkSession.sparkContext.broadcast(quantiser)
     index = partial(_index, quantiser=shared, reach=probe_reach * sqrt(2 - 2 * min_cosine))
-    entries = nodes.drop("first_id")
+    entries = nodes.drop("first_id", "key")
     added = "home BIGINT, probes ARRAY<BIGINT>, code BINARY, error DOUBLE"
     indexed = materialize(entries.mapInArrow(index, f"{entries.schema.toDDL()}, {added}"))
     visits = """inline(array_append(transform(probes, p -> struct(p AS list_no, true AS is_left)),
                                     struct(home AS list_no, false AS is_left)))"""
     return compare_in_tiles(
-        indexed.selectExpr("* EXCEPT (home, probes)", visits),
+        indexed.selectExpr("* EXCEPT (probes)", visits),
         ["space", "list_no"],
         F.lit(1 / block_size),
         partial(_search_tile, quantiser=shared, min_cosine=min_cosine),
