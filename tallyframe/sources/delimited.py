@@ -27,8 +27,10 @@ from tallyframe.workspace import materialize
 
 # How much of a file a task holds in memory.
 BLOCK_BYTES = 2 * 2**20
-# A header gets its own scan if it has one byte in so many, which keeps the plan small.
+# A header gets its own scan if it has one byte in so many, which keeps the plan small, or if it
+# has a file so large that several tasks should share it.
 MAX_SCANS = 20
+LARGE_FILE_BYTES = 128 * 2**20
 
 _HEADER_BYTES = 2**13
 _ORDINARY_NAME = r"(?i)^[\p{L}\d][\p{L}\w .()+-]*\.(csv|tsv|txt)\z"
@@ -70,24 +72,27 @@ class BulletinReader:
         parsed = map_files(others, parse, table_schema(["file_name", *self.columns]))
         return reduce(DataFrame.unionByName, [*scans, parsed])
 
-    @staticmethod
-    def _with_layouts(folder: Folder, files: DataFrame) -> DataFrame:
-        """The files that are not empty; those that Spark can scan have their header as `layout`."""
+    def _with_layouts(self, folder: Folder, files: DataFrame) -> DataFrame:
+        """The files that are not empty; those that Spark can scan have a `layout`.
+
+        It has a line for each field of the header, which is empty unless the field is wanted.
+        """
+        wanted = {name.upper() for name in self.columns}
 
         def read_header(file: dict) -> Iterator[dict]:
             with folder.open(file["file_name"], _HEADER_BYTES) as stream:
-                first_line = stream.readline()
-            # Spark would pass over a blank first line, and take the next one for the header.
-            yield {"layout": first_line if file["ordinary"] and max(first_line) > 32 else None}
+                header = self.dialect.header(stream.readline())
+            names = [name if name in wanted else "" for name in header]
+            yield {"layout": "\n".join(names) if file["ordinary"] and any(names) else None}
 
         named = files.where("size_bytes > 0").select(
             "file_name", "size_bytes", F.col("file_name").rlike(_ORDINARY_NAME).alias("ordinary")
         )
-        schema = "file_name STRING, size_bytes BIGINT, layout BINARY"
+        schema = "file_name STRING, size_bytes BIGINT, layout STRING"
         return materialize(map_files(spread(named, ["file_name"]), read_header, schema))
 
-    def _scan(self, spark: SparkSession, paths: list[str], layout: bytes) -> DataFrame:
-        header = self.dialect.header(layout)
+    def _scan(self, spark: SparkSession, paths: list[str], layout: str) -> DataFrame:
+        header = layout.split("\n")
         schema = table_schema(f"_{place}" for place in range(len(header)))
         # The last field of a line, whichever that is, still has the CR of a CRLF.
         without_cr = r"nullif(if(endswith({0}, '\r'), left({0}, length({0}) - 1), {0}), '')"
@@ -129,13 +134,17 @@ class BulletinReader:
 PRESIDENTIAL_LINES = BulletinReader(FACT_SOURCE_COLUMNS, (PRESIDENT,))
 
 
-def _common_layouts(files: DataFrame) -> dict[bytes, list[str]]:
+def _common_layouts(files: DataFrame) -> dict[str, list[str]]:
     """The names of the files of each common layout, which Spark needs to plan their scan."""
     all_bytes = files.select(F.sum("size_bytes")).scalar()
     common = (
         files.where("layout IS NOT NULL")
         .groupBy("layout")
-        .agg(F.collect_list("file_name").alias("names"), F.sum("size_bytes").alias("bytes"))
-        .where(F.col("bytes") * MAX_SCANS >= all_bytes)
+        .agg(
+            F.collect_list("file_name").alias("names"),
+            F.sum("size_bytes").alias("bytes"),
+            F.max("size_bytes").alias("largest"),
+        )
+        .where((F.col("bytes") * MAX_SCANS >= all_bytes) | (F.col("largest") >= LARGE_FILE_BYTES))
     )
-    return {bytes(layout): names for layout, names, _ in common.collect()}
+    return dict(common.select("layout", "names").collect())
