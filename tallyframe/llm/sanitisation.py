@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyframe.llm.arrays import chunks, distinct
+from tallyframe.llm.arrays import chunks, distinct, gathered
 from tallyframe.llm.identifiers import KINDS, identity, mentions
 from tallyframe.llm.key_filter import KeyFilter
 from tallyframe.llm.rows import look_up, row_key, text_bytes, with_fields
@@ -29,6 +29,7 @@ from tallyframe.workspace import materialize
 
 TERM = "term"
 _GENERAL_LETTERS = 2
+_COUNTS_SUMMED_AT_ONCE = 1_000_000
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
@@ -82,15 +83,22 @@ def _contexts(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Reco
             )
 
 
-def _count_documents(
-    batches: Iterator[pa.RecordBatch], sought: Broadcast
-) -> Iterator[pa.RecordBatch]:
+def _chunk_counts(batches: Iterator[pa.RecordBatch], sought: KeyFilter) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = plain_words(chunk["text"])
         for keys in _terms(words):
             terms, _, numbers = words.presences(keys)
             counts = {"term": terms, "documents": np.bincount(numbers, minlength=len(terms))}
-            yield pa.record_batch(counts).filter(sought.value.may_hold(terms))
+            yield pa.record_batch(counts).filter(sought.may_hold(terms))
+
+
+def _count_documents(
+    batches: Iterator[pa.RecordBatch], sought: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents hold each term that may be sought."""
+    for counts in gathered(_chunk_counts(batches, sought.value), _COUNTS_SUMMED_AT_ONCE):
+        sums = counts.group_by("term", use_threads=False).aggregate([("documents", "sum")])
+        yield from sums.rename_columns({"documents_sum": "documents"}).to_batches()
 
 
 def _co_occurrences(contexts: DataFrame, min_support: int) -> DataFrame:
