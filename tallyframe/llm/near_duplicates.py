@@ -28,6 +28,8 @@ from tallyframe.llm.tiles import compare_in_tiles
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.workspace import materialize
 
+BLOCK_SIZE = 200
+
 # In a block, a set counts as one member for each so many shingles, and as one at least.
 _SHINGLES_PER_MEMBER = 500
 
@@ -191,7 +193,7 @@ def group_near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     forest: Forest = Forest(),
-    block_size: int = 1000,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
@@ -213,7 +215,7 @@ def drop_near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     forest: Forest = Forest(),
-    block_size: int = 1000,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Keep exactly one row of each group of `group_near_duplicates`, with all its columns.
 
