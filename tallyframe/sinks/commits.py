@@ -2,7 +2,7 @@
 
 A version counts only when its success marker is there. A stopped writer therefore leaves the
 table as it was, and readers never see half a change. Each table has one writer at a time. Versions
-are consecutive from 0, and a read that needs a missing one fails. None is ever removed here.
+are consecutive from 0, and a read that needs a missing one fails.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.operators.skew import broadcast_if_small
-from tallyframe.paths import find, join_path
+from tallyframe.paths import exists, find, join_path, retire
 from tallyframe.sinks.parquet import (
     IGNORE,
     KEPT,
@@ -30,12 +30,14 @@ class CommitLog:
     """Numbered versions under `path`, read either as increments or as snapshots.
 
     With `compute_repeats`, rows offered for a complete version are still computed, then discarded.
+    With `keep`, only so many versions stay, and each commit retires an older one.
     """
 
     spark: SparkSession
     path: str
     schema: str
     compute_repeats: bool = False
+    keep: int | None = None
 
     def versions(self, before: int | None = None) -> range:
         """The versions up to the last complete one or, without listing any, up to a number."""
@@ -55,6 +57,8 @@ class CommitLog:
         rows = rows.to(StructType.fromDDL(self.schema))
         if write_table(rows, self._folder(version), IGNORE) == KEPT and self.compute_repeats:
             run_to_end(rows)
+        if self.keep and exists(self.spark, self._folder(version - self.keep)):
+            retire(self.spark, self._folder(version - self.keep))
         return self.read([version])
 
     def read(self, versions: Sequence[int]) -> DataFrame:
@@ -84,14 +88,19 @@ class KeyedTable:
 
     A version holds only the new rows, so a small change is a small write. Every
     `snapshot_every`-th version holds the whole table instead, which bounds what a reader has to
-    combine; versions before the last such snapshot are not needed. Null is a key like any other.
+    combine, and lets versions be retired two snapshots later. Null is a key value like any other.
     """
 
     def __init__(self, log: CommitLog, key: Sequence[str], snapshot_every: int = 16) -> None:
-        self._log = replace(log, schema=f"{log.schema}, version BIGINT")
+        self._log = replace(log, schema=f"{log.schema}, version BIGINT", keep=2 * snapshot_every)
         self._key = key
         self._snapshot_every = snapshot_every
 
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows, unless the table is there already."""
+        if self._log.next_version() == 0:
+            self.upsert(rows, version=0)
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as the given version, unless that is complete already, or as the next one.
 

@@ -120,7 +120,7 @@ class LiveScorecard(StatefulJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._scorecard = self._log("scorecard", self.SCHEMA)
+        self._scorecard = self._snapshots("scorecard", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return round_totals(select_ballots(stream, offices=[PRESIDENT]))

@@ -30,6 +30,8 @@ MOUNTED_DISK_CHECKPOINTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# A result that each batch stores whole stays readable for so many batches.
+KEPT_SNAPSHOTS = 32
 _POLL_SECONDS = 0.05
 _SETTINGS_LOCK = Lock()
 
@@ -116,6 +118,9 @@ class StreamJob(ABC):
     def _log(self, name: str, schema: str) -> CommitLog:
         return CommitLog(self.spark, join_path(self.folder, name), schema)
 
+    def _snapshots(self, name: str, schema: str) -> CommitLog:
+        return replace(self._log(name, schema), keep=KEPT_SNAPSHOTS)
+
 
 class StatefulJob(StreamJob):
     """A job whose batches come out of operators that keep state in Spark's state store."""

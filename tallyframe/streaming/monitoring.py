@@ -156,8 +156,8 @@ class TransmissionBursts(StatefulJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._slots = self._log("slots", self.SLOT_SCHEMA)
-        self._bursts = self._log("bursts", self.SCHEMA)
+        self._slots = self._snapshots("slots", self.SLOT_SCHEMA)
+        self._bursts = self._snapshots("bursts", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = stream.dropna(subset=["sg_uf", "sent_at"]).dropDuplicates(["message_id"])

@@ -33,7 +33,7 @@ class LiveTally(StatefulJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._tally = self._log("tally", self.SCHEMA)
+        self._tally = self._snapshots("tally", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = stream.withColumn("entries", F.to_json(counted_entries("entries")))

@@ -122,6 +122,15 @@ def test_new_rows_replace_all_rows_of_their_key_across_snapshots(spark, path):
     assert tuples_of(table.read(before=2)) == [("a", 3), ("b", 1), (None, 1)]
 
 
+def test_versions_that_no_reader_needs_are_retired(spark, path):
+    table = KeyedTable(CommitLog(spark, path, "id BIGINT"), ["id"], snapshot_every=2)
+    for n in range(6):
+        table.upsert(spark.range(n, n + 1))
+    table.create(spark.range(99))
+    assert sorted(folder.name[-1] for folder in Path(path).glob("version-*")) == list("2345")
+    assert table.read().count() == 6
+
+
 def test_a_failed_copy_leaves_the_earlier_file_and_no_draft(spark, path):
     class BrokenStream(io.RawIOBase):
         def readinto(self, buffer):
