@@ -220,12 +220,20 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of `group_near_duplicates`, with all its columns.
 
     It is the one with the smallest id; null ids come last, and a hash of the text breaks ties.
-    Of rows with the same id and text only one stays, even if they have no words.
+    A repeated row is a copy like any other. Texts without words are in no group, and all stay.
     """
     rows = _grouped_rows(docs, shingle_words, threshold, forest, block_size)
-    grouped = materialize(rows.where("root IS NOT NULL").select("root", "key").distinct())
-    winners = grouped.groupBy("root").agg(F.expr("min(struct(key.doc_id IS NULL, key)).key AS key"))
+    grouped = materialize(rows.where("root IS NOT NULL").groupBy("root", "key").count())
+    first_row = F.expr("min(struct(key.doc_id IS NULL AS no_id, key, count)) AS winner")
+    winners = materialize(grouped.groupBy("root").agg(first_row).select("winner.*"))
+    # A winner that is a repeated row goes with the losers, and one of its rows is added back.
+    dropped = grouped.join(winners.where("count = 1"), "key", "left_anti")
+    repeated = winners.where("count > 1")
+
     name = unused_name(docs)
-    losers = grouped.join(winners, "key", "left_anti").select(F.col("key").alias(name))
     keyed = docs.withColumn(name, row_key())
-    return keyed.dropDuplicates([name]).join(losers, name, "left_anti").drop(name)
+    kept = keyed.join(broadcast_if_small(dropped.select("key").toDF(name)), name, "left_anti")
+    if not repeated.isEmpty():
+        again = keyed.join(broadcast_if_small(repeated.select("key").toDF(name)), name, "left_semi")
+        kept = kept.union(again.dropDuplicates(["doc_id", "text"]))
+    return kept.drop(name)
