@@ -1,7 +1,7 @@
 """Token ids for many texts at once, from a `tokenizers` file."""
 
 import re
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyframe.llm.arrays import bounds_of, ranges
 from tallyframe.llm.words import spaced_words
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 # Ways to cut a text into words, from the one that gives the fewest distinct words.
 _SPLITTINGS = ({"lower": True, "marks": b".,"}, {"lower": False, "marks": b".,"}, {"lower": False})
@@ -32,7 +32,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._slots: dict[bytes, int] = {}
+        self._words = pa.array([], pa.binary())
         self._ids = np.zeros(0, "<u4")
         self._bounds = np.zeros(1, np.int64)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -53,29 +53,30 @@ class Encoder:
         # Added tokens match only as they are written, so lowering the case must not make one.
         if self._added and pc.match_substring_regex(words.vocabulary, self._added).true_count:
             words = spaced_words(texts, **splitting | {"lower": False})
-        slots = self._slots_of(words.entries())
+        slots = self._slots_of(words.vocabulary)
         starts = self._bounds[slots]
         sizes = (self._bounds[slots + 1] - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], sizes)], bounds_of(sizes)[words.bounds]
 
     def _forget_newer_half(self) -> None:
         """Common words tend to be met first, so the older half is the one to keep."""
-        while len(self._slots) > _CACHED_WORDS // 2:
-            self._slots.popitem()
-        self._bounds = self._bounds[: len(self._slots) + 1]
+        self._words = self._words[: _CACHED_WORDS // 2]
+        self._bounds = self._bounds[: len(self._words) + 1]
         self._ids = self._ids[: self._bounds[-1]]
 
-    def _slots_of(self, words: list[bytes]) -> np.ndarray:
-        if len(self._slots) > _CACHED_WORDS:
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is kept; new ones are encoded and added."""
+        if len(self._words) > _CACHED_WORDS:
             self._forget_newer_half()
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        unseen = np.flatnonzero(slots < 0)
-        slots[unseen] = len(self._slots) + np.arange(len(unseen))
-        fresh = [words[index] for index in unseen.tolist()]
-        ids, sizes = self._encode_words([word.decode(errors="replace") for word in fresh])
+        asked_as = pc.index_in(self._words, words)
+        slots = np.full(len(words), -1)
+        slots[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
+        fresh = words.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(fresh))
+        ids, sizes = self._encode_words([w.decode(errors="replace") for w in fresh.to_pylist()])
         self._ids = np.concatenate([self._ids, ids])
         self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(sizes)])
-        self._slots.update(zip(fresh, slots[unseen].tolist()))
+        self._words = pa.concat_arrays([self._words, fresh])
         return slots
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
