@@ -16,6 +16,8 @@ _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 # Ways to cut a text into words, from the one that gives the fewest distinct words.
 _SPLITTINGS = ({"lower": True, "marks": b".,"}, {"lower": False, "marks": b".,"}, {"lower": False})
+# The first byte of U+0300 to U+037F.
+_COMBINING_ACCENT = r"[\xCC\xCD]"
 _PROBE = " It's  ONE,\ttwo.\r\nAnd\v3.5,000\fÉ. e.g., www.example.com (so).., end.'s "
 
 
@@ -36,7 +38,7 @@ class Encoder:
         self._ids = np.zeros(0, "<u4")
         self._bounds = np.zeros(1, np.int64)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._added = "|".join(map(re.escape, added))
+        self._needs_case = "|".join([_COMBINING_ACCENT, *map(re.escape, added)])
         probe = pa.array([" ".join([_PROBE, *added])], pa.binary())
         whole, _ = self._encode_texts(probe)
         harmless = (s for s in _SPLITTINGS if np.array_equal(self._look_up(probe, s)[0], whole))
@@ -50,8 +52,8 @@ class Encoder:
 
     def _look_up(self, texts: pa.Array, splitting: dict) -> tuple[np.ndarray, np.ndarray]:
         words = spaced_words(texts, **splitting)
-        # Added tokens match only as they are written, so lowering the case must not make one.
-        if self._added and pc.match_substring_regex(words.vocabulary, self._added).true_count:
+        # Added tokens are matched, and accents composed, before a tokenizer lowers the case.
+        if pc.match_substring_regex(words.vocabulary, self._needs_case).true_count:
             words = spaced_words(texts, **splitting | {"lower": False})
         slots = self._slots_of(words.vocabulary)
         starts = self._bounds[slots]

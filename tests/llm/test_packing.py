@@ -1,6 +1,5 @@
 """Packed sequences give back every token, within all limits and with little padding."""
 
-import random
 from collections import defaultdict
 from itertools import accumulate
 from zlib import crc32
@@ -8,6 +7,8 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyframe.llm import queries, tokenization
@@ -16,6 +17,7 @@ from tallyframe.llm.tables import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, sample_rows
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
+FRAGMENTS = [*"aZ9é.,')!İΣ \n\x1c\x85\xa0\u2003\u0301", "'S", "<|endoftext|>", "<|EndOfText|>"]
 
 
 @pytest.fixture(scope="module")
@@ -49,13 +51,17 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_CACHED_WORDS", 50)
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     encoder = tokenization.Encoder(tokenizer_file(name))
-    texts = ["", " ", "It's  <|endoftext|>x", "ΟΔΟΣ Σ é ́a", "a\xa0b c\x1cd\x85 \xa0"]
-    fragments = [*"aZ9é.,')! \n", "'S", "<|endoftext|>", "<|EndOfText|>", "\u0301", "İ"]
-    for seed in range(40):
-        texts = [*texts[-5:], prose(seed, 20), "".join(random.Random(seed).choices(fragments, k=9))]
+
+    @settings(max_examples=400, deadline=None, database=None, derandomize=True)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
+    @example(["J\u030c"])
+    @example(["<|EndOfText|>"])
+    def agrees(texts):
         ids, bounds = encoder.encode(pa.array(texts, pa.binary()))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+        assert [own.tolist() for own in np.split(ids, bounds[1:])[:-1]] == expected
+
+    agrees()
 
 
 def test_the_query_places_every_token_once(spark, sample_dir, ids_of):
