@@ -26,8 +26,8 @@ from tallyframe.llm.tiles import compare_in_tiles
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.workspace import materialize
 
-_INDEXED_AT_ONCE = 512
-_SAMPLES_PER_LIST = 16
+_INDEXED_AT_ONCE = 128
+_SAMPLES_PER_CENTRE = 16
 # More than the rounding error of distances that are summed in single precision.
 _ROUNDING = 1e-3
 
@@ -74,18 +74,18 @@ def _fit_quantiser(
     width = largest["width"]
     alike = nodes.where(F.size("vector") == width).select("key", "vector")
     sample = bounded_sample(alike, "key", max(sample_values // width, 1)).toArrow()
-    lists = min(ceil(largest["count"] / list_size), ceil(len(sample) / _SAMPLES_PER_LIST))
-    return Quantiser.fit(_unit(matrix_of(sample["vector"])), lists, subspaces)
+    centres = ceil(min(sqrt(largest["count"] / list_size), len(sample) / _SAMPLES_PER_CENTRE))
+    return Quantiser.fit(_unit(matrix_of(sample["vector"])), centres, subspaces)
 
 
 def _entries(nodes: pa.RecordBatch, quantiser: Quantiser, reach: float) -> pa.RecordBatch:
     """Add each node's `home` list with its `code` and `error` there, and the lists it `probes`."""
     vectors = _unit(matrix_of(nodes["vector"]))
-    homes, probed = quantiser.assign(vectors, reach)
+    homes, rows, lists = quantiser.assign(vectors, reach)
     codes, errors = quantiser.encode(vectors, homes)
     # A pair in two lists is looked for only from the first of them.
-    probed &= np.arange(probed.shape[1]) >= homes[:, None]
-    probes = list_column(np.nonzero(probed)[1], bounds_of(probed.sum(axis=1)))
+    onward = lists >= homes[rows]
+    probes = list_column(lists[onward], bounds_of(np.bincount(rows[onward])))
     added = {"home": homes, "probes": probes, "code": binary_rows(codes), "error": errors}
     return pa.record_batch(dict(zip(nodes.schema.names, nodes.columns)) | added)
 
@@ -152,7 +152,7 @@ def group_similar_vectors(
     probe_reach: float = 0.5,
     list_size: int = 256,
     subspaces: int = 16,
-    sample_values: int = 2**22,
+    sample_values: int = 2**21,
     block_size: int = 1000,
 ) -> DataFrame:
     """Link rows of `vec_id` and `embedding` that have one `scope` and at least `min_cosine`.

@@ -1,4 +1,8 @@
-"""An inverted index of unit vectors with product-quantised residuals (Jégou, Douze and Schmid)."""
+"""An inverted index of unit vectors with product-quantised residuals (Jégou, Douze and Schmid).
+
+A list's centroid is made of one centre for each half of the dimensions (Babenko and Lempitsky), so
+a few thousand centres give the millions of lists that a very large table needs.
+"""
 
 from dataclasses import dataclass
 
@@ -30,42 +34,57 @@ def _centres(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
-    """Vectors cut or padded to a width. Neither makes a distance longer, so bounds still hold."""
-    return np.pad(vectors[:, :width], [(0, 0), (0, max(width - vectors.shape[1], 0))])
+def _parts(vectors: np.ndarray, count: int) -> list[np.ndarray]:
+    return np.array_split(vectors, min(count, vectors.shape[1]), axis=1)
+
+
+def _squared_margins(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and at least how far it is from the cell of every centre.
+
+    A cell lies beyond the plane halfway between its centre and the point's own.
+    """
+    distances = _offset_distances(points, centres)
+    own = distances.argmin(axis=1)
+    gaps = _offset_distances(centres[own], centres) + (centres[own] ** 2).sum(axis=1, keepdims=True)
+    return own, (distances - distances.min(axis=1, keepdims=True)) ** 2 / (4 * gaps.clip(1e-12))
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The centroid of each list, and the codewords of each subspace of the residuals."""
+    """The centres of both halves, and the codewords of each subspace of the residuals."""
 
-    centroids: np.ndarray
+    halves: list[np.ndarray]
     codebooks: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, subspaces: int) -> "Quantiser":
-        """Learn both from vectors in random order."""
-        centroids = _centres(sample, lists)
-        few = sample[: 32 * _CODEWORDS]
-        residuals = few - centroids[_nearest(few, centroids)]
-        parts = np.array_split(residuals, min(subspaces, sample.shape[1]), axis=1)
-        return cls(centroids, [_centres(part, _CODEWORDS) for part in parts])
+    def fit(cls, sample: np.ndarray, centres: int, subspaces: int) -> "Quantiser":
+        """Learn from vectors in random order; the lists are as many as `centres` squared."""
+        halves = [_centres(half, centres) for half in _parts(sample, 2)]
+        few = zip(_parts(sample[: 32 * _CODEWORDS], 2), halves)
+        residuals = np.hstack([half - own[_nearest(half, own)] for half, own in few])
+        return cls(halves, [_centres(part, _CODEWORDS) for part in _parts(residuals, subspaces)])
+
+    def _fitted(self, vectors: np.ndarray) -> np.ndarray:
+        """Vectors cut or padded to the index's width, neither of which makes a distance longer."""
+        width = sum(centres.shape[1] for centres in self.halves)
+        return np.pad(vectors[:, :width], [(0, 0), (0, max(width - vectors.shape[1], 0))])
 
     def _residual_parts(self, vectors: np.ndarray, lists: np.ndarray | int) -> list[np.ndarray]:
-        residuals = _fitted(vectors, self.centroids.shape[1]) - self.centroids[lists]
-        return np.array_split(residuals, len(self.codebooks), axis=1)
-
-    def assign(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and a matrix of the lists whose cell may be within `reach`.
-
-        A cell lies beyond the plane halfway between its centroid and the vector's own.
-        """
-        distances = _offset_distances(_fitted(vectors, self.centroids.shape[1]), self.centroids)
-        own = distances.argmin(axis=1)
-        homes = self.centroids[own]
-        gaps = _offset_distances(homes, self.centroids) + (homes**2).sum(axis=1, keepdims=True)
-        lead = distances - distances.min(axis=1, keepdims=True)
-        return own, lead <= 2 * reach * np.sqrt(gaps.clip(0))
+        chosen = np.unravel_index(lists, [len(centres) for centres in self.halves])
+        centroids = np.hstack([centres[own] for centres, own in zip(self.halves, chosen)])
+        return _parts(self._fitted(vectors) - centroids, len(self.codebooks))
+
+    def assign(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+        """Each vector's own list, then each vector and list whose cell may be within `reach`."""
+        homes = lists = np.zeros(len(vectors), np.int64)
+        rows, slack = np.arange(len(vectors)), np.full(len(vectors), reach**2)
+        for half, centres in zip(_parts(self._fitted(vectors), 2), self.halves):
+            own, margins = _squared_margins(half, centres)
+            left = slack[:, None] - margins[rows]
+            probe, centre = np.nonzero(left >= 0)
+            homes, lists = homes * len(centres) + own, lists[probe] * len(centres) + centre
+            rows, slack = rows[probe], left[probe, centre]
+        return homes, rows, lists
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A byte per subspace for each vector, and the distance to the point that they name."""

@@ -48,9 +48,9 @@ def test_recall_at_the_usual_reach(spark):
 
 def test_table_distances_are_off_by_no_more_than_the_error_of_the_code():
     vectors = unit(planted()[0])
-    quantiser = Quantiser.fit(vectors[:600], lists=8, subspaces=16)
-    homes, probed = quantiser.assign(vectors, reach=0.1)
-    assert probed[np.arange(len(homes)), homes].all() and probed.mean() < 0.5
+    quantiser = Quantiser.fit(vectors[:600], centres=3, subspaces=16)
+    homes, rows, lists = quantiser.assign(vectors, reach=0.1)
+    assert (lists == homes[rows]).sum() == len(vectors) and len(lists) < 0.5 * 9 * len(vectors)
     members = vectors[homes == 3]
     codes, errors = quantiser.encode(members, homes[homes == 3])
     exact = np.linalg.norm(members[:, None] - vectors[:50], axis=2)
