@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. Its
 result is stored as Parquet in shared storage and read again, so a lost executor repeats one stage
-at most. All but the last return the columns that they were given, and an empty table stays empty.
+at most. All but the last return the columns that they were given, whatever their names. In every
+stage, texts count whole, a row with a null or repeated id is a document like any other, and an
+empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py DATA TARGET
 """
@@ -49,7 +51,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; texts without words form no group."""
+    """Keep the smallest id of each group of near copies, once; texts without words all stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 

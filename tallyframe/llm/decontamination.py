@@ -12,6 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.llm.key_filter import possible_matches
 from tallyframe.llm.rows import digest, look_up, row_key
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.workspace import materialize
@@ -57,6 +58,17 @@ def _shingles(rows: DataFrame, key: str, widths: list[int]) -> DataFrame:
     )
 
 
+def _sightings(texts: DataFrame, window_shingles: DataFrame, widths: list[int]) -> DataFrame:
+    """Every place in the corpus at which a shingle of the benchmark stands.
+
+    Even if the benchmark is too large to broadcast, its filter drops most shingles in the scan.
+    """
+    sought = window_shingles.select("shingle").distinct()
+    shingles = _shingles(texts.select("key", _words()), "key", widths).drop("width")
+    likely = possible_matches(shingles, "shingle", sought)
+    return likely.join(broadcast_if_small(sought), "shingle", "left_semi").distinct()
+
+
 def _prefixes(window_shingles: DataFrame, sightings: DataFrame, containment: float) -> DataFrame:
     """The rarest shingles of each window, so many that every match includes one of them."""
     frequencies = broadcast_if_small(sightings.groupBy("shingle").count())
@@ -141,7 +153,8 @@ def find_contamination(
 
     Adds `n_words`, `hit_words` (their numbers from 0), `item_ids` (as strings, sorted) and
     `contaminated`. Null and empty texts have no words, on either side. `benchmark` has `item_id`
-    and `text`; rows of one id are one item, and a null id is reported as the empty string.
+    and `text`; rows of one id are one item, and a null id is reported as the empty string. An
+    empty benchmark marks nothing. Null ids and repeated rows of documents get results like any.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
@@ -154,13 +167,7 @@ def find_contamination(
     )
 
     texts = docs.select(row_key().alias("key"), "text")
-    sought = broadcast_if_small(window_shingles.select("shingle").distinct())
-    sightings = materialize(
-        _shingles(texts.select("key", _words()), "key", widths)
-        .join(sought, "shingle", "left_semi")
-        .drop("width")
-        .distinct()
-    )
+    sightings = materialize(_sightings(texts, window_shingles, widths))
     prefixes = _prefixes(window_shingles, sightings, containment)
     candidates = materialize(_candidates(sightings, prefixes, window_words))
     matches = materialize(_verified(texts, candidates, windows))

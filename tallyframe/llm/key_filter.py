@@ -7,15 +7,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most 16 MB. With more keys than fit, more rows pass, and the join that follows drops them.
+# 16 MB of bits. With more keys than fit, more rows pass, and the join that follows drops them.
 _MAX_WORDS = 2**21
 # A key sets a bit of one word for each of these shifts; the word is chosen by its low bits.
 _SHIFTS = (40, 46, 52, 58)
 
 
+def _bits_of(key: str) -> str:
+    return " | ".join(f"shiftleft(1L, int(({key} >> {shift}) & 63))" for shift in _SHIFTS)
+
+
+def _filled_words(keys: DataFrame, size: int) -> DataFrame:
+    by_word = keys.toDF("key").groupBy(F.expr(f"key & {size - 1} AS word_no"))
+    return by_word.agg(F.expr(f"bit_or({_bits_of('key')}) AS bits"))
+
+
+def possible_matches(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash `key` may be in a one-column table. No row is shuffled."""
+    words = F.broadcast(_filled_words(keys, _MAX_WORDS))
+    passes = F.expr(f"word_no = ({key} & {_MAX_WORDS - 1}) AND (({_bits_of(key)}) & ~bits) = 0")
+    return rows.join(words, passes, "left_semi")
+
+
 @dataclass(frozen=True)
 class KeyFilter:
-    """Says of 64-bit hashes that they are certainly not, or may be, among a table's keys."""
+    """The same filter as an array, for hashes that are made inside Python tasks."""
 
     words: np.ndarray
 
@@ -23,13 +39,7 @@ class KeyFilter:
     def broadcast(cls, keys: DataFrame) -> Broadcast:
         """Build the filter of a one-column table, which is read twice, and share it with tasks."""
         size = min(1 << keys.count().bit_length(), _MAX_WORDS)
-        bits = " | ".join(f"shiftleft(1L, int((key >> {shift}) & 63))" for shift in _SHIFTS)
-        filled = (
-            keys.toDF("key")
-            .groupBy(F.expr(f"key & {size - 1} AS word_no"))
-            .agg(F.expr(f"bit_or({bits}) AS bits"))
-            .toArrow()
-        )
+        filled = _filled_words(keys, size).toArrow()
         words = np.zeros(size, np.int64)
         words[filled["word_no"].to_numpy()] = filled["bits"].to_numpy()
         return keys.sparkSession.sparkContext.broadcast(cls(words))

@@ -30,6 +30,7 @@ from tallyframe.workspace import materialize
 _LATTICE_BYTES = 2**18
 # Larger chunks repeat fewer words, and so send fewer counts to be summed.
 _COUNTED_BYTES = 8 * 2**20
+_COMMON_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,8 @@ def _with_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _commonest(word_counts: DataFrame, size: int) -> DataFrame:
-    """At most so many words: all that reach some count, which a coarse histogram gives."""
+    """At most so many short words: all that reach some count, which a coarse histogram gives."""
+    word_counts = word_counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
     level = F.floor(16 * F.log2("count"))
     histogram = sorted(word_counts.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(words for _, words in histogram)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tallyframe.llm import queries
 from tallyframe.llm.identifiers import KINDS, mentions
-from tallyframe.llm.key_filter import KeyFilter
+from tallyframe.llm.key_filter import KeyFilter, possible_matches
 from tallyframe.llm.sanitisation import revealing_terms, sanitise
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, sample_rows
 
@@ -95,6 +95,8 @@ def test_the_filter_holds_all_its_keys_and_few_others(spark):
     known = KeyFilter.broadcast(keys).value
     assert known.may_hold(keys.toArrow().column(0).to_numpy()).all()
     assert known.may_hold(np.random.default_rng(0).integers(-(2**63), 2**63, 9999)).mean() < 0.01
+    more = spark.range(500_000).selectExpr("xxhash64(id) AS hash")
+    assert 5000 <= possible_matches(more, "hash", keys).count() < 5010
 
 
 def test_odd_rows(odd_docs):
