@@ -1,7 +1,10 @@
 """The command line, on a made-up store with one sound archive and one that was cut off."""
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.catalog import QUERIES
 from tallyframe.cli import main
@@ -82,6 +85,20 @@ def test_the_stream_takes_hidden_and_empty_archives_too(run, store, tmp_path, ca
     assert "|d.csv|landing/d.zip|1|4|" in loaded and "|c.csv|landing/_c.zip|1|3|" in loaded
 
 
+def test_a_running_stream_takes_archives_as_they_arrive(run, tmp_path, monkeypatch):
+    inbox, job = write_folder(tmp_path / "landing", {}), tmp_path / "job"
+
+    def deliver_then_stop(query):
+        write_folder(inbox, {"a.zip": zip_bytes(("a.csv", csv_bytes([ballot()])))})
+        while query.isActive and not any(job.glob("facts/*/_SUCCESS")):
+            time.sleep(0.1)
+        query.stop()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", deliver_then_stop)
+    loaded = run("stream", "archive-ingest", inbox, job, "--every", "1 second")
+    assert "|a.csv|landing/a.zip|1|10|" in loaded
+
+
 def test_the_audit_accounts_for_every_file_whatever_its_name_or_size(run, tmp_path):
     found = run("audit", write_folder(tmp_path, {"_b.csv": b"X", ".c.csv": b"Y", "empty.csv": b""}))
     assert "|_b.csv|1|" in found and "|.c.csv|1|" in found and "|empty.csv|0|" in found

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyframe.sinks.commits import CommitLog, KeyedTable
+from tallyframe.sources.archives import Landing
 from tallyframe.sources.tables import read_table, stream_table
 from tallyframe.specifications import specification
 from tallyframe.streaming.facts import ArchiveIngest, LiveScorecard
@@ -24,6 +25,7 @@ from tests.support.builders import (
     message,
     read_rows,
     section,
+    write_folder,
     zip_bytes,
 )
 from tests.support.checks import assert_matches_sql, assert_same_rows, specified_rows, tuples_of
@@ -166,6 +168,20 @@ def test_the_greatest_archive_keeps_a_member_whenever_it_arrives(spark, tmp_path
     assert tuples_of(deliveries.new_job().damaged().select("object_key")) == [("landing/z.zip",)]
 
 
+def test_a_stopped_batch_of_a_folder_keeps_its_own_archives(spark, tmp_path, monkeypatch):
+    def arrive(name):
+        archive = zip_bytes((f"{name}.csv", csv_bytes([ballot()])))
+        store = write_folder(tmp_path / "store", {f"landing/{name}.zip": archive})
+        job.catch_up_with_folder(Landing.from_folder(spark, store))
+
+    job = ArchiveIngest(spark, str(tmp_path / "job"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tallyframe.streaming.facts.standing_rows", lambda *_: 1 / 0)
+        arrive("a")
+    arrive("b")
+    assert tuples_of(job.read().select("member_name", "row_count")) == [("a.csv", 1), ("b.csv", 1)]
+
+
 def test_a_table_of_several_files_is_replayed_once_and_where_it_lies(spark, tmp_path):
     table = tmp_path / "bulletin_feed.parquet"
     table.mkdir()
