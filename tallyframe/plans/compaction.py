@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tallyframe import paths
 from tallyframe.functions.parsing import as_int
 from tallyframe.operators.ranking import with_position
+from tallyframe.operators.skew import spread
 from tallyframe.schema import COUNTERS, FACT_COLUMNS, table_schema
 from tallyframe.sinks.parquet import SUCCESS_MARKER, IncompleteTableError, write_table
 
@@ -66,7 +67,8 @@ class FactTable:
         """
         facts = _with_folder(self._with_files("_metadata.row_index"))
         numbered = with_position(facts, ["round_state"], F.xxhash64("file"), ["file", "row_index"])
-        dealt = numbered.repartition("round_state", F.expr(f"(position - 1) DIV {file_rows}"))
+        file_no = F.expr(f"(position - 1) DIV {file_rows}")
+        dealt = spread(numbered.withColumn("file_no", file_no), ["round_state", "file_no"])
         replaced, folder = self._folders(), self._next_folder(_COMPACTION)
         rows = dealt.select(*FACT_COLUMNS, "round_state")
         write_table(rows, folder, file_rows=file_rows, partition_by=["round_state"])

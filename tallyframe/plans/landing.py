@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyframe.operators.skew import spread
 from tallyframe.paths import RETIRED_FOLDER, join_path, qualify
@@ -74,23 +74,16 @@ def _withdraw_stale_files(writer: FileWriter, names: DataFrame, raw_folder: str)
 
 
 def _place_files(writer: FileWriter, drafts: DataFrame) -> DataFrame:
-    """Rename drafts into place; `file_name` is null for those that clash. Files beat folders."""
-    folders = """transform(sequence(1, regexp_count(member_name, '/')),
-                           depth -> substring_index(member_name, '/', depth))"""
-    within_files = (
-        drafts.where("contains(member_name, '/')")
-        .select("member_name", F.explode(F.expr(folders)).alias("folder"))
-        .join(drafts.selectExpr("member_name AS folder"), "folder", "left_semi")
-        .selectExpr("member_name", "true AS clashes")
-        .distinct()
-    )
+    """Rename drafts into place; `file_name` is null for those that clash.
+
+    Names that can clash have the same `stem`. One task takes them in order, so files beat folders.
+    """
 
     def place(file: dict) -> Iterator[dict]:
-        name = None if file["clashes"] else writer.place(file["draft"], file["member_name"])
-        yield {"file_name": name}
+        yield {"file_name": writer.place(file["draft"], file["member_name"])}
 
-    judged = spread(drafts.join(within_files, "member_name", "left"), ["member_name"])
-    return materialize(map_files(judged, place, f"file_name STRING, {drafts.schema.toDDL()}"))
+    in_order = spread(drafts, ["stem"]).sortWithinPartitions("member_name")
+    return materialize(map_files(in_order, place, f"file_name STRING, {drafts.schema.toDDL()}"))
 
 
 def expand_archives(
@@ -109,9 +102,11 @@ def expand_archives(
         def stage(member: dict, stream: BinaryIO) -> Iterator[dict]:
             name = member["member_name"]
             if name.endswith(suffixes) and not _leads_out(name):
-                yield member | writer.stage(stream)
+                beginnings = accumulate(name.split("/"), join_path)
+                stem = next(path for path in beginnings if path.endswith(suffixes))
+                yield member | writer.stage(stream) | {"stem": stem}
 
-        fields = "draft STRING, size_bytes BIGINT, sha256 STRING"
+        fields = "stem STRING, draft STRING, size_bytes BIGINT, sha256 STRING"
         staged = materialize(landing.unpack(stage, fields))
         drafts = standing_rows(staged, inventory_of(staged))
         _withdraw_stale_files(writer, drafts.select("member_name"), raw_folder)
