@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.boilerplate import remove_boilerplate
 from tallyframe.llm.decontamination import find_contamination
 from tallyframe.llm.near_duplicates import drop_near_duplicates
-from tallyframe.llm.queries import TOXIC_FROM, pack_documents, toxicity_model
+from tallyframe.llm.queries import TOXIC_FROM, pack_documents, toxicity_model, use_small_batches
 from tallyframe.llm.tables import read_corpus_table
 from tallyframe.llm.toxicity import score_toxicity
 from tallyframe.paths import join_path
@@ -52,6 +52,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once; texts without words all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -63,6 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place them in sequences; a null text is its end token alone."""
+    use_small_batches(spark)
     return pack_documents(docs)
 
 

@@ -25,8 +25,21 @@ SEQUENCE_LIMITS = Limits(tokens=4096, segments=128, loss_tokens=4096)
 # Documents may be cut, so one is wherever more of a sequence than this would stay empty.
 MAX_GAP = 16
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    A batch is held several times over on its way, which small executors cannot afford at 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return read_corpus_table(spark, data_dir, "documents")
 
 
