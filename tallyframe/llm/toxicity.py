@@ -25,7 +25,7 @@ _FOLDS = 4
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
-_VERDICT = pa.struct({"toxicity": pa.float64(), "passages": pa.list_(_PASSAGE)})
+_FINDINGS = pa.struct({"toxicity": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class ToxicityModel:
     slope: float
     intercept: float
 
-    def verdicts(self, texts: pa.Array) -> Iterator[tuple[float, list[tuple]]]:
+    def findings(self, texts: pa.Array) -> Iterator[tuple[float, list[tuple]]]:
         """The probability and the significant passages of each text."""
         words = plain_words(texts)
         for text_no, segments in enumerate(self.lexicon.scan(words)):
@@ -139,6 +139,7 @@ def _lexicons(examples: DataFrame, max_tokens: int, prior: float) -> list[Lexico
 def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
     """Each example's `label`, `length` and segment `scores` by the lexicon without its fold."""
     shared = examples.sparkSession.sparkContext.broadcast(lexicons)
+    score_list = pa.list_(pa.float32())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -149,7 +150,6 @@ def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
                 found = {"length": np.diff(words.bounds), "scores": pa.array(scores, score_list)}
                 yield pa.record_batch({"key": rows["key"], "label": rows["label"], **found})
 
-    score_list = pa.list_(pa.float32())
     schema = "key BINARY, label INT, length BIGINT, scores ARRAY<FLOAT>"
     return examples.mapInArrow(scan, schema).toArrow().sort_by("key")
 
@@ -193,10 +193,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: pa.Array) -> pa.Array:
-        found = [each for rows in text_slices(texts) for each in shared.value.verdicts(texts[rows])]
-        return pa.array(found, _VERDICT)
+    def score(texts: pa.Array) -> pa.Array:
+        found = [each for rows in text_slices(texts) for each in shared.value.findings(texts[rows])]
+        return pa.array(found, _FINDINGS)
 
     # Marked so that a later filter on the result does not make Spark score each text twice.
-    verdict = F.arrow_udf(judge, from_arrow_type(_VERDICT)).asNondeterministic()
-    return with_fields(docs, verdict(text_bytes()))
+    findings = F.arrow_udf(score, from_arrow_type(_FINDINGS)).asNondeterministic()
+    return with_fields(docs, findings(text_bytes()))
