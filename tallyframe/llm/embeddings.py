@@ -22,6 +22,7 @@ from tallyframe.llm.components import smallest_reachable, with_component_ids
 from tallyframe.llm.learning import bounded_sample
 from tallyframe.llm.quantiser import Quantiser
 from tallyframe.llm.rows import digest, look_up
+from tallyframe.llm.sharing import share
 from tallyframe.llm.tiles import compare_in_tiles
 from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.workspace import materialize
@@ -129,7 +130,7 @@ def _search_tile(tile: pa.Table, quantiser: Broadcast, min_cosine: float) -> pa.
 def _search(
     nodes: DataFrame, quantiser: Quantiser, min_cosine: float, probe_reach: float, block_size: int
 ) -> DataFrame:
-    shared = nodes.sparkSession.sparkContext.broadcast(quantiser)
+    shared = share(nodes.sparkSession, quantiser)
     index = partial(_index, quantiser=shared, reach=probe_reach * sqrt(2 - 2 * min_cosine))
     entries = nodes.drop("first_id", "key")
     added = "home BIGINT, probes ARRAY<BIGINT>, code BINARY, error DOUBLE"

@@ -7,6 +7,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.sharing import share
+
 # 16 MB of bits. With more keys than fit, more rows pass, and the join that follows drops them.
 _MAX_WORDS = 2**21
 # A key sets a bit of one word for each of these shifts; the word is chosen by its low bits.
@@ -42,7 +44,7 @@ class KeyFilter:
         filled = _filled_words(keys, size).toArrow()
         words = np.zeros(size, np.int64)
         words[filled["word_no"].to_numpy()] = filled["bits"].to_numpy()
-        return keys.sparkSession.sparkContext.broadcast(cls(words))
+        return share(keys.sparkSession, cls(words))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False for the keys that are certainly absent."""

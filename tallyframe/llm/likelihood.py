@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.arrays import bounds_of, chunks, list_column, text_slices
 from tallyframe.llm.lattice import Lattice, Vocabulary
 from tallyframe.llm.rows import text_bytes
+from tallyframe.llm.sharing import share
 from tallyframe.llm.words import spaced_words
 from tallyframe.workspace import materialize
 
@@ -86,7 +87,7 @@ def fit_language_model(
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     log_probabilities = np.log(vocabulary.probabilities)
     for _ in range(passes):
         expect = partial(_expected_uses, vocabulary=shared, log_probabilities=log_probabilities)
@@ -132,8 +133,8 @@ def _text_sums(docs: DataFrame, model: LanguageModel, common_words: int) -> Data
     """Per row: `doc_id`, `n_words`, and the sums of its words' scores."""
     measures = ("known", "log_count", "likelihood")
     commonest = _commonest(model.word_counts, common_words)
-    common = docs.sparkSession.sparkContext.broadcast(
-        _with_word_scores(commonest, model).toArrow().combine_chunks()
+    common = share(
+        docs.sparkSession, _with_word_scores(commonest, model).toArrow().combine_chunks()
     )
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.llm.arrays import bounds_of, slices
+from tallyframe.llm.sharing import share
 from tallyframe.llm.tokenization import Encoder
 
 _PIECES = pa.schema(
@@ -192,7 +193,7 @@ def pack_examples(
     `example_tokens` from `start`, of which `loss_tokens` bear loss. `ids` holds them as
     little-endian 32-bit integers, and `loss_mask` has a byte for each.
     """
-    encoder = examples.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = share(examples.sparkSession, Encoder(tokenizer_file))
     capacity = np.array(astuple(limits))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from tallyframe.llm.arrays import changes, chunks, list_rows, matrix_of, text_sl
 from tallyframe.llm.learning import fit_logistic, labelled_texts, sigmoid
 from tallyframe.llm.rows import text_bytes, with_fields
 from tallyframe.llm.segments import ChanceScores, maximal_segments
+from tallyframe.llm.sharing import share
 from tallyframe.llm.words import Words, hashes, plain_words, spellings
 
 _FOLDS = 4
@@ -138,7 +139,7 @@ def _lexicons(examples: DataFrame, max_tokens: int, prior: float) -> list[Lexico
 
 def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
     """Each example's `label`, `length` and segment `scores` by the lexicon without its fold."""
-    shared = examples.sparkSession.sparkContext.broadcast(lexicons)
+    shared = share(examples.sparkSession, lexicons)
     score_list = pa.list_(pa.float32())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +192,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text is read, and nothing is shuffled. All texts without a passage, null and empty ones
     included, get the same low probability.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> pa.Array:
         found = [each for rows in text_slices(texts) for each in shared.value.findings(texts[rows])]

@@ -1,11 +1,14 @@
 """What keeps the corpus queries right and cheap on large data."""
 
 import re
+import subprocess
+import sys
 
 import pytest
 
 from tallyframe.llm import queries
 from tallyframe.llm.__main__ import QUERIES
+from tallyframe.llm.key_filter import KeyFilter
 from tallyframe.llm.learning import bounded_sample
 from tallyframe.operators import skew
 from tests.support.checks import assert_same_rows, physical_plan, rows_of
@@ -54,3 +57,11 @@ def test_packing_and_scoring_are_one_narrow_scan(spark, small_dir, query):
 def test_a_sample_has_its_size_whatever_the_partitions(spark):
     first, second = (bounded_sample(spark.range(0, 9999, 1, n), "id", 50).collect() for n in (1, 7))
     assert first == second and len(first) == 50
+
+
+def test_a_shared_model_loads_where_the_package_is_not_installed(spark):
+    shared = KeyFilter.broadcast(spark.range(3))
+    script = """import pickle, sys
+sys.modules["tallyframe"] = None
+assert pickle.load(open(sys.argv[1], "rb")).may_hold(2)"""
+    subprocess.run([sys.executable, "-c", script, shared._path], check=True)
