@@ -1,23 +1,20 @@
 """Shared storage for intermediate results, so that losing an executor loses no work."""
 
 import atexit
-import logging
 import re
 import shutil
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.paths import join_path, qualify
 
-logger = logging.getLogger(__name__)
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,11 +29,6 @@ def _folder_for_this_process() -> str:
     return folder
 
 
-@cache
-def _warn_of_mounted_root(root: str) -> None:
-    logger.warning("%s is %s, which every executor must have mounted", CHECKPOINT_SETTING, root)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`.
 
@@ -50,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
         context.setCheckpointDir(configured or _folder_for_this_process())
     root = configured or context.getCheckpointDir()
     if not is_local(spark) and qualify(spark, root).startswith("file:"):
-        _warn_of_mounted_root(root)
+        warnings.warn(f"{CHECKPOINT_SETTING} is {root}, which every executor must have mounted")
     return root
 
 
