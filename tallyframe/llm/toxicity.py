@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyframe.llm.arrays import changes, chunks, list_rows, matrix_of, text_slices
+from tallyframe.llm.arrays import chunks, list_rows, matrix_of, text_slices
 from tallyframe.llm.learning import fit_logistic, labelled_texts, sigmoid
+from tallyframe.llm.lexicon import Lexicon, word_tokens
 from tallyframe.llm.rows import text_bytes, with_fields
-from tallyframe.llm.segments import ChanceScores, maximal_segments
+from tallyframe.llm.segments import ChanceScores
 from tallyframe.llm.sharing import share
-from tallyframe.llm.words import Words, hashes, plain_words, spellings
+from tallyframe.llm.words import plain_words
 
 _FOLDS = 4
 _PASSAGE = pa.struct(
@@ -29,42 +30,6 @@ _PASSAGE = pa.struct(
 _FINDINGS = pa.struct({"toxicity": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The log-odds of the tokens that lean toxic, by sorted hash, and last of all others together.
-
-    That one is always negative, so a segment cannot gain by mere length.
-    """
-
-    tokens: np.ndarray
-    log_odds: np.ndarray
-
-    @classmethod
-    def of(
-        cls, tokens: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float, least: float
-    ) -> "Lexicon":
-        """From clean and toxic counts: the tokens whose likelihood-ratio statistic is `least`."""
-        shares = (totals + 1) / (totals + 1).sum()
-        expected = counts.sum(axis=1, keepdims=True) * shares
-        ratios = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-        telling = (2 * (counts * np.log(ratios)).sum(axis=1) >= least) & (ratios[:, 1] > 1)
-        cells = np.vstack([counts[telling], totals - counts[telling].sum(axis=0)])
-        # Priors in proportion to the class sizes favour neither class.
-        posterior = cells + prior * shares
-        clean, toxic = np.log(posterior / posterior.sum(axis=0)).T
-        return cls(tokens[telling], toxic - clean)
-
-    def scan(self, words: Words) -> list[list[tuple[int, int, float]]]:
-        """The maximal segments of each text, in words."""
-        keys = hashes(spellings(words))
-        places = np.searchsorted(self.tokens, keys)
-        places[np.append(self.tokens, 0)[places] != keys] = len(self.tokens)
-        # A word that is merely said again and again adds no evidence.
-        is_new = changes(words.codes) | changes(words.owners())
-        scores = self.log_odds[places][words.codes] * is_new
-        return [maximal_segments(own) for own in np.split(scores, words.bounds[1:-1])]
-
-
 def _evidence(chance: ChanceScores, significance: float, scores: np.ndarray, length: int) -> float:
     """By how much a text's segments exceed the surprise that makes one significant."""
     excesses = chance.surprise(scores, length) + np.log(-np.log1p(-significance))
@@ -97,17 +62,29 @@ class ToxicityModel:
             yield sigmoid(self.slope * evidence + self.intercept), passages
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each fold and class a token stands; the null token sums them all."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each fold and class a word stands; the empty token sums them all."""
     for chunk in chunks(batches):
         words = plain_words(chunk["text"])
-        tokens, owners, numbers = words.presences(hashes(spellings(words)))
+        tokens, owners, numbers = words.presences(word_tokens(words))
         cells = (2 * chunk["fold"].to_numpy() + chunk["label"].to_numpy())[owners]
         counts = np.bincount(numbers * 2 * _FOLDS + cells, minlength=len(tokens) * 2 * _FOLDS)
         counts = counts.reshape(-1, 2 * _FOLDS)
-        yield pa.record_batch({"token": tokens, "counts": list_rows(counts)})
-        totals = list_rows(counts.sum(axis=0, keepdims=True))
-        yield pa.record_batch({"token": pa.nulls(1, pa.int64()), "counts": totals})
+        with_totals = list_rows(np.vstack([counts.sum(axis=0), counts]))
+        yield pa.record_batch({"token": [b"", *tokens.tolist()], "counts": with_totals})
+
+
+def _token_counts(examples: DataFrame) -> DataFrame:
+    """The `counts` of every word, and their sums for every beginning of a word."""
+    summed = F.array(*(F.sum(F.col("counts")[i]) for i in range(2 * _FOLDS))).alias("counts")
+    return (
+        examples.mapInArrow(_count_words, "token BINARY, counts ARRAY<BIGINT>")
+        .groupBy("token")
+        .agg(summed)
+        .withColumn("size", F.expr("explode(sequence(least(length(token), 1), length(token)))"))
+        .groupBy(F.expr("substring(token, 1, size) AS token"))
+        .agg(summed)
+    )
 
 
 def _lexicons(examples: DataFrame, max_tokens: int, prior: float) -> list[Lexicon]:
@@ -117,22 +94,23 @@ def _lexicons(examples: DataFrame, max_tokens: int, prior: float) -> list[Lexico
     ).first()
     clean, toxic = (sum(F.col("counts")[2 * f + label] for f in range(_FOLDS)) for label in (0, 1))
     imbalance = (toxic - (clean + toxic) * toxic_share) / F.sqrt(clean + toxic + 1)
+    # The sort key is a column, since an expression would be computed again in each comparison.
     counted = (
-        examples.mapInArrow(_count_tokens, "token BIGINT, counts ARRAY<BIGINT>")
-        .groupBy("token")
-        .agg(F.array(*(F.sum(F.col("counts")[i]) for i in range(2 * _FOLDS))).alias("counts"))
-        .orderBy(F.col("token").isNotNull(), imbalance.desc(), "token")
+        _token_counts(examples)
+        .withColumns({"is_total": F.length("token") == 0, "imbalance": imbalance})
+        .where(F.col("is_total") | (toxic > 1))
+        .orderBy(F.desc("is_total"), F.desc("imbalance"), "token")
         .limit(max_tokens + 1)
         .toArrow()
         .sort_by("token")
     )
-    tokens = counted["token"].drop_null().to_numpy()
+    tokens = np.array(counted["token"].to_pylist()[1:], bytes)
     by_fold = matrix_of(counted["counts"]).reshape(-1, _FOLDS, 2)
     overall = by_fold.sum(axis=1)
-    # The bar rises with the sample, since more tokens get a chance to look telling by accident.
-    least = 2 * np.log(example_count + 1)
+    # The price rises with the sample, since more tokens get a chance to look telling by accident.
+    price = 2 * np.log(example_count + 1)
     return [
-        Lexicon.of(tokens, counts[:-1], counts[-1], prior, least)
+        Lexicon.of(tokens, counts[1:], counts[0], prior, price)
         for counts in (*(overall - by_fold[:, fold] for fold in range(_FOLDS)), overall)
     ]
 
@@ -166,14 +144,15 @@ def fit_toxicity(
     """Learn from at most `max_examples` documents that `labels` marks as toxic (1) or clean (0).
 
     `labels` has `doc_id` and `label`; see `labelled_texts` for odd rows. The lexicon holds at most
-    `max_tokens` tokens, each with `prior` pseudo-counts. A passage is significant if fewer than
-    that share of equally long clean texts have one as strong. Without examples, nothing is toxic.
+    `max_tokens` words and stems, each with `prior` pseudo-counts. A passage is significant if the
+    share of equally long clean texts with one as strong is below `significance`. Without examples,
+    nothing is toxic.
     """
     examples = labelled_texts(docs, labels, max_examples).withColumn(
         "fold", F.pmod(F.xxhash64("key"), F.lit(_FOLDS))
     )
     if examples.isEmpty():
-        nothing = Lexicon(np.zeros(0, np.int64), np.zeros(1))
+        nothing = Lexicon(np.zeros(0, bytes), np.zeros(1))
         return ToxicityModel(nothing, ChanceScores(1.0, 0.0), significance, 0.0, -np.inf)
     *without_folds, lexicon = _lexicons(examples, max_tokens, prior)
     unseen = _unseen_segments(examples, without_folds)

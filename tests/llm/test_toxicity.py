@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyframe.llm import queries
+from tallyframe.llm.lexicon import Lexicon
 from tallyframe.llm.segments import ChanceScores, maximal_segments
 from tallyframe.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, sample_rows
@@ -63,6 +64,28 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert [text.encode()[p.start : p.end].decode() for p in row.passages] == [INSULT] * 2
 
 
+def test_a_stem_catches_forms_that_no_label_has_shown(spark):
+    def insults(seed):
+        return " ".join(f"grobnik{ending}" for ending in prose(f"endings {seed}", 3).split())
+
+    texts = [f"{prose(n, 60)} {insults(n) * (n % 5 == 0)}" for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    unseen = documents(spark, [f"{prose('a', 60)} {insults('new')}", f"{prose('b', 60)} grotto"])
+    scored = score_toxicity(unseen, fit_toxicity(documents(spark, texts), labels))
+    assert dict(scored.selectExpr("doc_id", "toxicity > 0.3").collect()) == {0: True, 1: False}
+
+
+def test_the_lexicon_generalises_only_where_several_forms_lean_clearly():
+    counts = {
+        **{b"gr": (900, 118), b"grob": (0, 18), b"groba ": (0, 9), b"grobo ": (0, 9)},
+        **{b"mild": (9000, 2000), b"snar": (0, 9), b"snarf": (0, 9), b"snarf ": (0, 9)},
+    }
+    tokens, totals = np.array(list(counts)), np.array([90_000, 10_000])
+    lexicon = Lexicon.of(tokens, np.array(list(counts.values())), totals, prior=1, price=10)
+    assert lexicon.tokens.tolist() == [b"grob", b"snarf "]
+    assert np.sign(lexicon.log_odds).tolist() == [1, 1, -1]
+
+
 def test_odd_rows_are_clean(odd_docs, model):
     rows = score_toxicity(odd_docs, model).selectExpr("doc_id", "toxicity < 0.1", "passages", "key")
     assert same_rows(rows.collect(), [(doc_id, True, [], "mine") for doc_id, *_ in odd_rows()])
