@@ -3,7 +3,8 @@
 Equal vectors become one node. Each node is stored in one inverted list as a short code, and probes
 every list whose cell is near enough to hold a partner. Distances to the codes come from lookup
 tables; allowing for each code's own error, they dismiss no true partner. The survivors get their
-exact cosine. Tasks return link counts and a spanning forest, never the pairs themselves.
+exact cosine. Tasks return link counts and a spanning forest, never the pairs themselves. Within
+the core of a crowd of near copies every pair is a link, and those are counted without a search.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import binary_rows, bounds_of, flat_bytes, list_column, matrix_of
 from tallyframe.llm.components import smallest_reachable, with_component_ids
+from tallyframe.llm.cores import LIST, crowd_centres, settle_cores
 from tallyframe.llm.learning import bounded_sample
 from tallyframe.llm.quantiser import Quantiser
 from tallyframe.llm.rows import digest, look_up
@@ -127,23 +129,33 @@ def _search_tile(tile: pa.Table, quantiser: Broadcast, min_cosine: float) -> pa.
     return found.filter(reached > 0)
 
 
-def _search(
-    nodes: DataFrame, quantiser: Quantiser, min_cosine: float, probe_reach: float, block_size: int
-) -> DataFrame:
-    shared = share(nodes.sparkSession, quantiser)
-    index = partial(_index, quantiser=shared, reach=probe_reach * sqrt(2 - 2 * min_cosine))
+def _visits(nodes: DataFrame, quantiser: Broadcast, reach: float) -> DataFrame:
+    """Each node on the left of every `list_no` that it probes, and on the right of its own."""
+    index = partial(_index, quantiser=quantiser, reach=reach)
     entries = nodes.drop("first_id", "key")
     added = "home BIGINT, probes ARRAY<BIGINT>, code BINARY, error DOUBLE"
     indexed = materialize(entries.mapInArrow(index, f"{entries.schema.toDDL()}, {added}"))
     visits = """inline(array_append(transform(probes, p -> struct(p AS list_no, true AS is_left)),
                                     struct(home AS list_no, false AS is_left)))"""
-    return compare_in_tiles(
-        indexed.selectExpr("* EXCEPT (probes)", visits),
-        ["space", "list_no"],
-        F.lit(1 / block_size),
-        partial(_search_tile, quantiser=shared, min_cosine=min_cosine),
-        "node BIGINT, root BIGINT, reached BIGINT",
+    return indexed.selectExpr("* EXCEPT (probes)", visits)
+
+
+def _search(
+    nodes: DataFrame, quantiser: Quantiser, min_cosine: float, probe_reach: float, block_size: int
+) -> DataFrame:
+    shared, link_distance = share(nodes.sparkSession, quantiser), sqrt(2 - 2 * min_cosine)
+    compare = partial(
+        compare_in_tiles,
+        load=F.lit(1 / block_size),
+        compare=partial(_search_tile, quantiser=shared, min_cosine=min_cosine),
+        schema="node BIGINT, root BIGINT, reached BIGINT",
     )
+    visits = _visits(nodes, shared, probe_reach * link_distance)
+    centres = crowd_centres(visits, min_members=block_size)
+    if centres is None:
+        return compare(visits, LIST)
+    within_cores, left_over = settle_cores(visits, centres, link_distance)
+    return compare(left_over, [*LIST, "from_core"]).unionByName(within_cores)
 
 
 def group_similar_vectors(

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallyframe.llm.cores import crowd_centres, settle_cores
 from tallyframe.llm.embeddings import group_similar_vectors
 from tallyframe.llm.quantiser import Quantiser
 from tests.llm.corpus import same_rows, smallest_linked, with_clashing_columns
@@ -24,8 +25,17 @@ def planted():
     return vectors, (rng.random(len(vectors)) < 0.1).astype(int)
 
 
-def grouped(spark, **settings):
-    vectors, labels = planted()
+def tight_crowd():
+    """A crowd that thins out beyond the threshold, with exact copies, among unrelated vectors."""
+    rng = np.random.default_rng(1)
+    others = unit(rng.normal(size=(200, 64)))
+    crowd = others[0] + rng.normal(size=(500, 64)) * rng.exponential(0.006, (500, 1))
+    vectors = rng.permutation(np.vstack([others, crowd, crowd[:40], 3 * crowd[:40]]))
+    return vectors, (rng.random(len(vectors)) < 0.1).astype(int)
+
+
+def grouped(spark, table=planted, **settings):
+    vectors, labels = table()
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
     groups = smallest_linked(len(vectors), np.argwhere(linked).tolist())
     expected = [(i, int(linked[i].sum()) - 1, group, i == group) for i, group in enumerate(groups)]
@@ -40,6 +50,25 @@ def test_full_reach_misses_no_link_with_many_lists_and_tiles(spark):
     assert found == expected
 
 
+def test_links_are_exact_in_a_crowd_with_a_core_and_a_fringe(spark):
+    found, expected = grouped(spark, tight_crowd, probe_reach=1, list_size=30, block_size=40)
+    assert found == expected
+
+
+def test_pairs_within_a_core_are_counted_and_not_compared(spark):
+    visits = spark.range(5000).selectExpr(
+        "id AS node",
+        "array(if(id < 3, -1D, 1D), id / 1e6) AS vector",
+        *("1L AS copies", "0 AS space", "0 AS list_no", "0 AS home"),
+        "explode(array(true, false)) AS is_left",
+    )
+    links, left_over = settle_cores(visits, crowd_centres(visits, 100), link_distance=0.2)
+    assert links.groupBy("root", "reached").count().collect() == [(3, 4996, 4997)]
+    sides = [(False, True, 3), (False, False, 5000), (True, True, 4997), (True, False, 3)]
+    assert same_rows(left_over.groupBy("from_core", "is_left").count().collect(), sides)
+    assert crowd_centres(visits, 5001) is None
+
+
 def test_recall_at_the_usual_reach(spark):
     found, expected = (np.array(rows)[:, 1] for rows in grouped(spark, list_size=30))
     assert (found <= expected).all()
