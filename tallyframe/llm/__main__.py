@@ -14,6 +14,7 @@ QUERIES = (
     queries.personal_data,
     queries.benchmark_overlap,
     queries.packed_sequences,
+    queries.packed_conversations,
     queries.near_duplicate_groups,
     queries.repeated_passages,
     queries.quality_scores,

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -214,3 +214,32 @@ def pack_examples(
         .sortWithinPartitions(F.xxhash64("example_id"), "parts")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )
+
+
+def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int) -> DataFrame:
+    """Join the pieces of `pack_examples` into the rows that a trainer reads.
+
+    Returns each `sequence_id` with its `ids` and `loss_mask`, laid out as in the pieces, and the
+    `example_ids` and `segment_lengths` that keep attention within each piece. A sequence of fewer
+    than `tokens` is filled up with `pad_id`, which bears no loss; a longer one stays whole.
+    """
+    piece = F.struct("offset", "example_id", "length", "ids", "loss_mask")
+
+    def padded(field: str, filler: bytes) -> Column:
+        joined = F.aggregate(f"pieces.{field}", F.lit(b""), lambda head, part: F.concat(head, part))
+        return F.rpad(joined, F.col("size") * len(filler), F.lit(filler)).alias(field)
+
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(
+            F.sort_array(F.collect_list(piece)).alias("pieces"),
+            F.greatest(F.sum("length"), F.lit(tokens)).cast("int").alias("size"),
+        )
+        .select(
+            "sequence_id",
+            padded("ids", pad_id.to_bytes(4, "little")),
+            padded("loss_mask", b"\0"),
+            F.col("pieces.example_id").alias("example_ids"),
+            F.col("pieces.length").alias("segment_lengths"),
+        )
+    )

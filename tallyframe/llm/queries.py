@@ -10,7 +10,13 @@ from tallyframe.llm.identifiers import KINDS
 from tallyframe.llm.lattice import Vocabulary
 from tallyframe.llm.likelihood import fit_language_model, score_likelihood
 from tallyframe.llm.near_duplicates import group_near_duplicates
-from tallyframe.llm.packing import Limits, document_examples, pack_examples
+from tallyframe.llm.packing import (
+    Limits,
+    assemble_sequences,
+    conversation_examples,
+    document_examples,
+    pack_examples,
+)
 from tallyframe.llm.quality import fit_quality, score_quality
 from tallyframe.llm.repeats import remove_repeats
 from tallyframe.llm.sanitisation import revealing_terms, sanitise
@@ -20,10 +26,13 @@ from tallyframe.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 LABEL_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
 TOXIC_FROM = 0.3
+TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=128, loss_tokens=4096)
 # Documents may be cut, so one is wherever more of a sequence than this would stay empty.
 MAX_GAP = 16
+# Fewer loss-bearing tokens than tokens, so that all sequences weigh about alike in a training step.
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=32, loss_tokens=3072)
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
@@ -60,7 +69,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of the documents in training sequences, with their token `ids` and a checksum."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
+    tokenizer = tokenizer_file(TOKENIZER)
     pieces = pack_examples(document_examples(docs), tokenizer, END_ID, SEQUENCE_LIMITS, MAX_GAP)
     return pieces.selectExpr(
         "example_id AS doc_id",
@@ -110,6 +119,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, data_dir)).drop("ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as padded sequences, with loss on the assistant's turns.
+
+    A conversation is cut only if it exceeds the limits alone.
+    """
+    use_small_batches(spark)
+    examples = conversation_examples(read_corpus_table(spark, data_dir, "conversations"))
+    pieces = pack_examples(examples, tokenizer_file(TOKENIZER), END_ID, CONVERSATION_LIMITS)
+    return assemble_sequences(pieces, CONVERSATION_LIMITS.tokens, pad_id=END_ID)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by the pairs of adjacent words that they share."""
     return group_near_duplicates(_documents(spark, data_dir), shingle_words=2, threshold=0.8)

@@ -12,7 +12,7 @@ TOKENIZER_SETTING = "TOKENIZER_DIR"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open `documents`, `labels`, `benchmark` or `embeddings`."""
+    """Open `documents`, `labels`, `benchmark`, `embeddings` or `conversations`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyframe.llm import queries, tokenization
-from tallyframe.llm.packing import Limits, conversation_examples, pack_examples
+from tallyframe.llm.packing import Limits, assemble_sequences, conversation_examples, pack_examples
 from tallyframe.llm.tables import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, sample_rows
 
@@ -129,3 +129,30 @@ def test_odd_rows(odd_docs, ids_of):
 
 def test_no_documents(no_docs):
     assert queries.pack_documents(no_docs).collect() == []
+
+
+def test_pieces_are_joined_in_order_and_padded_without_loss(spark):
+    def ids(*values):
+        return np.array(values, "<u4").tobytes()
+
+    rows = [(0, 2, None, 1, ids(70_000), b"\1"), (0, 0, 5, 2, ids(255, 0), b"\0\1")]
+    rows += [(1, 0, 5, 5, ids(1, 2, 3, 4, 5), b"\1" * 5)]
+    numbers = "sequence_id BIGINT, offset BIGINT, example_id BIGINT, length BIGINT"
+    pieces = spark.createDataFrame(rows, f"{numbers}, ids BINARY, loss_mask BINARY")
+    assert sorted(assemble_sequences(pieces, tokens=4, pad_id=200).collect()) == [
+        (0, ids(255, 0, 70_000, 200), b"\0\1\1\0", [5, None], [2, 1]),
+        (1, ids(1, 2, 3, 4, 5), b"\1" * 5, [5], [5]),
+    ]
+    assert assemble_sequences(pieces.limit(0), tokens=4, pad_id=200).collect() == []
+
+
+def test_every_conversation_lies_in_sequences_within_all_three_limits(spark, sample_dir):
+    limits = queries.CONVERSATION_LIMITS
+    sequences = queries.packed_conversations(spark, sample_dir).collect()
+    packed = {(example_id,) for row in sequences for example_id in row.example_ids}
+    assert packed == set(sample_rows(sample_dir, "conversations", "conv_id"))
+    for row in sequences:
+        assert len(row.ids) == 4 * len(row.loss_mask) == 4 * limits.tokens
+        assert len(row.segment_lengths) <= limits.segments
+        assert sum(row.loss_mask) <= limits.loss_tokens
+        assert not any(row.loss_mask[sum(row.segment_lengths) :])
