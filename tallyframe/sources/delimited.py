@@ -33,6 +33,7 @@ MAX_SCANS = 20
 LARGE_FILE_BYTES = 128 * 2**20
 
 _HEADER_BYTES = 2**13
+_OFFICE_FIELD = "CD_CARGO_PERGUNTA"
 _ORDINARY_NAME = r"(?i)^[\p{L}\d][\p{L}\w .()+-]*\.(csv|tsv|txt)\z"
 
 
@@ -97,8 +98,8 @@ class BulletinReader:
         # The last field of a line, whichever that is, still has the CR of a CRLF.
         without_cr = r"nullif(if(endswith({0}, '\r'), left({0}, length({0}) - 1), {0}), '')"
         fields = {name: without_cr.format(f"_{place}") for place, name in enumerate(header)}
-        reader = spark.read.options(**self.dialect.csv_options())
-        lines = reader.csv(paths, schema).selectExpr(
+        records = spark.read.options(**self.dialect.csv_options()).csv(paths, schema)
+        lines = records.where(self._may_be_wanted(header)).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             *(f"{fields.get(c.upper(), 'string(NULL)')} AS {quoted(c)}" for c in self.columns),
         )
@@ -106,6 +107,16 @@ class BulletinReader:
             return lines
         return lines.where(as_int("cd_cargo_pergunta").isin(*self.offices))
 
+    def _may_be_wanted(self, header: list[str]) -> str:
+        """A test that the CSV source applies itself, before it converts a line's other fields.
+
+        Any spelling of an office's code contains its digits.
+        """
+        if not self.offices or _OFFICE_FIELD not in header:
+            return "true"
+        place = header.index(_OFFICE_FIELD)
+        return " OR ".join(f"contains(_{place}, '{abs(office)}')" for office in self.offices)
+
     def read_contents(self, files: DataFrame) -> DataFrame:
         """Replace the `content` of a table of files by its data lines."""
         carried = [f"{quoted(name)} {kind}" for name, kind in files.dtypes if name != "content"]
