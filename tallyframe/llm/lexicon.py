@@ -65,7 +65,7 @@ class Lexicon:
     ) -> "Lexicon":
         """From the clean and toxic counts of sorted tokens; an entry's statistic pays `price`."""
         shares = (totals + 1) / (totals + 1).sum()
-        leans_clearly = _lean_statistic(counts, shares * [1, _STEM_LEAN]) > price / 2
+        leans_clearly = _lean_statistic(counts, shares * [1, _STEM_LEAN]) > price
         eligible = np.char.endswith(tokens, _WORD_END) | leans_clearly
         telling = _best_cut(tokens, (_lean_statistic(counts, shares) - price) * eligible)
         cells = np.vstack([counts[telling], totals - counts[telling].sum(axis=0)])
