@@ -3,23 +3,45 @@
 Each tree labels a set with a few of its MinHash values. Sorted by label, sets with the longest
 common prefixes stand side by side, and a node of the tree is a run of rows. The orders are
 partitioned by range, so a crowd of near copies is spread over tasks like any other rows.
+
+In a crowd, two similar sets may have any number of unlike ones between them. Similar neighbours
+therefore only form chains, and all sets of a crowd that are in different chains are then compared
+by their sketches. Near copies are one chain already, and need no such comparison.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyframe.llm.arrays import binary_rows, flat_bytes, list_rows, scrambled
+from tallyframe.llm.arrays import binary_rows, flat_bytes, list_rows, matrix_of, scrambled
+from tallyframe.llm.components import connected_components, smallest_reachable
+from tallyframe.llm.tiles import compare_in_tiles
+from tallyframe.operators.skew import broadcast_if_small
 from tallyframe.workspace import materialize
 
-_NEIGHBOURS = "node BIGINT, neighbour BIGINT, label BINARY"
+# A row of a walk has its node, and one of the other three.
+_WALKED = pa.schema(
+    {"node": pa.int64(), "neighbour": pa.int64(), "crowd": pa.binary(), "label": pa.binary()}
+)
 # Neighbours are dismissed if their estimated similarity is so many standard errors too low.
 _DISMISSAL_ERRORS = 5
+_SKETCHES_PER_BLOCK = 1000
+
+
+def _walk_rows(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    nulls = {field.name: pa.nulls(len(columns["node"]), field.type) for field in _WALKED}
+    return pa.record_batch(nulls | columns)
+
+
+def _neighbours_in(walked: DataFrame) -> DataFrame:
+    return walked.where("neighbour IS NOT NULL").select("node", "neighbour").distinct()
 
 
 @dataclass(frozen=True)
@@ -28,7 +50,8 @@ class Forest:
 
     Two sets of similarity `s` share a prefix of `min_depth` in no tree with probability
     `(1 - s**min_depth) ** trees`: three in a million at 0.8 by default, and far less above. A
-    region is the shallowest node from that depth on that holds at most `region_size` sets.
+    region is the shallowest node from that depth on that holds at most `region_size` sets, and a
+    crowd is a node at that depth that holds more.
     """
 
     trees: int = 32
@@ -88,41 +111,52 @@ class Forest:
             needed = region_depths[:-distance] if distance > 1 else self.min_depth
             near = np.flatnonzero(self._common_depths(labels, distance) >= needed)
             low, high = np.sort([nodes[near], nodes[near + distance]], axis=0)
-            no_label = pa.nulls(len(near), pa.binary())
-            yield pa.record_batch({"node": low, "neighbour": high, "label": no_label})
+            yield _walk_rows(node=low, neighbour=high)
+
+    def _crowded(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows that stand in a crowd, which is named by their common prefix."""
+        labels = flat_bytes(rows["label"])[0].reshape(-1, self._label_bytes)
+        firsts = np.flatnonzero(self._common_depths(labels, self.region_size) >= self.min_depth)
+        crowded = np.unique(firsts[:, None] + np.arange(self.region_size + 1))
+        prefixes = binary_rows(labels[crowded, : 1 + 2 * self.min_depth])
+        return _walk_rows(node=rows["node"].take(crowded), crowd=prefixes)
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs in a sorted partition, then the rows at both its ends with their labels."""
+        """The pairs and crowds in a sorted partition, then the labelled rows at both its ends."""
         head = tail = None
         for batch in batches:
             rows = batch if tail is None else pa.concat_batches([tail, batch])
             yield from self._pairs(rows)
-            head = rows[: self.region_size] if head is None else head
+            yield self._crowded(rows)
+            if head is None or len(head) < self.region_size:
+                head = rows[: self.region_size]
             tail = rows[-self.region_size :]
         for rim in () if head is None else (head, tail):
-            nobody = pa.nulls(len(rim), pa.int64())
-            yield pa.record_batch({"node": rim["node"], "neighbour": nobody, "label": rim["label"]})
+            yield _walk_rows(node=rim["node"], label=rim["label"])
 
-    def neighbours(self, sets: DataFrame) -> DataFrame:
-        """The distinct pairs of `node` and `neighbour` that some tree puts close together."""
+    def _walked(self, sets: DataFrame) -> DataFrame:
+        """Each `node` with a `neighbour` or a `crowd` that it has in some tree, perhaps twice."""
         label = f"substring(labels, tree * {self._label_bytes} + 1, {self._label_bytes}) AS label"
         walked = materialize(
             sets.selectExpr("node", "labels", f"explode(sequence(0, {self.trees - 1})) AS tree")
             .selectExpr("node", label)
             .repartitionByRange("label", "node")
             .sortWithinPartitions("label", "node")
-            .mapInArrow(self._walk, _NEIGHBOURS)
+            .mapInArrow(self._walk, from_arrow_schema(_WALKED))
         )
         across_partitions = (
-            walked.where("neighbour IS NULL")
+            walked.where("label IS NOT NULL")
             .select("node", "label")
             .distinct()
             .repartition(F.substring("label", 1, 1 + 2 * self.min_depth))
             .sortWithinPartitions("label", "node")
-            .mapInArrow(self._walk, _NEIGHBOURS)
+            .mapInArrow(self._walk, from_arrow_schema(_WALKED))
         )
-        pairs = walked.unionByName(across_partitions).where("neighbour IS NOT NULL")
-        return pairs.select("node", "neighbour").distinct()
+        return walked.unionByName(materialize(across_partitions))
+
+    def neighbours(self, sets: DataFrame) -> DataFrame:
+        """The distinct pairs of `node` and `neighbour` that some tree puts close together."""
+        return _neighbours_in(self._walked(sets))
 
     def _estimated_similarity(self) -> Column:
         words = self.hash_count // 64
@@ -133,17 +167,63 @@ class Forest:
         # Different values agree in two bits one time in four.
         return 1 - F.expr(differing) / (0.75 * self.hash_count)
 
+    def _bridge(self, tile: pa.Table, least: float) -> pa.Table:
+        """Enough links to join each two chains that have similar sets on a tile's two sides."""
+        is_left, words = tile["is_left"].to_numpy(), self.hash_count // 64
+        sketches = matrix_of(tile["sketch"]).view(np.uint64)
+        one, other = sketches[is_left].T[:, :, None], sketches[~is_left].T.copy()
+        differing = np.zeros((is_left.sum(), (~is_left).sum()), np.int32)
+        for i in range(words):
+            differing += np.bitwise_count((one[i] ^ other[i]) | (one[i + words] ^ other[i + words]))
+        left, right = np.nonzero(differing <= (1 - least) * 0.75 * self.hash_count)
+        chains, numbers = np.unique(tile["chain"].to_numpy(), return_inverse=True)
+        reached = smallest_reachable(len(chains), numbers[is_left][left], numbers[~is_left][right])
+        roots = chains[reached]
+        return pa.table({"node": roots, "neighbour": chains}).filter(roots != chains)
+
+    def _bridges(self, crowds: DataFrame, near: DataFrame, least: float) -> DataFrame:
+        """Links between the chains of `near` that have similar sets anywhere in a crowd."""
+        chains = connected_components(near.select("node", "neighbour"))
+        members = materialize(
+            crowds.join(chains, "node", "left").selectExpr(
+                "crowd", "node", "sketch", "coalesce(root, node) AS chain"
+            )
+        )
+        divided = (
+            members.groupBy("crowd", "chain")
+            .count()
+            .groupBy("crowd")
+            .agg(F.expr("max(struct(count, chain)).chain AS longest"), F.count("*").alias("chains"))
+            .where("chains > 1")
+        )
+        # The sets of a crowd's longest chain need not meet each other, so they take one side only.
+        is_left = "explode(if(chain = longest, array(false), array(false, true))) AS is_left"
+        sides = members.join(broadcast_if_small(divided), "crowd")
+        return compare_in_tiles(
+            sides.selectExpr(*members.columns, is_left),
+            ["crowd"],
+            load=F.lit(1 / _SKETCHES_PER_BLOCK),
+            compare=partial(self._bridge, least=least),
+            schema="node BIGINT, neighbour BIGINT",
+        )
+
     def candidates(self, sets: DataFrame, threshold: float) -> DataFrame:
-        """The neighbours that may reach the threshold, with their estimated `similarity`.
+        """Links that connect any two sets which meet at `min_depth` and may reach the threshold.
 
-        `sets` has a unique `node` and the columns of `sign`, and is read several times.
+        Links between neighbours have their estimated `similarity`; those that join two chains have
+        none. `sets` has a unique `node` and the columns of `sign`, and is read several times.
         """
         differing = 0.75 * (1 - threshold)
         error = sqrt(differing * (1 - differing) / self.hash_count) / 0.75
-        return (
-            self.neighbours(sets)
+        least = threshold - _DISMISSAL_ERRORS * error
+        walked = self._walked(sets)
+        near = materialize(
+            _neighbours_in(walked)
             .join(sets.selectExpr("node", "sketch AS one"), "node")
             .join(sets.selectExpr("node AS neighbour", "sketch AS other"), "neighbour")
             .select("node", "neighbour", self._estimated_similarity().alias("similarity"))
-            .where(F.col("similarity") >= threshold - _DISMISSAL_ERRORS * error)
+            .where(F.col("similarity") >= least)
         )
+        crowds = walked.where("crowd IS NOT NULL").select("crowd", "node").distinct()
+        bridges = self._bridges(crowds.join(sets.select("node", "sketch"), "node"), near, least)
+        return near.unionByName(bridges, allowMissingColumns=True)

@@ -1,8 +1,10 @@
 """Groups of near copies against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -52,6 +54,32 @@ def test_crowds_chains_and_templates(spark, width, block_size):
     assert same_rows(found.collect(), compared(texts, width))
 
 
+def compared_by_products(texts, width):
+    """The same as `compared`, fast enough for many texts that share few different shingles."""
+    sets = [shingles_of(text, width) for text in texts]
+    common = [s for s, count in Counter(s for own in sets for s in own).items() if count > 1]
+    holds = np.array([[s in own for s in common] for own in sets], np.float32)
+    sizes, links = np.array([len(own) for own in sets]), []
+    for rows in np.array_split(np.arange(len(sets)), 20):
+        shared = holds[rows] @ holds.T
+        one, other = np.nonzero(100 * shared >= 80 * (sizes[rows, None] + sizes - shared))
+        links += zip(rows[one].tolist(), other.tolist())
+    groups = smallest_linked(len(texts), links)
+    return [(i, len(sets[i]), group, i == group) for i, group in enumerate(groups)]
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_copies_meet_among_many_longer_texts_with_the_same_passage(spark, width):
+    passage, copies = prose("passage", 100), (1000, 5000, 9000)
+    texts = [
+        " ".join([passage, *(f"w{n}x{place}" for place in range(11 if n in copies else 75))])
+        for n in range(10_003)
+    ]
+    found = group_near_duplicates(documents(spark, texts), width).collect()
+    assert sorted(row.doc_id for row in found if not row.kept) == [5000, 9000]
+    assert same_rows(found, compared_by_products(texts, width))
+
+
 def signed(spark, texts, forest):
     signatures = forest.sign(*shingle_sets(pa.array(texts, pa.binary()), 2))
     return spark.createDataFrame(pa.table({"node": range(len(texts)), **signatures}))
@@ -71,6 +99,20 @@ def test_neighbours_are_found_across_the_borders_of_partitions(spark, setting):
     assert same_rows(forest.neighbours(sets).collect(), [(i, i + 1) for i in range(0, 20, 2)])
 
 
+@pytest.mark.parametrize("partitions, batch_rows", [(32, 1000), (3, 1)])
+def test_the_ends_of_a_crowd_meet_across_all_borders(spark, setting, partitions, batch_rows):
+    setting("spark.sql.shuffle.partitions", partitions)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    forest = Forest(trees=1, max_depth=64)
+    # All labels part right after the shortest prefix, and only the first and last sketch agree.
+    labels = [bytes(1 + 2 * forest.min_depth).ljust(129, bytes([n])) for n in range(12)]
+    sketches = np.random.default_rng(0).integers(-(2**63), 2**63, (11, 2)).tolist()
+    rows = list(zip(range(12), labels, [*sketches, sketches[0]]))
+    sets = spark.createDataFrame(rows, "node BIGINT, labels BINARY, sketch ARRAY<BIGINT>")
+    assert same_rows(forest.candidates(sets, 0.8).select("node", "neighbour").collect(), [(0, 11)])
+
+
 def test_components_of_a_graph_that_no_task_holds(spark):
     rng = random.Random(0)
     shuffled = rng.sample(range(1000, 1400), 400)
