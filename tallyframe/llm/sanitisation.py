@@ -1,10 +1,13 @@
 """Hiding personal identifiers, and the words that would give them away.
 
-Masking an address is not enough if a rare word nearby, a surname say, points to the same person.
+Masking an address is not enough if a rare word, a surname say, points to the same person.
 The corpus tells which words do. An entity in a share `p` of the documents carries `-log p` of
 information, and a term discloses its pointwise mutual information with the entity. A term that
 discloses nearly all of some entity's information is hidden wherever it stands, even far from that
 entity. It is generalised to its first letters if those disclose little, and otherwise removed.
+
+All counts cover whole documents. A term is left unpaired only if it is so common that it would
+disclose too little even if it stood in every document of the entity.
 """
 
 from collections import Counter
@@ -21,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyframe.llm.arrays import chunks, distinct, gathered
 from tallyframe.llm.identifiers import KINDS, identity, mentions
-from tallyframe.llm.key_filter import KeyFilter
+from tallyframe.llm.key_filter import KeyFilter, possible_matches
 from tallyframe.llm.rows import look_up, row_key, text_bytes, with_fields
 from tallyframe.llm.words import Words, hashes, plain_words, spellings
 from tallyframe.operators.skew import broadcast_if_small, broadcast_or_salted_join
@@ -43,102 +46,143 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes(spelled), general[classes.indices.to_numpy()]
 
 
-def _words_near(words: Words, text_no: int, text: bytes, reach: int) -> dict[bytes, np.ndarray]:
-    """Per entity in a text, the codes of the words near it that are not part of an identifier."""
-    first, end = words.bounds[text_no : text_no + 2]
-    found = mentions(text)
-    starts, ends = np.array([mention[:2] for mention in found]).T + words.text_bounds[text_no]
-    lows = np.searchsorted(words.ends[first:end], starts, "right")
-    highs = np.searchsorted(words.starts[first:end], ends)
-    codes, near = words.codes[first:end].copy(), {}
-    for mention, low, high in zip(found, lows, highs):
-        codes[low:high] = -1
-        around = codes[max(low - reach, 0) : high + reach]
-        near.setdefault(identity(text, mention), []).append(around)
-    return {entity: distinct(np.concatenate([[-1], *own]))[1:] for entity, own in near.items()}
-
-
-def _contexts(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """One row per text and entity, with the terms around it and their generalisations."""
-    for batch in batches:
-        naming = [bool(mentions(text.as_py())) for text in batch["text"]]
-        for chunk in chunks([batch.filter(pa.array(naming, pa.bool_()))]):
-            texts = chunk["text"].to_pylist()
-            words = plain_words(chunk["text"])
-            terms, general = _terms(words)
-            owners, entities, codes = zip(
-                *(
-                    (text_no, entity, near)
-                    for text_no, text in enumerate(texts)
-                    for entity, near in _words_near(words, text_no, text, reach).items()
-                )
-            )
-            yield pa.record_batch(
-                {
-                    "text_hash": hashes(texts)[list(owners)],
-                    "entity": hashes(entities),
-                    "term": pa.array([terms[near] for near in codes]),
-                    "general": pa.array([general[near] for near in codes]),
-                }
-            )
+def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and entity that it names."""
+    for chunk in chunks(batches):
+        named = [{identity(text, m) for m in mentions(text)} for text in chunk["text"].to_pylist()]
+        owners = np.repeat(chunk["text_hash"].to_numpy(), [len(own) for own in named])
+        entities = hashes([entity for own in named for entity in own])
+        yield pa.record_batch({"text_hash": owners, "entity": entities})
+
+
+def _attested(texts: DataFrame, min_support: int) -> DataFrame:
+    """Each `text_hash` with its well-attested entities, and the documents `mentioning` those.
 
+    Entities that stand in the very same texts have the same counts, so one speaks for them all.
+    """
+    found = texts.mapInArrow(_entities, "text_hash BIGINT, entity BIGINT")
+    named = materialize(found.groupBy("text_hash", "entity").count())
+    entities = (
+        named.groupBy("entity")
+        .agg(
+            F.sum("count").alias("mentioning"),
+            F.count("*").alias("support"),
+            F.bit_xor("text_hash").alias("texts"),
+        )
+        .where(F.col("support") >= min_support)
+        .groupBy("texts", "mentioning")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts")
+    )
+    return broadcast_or_salted_join(named.drop("count"), entities, ["entity"], unit=["text_hash"])
 
-def _chunk_counts(batches: Iterator[pa.RecordBatch], sought: KeyFilter) -> Iterator[pa.RecordBatch]:
+
+def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = plain_words(chunk["text"])
         for keys in _terms(words):
             terms, _, numbers = words.presences(keys)
             counts = {"term": terms, "documents": np.bincount(numbers, minlength=len(terms))}
-            yield pa.record_batch(counts).filter(sought.may_hold(terms))
+            yield pa.record_batch(counts)
 
 
-def _count_documents(
-    batches: Iterator[pa.RecordBatch], sought: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """How many of a task's documents hold each term that may be sought."""
-    for counts in gathered(_chunk_counts(batches, sought.value), _COUNTS_SUMMED_AT_ONCE):
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents hold each term."""
+    for counts in gathered(_chunk_counts(batches), _COUNTS_SUMMED_AT_ONCE):
         sums = counts.group_by("term", use_threads=False).aggregate([("documents", "sum")])
         yield from sums.rename_columns({"documents_sum": "documents"}).to_batches()
 
 
-def _co_occurrences(contexts: DataFrame, min_support: int) -> DataFrame:
-    """How often each `term` or generalisation is `together` with each well-attested `entity`."""
-    support = F.count_distinct("text_hash").alias("support")
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("mentioning"), support)
-    attested = entities.where(F.col("support") >= min_support).drop("support")
-    both_kinds = """inline(array_union(arrays_zip(term, general),
-                                       transform(general, g -> struct(g term, g general))))"""
+def _least_documents(terms: np.ndarray, magnitudes: KeyFilter) -> np.ndarray:
+    """At least how many documents hold each term; infinite for one that the filter lacks.
+
+    The filter holds each term XOR the whole binary logarithm of its count. A false match can only
+    lower the result.
+    """
+    least = np.full(len(terms), np.inf)
+    unknown = np.arange(len(terms))
+    for magnitude in range(64):
+        found = magnitudes.may_hold(terms[unknown] ^ magnitude)
+        least[unknown[found]] = 2.0**magnitude
+        unknown = unknown[~found]
+    return least
+
+
+def _ordinary_words(words: Words, text_no: int, text: bytes) -> np.ndarray:
+    """The distinct codes of all words of a text that are not part of an identifier."""
+    own, origin = slice(*words.bounds[text_no : text_no + 2]), words.text_bounds[text_no]
+    codes = words.codes[own].copy()
+    for mention in mentions(text):
+        low = np.searchsorted(words.ends[own], origin + mention.start, "right")
+        codes[low : np.searchsorted(words.starts[own], origin + mention.end)] = -1
+    return distinct(codes[codes >= 0])
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], magnitudes: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per text, each `term` or generalisation that may stand in `ceiling` documents or fewer."""
+    hash_list = pa.list_(pa.int64())
+    for chunk in chunks(batches):
+        words = plain_words(chunk["text"])
+        terms, general = _terms(words)
+        keys, firsts, numbers = np.unique([terms, general], return_index=True, return_inverse=True)
+        numbers, general = numbers.reshape(2, len(terms)), np.tile(general, 2)[firsts]
+        least, rare = _least_documents(keys, magnitudes.value), []
+        for text_no, row in enumerate(chunk.to_pylist()):
+            own = distinct(numbers[:, _ordinary_words(words, text_no, row["text"])].ravel())
+            rare.append(own[least[own] <= row["ceiling"]])
+        yield pa.record_batch(
+            {
+                "text_hash": chunk["text_hash"],
+                "term": pa.array([keys[own] for own in rare], hash_list),
+                "general": pa.array([general[own] for own in rare], hash_list),
+            }
+        )
+
+
+def _co_occurrences(
+    texts: DataFrame, attested: DataFrame, frequencies: DataFrame, min_support: int
+) -> DataFrame:
+    """How often each `entity` is `together` with each `term` that may be under its `ceiling`."""
+    magnitudes = KeyFilter.broadcast(frequencies.selectExpr("term ^ (length(bin(documents)) - 1)"))
+    ceilings = attested.groupBy("text_hash").agg(F.max("ceiling").alias("ceiling"))
+    context_schema = "text_hash BIGINT, term ARRAY<BIGINT>, general ARRAY<BIGINT>"
+    contexts = materialize(
+        possible_matches(texts, "text_hash", attested.select("text_hash"))
+        .join(broadcast_if_small(ceilings), "text_hash")
+        .mapInArrow(partial(_contexts, magnitudes=magnitudes), context_schema)
+        .withColumn("row_no", F.monotonically_increasing_id())
+    )
     return (
-        broadcast_or_salted_join(contexts, attested, ["entity"], unit=["row_no"])
-        .selectExpr("entity", "mentioning", "text_hash", both_kinds)
+        broadcast_or_salted_join(contexts, attested.drop("ceiling"), ["text_hash"], unit=["row_no"])
+        .selectExpr("entity", "mentioning", "text_hash", "inline(arrays_zip(term, general))")
         .groupBy("entity", "mentioning", "term", "general")
-        .agg(F.count("*").alias("together"), support)
+        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("support"))
         .where(F.col("support") >= min_support)
     )
 
 
 def revealing_terms(
-    docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 3, reach: int = 20
+    docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 3
 ) -> DataFrame:
     """The terms that disclose more than the share `max_disclosure` of an entity's information.
 
-    Entities are the identifiers in the corpus. A term occurs with one in a document if it stands
-    within `reach` words of it, and must do so in `min_support` different texts to count, so that
-    neither one chance meeting nor copies of it make a word suspect. Returns the hash of each
-    `term`, its greatest `disclosure`, and whether it is `generalisable`: no personal data.
+    Entities are the identifiers in the corpus. A term occurs with one if it stands anywhere in the
+    same document, and must do so in `min_support` different texts to count, so that neither one
+    chance meeting nor copies of it make a word suspect. Returns the hash of each `term`, its
+    greatest `disclosure`, and whether it is `generalisable`: no personal data.
     """
-    texts = docs.select(text_bytes().alias("text"))
-    context_schema = "text_hash BIGINT, entity BIGINT, term ARRAY<BIGINT>, general ARRAY<BIGINT>"
-    found = texts.mapInArrow(partial(_contexts, reach=reach), context_schema)
-    contexts = materialize(found.withColumn("row_no", F.monotonically_increasing_id()))
-    pairs = materialize(_co_occurrences(contexts, min_support))
-    count_documents = partial(_count_documents, sought=KeyFilter.broadcast(pairs.select("term")))
-    frequencies = (
-        texts.mapInArrow(count_documents, "term BIGINT, documents BIGINT")
+    texts = docs.select(text_bytes().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    frequencies = materialize(
+        texts.mapInArrow(_count_documents, "term BIGINT, documents BIGINT")
         .groupBy("term")
         .agg(F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= min_support)
     )
     information = F.log(F.lit(docs.count()) / F.col("mentioning"))
+    # A term in more documents discloses too little, even if it is in all that mention the entity.
+    ceiling = F.ceil(F.col("mentioning") * F.exp((1 - max_disclosure) * information))
+    attested = materialize(_attested(texts, min_support).withColumn("ceiling", ceiling))
+    pairs = materialize(_co_occurrences(texts, attested, frequencies, min_support))
     mutual_information = information + F.log(F.expr("together / documents"))
     revealing = materialize(
         broadcast_or_salted_join(pairs, frequencies, ["term"], unit=["entity"])

@@ -1,6 +1,7 @@
 """Identifiers and the words that reveal them. Every name, address and number here is made up."""
 
 import re
+from collections import defaultdict
 from hashlib import sha256
 from math import log
 
@@ -13,6 +14,7 @@ from tallyframe.llm import queries
 from tallyframe.llm.identifiers import KINDS, mentions
 from tallyframe.llm.key_filter import KeyFilter, possible_matches
 from tallyframe.llm.sanitisation import revealing_terms, sanitise
+from tallyframe.llm.words import hashes
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, sample_rows
 
 
@@ -73,16 +75,42 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     disclosure = pytest.approx((information + log(20 / 21)) / information)
     assert sorted((row.generalisable, row.disclosure) for row in terms.collect()) == [
         (False, disclosure),
+        (False, pytest.approx(1)),
         (True, disclosure),
     ]
     rows = sanitise(docs, terms).orderBy("doc_id").collect()
     assert rows[0].text == f"{prose(0, 9)} write to Ma*, [REMOVED] at [EMAIL]"
     assert [row.text for row in rows[20:400]] == texts[20:400]
-    assert "Faraway" in rows[400].text and rows[-2].text == "Copyton lives at [IP]"
+    assert rows[400].text == f"{prose(400, 3)} [REMOVED] {prose(-400, 25)} [PHONE]"
+    assert rows[-2].text == "Copyton lives at [IP]"
     assert rows[-1].text == "É: “MA*” met [REMOVED] at the market"
     assert [tuple(span) for span in rows[-1].spans] == [("term", 4, 11), ("term", 17, 24)]
 
 
+@pytest.mark.parametrize("max_disclosure", [0.95, 0.6])
+def test_terms_and_entities_are_counted_together_over_whole_documents(spark, max_disclosure):
+    # Made-up letters, with the surname far from the sender's address in all but every third.
+    texts = [
+        f"surname{round(n**0.5)} {prose(n, 300 if n % 3 else 2)} p{round(n**0.5)}@example.org"
+        for n in range(150)
+    ]
+    texts += [f"{prose(-n, 40)} surname{n % 40}" for n in range(1, 48)] + texts[20:24]
+    texts += [f"twins {prose(n, 50)} a@example.org b@example.org" for n in range(200, 203)]
+    entities, terms = defaultdict(set), defaultdict(set)
+    for n, text in enumerate(texts):
+        for word in text.encode().split():
+            (entities if b"@" in word else terms)[word].add(n)
+    expected = {}
+    for term, holding in zip(hashes(list(terms)).tolist(), terms.values()):
+        for naming in entities.values():
+            if len({texts[n] for n in holding & naming}) >= 3:
+                share = 1 + log(len(holding & naming) / len(holding), len(texts) / len(naming))
+                if share > expected.get(term, max_disclosure):
+                    expected[term] = share
+    found = revealing_terms(documents(spark, texts), max_disclosure).select("term", "disclosure")
+    assert len(expected) > 5 and dict(found.collect()) == pytest.approx(expected)
+
+
 def test_overlapping_identifiers_are_listed_apart_and_replaced_as_one(spark):
     docs = documents(spark, ["😀 4111111111111111@192.0.2.1 é"])
     row = sanitise(docs, revealing_terms(docs)).first()
