@@ -15,8 +15,6 @@ from tallyframe.llm.segments import maximal_segments
 from tallyframe.llm.words import Words, spellings
 
 _WORD_END = b" "
-# Words that agree in so many bytes are forms of one word.
-_WORD_BYTES = 32
 # A stem must be clearly this many times as common in toxic texts. A mild lean only tells that the
 # toxic examples happen to favour some language or topic.
 _STEM_LEAN = 4
@@ -24,7 +22,7 @@ _STEM_LEAN = 4
 
 def word_tokens(words: Words) -> np.ndarray:
     """Each vocabulary entry with a mark at its end, which tells a whole word from a stem."""
-    return np.char.add(np.array(spellings(words), f"S{_WORD_BYTES}"), _WORD_END)
+    return np.char.add(np.array(spellings(words), bytes), _WORD_END)
 
 
 def _lean_statistic(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -34,6 +32,20 @@ def _lean_statistic(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 2 * (counts * np.log(ratios)).sum(axis=1) * (ratios[:, 1] > 1)
 
 
+def _class_shares(totals: np.ndarray) -> np.ndarray:
+    return (totals + 1) / (totals + 1).sum()
+
+
+def token_gains(
+    tokens: np.ndarray, counts: np.ndarray, totals: np.ndarray, price: float
+) -> np.ndarray:
+    """What each token would gain as an entry. One that gains nothing has no effect on a lexicon."""
+    shares = _class_shares(totals)
+    leans_clearly = _lean_statistic(counts, shares * [1, _STEM_LEAN]) > price
+    eligible = np.char.endswith(tokens, _WORD_END) | leans_clearly
+    return (_lean_statistic(counts, shares) - price) * eligible
+
+
 def _best_cut(tokens: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """The places of the sorted tokens that gain most together, if none may begin another.
 
@@ -64,13 +76,10 @@ class Lexicon:
         cls, tokens: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float, price: float
     ) -> "Lexicon":
         """From the clean and toxic counts of sorted tokens; an entry's statistic pays `price`."""
-        shares = (totals + 1) / (totals + 1).sum()
-        leans_clearly = _lean_statistic(counts, shares * [1, _STEM_LEAN]) > price
-        eligible = np.char.endswith(tokens, _WORD_END) | leans_clearly
-        telling = _best_cut(tokens, (_lean_statistic(counts, shares) - price) * eligible)
+        telling = _best_cut(tokens, token_gains(tokens, counts, totals, price))
         cells = np.vstack([counts[telling], totals - counts[telling].sum(axis=0)])
         # Priors in proportion to the class sizes favour neither class.
-        posterior = cells + prior * shares
+        posterior = cells + prior * _class_shares(totals)
         clean, toxic = np.log(posterior / posterior.sum(axis=0)).T
         return cls(tokens[telling], toxic - clean)
 

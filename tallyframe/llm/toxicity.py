@@ -6,22 +6,25 @@ extreme-value law of clean texts says which segments are significant, and their
 calibrated to a probability. Both are fitted on texts that the scoring lexicon has not seen.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyframe.llm.arrays import chunks, list_rows, matrix_of, text_slices
+from tallyframe.llm.arrays import chunks, list_rows, text_slices
 from tallyframe.llm.learning import fit_logistic, labelled_texts, sigmoid
-from tallyframe.llm.lexicon import Lexicon, word_tokens
+from tallyframe.llm.lexicon import Lexicon, token_gains, word_tokens
 from tallyframe.llm.rows import text_bytes, with_fields
 from tallyframe.llm.segments import ChanceScores
 from tallyframe.llm.sharing import share
-from tallyframe.llm.words import plain_words
+from tallyframe.llm.words import word_pieces
+from tallyframe.workspace import materialize
 
 _FOLDS = 4
 _PASSAGE = pa.struct(
@@ -48,7 +51,7 @@ class ToxicityModel:
 
     def findings(self, texts: pa.Array) -> Iterator[tuple[float, list[tuple]]]:
         """The probability and the significant passages of each text."""
-        words = plain_words(texts)
+        words = word_pieces(texts)
         for text_no, segments in enumerate(self.lexicon.scan(words)):
             first, end = words.bounds[text_no : text_no + 2]
             origin = words.text_bounds[text_no]
@@ -65,7 +68,7 @@ class ToxicityModel:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each fold and class a word stands; the empty token sums them all."""
     for chunk in chunks(batches):
-        words = plain_words(chunk["text"])
+        words = word_pieces(chunk["text"])
         tokens, owners, numbers = words.presences(word_tokens(words))
         cells = (2 * chunk["fold"].to_numpy() + chunk["label"].to_numpy())[owners]
         counts = np.bincount(numbers * 2 * _FOLDS + cells, minlength=len(tokens) * 2 * _FOLDS)
@@ -87,32 +90,43 @@ def _token_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _lexicons(examples: DataFrame, max_tokens: int, prior: float) -> list[Lexicon]:
-    """A lexicon without each fold, and then the one of all examples."""
-    example_count, toxic_share = examples.selectExpr(
-        "count(*)", "(count_if(label = 1) + 1) / (count(*) + 2)"
-    ).first()
-    clean, toxic = (sum(F.col("counts")[2 * f + label] for f in range(_FOLDS)) for label in (0, 1))
-    imbalance = (toxic - (clean + toxic) * toxic_share) / F.sqrt(clean + toxic + 1)
-    # The sort key is a column, since an expression would be computed again in each comparison.
-    counted = (
-        _token_counts(examples)
-        .withColumns({"is_total": F.length("token") == 0, "imbalance": imbalance})
-        .where(F.col("is_total") | (toxic > 1))
-        .orderBy(F.desc("is_total"), F.desc("imbalance"), "token")
-        .limit(max_tokens + 1)
-        .toArrow()
-        .sort_by("token")
-    )
-    tokens = np.array(counted["token"].to_pylist()[1:], bytes)
-    by_fold = matrix_of(counted["counts"]).reshape(-1, _FOLDS, 2)
+def _by_lexicon(counts: np.ndarray) -> list[np.ndarray]:
+    """The clean and toxic counts without each fold, and then those of all examples."""
+    by_fold = np.asarray(counts, np.int64).reshape(-1, _FOLDS, 2)
     overall = by_fold.sum(axis=1)
+    return [*(overall - by_fold[:, fold] for fold in range(_FOLDS)), overall]
+
+
+def _significant_tokens(counted: DataFrame, totals: list[np.ndarray], price: float) -> DataFrame:
+    """The tokens that pay their price in some lexicon, with their greatest `gain`."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = np.array(batch["token"].to_pylist(), bytes)
+            counts = _by_lexicon(pc.list_flatten(batch["counts"]))
+            gain = np.max([token_gains(tokens, *own, price) for own in zip(counts, totals)], axis=0)
+            yield batch.append_column("gain", pa.array(gain)).filter(gain > 0)
+
+    return counted.mapInArrow(judge, "token BINARY, counts ARRAY<BIGINT>, gain DOUBLE")
+
+
+def _lexicons(examples: DataFrame, max_tokens: int | None, prior: float) -> list[Lexicon]:
+    """A lexicon without each fold, and then the one of all examples."""
+    is_total = F.length("token") == 0
+    toxic = sum(F.col("counts")[2 * fold + 1] for fold in range(_FOLDS))
+    counted = materialize(_token_counts(examples).where(is_total | (toxic > 1)))
+    totals = [own[0] for own in _by_lexicon(counted.where(is_total).first()["counts"])]
     # The price rises with the sample, since more tokens get a chance to look telling by accident.
-    price = 2 * np.log(example_count + 1)
-    return [
-        Lexicon.of(tokens, counts[1:], counts[0], prior, price)
-        for counts in (*(overall - by_fold[:, fold] for fold in range(_FOLDS)), overall)
-    ]
+    price = 2 * np.log(examples.count() + 1)
+    significant = _significant_tokens(counted.where(~is_total), totals, price)
+    if max_tokens is not None and (count := significant.count()) > max_tokens:
+        message = f"max_tokens keeps {max_tokens} of {count} significant words and stems"
+        warnings.warn(message, RuntimeWarning, stacklevel=3)
+        significant = significant.orderBy(F.desc("gain"), "token").limit(max_tokens)
+    found = significant.toArrow().sort_by("token")
+    tokens = np.array(found["token"].to_pylist(), bytes)
+    counts = _by_lexicon(pc.list_flatten(found["counts"]))
+    return [Lexicon.of(tokens, *own, prior, price) for own in zip(counts, totals)]
 
 
 def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
@@ -124,7 +138,7 @@ def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
         for chunk in chunks(batches):
             for fold in np.unique(chunk["fold"]):
                 rows = chunk.filter(chunk["fold"].to_numpy() == fold)
-                words = plain_words(rows["text"])
+                words = word_pieces(rows["text"])
                 scores = [[s for _, _, s in own] for own in shared.value[fold].scan(words)]
                 found = {"length": np.diff(words.bounds), "scores": pa.array(scores, score_list)}
                 yield pa.record_batch({"key": rows["key"], "label": rows["label"], **found})
@@ -137,16 +151,17 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_tokens: int = 50_000,
+    max_tokens: int | None = None,
     prior: float = 1.0,
     significance: float = 0.05,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that `labels` marks as toxic (1) or clean (0).
 
-    `labels` has `doc_id` and `label`; see `labelled_texts` for odd rows. The lexicon holds at most
-    `max_tokens` words and stems, each with `prior` pseudo-counts. A passage is significant if the
-    share of equally long clean texts with one as strong is below `significance`. Without examples,
-    nothing is toxic.
+    `labels` has `doc_id` and `label`; see `labelled_texts` for odd rows. The lexicon is chosen from
+    all words and stems that lean toxic significantly, each with `prior` pseudo-counts. If
+    `max_tokens` is given and more do, it is chosen from the strongest, with a warning. A passage is
+    significant if the share of equally long clean texts with one as strong is below `significance`.
+    Without examples, nothing is toxic.
     """
     examples = labelled_texts(docs, labels, max_examples).withColumn(
         "fold", F.pmod(F.xxhash64("key"), F.lit(_FOLDS))

@@ -19,6 +19,18 @@ _ALPHANUMERIC_LOWER = b"".join(
 )
 # First byte and length in UTF-8 of U+0080 to U+00BF and U+2000 to U+2FFF: punctuation and symbols.
 _WIDE_SEPARATORS = {0xC2: 2, 0xE2: 3}
+# Ranges of code points, in order and without their ends. All take three bytes in UTF-8.
+_CJK_PUNCTUATION = (
+    *((0x3000, 0x3005), (0x3008, 0x3021), (0x3030, 0x3031), (0x30FB, 0x30FC), (0xFE10, 0xFE1A)),
+    *((0xFE30, 0xFE70), (0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66)),
+)
+# Thai, Lao and Tibetan; Myanmar; Khmer; kana and Han; compatibility Han; half-width kana.
+_UNSPACED_SCRIPTS = (
+    *((0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800)),
+    *((0x3005, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0)),
+)
+_PIECE_BYTES = 32
+_PIECE_LETTERS = 3
 
 
 @dataclass(frozen=True)
@@ -48,18 +60,35 @@ class Words:
         return known, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _split(data: np.ndarray, text_bounds: np.ndarray, *more_cuts: np.ndarray) -> Words:
+def _spans(data: np.ndarray, *cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = data != _SPACE
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[np.concatenate([text_bounds, *more_cuts])] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    coded = binary_column(data[inside], bounds_of(ends - starts)).dictionary_encode()
+    joined[np.concatenate(cuts)] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def _coded(
+    spelled: np.ndarray, starts: np.ndarray, ends: np.ndarray, text_bounds: np.ndarray
+) -> Words:
+    coded = binary_column(spelled, bounds_of(ends - starts)).dictionary_encode()
     bounds = np.searchsorted(starts, text_bounds)
     return Words(coded.dictionary, coded.indices.to_numpy(), bounds, starts, ends, text_bounds)
 
 
+def _split(data: np.ndarray, text_bounds: np.ndarray, *more_cuts: np.ndarray) -> Words:
+    return _coded(data[data != _SPACE], *_spans(data, text_bounds, *more_cuts), text_bounds)
+
+
+def _places_of(data: np.ndarray, code_ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """Where the three-byte characters that lie in the given ranges begin."""
+    places = np.flatnonzero(data[:-2] & 0xF0 == 0xE0)
+    first, second, third = (data[places + i].astype(np.int32) for i in range(3))
+    code_points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    within = np.searchsorted(np.ravel(code_ranges), code_points, "right") % 2 == 1
+    return places[within & (second & 0xC0 == 0x80) & (third & 0xC0 == 0x80)]
+
+
 def _translated(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(texts)
     return np.frombuffer(bytearray(data).translate(table), np.uint8), bounds
@@ -75,13 +104,44 @@ def spaced_words(texts: pa.Array, lower: bool = True, marks: bytes = b"") -> Wor
     return _split(data, bounds, *(places[_IS_ALPHANUMERIC[data[places - 1]]] for places in found))
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits, without the punctuation around them."""
+def _without_punctuation(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = _translated(texts, _ALPHANUMERIC_LOWER)
     for first_byte, length in _WIDE_SEPARATORS.items():
         found = np.flatnonzero(data == first_byte)
         data.put(ranges(found, np.full(len(found), length)), _SPACE, mode="clip")
-    return _split(data, bounds)
+    data[_places_of(data, _CJK_PUNCTUATION)[:, None] + np.arange(3)] = _SPACE
+    return data, bounds
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits, without the punctuation around them."""
+    return _split(*_without_punctuation(texts))
+
+
+def word_pieces(texts: pa.Array) -> Words:
+    """The plain words in short pieces, which together hold every letter.
+
+    A long word is split between letters about every 32 bytes. In a script without spaces a word may
+    begin anywhere, so each letter begins a piece of up to three, and the pieces overlap.
+    """
+    data, bounds = _without_punctuation(texts)
+    letters = _places_of(data, _UNSPACED_SCRIPTS)
+    starts, ends = _spans(data, bounds, letters, letters + 3)
+
+    long = np.flatnonzero(ends - starts > _PIECE_BYTES)
+    counts = (ends[long] - starts[long] - 1) // _PIECE_BYTES
+    owners = np.repeat(long, counts)
+    cuts = starts[owners] + ranges(np.ones_like(counts), counts) * _PIECE_BYTES
+    # A letter has up to three bytes after its first.
+    for _ in range(3):
+        cuts -= data[cuts] & 0xC0 == 0x80
+    starts, ends = np.insert(starts, owners + 1, cuts), np.insert(ends, owners, cuts)
+
+    unspaced, following = np.searchsorted(starts, letters), np.setdiff1d(letters, bounds)
+    for _ in range(_PIECE_LETTERS - 1):
+        ends[unspaced] += 3 * np.isin(ends[unspaced], following)
+    spelled = data[ranges(starts, ends - starts) if len(letters) else data != _SPACE]
+    return _coded(spelled, starts, ends, bounds)
 
 
 def spellings(words: Words) -> list[bytes]:

@@ -1,5 +1,7 @@
 """Maximal segments against their definition, and toxicity on held-out documents."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -75,6 +77,49 @@ def test_a_stem_catches_forms_that_no_label_has_shown(spark):
     assert dict(scored.selectExpr("doc_id", "toxicity > 0.3").collect()) == {0: True, 1: False}
 
 
+def ideographs(seed, count):
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=count)))
+
+
+# Made-up insults: in the middle of a paragraph without spaces, and at the end of a long word.
+def paragraph(n, toxic):
+    return f"{ideographs(n, 30 + n % 17)}{'魑魅魍魎' * toxic}{ideographs(-n - 1, 30)}。"
+
+
+def compound(n, toxic):
+    return f"{prose(n, 60)} x{'ö' * 31}{'ögrobnik' if toxic else 'öblume'}"
+
+
+@pytest.mark.parametrize("text_of, insult", [(paragraph, "魑魅魍魎"), (compound, "grobnik")])
+def test_an_insult_is_found_far_into_a_run_of_letters(spark, text_of, insult):
+    texts = [text_of(n, n % 5 == 0) for n in range(240)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    docs = documents(spark, texts)
+    scored = score_toxicity(docs.where("doc_id >= 200"), fit_toxicity(docs, labels))
+    toxic = scored.where("toxicity > 0.3").collect()
+    assert sorted(row.doc_id for row in toxic) == list(range(200, 240, 5))
+    for row in toxic:
+        assert any(insult in row.text.encode()[p.start : p.end].decode() for p in row.passages)
+
+
+def test_cjk_punctuation_ends_a_word(spark, model):
+    text = f"{prose('a', 60)}，grobnik、snarfö。{prose('b', 60)}"
+    row = score_toxicity(documents(spark, [text]), model).first()
+    assert [text.encode()[p.start : p.end].decode() for p in row.passages] == ["grobnik、snarfö"]
+
+
+def test_every_significant_word_is_learned_and_a_limit_warns(spark):
+    # Made-up insults, with more than 50,000 different beginnings.
+    insults = [f"{n:04}{'grobnik' * 4}" for n in range(2000)]
+    harmless = " ".join(f"{n:04}blume" for n in range(2000))
+    docs = documents(spark, [f"{harmless if n % 5 else ' '.join(insults)} x{n}" for n in range(60)])
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(60)], LABELS)
+    learned = fit_toxicity(docs, labels).lexicon.tokens
+    assert len(learned) == len(insults) and b"".join(learned).decode().split() == insults
+    with pytest.warns(RuntimeWarning, match="keeps 100 of"):
+        assert 0 < len(fit_toxicity(docs, labels, max_tokens=100).lexicon.tokens) <= 100
+
+
 def test_the_lexicon_generalises_only_where_several_forms_lean_clearly():
     counts = {
         **{b"gr": (900, 118), b"grob": (0, 18), b"groba ": (0, 9), b"grobo ": (0, 9)},
