@@ -8,16 +8,17 @@ in the instant that it completes, and one that is stopped at any point changes n
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe import paths
 from tallyframe.functions.parsing import as_int
 from tallyframe.operators.ranking import with_position
-from tallyframe.operators.skew import spread
+from tallyframe.operators.skew import broadcast_if_small, spread
 from tallyframe.schema import COUNTERS, FACT_COLUMNS, table_schema
 from tallyframe.sinks.parquet import SUCCESS_MARKER, IncompleteTableError, write_table
+from tallyframe.workspace import materialize
 
 FILE_ROWS = 500_000
 
@@ -27,6 +28,10 @@ _SCHEMA = table_schema(FACT_COLUMNS, integers=COUNTERS)
 # cannot show, such as case, or being empty rather than null.
 _FOLDER = """concat_ws('-', round_no, left(regexp_replace(sg_uf, '[^A-Z]', ''), 8),
                        hex(xxhash64(round_no IS NULL, round_no, sg_uf)))"""
+# A stored file is taken in stretches as long as a new file, and these are counted in short blocks.
+_STRETCH = ("round_state", "source", "stretch_no")
+_BLOCK = (*_STRETCH, "block_no")
+_BLOCK_ROWS = 16_384
 
 
 def _with_folder(facts: DataFrame) -> DataFrame:
@@ -34,6 +39,45 @@ def _with_folder(facts: DataFrame) -> DataFrame:
     return numbered.withColumn("round_state", F.expr(_FOLDER)).drop("round_no")
 
 
+def _with_block(facts: DataFrame, file_rows: int) -> DataFrame:
+    return facts.selectExpr(
+        "*",
+        "xxhash64(file) AS source",
+        f"row_index DIV {file_rows} AS stretch_no",
+        f"row_index DIV {_BLOCK_ROWS} AS block_no",
+    )
+
+
+def _block_sizes(facts: DataFrame) -> DataFrame:
+    """The `count` of each group's rows in each block, and how many of them come `before` it."""
+    in_order = Window.partitionBy("round_state").orderBy("source", "stretch_no", "block_no")
+    before = F.sum("count").over(in_order) - F.col("count")
+    return facts.groupBy(*_BLOCK).count().withColumn("before", before)
+
+
+def _with_file_no(facts: DataFrame, blocks: DataFrame, file_rows: int) -> DataFrame:
+    """Give each run of `file_rows` rows of a group its own `file_no`, without moving the facts.
+
+    A group fills at most one new file within a stretch. To find the row that fills it, only the
+    row indexes of one block need to be numbered.
+    """
+    with_room = blocks.withColumn("room", file_rows - F.col("before") % file_rows)
+    filling = broadcast_if_small(with_room.where("room <= count").select(*_BLOCK, "room"))
+    indexes = materialize(facts.select(*_BLOCK, "row_index").join(filling, list(_BLOCK)))
+    last_rows = (
+        with_position(indexes, _STRETCH, F.col("block_no"), ["row_index"])
+        .where("position = room")
+        .selectExpr(*_STRETCH, "row_index AS last_row")
+    )
+    cuts = (
+        blocks.join(last_rows, list(_STRETCH), "left")
+        .groupBy(*_STRETCH)
+        .agg(F.expr(f"min(before) DIV {file_rows} AS file_no"), F.min("last_row").alias("last_row"))
+    )
+    file_no = F.expr("file_no + if(row_index > last_row, 1, 0)")
+    return facts.join(broadcast_if_small(cuts), list(_STRETCH)).withColumn("file_no", file_no)
+
+
 @dataclass(frozen=True)
 class FactTable:
     """The facts stored under `path`, which has one writer at a time."""
@@ -61,14 +105,15 @@ class FactTable:
     def compact(self, file_rows: int = FILE_ROWS) -> None:
         """Rewrite the table into files of one round and state and at most `file_rows` rows each.
 
-        Rows are numbered within their group, stored file by stored file, and each run of
-        `file_rows` goes to one task. A group thus gets the fewest files possible, however large it
-        is. The folders that the result replaces are retired once it is complete.
+        Rows are counted within their group, stored file by stored file, and one shuffle takes each
+        run of `file_rows` to one task. A group thus gets the fewest files possible, however large
+        it is. The folders that the result replaces are retired once it is complete.
         """
-        facts = _with_folder(self._with_files("_metadata.row_index"))
-        numbered = with_position(facts, ["round_state"], F.xxhash64("file"), ["file", "row_index"])
-        file_no = F.expr(f"(position - 1) DIV {file_rows}")
-        dealt = spread(numbered.withColumn("file_no", file_no), ["round_state", "file_no"])
+        facts = _with_block(_with_folder(self._with_files("_metadata.row_index")), file_rows)
+        blocks = materialize(_block_sizes(facts))
+        row_count = blocks.agg(F.sum("count")).first()[0] or 0
+        numbered = _with_file_no(facts, blocks, file_rows)
+        dealt = spread(numbered, ["round_state", "file_no"], row_count)
         replaced, folder = self._folders(), self._next_folder(_COMPACTION)
         rows = dealt.select(*FACT_COLUMNS, "round_state")
         write_table(rows, folder, file_rows=file_rows, partition_by=["round_state"])

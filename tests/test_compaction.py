@@ -1,5 +1,6 @@
 """Compacting a fact table changes its files and never its rows."""
 
+import re
 from math import ceil
 from pathlib import Path
 
@@ -7,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyframe import paths
+from tallyframe.operators import skew
 from tallyframe.operators.ballots import to_facts
+from tallyframe.plans import compaction
 from tallyframe.plans.compaction import FactTable, compact_facts
 from tallyframe.sinks.parquet import IncompleteTableError, write_table
 from tests.support.builders import ballot, frame, write_unfinished
-from tests.support.checks import tuples_of
+from tests.support.checks import physical_plan, tuples_of
 from tests.support.plain_files import as_int
 
 
@@ -43,6 +46,40 @@ def test_each_file_holds_one_group_and_few_files_hold_each_group(spark, table):
     assert tuples_of(compact_facts(spark, table.path, file_rows=25).layout()) == layout
 
 
+def test_facts_are_shuffled_once_over_tasks_that_grow_with_them(spark, table, monkeypatch):
+    plans = []
+
+    def write_and_note_the_plan(rows, *args, **options):
+        plans.append(physical_plan(rows))
+        return write_table(rows, *args, **options)
+
+    monkeypatch.setattr(compaction, "write_table", write_and_note_the_plan)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 3)
+    table.compact(file_rows=25)
+    (plan,) = plans
+    tasks = max(table.read().count() // 3, spark.sparkContext.defaultParallelism)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)]
+
+
+@pytest.mark.parametrize("file_rows", [1, 7, 30, 100])
+def test_long_stored_files_are_cut_into_full_files(spark, tmp_path, monkeypatch, file_rows):
+    monkeypatch.setattr(compaction, "_BLOCK_ROWS", 16)
+    states = ["AA"] * 90 + ["AA", "BB", None] * 60
+    load = facts_of(spark, [ballot(sg_uf=state, qt_votos=n) for n, state in enumerate(states)])
+    table = FactTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(load.coalesce(1))
+    rows = tuples_of(table.read())
+    table.compact(file_rows)
+    assert tuples_of(table.read()) == rows
+
+    groups = list(tmp_path.glob("0*/round_state=*"))
+    assert len(groups) == 3
+    for group in groups:
+        sizes = sorted(pq.read_metadata(file).num_rows for file in group.glob("*.parquet"))
+        assert set(sizes[1:]) == {file_rows}
+
+
 def test_a_compaction_that_stops_at_any_point_leaves_every_row_once(spark, table, monkeypatch):
     rows = tuples_of(table.read())
     write_unfinished(table.read().limit(9), f"{table.path}/00000003-compaction")
