@@ -7,7 +7,7 @@ from tallyframe.functions.parsing import as_utc_time
 from tallyframe.operators.ballots import select_ballots
 from tallyframe.operators.feed import FEED_BULLETIN, counted_entries, current_messages
 from tallyframe.operators.sendings import countable_lines, resent_bulletins
-from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.operators.skew import broadcast_if_small, spread
 from tallyframe.schema import BOTH_ROUNDS, BULLETIN, BULLETIN_LINE, PRESIDENT, SECTION
 
 _BALANCED = {"eligible": "qt_aptos", "turnout": "qt_comparecimento", "abstained": "qt_abstencoes"}
@@ -62,12 +62,21 @@ def coverage_gaps(rows: DataFrame, sections: DataFrame) -> DataFrame:
 def feed_disagreements(rows: DataFrame, feed: DataFrame, sections: DataFrame) -> DataFrame:
     """Where a registered section's current message and its bulletin rows give other votes.
 
-    The two sides are stacked and summed, which compares them in one shuffle.
+    The two sides are stacked and summed, which compares them in one shuffle. Lines seldom repeat,
+    so summing them any earlier would hold nearly all of a task's lines in memory for no gain. The
+    joins and the sum get more tasks as the inputs grow, which are counted first for that purpose.
     """
+    entry_count = feed.agg(F.sum(F.array_size("entries"))).first()[0] or 0
+    row_count = max(rows.count(), entry_count, sections.count())
+
+    def sections_by(*keys: str) -> DataFrame:
+        # A task holds only its share of the sections, and the votes stream past them unsorted.
+        return spread(sections, keys, row_count).hint("shuffle_hash")
+
     line = (*FEED_BULLETIN, "nr_votavel")
     from_feed = (
         current_messages(feed)
-        .join(sections, "section_id", "left_semi")
+        .join(sections_by("section_id"), "section_id", "left_semi")
         .select(*FEED_BULLETIN, F.inline(counted_entries("entries")))
         .withColumnRenamed("qt_votos", "feed_votes")
     )
@@ -75,13 +84,11 @@ def feed_disagreements(rows: DataFrame, feed: DataFrame, sections: DataFrame) ->
         select_ballots(
             rows, offices=[PRESIDENT], present=["nr_turno", "nr_votavel"], non_negative=["qt_votos"]
         )
-        .groupBy(*BULLETIN, "nr_votavel")
-        .agg(F.sum("qt_votos").alias("file_votes"))
-        .join(sections, list(SECTION))
-        .select(*line, "file_votes")
+        .join(sections_by(*SECTION), list(SECTION))
+        .selectExpr(*line, "qt_votos AS file_votes")
     )
     return (
-        from_feed.unionByName(from_files, allowMissingColumns=True)
+        spread(from_feed.unionByName(from_files, allowMissingColumns=True), line, row_count)
         .groupBy(*line)
         .agg(F.expr("sum(feed_votes) AS feed_votes"), F.expr("sum(file_votes) AS file_votes"))
         .where("feed_votes IS DISTINCT FROM file_votes")
