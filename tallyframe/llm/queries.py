@@ -136,13 +136,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that the corpus holds twice."""
-    return remove_repeats(_documents(spark, data_dir), min_bytes=400).selectExpr(
+    """How much of each document lies in strings of 400 bytes that the corpus holds twice.
+
+    Passages of over 50 words that another document holds are counted too, however few their bytes.
+    """
+    return remove_repeats(_documents(spark, data_dir), min_bytes=400, report_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "bigint(size(shared_passages)) AS n_shared_passages",
+        "aggregate(shared_passages, 0L, (sum, run) -> sum + run.end - run.start) AS n_shared_bytes",
     )
 
 

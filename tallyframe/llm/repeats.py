@@ -8,6 +8,8 @@
    from the suffix arrays of its dictionary and parse. Equal neighbours are repeats.
 4. The first and last minimizer of a block may go on in other blocks. Their distinct strings are
    matched by 128-bit fingerprints, so a passage in a third of all texts needs no large task.
+
+Shared passages of so many words, whatever their bytes, can be found in the same pass: `passages`.
 """
 
 from collections.abc import Iterator
@@ -32,6 +34,7 @@ from tallyframe.llm.arrays import (
     ranges,
     scrambled,
 )
+from tallyframe.llm.passages import MINIMIZER_WORDS, match_windows, possible_windows
 from tallyframe.llm.phrases import TRIGGER_BYTES, rolling_hashes, sorted_strings, triggers
 from tallyframe.llm.rows import digest, look_up, text_bytes, unused_name
 from tallyframe.operators.skew import broadcast_if_small
@@ -78,14 +81,22 @@ def _lone_phrases(texts: DataFrame) -> DataFrame:
     )
 
 
-def _possible_repeats(chunk: pa.RecordBatch, hashes: np.ndarray, length: int) -> np.ndarray:
-    """The starts of the strings that lie within one text and hold none of its lone phrases."""
+def _lone_spans(chunk: pa.RecordBatch, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the texts' lone phrases, in order."""
     _, bounds = flat_bytes(chunk["text"])
     opening, closing = _telling_phrases(hashes, bounds)
     owners = pc.list_parent_indices(chunk["lone"]).to_numpy()
-    lone = np.searchsorted(opening, bounds)[owners] + chunk["lone"].flatten().to_numpy()
-    barred_from = np.concatenate([closing[lone] + TRIGGER_BYTES, bounds[1:] + 1]) - length
-    barred_until = np.concatenate([opening[lone] + 1, bounds[1:]])
+    lone = np.sort(np.searchsorted(opening, bounds)[owners] + chunk["lone"].flatten().to_numpy())
+    return opening[lone], closing[lone] + TRIGGER_BYTES
+
+
+def _possible_repeats(
+    bounds: np.ndarray, lone: tuple[np.ndarray, np.ndarray], length: int
+) -> np.ndarray:
+    """The starts of the strings that lie within one text and hold none of its lone phrases."""
+    lone_starts, lone_ends = lone
+    barred_from = np.concatenate([lone_ends, bounds[1:] + 1]) - length
+    barred_until = np.concatenate([lone_starts + 1, bounds[1:]])
     barring = barred_from < barred_until
     starts = np.append(0, np.sort(barred_until[barring])[:-1])
     return ranges(starts, np.maximum(np.sort(barred_from[barring]) - starts, 0))
@@ -104,28 +115,47 @@ def _minimizers(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _joined(chunk: pa.RecordBatch, strings: tuple[np.ndarray, ...], most: int) -> pa.RecordBatch:
+    """Stretches of up to `most` strings, given the number, minimizer, start and end of each."""
+    data, bounds = flat_bytes(chunk["text"])
+    positions, minimizers, starts, ends = strings
+    numbers = np.arange(len(positions))
+    begins_run = changes(minimizers) | changes(positions - numbers)
+    # Periodic text keeps one minimizer for any length, and is cut into stretches as well.
+    place_in_run = numbers - np.maximum.accumulate(numbers * begins_run)
+    firsts = np.flatnonzero(place_in_run % most == 0)
+    lasts = firsts + np.diff(firsts, append=len(positions)) - 1
+    starts, sizes = starts[firsts], ends[lasts] - starts[firsts]
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    return pa.record_batch(
+        {
+            "minimizer": scrambled(minimizers[firsts]).view(np.int64),
+            "key": chunk["key"].take(owners),
+            "start": starts - bounds[owners],
+            "text": binary_column(data[ranges(starts, sizes)], bounds_of(sizes)),
+            "copied": chunk["copied"].take(owners),
+        }
+    )
+
+
+def _marked(batch: pa.RecordBatch, by_words: bool) -> pa.RecordBatch:
+    return batch.append_column("by_words", pa.repeat(by_words, len(batch)))
+
+
+def _stretches(
+    batches: Iterator[pa.RecordBatch], length: int, words: int | None
+) -> Iterator[pa.RecordBatch]:
     """The strings that may repeat, joined where neighbours have the same minimizer."""
     for chunk in chunks(batches, _HASHED_BYTES):
         data, bounds = flat_bytes(chunk["text"])
         hashes = rolling_hashes(data)
-        positions = _possible_repeats(chunk, hashes, length)
-        minimizers = _minimizers(hashes, length)[positions]
-        numbers = np.arange(len(positions))
-        begins_run = changes(minimizers) | changes(positions - numbers)
-        # Periodic text keeps one minimizer for any length, and is cut into stretches as well.
-        place_in_run = numbers - np.maximum.accumulate(numbers * begins_run)
-        firsts = np.flatnonzero(place_in_run % length == 0)
-        starts, sizes = positions[firsts], np.diff(firsts, append=len(positions)) + length - 1
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        yield pa.record_batch(
-            {
-                "minimizer": scrambled(minimizers[firsts]).view(np.int64),
-                "key": chunk["key"].take(owners),
-                "start": starts - bounds[owners],
-                "text": binary_column(data[ranges(starts, sizes)], bounds_of(sizes)),
-            }
-        )
+        lone = _lone_spans(chunk, hashes)
+        starts = _possible_repeats(bounds, lone, length)
+        strings = starts, _minimizers(hashes, length)[starts], starts, starts + length
+        yield _marked(_joined(chunk, strings, length), by_words=False)
+        if words:
+            windows = possible_windows(chunk["text"], hashes, lone, words)
+            yield _marked(_joined(chunk, windows, words), by_words=True)
 
 
 def _sort_block(block: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
@@ -153,38 +183,56 @@ def _sort_block(block: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     yield spans(samples, samples, pa.array(fingerprints, pa.binary()))
 
 
-def _repeated_strings(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """Spans that cover the repeated strings of distinct texts, given their `lone` phrases."""
+def _repeated_strings(
+    texts: DataFrame, length: int, words: int | None, block_bytes: int
+) -> DataFrame:
+    """Spans that cover the repeated strings of distinct texts, given their `lone` phrases.
+
+    Those marked `by_words` cover the shared windows of so many `words` instead.
+    """
 
     def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, block_bytes):
-            yield from _sort_block(block, length)
+            cut = block["by_words"].false_count
+            if cut > 0:
+                yield from (_marked(spans, False) for spans in _sort_block(block[:cut], length))
+            if cut < len(block):
+                yield from (_marked(spans, True) for spans in match_windows(block[cut:], words))
 
     order = ("minimizer", "key", "start")
-    stretch_schema = "minimizer BIGINT, key BINARY, start BIGINT, text BINARY"
+    stretch_schema = (
+        "minimizer BIGINT, key BINARY, start BIGINT, text BINARY, copied BOOLEAN, by_words BOOLEAN"
+    )
+    span_schema = "key BINARY, start BIGINT, end BIGINT, fingerprint BINARY, by_words BOOLEAN"
     found = materialize(
-        texts.mapInArrow(partial(_stretches, length=length), stretch_schema)
+        texts.mapInArrow(partial(_stretches, length=length, words=words), stretch_schema)
         .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(sort_blocks, "key BINARY, start BIGINT, end BIGINT, fingerprint BINARY")
+        .sortWithinPartitions("by_words", *order)
+        .mapInArrow(sort_blocks, span_schema)
     )
-    samples = found.where("fingerprint IS NOT NULL")
-    shared = samples.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    across_blocks = samples.join(materialize(shared), "fingerprint", "left_semi")
+    samples, kind = found.where("fingerprint IS NOT NULL"), ["fingerprint", "by_words"]
+    recurs = F.expr("if(by_words, min(key) != max(key), count(*) > 1)").alias("recurs")
+    shared = samples.groupBy(kind).agg(recurs).where("recurs").select(kind)
+    across_blocks = samples.join(materialize(shared), kind, "left_semi")
     return found.where("fingerprint IS NULL").unionByName(across_blocks).drop("fingerprint")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Per text, the maximal runs that the spans cover, in order."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
+    """Per text, the maximal runs that the spans of either kind cover, in order."""
+    in_order = Window.partitionBy("key", "by_words").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    by_words, run = F.col("by_words"), F.struct("start", "end")
     return (
-        spans.withColumn("after_gap", F.col("start") > reached)
+        spans.repartition("key")
+        .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run_no", F.count_if("after_gap").over(in_order))
-        .groupBy("key", "run_no")
+        .groupBy("key", "by_words", "run_no")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(~by_words, run))).alias("spans"),
+            F.sort_array(F.collect_list(F.when(by_words, run))).alias("shared_passages"),
+        )
     )
 
 
@@ -207,7 +255,9 @@ def _without_spans(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 2**19) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, block_bytes: int = 2**19, report_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` which also starts somewhere else.
 
     Texts are taken as UTF-8. The other occurrence may be in the same text and may overlap this
@@ -217,19 +267,34 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 2**
     Adds `n_bytes`, `n_removed`, `spans` (the maximal removed runs, as byte `start` and `end`) and
     `kept_bytes`. `text` becomes what is kept, without the remains of characters that a cut split.
     `block_bytes` is the amount of text sorted at once, and does not change the result.
+
+    `report_words` also adds `shared_passages`: the maximal runs, like `spans`, that are covered by
+    so many consecutive words which another row holds too, byte for byte. Words stand between ASCII
+    white space. Such a passage may be too short to be removed, and reporting it removes nothing.
     """
     if min_bytes < _MINIMIZER_BYTES:
         raise ValueError(f"min_bytes must be at least {_MINIMIZER_BYTES}")
+    if report_words is not None and report_words < MINIMIZER_WORDS:
+        raise ValueError(f"report_words must be at least {MINIMIZER_WORDS}")
     key = digest(text_bytes())
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(
+    shortest = min(min_bytes, 2 * report_words - 1) if report_words else min_bytes
+    texts = docs.where(F.octet_length("text") >= shortest).select(
         key.alias("key"), text_bytes().alias("text")
     )
     copied = (
         texts.groupBy("key", F.octet_length("text").cast("bigint").alias("end"))
         .count()
-        .where("count > 1")
-        .selectExpr("key", "0L AS start", "end")
+        .where(f"count > 1 AND end >= {min_bytes}")
+        .selectExpr("key", "0L AS start", "end", "false AS by_words")
+    )
+    parsed = (
+        texts.groupBy("key")
+        .agg(F.first("text").alias("text"), (F.count("*") > 1).alias("copied"))
+        .join(_lone_phrases(texts), "key", "left")
     )
-    parsed = texts.dropDuplicates(["key"]).join(_lone_phrases(texts), "key", "left")
-    spans = _repeated_strings(parsed, min_bytes, block_bytes).unionByName(copied)
-    return _without_spans(look_up(docs, key, broadcast_if_small(_merged(spans))))
+    spans = _repeated_strings(parsed, min_bytes, report_words, block_bytes).unionByName(copied)
+    runs = _merged(spans) if report_words else _merged(spans).drop("shared_passages")
+    cleaned = _without_spans(look_up(docs, key, broadcast_if_small(runs)))
+    if report_words:
+        return cleaned.withColumn("shared_passages", F.coalesce("shared_passages", F.array()))
+    return cleaned

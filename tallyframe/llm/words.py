@@ -94,6 +94,12 @@ def _translated(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(bytearray(data).translate(table), np.uint8), bounds
 
 
+def spaced_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of what stands between ASCII white space, and the texts' bounds."""
+    data, bounds = _translated(texts, _SPACED)
+    return *_spans(data, bounds), bounds
+
+
 def spaced_words(texts: pa.Array, lower: bool = True, marks: bytes = b"") -> Words:
     """What stands between ASCII white space, by default with A to Z in lower case.
 

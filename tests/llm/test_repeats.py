@@ -1,6 +1,7 @@
 """Repeated strings against counting every string of the corpus."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
@@ -16,6 +17,7 @@ from tallyframe.llm.repeats import remove_repeats
 from tests.llm.corpus import documents, edited, odd_rows, prose, same_rows, sample_rows
 
 RESULT = ("doc_id", "n_bytes", "n_removed", "size(spans)", "sha2(kept_bytes, 256)")
+PASSAGES = "transform(shared_passages, run -> array(run.start, run.end))"
 
 
 def counted(rows, length):
@@ -31,6 +33,23 @@ def counted(rows, length):
         yield doc_id, len(text), sum(removed), runs, sha256(kept).hexdigest()
 
 
+def shared_runs(rows, words):
+    texts = [(text or "").encode() for _, text, *_ in rows]
+    found = [list(re.finditer(rb"\S+", text)) for text in texts]
+    windows = [[(a.start(), b.end()) for a, b in zip(own, own[words - 1 :])] for own in found]
+    holders = Counter(w for t, own in zip(texts, windows) for w in {t[a:b] for a, b in own})
+    for text, own in zip(texts, windows):
+        covered = bytearray(len(text))
+        for start, end in own:
+            if holders[text[start:end]] > 1:
+                covered[start:end] = b"\1" * (end - start)
+        yield [list(run.span()) for run in re.finditer(b"\1+", covered)]
+
+
+def with_passages(rows, length, words):
+    return [(*row, runs) for row, runs in zip(counted(rows, length), shared_runs(rows, words))]
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.randoms(use_true_random=True), st.sampled_from([2, 5, 64]), st.integers(32, 90))
 def test_dictionary_and_parse_give_the_order_of_the_text(rng, spacing, length):
@@ -62,10 +81,41 @@ def test_matches_a_count_of_all_strings(spark, length, block_bytes):
 
 
 def test_the_query_matches_a_count_of_all_strings(spark, sample_dir):
-    expected = counted(sample_rows(sample_dir, "documents", "doc_id", "text"), 400)
+    rows = with_passages(sample_rows(sample_dir, "documents", "doc_id", "text"), 400, 51)
+    expected = [(*row, len(runs), sum(end - start for start, end in runs)) for *row, runs in rows]
     assert same_rows(queries.repeated_passages(spark, sample_dir).collect(), expected)
 
 
+def test_the_query_reports_passages_that_are_too_short_to_remove(spark, tmp_path):
+    over, fifty = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over} four", f"five {fifty} six", f"seven {fifty} eight"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    found = [(row.n_removed, row.n_shared_passages, row.n_shared_bytes) for row in rows]
+    assert found == [(0, 1, len(over))] * 2 + [(0, 0, 0)] * 2
+
+
+@pytest.mark.parametrize("words, block_bytes", [(51, 2**19), (51, 1500), (51, 1), (6, 700)])
+def test_shared_passages_match_a_count_of_all_windows(spark, words, block_bytes):
+    passage, article, own = prose("passage", words), prose("article", 600), prose("own", 70)
+    letters = " ".join(random.Random(words).choices("abcdefgh", k=words))
+    texts = [f"{prose(seed, 30)}\n{passage}\t{prose(-seed, 30)}" for seed in range(1, 30)]
+    texts += [article, edited(article, 1, 12), f"{passage} {passage}", f"{own} {own}"]
+    texts += [letters, f"one {letters}", f"x{letters}", letters[2:], letters.replace(" ", "  ")]
+    texts += [f" {'é ' * words}\n"] * 2 + ["la " * 900, "la " * words, "li " * 900]
+    # A window that is also a string of 400 bytes, and so has the same fingerprint as that string.
+    texts += [("o " * (words - 1)).ljust(400, "p")]
+    found = remove_repeats(documents(spark, texts), 400, block_bytes, report_words=words)
+    expected = with_passages(list(enumerate(texts)), 400, words)
+    assert same_rows(found.selectExpr(*RESULT, PASSAGES).collect(), expected)
+
+
+def test_shared_passages_of_odd_rows_and_of_none(odd_docs, no_docs):
+    found = remove_repeats(odd_docs, report_words=51).selectExpr(*RESULT, PASSAGES)
+    assert same_rows(found.collect(), with_passages(odd_rows(), 400, 51))
+    assert remove_repeats(no_docs, report_words=51).collect() == []
+
+
 def test_the_text_keeps_no_half_of_a_character(spark):
     # Both pairs of accented letters have a byte in common, which the repeat takes with it.
     passage = prose("passage", 60)
