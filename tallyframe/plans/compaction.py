@@ -49,28 +49,45 @@ def _with_block(facts: DataFrame, file_rows: int) -> DataFrame:
 
 
 def _block_sizes(facts: DataFrame) -> DataFrame:
-    """The `count` of each group's rows in each block, and how many of them come `before` it."""
+    """The `count` of each group's rows in each block, and how many of them come `before` it.
+
+    `start` is the index of the first of them, or null if rows of other groups lie between them.
+    """
     in_order = Window.partitionBy("round_state").orderBy("source", "stretch_no", "block_no")
     before = F.sum("count").over(in_order) - F.col("count")
-    return facts.groupBy(*_BLOCK).count().withColumn("before", before)
+    blocks = facts.groupBy(*_BLOCK).agg(
+        F.expr("count(*) AS count"),
+        F.expr("if(max(row_index) - min(row_index) < count(*), min(row_index), NULL) AS start"),
+    )
+    return blocks.withColumn("before", before)
+
+
+def _in_files_of(facts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The facts of the stored files that the blocks lie in; no other file is opened."""
+    # Spark drops files from its listing for a filter on their paths, but not for a join.
+    sources = [row.source for row in blocks.select("source").distinct().collect()]
+    return facts.where(F.col("source").isin(sources))
 
 
 def _with_file_no(facts: DataFrame, blocks: DataFrame, file_rows: int) -> DataFrame:
     """Give each run of `file_rows` rows of a group its own `file_no`, without moving the facts.
 
-    A group fills at most one new file within a stretch. To find the row that fills it, only the
-    row indexes of one block need to be numbered.
+    A group fills at most one new file within a stretch, and the row that fills it follows from the
+    `start` of its block. Only a block where groups are mixed is read again, to number its rows.
     """
     with_room = blocks.withColumn("room", file_rows - F.col("before") % file_rows)
-    filling = broadcast_if_small(with_room.where("room <= count").select(*_BLOCK, "room"))
-    indexes = materialize(facts.select(*_BLOCK, "row_index").join(filling, list(_BLOCK)))
+    mixed = with_room.where("room <= count AND start IS NULL")
+    filling = broadcast_if_small(mixed.select(*_BLOCK, "room"))
+    reread = _in_files_of(facts, mixed)
+    indexes = materialize(reread.select(*_BLOCK, "row_index").join(filling, list(_BLOCK)))
     last_rows = (
         with_position(indexes, _STRETCH, F.col("block_no"), ["row_index"])
         .where("position = room")
         .selectExpr(*_STRETCH, "row_index AS last_row")
     )
     cuts = (
-        blocks.join(last_rows, list(_STRETCH), "left")
+        with_room.withColumn("last_row", F.expr("if(room <= count, start + room - 1, NULL)"))
+        .unionByName(last_rows, allowMissingColumns=True)
         .groupBy(*_STRETCH)
         .agg(F.expr(f"min(before) DIV {file_rows} AS file_no"), F.min("last_row").alias("last_row"))
     )

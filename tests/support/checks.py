@@ -76,6 +76,14 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+def files_scanned(result):
+    """How many Parquet files the plan opens, once its filters have dropped those they can."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    nodes = [leaves.apply(n) for n in range(leaves.size())]
+    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+
+
 def files_under(folder):
     """Every file below a folder with its time and bytes, to tell whether anything was touched."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

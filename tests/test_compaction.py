@@ -13,8 +13,9 @@ from tallyframe.operators.ballots import to_facts
 from tallyframe.plans import compaction
 from tallyframe.plans.compaction import FactTable, compact_facts
 from tallyframe.sinks.parquet import IncompleteTableError, write_table
+from tallyframe.workspace import materialize
 from tests.support.builders import ballot, frame, write_unfinished
-from tests.support.checks import physical_plan, tuples_of
+from tests.support.checks import files_scanned, physical_plan, tuples_of
 from tests.support.plain_files import as_int
 
 
@@ -32,6 +33,24 @@ def table(spark, tmp_path):
     return table
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of files opened by each pass that a compaction makes before it moves the facts."""
+    opened = []
+
+    def note_the_files_and_materialize(rows):
+        opened.append(files_scanned(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(compaction, "materialize", note_the_files_and_materialize)
+    return opened
+
+
+def file_sizes(table):
+    files = Path(table.path).glob("0*/*/*.parquet")
+    return sorted(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_each_file_holds_one_group_and_few_files_hold_each_group(spark, table):
     rows = tuples_of(table.read())
     layout = tuples_of(compact_facts(spark, table.path, file_rows=25).layout())
@@ -80,6 +99,31 @@ def test_long_stored_files_are_cut_into_full_files(spark, tmp_path, monkeypatch,
         assert set(sizes[1:]) == {file_rows}
 
 
+def test_only_a_stored_file_in_which_a_new_file_ends_is_read_again(spark, tmp_path, passes):
+    load = facts_of(spark, [ballot(sg_uf=None), ballot(nr_turno=None), ballot(sg_uf=None)] * 2)
+    table = FactTable(spark, str(tmp_path / "100% of the facts"))
+    for _ in range(4):
+        table.append(load.coalesce(1))
+    rows = tuples_of(table.read())
+    table.compact(file_rows=10)
+    assert passes == [4, 1]
+    assert tuples_of(table.read()) == rows and file_sizes(table) == [6, 8, 10]
+
+
+def test_files_whose_groups_are_not_mixed_are_cut_without_reading_them_again(table, passes):
+    rows = tuples_of(table.read())
+    table.compact(file_rows=25)
+    stored_files = len(file_sizes(table))
+    table.compact(file_rows=40)
+    assert passes[2:] == [stored_files, 0]
+    assert tuples_of(table.read()) == rows and file_sizes(table) == [3] * 7 + [40] * 3
+
+
+def test_a_table_of_empty_loads_stays_empty(spark, tmp_path):
+    FactTable(spark, str(tmp_path)).append(facts_of(spark, []))
+    assert tuples_of(compact_facts(spark, str(tmp_path)).layout()) == []
+
+
 def test_a_compaction_that_stops_at_any_point_leaves_every_row_once(spark, table, monkeypatch):
     rows = tuples_of(table.read())
     write_unfinished(table.read().limit(9), f"{table.path}/00000003-compaction")
