repeated_row_overcount: count copies in tasks of bounded size

Symptom: Counting repeated rows spilled on large tables, both in the scan tasks and after the shuffle.
Evidence: The partial aggregate turned 7,259,937 rows into 7,238,133 while holding 151 MB in a task, and a fixed 12 tasks then held up to 134 MB each.
Fix: Shuffle typed fingerprint rows as they come into a number of tasks that grows with the input; only rows of hot keys, found by a narrow counting pass, are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 493 s, shuffle 1.74 -> 1.96 GB, spill 1.52 -> 0.00 GB, read 0.31 -> 0.38 GB, longest task 65 -> 23 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 3914 -> 1967 s, shuffle 10.60 -> 11.98 GB, spill 8.64 -> 0.00 GB, read 1.90 -> 2.30 GB, longest task 60 -> 24 s, peak JVM execution memory of a task 1040 -> 604 MB; with hot keys, at 1 GB of input CPU 751 -> 386 s, shuffle 1.75 -> 1.96 GB, spill 1.53 -> 0.00 GB, read 0.33 -> 0.41 GB, longest task 55 -> 15 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.fingerprints import row_fingerprint
 from tallyframe.functions.parsing import as_int
 from tallyframe.operators.ballots import with_integers
+from tallyframe.operators.skew import aggregate_nearly_unique
 from tallyframe.paths import join_path
 from tallyframe.schema import BOTH_ROUNDS, COUNTERS, NUMERIC_COLUMNS, OFFICES, SECTION
 from tallyframe.sinks.parquet import store_table
@@ -65,9 +66,11 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     Copies are recognized by a fingerprint of all columns, so only four short ones are shuffled.
     """
     race = ("sg_uf", "nr_turno", "cd_cargo_pergunta")
-    alike = rows.groupBy(*race, "qt_votos", *row_fingerprint(rows.columns))
+    marked = with_integers(rows.select("*", *row_fingerprint(rows.columns)))
+    alike = (*race, "qt_votos", "fingerprint_1", "fingerprint_2")
+    copies = F.count("*").alias("copies")
     return (
-        with_integers(alike.agg(F.count("*").alias("copies")))
+        aggregate_nearly_unique(marked, alike, [copies], unit=(*SECTION, "nr_votavel"))
         .groupBy(*race)
         .agg(
             F.expr("sum(copies) AS row_count"),

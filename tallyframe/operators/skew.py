@@ -17,6 +17,10 @@ from tallyframe.workspace import materialize
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_KEY = 1_000_000
 ROWS_PER_TASK = 500_000
+# Keys are counted in so many buckets, which takes the same little memory for any number of keys.
+_KEY_BUCKETS = 1024
+# By default Spark streams a shuffle into up to so many partitions; for more, tasks buffer it.
+_STREAMED_PARTITIONS = 200
 
 
 def _field_bytes(field: StructField) -> str:
@@ -55,6 +59,30 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFram
     return rows.repartition(max(least, ceil(row_count / ROWS_PER_TASK)), *keys)
 
 
+def aggregate_nearly_unique(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], unit: Sequence[str]
+) -> DataFrame:
+    """Aggregate by keys that seldom repeat, in tasks whose size does not follow the input's.
+
+    Spark would first aggregate in each scan task, which then holds nearly all its rows for no gain.
+    So rows are shuffled as they come, except those of hot keys, which that first step does shrink.
+    Rows are counted first, and hot keys found, by `unit`: columns that are cheap to read and in
+    which rows with equal keys agree. Here keys may be null.
+    """
+    bucket = F.pmod(F.xxhash64(*unit), _KEY_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    row_count = sum(sizes.values())
+    hot = [n for n, size in sizes.items() if size > row_count / _KEY_BUCKETS + ROWS_PER_TASK]
+    # A task holds its keys twice, in a partial and a final aggregate. It therefore takes half the
+    # usual rows, unless the extra partitions would keep the shuffle from being streamed.
+    held = max(row_count, min(2 * row_count, _STREAMED_PARTITIONS * ROWS_PER_TASK))
+    if not hot:
+        return spread(rows, keys, held).groupBy(*keys).agg(*aggregates)
+    usual = spread(rows.where(~bucket.isin(hot)), keys, held).groupBy(*keys)
+    crowded = rows.where(bucket.isin(hot)).groupBy(*keys)
+    return usual.agg(*aggregates).union(crowded.agg(*aggregates))
+
+
 def _hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> DataFrame | None:
     """The groups of more than `max_rows` rows with the `shards` each needs, or None if none."""
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / max_rows).alias("shards"))

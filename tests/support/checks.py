@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -76,6 +77,14 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+def rows_shuffled(result):
+    """Run the plan, and count the rows that went through its shuffles."""
+    result.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", physical_plan(result))
+    assert counts, "the plan has no shuffle"
+    return sum(map(float, counts))
+
+
 def files_scanned(result):
     """How many Parquet files the plan opens, once its filters have dropped those they can."""
     leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
