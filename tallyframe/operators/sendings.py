latest_bulletin_facts: merge lines in tasks of bounded size

Symptom: Keeping the last sending of each bulletin spilled on large tables, both in the scan tasks and after the shuffle.
Evidence: The scan stage passed on 7,127,693 of 7,259,937 rows while its partial aggregate held 203 MB in a task, and a fixed 12 tasks then held up to 117 MB each.
Fix: Shuffle lines as they come, by bulletin, into a number of tasks that grows with the input; one count per sending sizes that shuffle, finds the crowded bulletins to merge first and replaces the scan for arrival times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 717 s, shuffle 2.14 -> 1.36 GB, spill 1.01 -> 0.00 GB, read 0.78 -> 0.52 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 777 -> 168 MB; at 6 GB of input CPU 3640 -> 2904 s, shuffle 12.92 -> 8.42 GB, spill 6.08 -> 0.00 GB, read 4.76 -> 3.18 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 789 -> 956 MB; with hot keys, at 1 GB of input CPU 823 -> 666 s, shuffle 2.00 -> 1.40 GB, spill 0.98 -> 0.00 GB, read 0.76 -> 0.54 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 777 -> 168 MB.

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import as_utc_time
 from tallyframe.operators.ballots import select_ballots
-from tallyframe.operators.skew import broadcast_if_small
+from tallyframe.operators.skew import aggregate_nearly_unique, broadcast_if_small
 from tallyframe.schema import BULLETIN, BULLETIN_LINE, SECTION
+from tallyframe.workspace import materialize
 
 
 def countable_lines(rows: DataFrame) -> DataFrame:
@@ -46,19 +47,23 @@ def resent_bulletins(lines: DataFrame) -> DataFrame:
     )
 
 
-def last_sendings(rows: DataFrame) -> DataFrame:
+def last_sendings(rows: DataFrame, sendings: DataFrame | None = None) -> DataFrame:
     """The `countable_lines` of each bulletin's last sending, over all offices, with `received_at`.
 
     Undated rows survive only where the whole bulletin is undated. The few resent bulletins are
-    found first, so that earlier sendings drop out in the scan.
+    found first, so that earlier sendings drop out in the scan. They and the arrival times are taken
+    from `sendings` if given, which lists each bulletin and `dt_bu_recebido` of those lines.
     """
     lines = countable_lines(rows)
-    resent = broadcast_if_small(resent_bulletins(lines).drop("first_at"))
-    timed = with_arrival_times(lines, rows).join(resent, list(BULLETIN), "left")
+    bulletins, times = (lines, rows) if sendings is None else (sendings, sendings)
+    resent = broadcast_if_small(resent_bulletins(bulletins).drop("first_at"))
+    timed = with_arrival_times(lines, times).join(resent, list(BULLETIN), "left")
     return timed.where("last_at IS NULL OR received_at = last_at").drop("last_at")
 
 
 def latest_bulletins(rows: DataFrame) -> DataFrame:
     """Facts without double counting: each line of `last_sendings` once, by its greatest count."""
-    lines = last_sendings(rows).groupBy(*BULLETIN_LINE)
-    return lines.agg(F.max("qt_votos").alias("qt_votos"), F.max("received_at").alias("received_at"))
+    sendings = materialize(countable_lines(rows).groupBy(*BULLETIN, "dt_bu_recebido").count())
+    lines = last_sendings(rows, sendings)
+    greatest = [F.max(name).alias(name) for name in ("qt_votos", "received_at")]
+    return aggregate_nearly_unique(lines, BULLETIN_LINE, greatest, unit=BULLETIN, counts=sendings)

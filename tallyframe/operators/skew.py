@@ -60,25 +60,34 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFram
 
 
 def aggregate_nearly_unique(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], unit: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    unit: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Aggregate by keys that seldom repeat, in tasks whose size does not follow the input's.
 
     Spark would first aggregate in each scan task, which then holds nearly all its rows for no gain.
     So rows are shuffled as they come, except those of hot keys, which that first step does shrink.
     Rows are counted first, and hot keys found, by `unit`: columns that are cheap to read and in
-    which rows with equal keys agree. Here keys may be null.
+    which rows with equal keys agree. Here keys may be null. `counts` saves that pass if given: any
+    smaller table with the `unit` columns and a `count` that covers their rows.
     """
     bucket = F.pmod(F.xxhash64(*unit), _KEY_BUCKETS)
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    if counts is None:
+        counts = rows.select(*unit, F.lit(1).alias("count"))
+    sizes = dict(counts.groupBy(bucket).sum("count").collect())
     row_count = sum(sizes.values())
     hot = [n for n, size in sizes.items() if size > row_count / _KEY_BUCKETS + ROWS_PER_TASK]
     # A task holds its keys twice, in a partial and a final aggregate. It therefore takes half the
     # usual rows, unless the extra partitions would keep the shuffle from being streamed.
     held = max(row_count, min(2 * row_count, _STREAMED_PARTITIONS * ROWS_PER_TASK))
+    # Rows compress better if those of a unit stay together.
+    together = unit if set(unit) <= set(keys) else keys
     if not hot:
-        return spread(rows, keys, held).groupBy(*keys).agg(*aggregates)
-    usual = spread(rows.where(~bucket.isin(hot)), keys, held).groupBy(*keys)
+        return spread(rows, together, held).groupBy(*keys).agg(*aggregates)
+    usual = spread(rows.where(~bucket.isin(hot)), together, held).groupBy(*keys)
     crowded = rows.where(bucket.isin(hot)).groupBy(*keys)
     return usual.agg(*aggregates).union(crowded.agg(*aggregates))
 
